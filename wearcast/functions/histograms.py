@@ -1,52 +1,33 @@
-"""Shape of a histogram that is stored as one column per bin. Bins come in index order and must be filled."""
+"""Shape of a histogram. Arguments and results are SQL expressions; ``total`` is the sum of the filled bins."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from wearcast.functions.columns import quote, quoted
-
 # Share that an empty bin is given in the entropy, so that its logarithm exists.
 EMPTY_BIN_SHARE = 1e-12
 
 
-def _total_sql(bins: Sequence[str]) -> str:
-    return " + ".join(map(quote, bins))
-
-
-def total(bins: Sequence[str]) -> Column:
-    return F.expr(_total_sql(bins))
-
+def total_sql(bins: Sequence[str]) -> str:
+    return " + ".join(bins)
 
-def divisor(bins: Sequence[str]) -> Column:
-    """What turns bin values into shares: their total, or 1 for an empty histogram."""
-    return F.expr(f"if({_total_sql(bins)} = 0D, 1D, {_total_sql(bins)})")
 
-
-def shares(bins: Sequence[str], divisor_column: str) -> Column:
-    """Array of each bin's share of the total."""
-    return F.expr(f"array({', '.join(f'{quote(column)} / {quote(divisor_column)}' for column in bins)})")
-
-
-def mean_index(bins: Sequence[str], divisor_column: str) -> Column:
+def mean_index_sql(bins: Sequence[str]) -> str:
     """Centre of mass on the scale of bin indices; 0 for an empty histogram."""
-    moment = " + ".join(f"{index}D * {quote(column)}" for index, column in enumerate(bins))
-    return F.expr(f"({moment}) / {quote(divisor_column)}")
+    moment = " + ".join(f"{index}D * {amount}" for index, amount in enumerate(bins))
+    return f"coalesce(try_divide({moment}, {total_sql(bins)}), 0D)"
 
 
-def entropy(bins: Sequence[str], divisor_column: str) -> Column:
-    """Shannon entropy in nats: how evenly use is spread over the bins."""
-    empty_term = f"{EMPTY_BIN_SHARE}D * ln({EMPTY_BIN_SHARE}D)"
+def share_sql(amount: str, total: str) -> str:
+    """A bin's share of the total; 0 in an empty histogram."""
+    return f"coalesce(try_divide({amount}, {total}), 0D)"
 
-    def term(column: str) -> str:
-        share = f"({quote(column)} / {quote(divisor_column)})"
-        return f"coalesce({share} * ln({share}), {empty_term})"
 
-    return F.expr(f"-({' + '.join(map(term, bins))})")
+def entropy_sql(bin_array: str, total: str) -> str:
+    """Shannon entropy in nats: how evenly use is spread over the bins."""
+    empty, share = f"{EMPTY_BIN_SHARE}D", f"(amount / {total})"
+    term = f"if(amount = 0D, {empty} * ln({empty}), {share} * ln({share}))"
+    return f"aggregate({bin_array}, 0D, (entropy, amount) -> entropy - {term})"
 
 
-def max_bin(bins: Sequence[str]) -> Column:
+def max_bin_sql(bin_array: str) -> str:
     """Index of the largest bin, the lowest on ties."""
-    values = f"array({quoted(bins)})"
-    return F.expr(f"array_position({values}, array_max({values})) - 1")
+    return f"array_position({bin_array}, array_max({bin_array})) - 1"

@@ -14,9 +14,9 @@ def nan_to_null(column: str) -> Column:
     return F.expr(f"nanvl(double({quote(column)}), NULL)")
 
 
-def filled_with(column: str, value: float) -> Column:
-    """``column`` as a double that is ``value`` where it is missing."""
-    return F.expr(f"coalesce(nanvl(double({quote(column)}), NULL), double('{value}'))")
+def filled_sql(column: str, value: float) -> str:
+    """SQL for ``column`` as a double that is the finite ``value`` where it is missing."""
+    return f"nanvl(coalesce(double({quote(column)}), {value}D), {value}D)"
 
 
 def finite(value: Column) -> Column:

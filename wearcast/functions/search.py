@@ -7,19 +7,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 
-def rank_among(value: Column, boundaries: Sequence[str], data_type: DataType, inclusive: bool = True) -> Column:
-    """How many ``boundaries`` are at most ``value``, or below it if not ``inclusive``.
+def sorted_constant(elements: Sequence[str], data_type: DataType) -> Column:
+    """The JSON texts ``elements`` as an ascending array of ``data_type``, which Catalyst folds into one literal."""
+    return F.sort_array(F.from_json(F.lit(f"[{','.join(elements)}]"), ArrayType(data_type)))
+
 
-    The boundaries are JSON texts of ``data_type`` values, in any order. Catalyst folds them into one sorted literal,
-    so a row costs a logarithmic number of comparisons.
-    """
-    ordered = F.sort_array(F.from_json(F.lit(f"[{','.join(boundaries)}]"), ArrayType(data_type)))
+def rank_among(value: Column, boundaries: Sequence[str], data_type: DataType, inclusive: bool = True) -> Column:
+    """How many ``boundaries``, given as for ``sorted_constant``, are at most ``value``; below it if not ``inclusive``."""
+    ordered = sorted_constant(boundaries, data_type)
     steps = ", ".join(str(1 << bit) for bit in reversed(range(max(1, len(boundaries).bit_length()))))
 
     def advance(rank: Column, step: Column) -> Column:
-        further = rank + step
+        further = rank.bitwiseOR(step)
         boundary = F.try_element_at(ordered, further)
-        return F.when(boundary <= value if inclusive else boundary < value, further).otherwise(rank)
+        return F.call_function("if", boundary <= value if inclusive else boundary < value, further, rank)
 
     # Declaring the result non-null keeps Catalyst from repeating the search in an inferred null filter.
     return F.coalesce(F.aggregate(F.expr(f"array({steps})"), F.lit(0), advance), F.lit(0))

@@ -1,30 +1,29 @@
-"""Rolling statistics over columns that hold a value and the values before it, newest first.
+"""SQL for rolling statistics over ``recent``: a value and the values before it, newest first.
 
-Each window is computed from its own values, so a spike leaves no rounding residue in later windows, and a single
-null makes the result null.
+Gaps come in as NaN, which passes through the arithmetic without a null check per term, and go out as null. Each
+window is computed from its own values, so a spike leaves no rounding residue in later windows.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+# NaN, written so that Spark knows it is not null.
+GAP = "coalesce(double('NaN'), 0D)"
 
-from wearcast.functions.columns import quote
 
+def rolling_mean_sql(recent: Sequence[str]) -> str:
+    return f"nanvl(({' + '.join(reversed(recent))}) / {len(recent)}D, NULL)"
 
-def rolling_mean(recent: Sequence[str]) -> Column:
-    return F.expr(f"({' + '.join(map(quote, reversed(recent)))}) / {len(recent)}D")
 
-
-def rolling_std(recent: Sequence[str]) -> Column:
-    """Sample deviation. Measuring from the newest value keeps large counters accurate and gives 0 for equal values."""
-    newest, *earlier = map(quote, recent)
-    offsets = [f"({column} - {newest})" for column in earlier]
+def rolling_std_sql(recent: Sequence[str]) -> str:
+    """Sample deviation. Measuring from the newest value keeps large counters accurate, and gives 0 for equal values."""
+    newest, *earlier = recent
+    offsets = [f"({value} - {newest})" for value in earlier]
     total = f"({' + '.join(offsets)})"
     squares = " + ".join(f"{offset} * {offset}" for offset in offsets)
-    return F.expr(f"sqrt(({squares} - {total} * {total} / {len(recent)}D) / {len(earlier)}D)")
+    n = len(recent)
+    return f"nanvl(sqrt(({n}D * ({squares}) - {total} * {total}) / {n * (n - 1)}D), NULL)"
 
 
-def delta(recent: Sequence[str]) -> Column:
+def delta_sql(recent: Sequence[str]) -> str:
     """Change since the readout before, whatever time lies between them."""
-    return F.expr(f"{quote(recent[0])} - {quote(recent[1])}")
+    return f"nanvl({recent[0]} - {recent[1]}, NULL)"

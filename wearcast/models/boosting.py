@@ -6,21 +6,18 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearcast.errors import TrainingDataError
-from wearcast.functions.columns import double_array
 from wearcast.models.ensemble import Ensemble
+from wearcast.models.examples import Examples
 from wearcast.operators.splits import class_counts, class_weight
 from wearcast.sources.shared import new_folder
 
 SEED = 42
 N_TREES = 15
 
-# MLlib takes no NaN. This stand-in lies below every real value, so a split can set gaps apart, and sends them left.
-_MISSING = -1e30
 # Under the logistic loss a row has a curvature of at most 1/4, so a unit of child weight takes at least four rows.
 _ROWS_PER_CHILD_WEIGHT = 4
 
@@ -41,22 +38,16 @@ class TreeSettings:
 
 
 def fit(
-    train: DataFrame,
-    inputs: Sequence[str],
+    train: Examples,
+    inputs: Sequence[str] | None = None,
     settings: TreeSettings = TreeSettings(),
     n_trees: int = N_TREES,
     max_bins: int = 32,
     seed: int = SEED,
 ) -> Ensemble:
-    """Fit trees that predict ``label`` from the ``inputs`` of every row, with both classes weighing the same.
-
-    ``train`` is read several times, so it should be stored or checkpointed.
-    """
-    vectors = train.select(
-        "label",
-        balancing_weight(train).alias("weight"),
-        array_to_vector(double_array(inputs, if_missing=_MISSING)).alias("features"),
-    )
+    """Fit trees that predict ``label`` from ``inputs``, by default all, with both classes weighing the same."""
+    inputs = train.inputs if inputs is None else inputs
+    vectors = train.vectors(inputs).withColumn("weight", balancing_weight(train.rows))
     learner = GBTClassifier(
         weightCol="weight",
         maxIter=n_trees,
@@ -68,8 +59,8 @@ def fit(
         maxBins=max_bins,
         seed=seed,
     )
-    folder = new_folder(train.sparkSession)
-    return _to_ensemble(train.sparkSession, learner.fit(vectors), inputs, folder)
+    folder = new_folder(vectors.sparkSession)
+    return _to_ensemble(vectors.sparkSession, learner.fit(vectors), inputs, folder)
 
 
 def balancing_weight(train: DataFrame) -> Column:

@@ -1,6 +1,6 @@
 """A boosted-tree model, and the columns that it adds to a feature table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -127,24 +127,25 @@ class Ensemble:
         self, features: DataFrame, result_type: str, compute: Callable[[Forest, np.ndarray], pa.Array]
     ) -> Column:
         """Apply ``compute`` to Arrow batches. Inputs are bound by name, and only those that some tree uses are sent."""
-        if absent := set(self.inputs) - set(features.columns):
-            raise ModelError(f"the table lacks the model inputs: {', '.join(sorted(absent))}")
-        forest, used = self._forest(), self._used_inputs
+        used = self._used_inputs
+        forest = self._bind(features, used)
 
         @F.arrow_udf(result_type)
         def apply_trees(readouts: pa.Array) -> pa.Array:
-            cells = readouts.flatten().to_numpy(zero_copy_only=False)
-            return compute(forest, np.ascontiguousarray(cells.reshape(len(readouts), len(used)).T))
+            return compute(forest, _matrix(readouts, len(used)))
 
         return apply_trees(double_array(used))
 
-    def _forest(self) -> Forest:
+    def _bind(self, features: DataFrame, sent: Sequence[str]) -> Forest:
+        """The trees as arrays, for batches that hold the ``sent`` columns of ``features``."""
+        if absent := set(self.inputs) - set(features.columns):
+            raise ModelError(f"the table lacks the model inputs: {', '.join(sorted(absent))}")
         nodes = self.nodes
         node_ids, itself = pd.Index(nodes.node_id), np.arange(len(nodes))
         return Forest(
             roots=np.flatnonzero(nodes.node_depth == 0),
             depths=nodes.groupby("tree_no").node_depth.max().to_numpy(),
-            feature=np.where(nodes.is_leaf, 0, pd.Index(self._used_inputs).get_indexer(nodes.feature)),
+            feature=np.where(nodes.is_leaf, 0, pd.Index(sent).get_indexer(nodes.feature)),
             threshold=nodes.threshold.to_numpy(),
             missing_left=nodes.missing_left.to_numpy(),
             left=np.where(nodes.is_leaf, itself, node_ids.get_indexer(nodes.left_id)),
@@ -154,6 +155,28 @@ class Ensemble:
         )
 
 
+def margin_by_case(models: Mapping[int, Ensemble], case: Column, features: DataFrame) -> Column:
+    """Each row's margin under the model that its ``case`` selects, in a single pass over ``features``."""
+    used = sorted({name for model in models.values() for name in model._used_inputs})
+    forests = {key: model._bind(features, used) for key, model in models.items()}
+
+    @F.arrow_udf("double")
+    def apply_trees(cases: pa.Array, readouts: pa.Array) -> pa.Array:
+        x, margins = _matrix(readouts, len(used)), np.full(len(cases), np.nan)
+        for key, forest in forests.items():
+            chosen = cases.to_numpy(zero_copy_only=False) == key
+            margins[chosen] = forest.margins(x[:, chosen])
+        return pa.array(margins, mask=np.isnan(margins))
+
+    return apply_trees(case, double_array(used))
+
+
+def _matrix(readouts: pa.Array, n_inputs: int) -> np.ndarray:
+    """Arrow lists of equal length as the columns of a matrix, with NaN for null."""
+    cells = readouts.flatten().to_numpy(zero_copy_only=False)
+    return np.ascontiguousarray(cells.reshape(len(readouts), n_inputs).T)
+
+
 def _arrays(columns: np.ndarray) -> pa.Array:
     """One Arrow list per column of a matrix."""
     length, n_lists = columns.shape

@@ -1,13 +1,13 @@
 """From raw readouts to clean readouts and model features."""
 
-from dataclasses import replace
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wearcast.functions import histograms
-from wearcast.functions.missing import filled_with, finite
-from wearcast.operators.series import Series, histogram_shapes
+from wearcast.functions.missing import finite
+from wearcast.operators.histograms import pack, unpack
+from wearcast.operators.series import Series
 from wearcast.operators.slices import SLICE, Slices
 from wearcast.sources.shared import checkpointed
 from wearcast.spec import FLEET, SeriesSpec
@@ -15,12 +15,12 @@ from wearcast.spec import FLEET, SeriesSpec
 
 def clean(readouts: DataFrame, spec: SeriesSpec = FLEET) -> DataFrame:
     """Fill counter gaps with the entity's median and bin gaps with 0. Every row stays, and keys are never filled."""
-    return Series.of(readouts, spec).fill_gaps().frame().select(*readouts.columns)
+    return unpack(_packed_series(readouts, spec).fill_counters().frame(), spec, readouts.columns)
 
 
 def add_features(clean_readouts: DataFrame, spec: SeriesSpec = FLEET) -> DataFrame:
     """Add observation length, histogram shapes and trends to readouts whose gaps are filled."""
-    return Series.of(clean_readouts, spec).with_features().frame()
+    return _derive(_packed_series(clean_readouts, spec), clean_readouts.columns)
 
 
 def feature_table(
@@ -31,13 +31,8 @@ def feature_table(
     ``entities``, one row per entity, adds its columns to the readouts. Unless ``how`` is 'left', it also restricts
     the work to those entities.
     """
-    return Series.of(readouts, spec, entities, how).fill_gaps().with_features().frame()
-
-
-def shape_table(readouts: DataFrame, spec: SeriesSpec = FLEET) -> DataFrame:
-    """Keys and histogram shapes of raw readouts. Shapes need no other readout, and so no shuffle."""
-    filled = readouts.withColumns({column: filled_with(column, 0.0) for column in spec.bins})
-    return histogram_shapes(filled, spec).select(*spec.keys, *spec.shapes)
+    joined = [] if entities is None else [name for name in entities.columns if name != spec.entity]
+    return _derive(_packed_series(readouts, spec, entities, how).fill_counters(), [*readouts.columns, *joined])
 
 
 def raw_trends(readouts: DataFrame, spec: SeriesSpec = FLEET) -> DataFrame:
@@ -45,7 +40,9 @@ def raw_trends(readouts: DataFrame, spec: SeriesSpec = FLEET) -> DataFrame:
     return Series.of(readouts, spec).with_trends(spec.counters).frame()
 
 
-def log_trends(log: DataFrame, entity: str, time: str, counter: str, window: int, tiebreak: tuple[str, ...] = ()):
+def log_trends(
+    log: DataFrame, entity: str, time: str, counter: str, window: int, tiebreak: Sequence[str] = ()
+) -> DataFrame:
     """Fill and trend one counter of a log that need not have a unique key.
 
     Rows without entity or time are dropped, and infinite values count as missing. Rows that tie on ``time`` and
@@ -69,7 +66,7 @@ def log_trends(log: DataFrame, entity: str, time: str, counter: str, window: int
 
 
 def last_readouts(readouts: DataFrame, n: int, spec: SeriesSpec = FLEET) -> DataFrame:
-    """Each entity's last ``n`` readouts, with ``recency`` from 1. Spark cuts each task's rows to ``n`` before the shuffle."""
+    """Each entity's last ``n`` readouts, with ``recency`` from 1. Each task keeps only as many before the shuffle."""
     newest_first = Window.partitionBy(spec.entity).orderBy(*map(F.desc, spec.order))
     return readouts.withColumn("recency", F.row_number().over(newest_first)).where(F.col("recency") <= n)
 
@@ -80,12 +77,12 @@ def latest_model_inputs(readouts: DataFrame, n: int, spec: SeriesSpec = FLEET) -
     Only the counters, whose fills depend on the whole history, are shuffled in full.
     """
     reach = n + spec.window - 1
-    filled_counters = clean(readouts.select(*spec.keys, *spec.counters), replace(spec, histograms={}))
-    counters = last_readouts(filled_counters, reach, spec).select(spec.entity, "recency", *spec.counters)
-    tails = last_readouts(readouts.drop(*spec.counters), reach, spec).join(counters, [spec.entity, "recency"])
-    series = Series.of(tails, spec, slices=Slices.uncut(tails, [spec.entity], spec.order))
-    features = series.fill_bins().with_histogram_shapes().with_trends(spec.trended).frame()
-    return features.where(F.col("recency") <= n)
+    filled = Series.of(readouts.select(*spec.keys, *spec.counters), spec).fill_counters().frame()
+    counters = last_readouts(filled, reach, spec).select(spec.entity, "recency", *spec.counters)
+    tails = last_readouts(pack(readouts, spec).drop(*spec.counters), reach, spec).join(counters, [spec.entity, "recency"])
+    series = Series.of(tails, spec, slices=Slices.uncut(readouts, [spec.entity], spec.order))
+    latest = series.with_trends(spec.trended).frame().where(F.col("recency") <= n)
+    return unpack(latest, spec, [*spec.keys, "recency", *spec.model_inputs])
 
 
 def in_series_order(readouts: DataFrame, spec: SeriesSpec = FLEET) -> DataFrame:
@@ -94,41 +91,21 @@ def in_series_order(readouts: DataFrame, spec: SeriesSpec = FLEET) -> DataFrame:
     Adds ``row_no`` over the whole table, ``readout_no`` within the entity, both from 0, and ``part``: a name for a
     stretch of consecutive rows that lies in one partition. Part names sort in row order.
     """
-    whole = Slices.plan(readouts, [], [spec.entity, *spec.order])
-    per_entity = replace(whole, group=(spec.entity,), order=tuple(spec.order))
+    per_entity = Slices.plan(readouts, [spec.entity], spec.order, across_groups=True)
+    whole = per_entity.ungrouped()
     one_each = (F.sum, F.lit(1))
-    counted = per_entity.running(whole.running(whole.assign(readouts), {"row_no": one_each}), {"readout_no": one_each})
-    return counted.withColumns(
-        {"row_no": F.col("row_no") - 1, "readout_no": F.col("readout_no") - 1, "part": F.format_string("p%06d", SLICE)}
-    ).drop(SLICE)
+    rows = whole.assign(readouts.select(*spec.keys, F.struct("*").alias("_readout")))
+    return per_entity.running(whole.running(rows, {"row_no": one_each}), {"readout_no": one_each}).selectExpr(
+        "_readout.*", "row_no - 1 AS row_no", "readout_no - 1 AS readout_no", f"printf('p%06d', {SLICE}) AS part"
+    )
 
 
-def histogram_profile(readouts: DataFrame, labels: DataFrame, spec: SeriesSpec = FLEET) -> DataFrame:
-    """Mean share of every histogram bin per label, from each labelled entity's last readout.
+def _packed_series(
+    readouts: DataFrame, spec: SeriesSpec, entities: DataFrame | None = None, how: str = "inner"
+) -> Series:
+    return Series.of(pack(readouts, spec), spec, entities, how, Series.plan(readouts, spec))
 
-    Histograms add up over life, so the last readout describes all use. Empty histograms are left out.
-    """
-    last = last_readouts(readouts.select(*spec.keys, *spec.bins), 1, spec).join(labels, spec.entity)
-    families = {family: spec.bins_of(family) for family in spec.histograms}
-    described = [
-        F.struct(
-            F.lit(family).alias("family"),
-            histograms.total(bins).alias("total"),
-            histograms.max_bin(bins).alias("max_bin"),
-            histograms.shares(bins, f"_{family}_divisor").alias("shares"),
-        )
-        for family, bins in families.items()
-    ]
-    return (
-        last.withColumns({column: filled_with(column, 0.0) for column in spec.bins})
-        .withColumns({f"_{family}_divisor": histograms.divisor(bins) for family, bins in families.items()})
-        .select("label", F.inline(F.array(*described)))
-        .where("total != 0")
-        .select("label", "family", "max_bin", F.posexplode("shares").alias("bin_no", "share"))
-        .groupBy("label", "family", "bin_no")
-        .agg(
-            F.count("*").alias("n_vehicles"),
-            F.avg("share").alias("mean_share"),
-            F.count_if(F.col("bin_no") == F.col("max_bin")).alias("n_max_bin"),
-        )
-    )
+
+def _derive(filled: Series, kept: Sequence[str]) -> DataFrame:
+    spec = filled.spec
+    return unpack(filled.with_observation_length().with_trends(spec.trended).frame(), spec, [*kept, *spec.derived])

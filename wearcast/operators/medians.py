@@ -2,34 +2,35 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wearcast.functions.columns import double_array
-from wearcast.operators.slices import SLICE, Slices
+from wearcast.operators.cells import present_values
 
+_SAMPLES_PER_BAND = 16
 
-def present_values(rows: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """One row per present cell of ``columns``: the ``keep`` columns, ``_column_no`` and ``_value``."""
-    cells = rows.select(*keep, F.posexplode(double_array(columns)).alias("_column_no", "_value"))
-    return cells.where("_value IS NOT NULL")
 
-
-def long_history_medians(rows: DataFrame, entity: str, columns: Sequence[str]) -> DataFrame:
+def long_history_medians(rows: DataFrame, entity: str, columns: Sequence[str], slice_rows: int) -> DataFrame:
     """Per entity, ``_medians``: a map from position in ``columns`` to the exact median of the present values.
 
-    ``rows`` must hold only split entities, whose number is bounded. Counting values per band of the value range
-    shows which bands hold the middle. Clamping all other values to the ends of those bands leaves the median as it
-    is, and leaves the aggregate few distinct values to remember, so the readouts themselves are never shuffled.
+    ``rows`` must hold only split entities, whose number is bounded. A sample cuts the value range into bands of about
+    as many values as ``slice_rows`` rows hold, and counting per band shows which bands hold the middle. Clamping all
+    other values to the ends of those bands leaves the median as it is and few distinct values to shuffle.
     """
     series = [entity, "_column_no"]
+    sample = rows.sample(min(1.0, _SAMPLES_PER_BAND / (slice_rows * len(columns))), seed=0)
+    sampled = present_values(sample, [], columns).toArrow()["_value"].to_numpy()
+    edges = np.unique([-np.inf, 0.0, *np.unique(sampled)[::_SAMPLES_PER_BAND], np.inf])
+
     values = present_values(rows, [entity], columns)
-    by_band = Window.partitionBy(*series).orderBy(SLICE)
+    by_band = Window.partitionBy(*series).orderBy("_band")
     all_bands = by_band.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     middle = (
-        Slices.plan(values, series, ["_value"])
-        .assign(values)
-        .groupBy(*series, SLICE)
+        Bucketizer(splits=edges.tolist(), inputCol="_value", outputCol="_band")
+        .transform(values)
+        .groupBy(*series, "_band")
         .agg(F.count("*").alias("_n"), F.min("_value").alias("_low"), F.max("_value").alias("_high"))
         .withColumns({"_through": F.sum("_n").over(by_band), "_total": F.sum("_n").over(all_bands)})
         .where("_total BETWEEN 2 * (_through - _n) AND 2 * _through")
@@ -38,8 +39,10 @@ def long_history_medians(rows: DataFrame, entity: str, columns: Sequence[str]) -
     )
     return (
         values.join(F.broadcast(middle), series)
+        .groupBy(*series, F.expr("least(greatest(_value, _low), _high) AS _clamped"))
+        .count()
         .groupBy(*series)
-        .agg(F.expr("median(least(greatest(_value, _low), _high)) AS _median"))
+        .agg(F.expr("percentile(_clamped, 0.5D, count) AS _median"))
         .groupBy(entity)
         .agg(F.expr("map_from_entries(collect_list(struct(_column_no, _median))) AS _medians"))
     )

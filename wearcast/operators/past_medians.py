@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wearcast.functions.columns import name_array
-from wearcast.operators.medians import long_history_medians, present_values
+from wearcast.operators.cells import column_name, present_values
+from wearcast.operators.medians import long_history_medians
 from wearcast.operators.slices import SLICE, Slices
 from wearcast.sources.shared import checkpointed
 from wearcast.spec import FLEET, SeriesSpec
@@ -27,7 +27,7 @@ def past_medians(readouts: DataFrame, spec: SeriesSpec = FLEET) -> DataFrame:
     context = _earlier_context(long_histories, slices, spec) if slices.cuts else _no_context(rows, entity)
 
     # Short histories are bundled into groups of about half a slice, to keep the NumPy calls few and large.
-    bundle = F.pmod(F.xxhash64(entity, SLICE), F.lit(2 * slices.n_full_slices))
+    bundle = F.pmod(F.xxhash64(entity, SLICE), F.lit(2 * slices.n_rows // slices.slice_rows + 1))
     answers = StructType.fromDDL("_column_no int, n_earlier bigint, past_median double, history_median double")
     gaps = (
         rows.withColumn("_bundle", bundle)
@@ -39,11 +39,11 @@ def past_medians(readouts: DataFrame, spec: SeriesSpec = FLEET) -> DataFrame:
         )
     )
     if slices.cuts:
-        medians = long_history_medians(long_histories, entity, spec.counters)
+        medians = long_history_medians(long_histories, entity, spec.counters, slices.slice_rows)
         gaps = gaps.join(F.broadcast(medians), entity, "left").withColumn(
             "history_median", F.expr("coalesce(_medians[_column_no], history_median)")
         )
-    counter = name_array(spec.counters)[F.col("_column_no")]
+    counter = column_name(spec.counters)
     return gaps.select(*spec.keys, counter.alias("counter"), "n_earlier", "past_median", "history_median")
 
 
@@ -95,7 +95,9 @@ def _earlier_context(long_histories: DataFrame, slices: Slices, spec: SeriesSpec
     )
     near_middle = values.join(wanted, [*series, "_band", "_source"]).select(*series, SLICE, "_value")
     counted = grid.groupBy(*series, SLICE).agg(F.sum("_n_below").alias("_n_below"), F.sum("_n_above").alias("_n_above"))
-    return near_middle.unionByName(counted, allowMissingColumns=True)
+    context = near_middle.unionByName(counted, allowMissingColumns=True)
+    # Renamed to themselves, the columns can be told apart from those of the readouts that they derive from.
+    return context.toDF(*context.columns)
 
 
 def _no_context(rows: DataFrame, entity: str) -> DataFrame:

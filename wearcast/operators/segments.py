@@ -4,18 +4,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearcast.operators import metrics, scores
-from wearcast.sources.shared import checkpointed
+from wearcast.operators.slices import Slices
 
 
 def quality_by_specification(risk_log: DataFrame, labels: DataFrame, specifications: DataFrame) -> DataFrame:
     """Per ``spec_name`` and ``spec_value``: ``n_vehicles``, ``n_scores``, ``base_rate``, ``mean_risk``, ``pr_auc``."""
     segment = ["spec_name", "spec_value"]
     attributes = [name for name in specifications.columns if name != "vehicle_id"]
-    scored_vehicles = scores.present_scores(risk_log).select("vehicle_id").distinct()
-    vehicles = checkpointed(labels.join(scored_vehicles, "vehicle_id").join(specifications, "vehicle_id", "left"))
+    present = scores.present_scores(risk_log)
 
-    sizes = vehicles.unpivot([], attributes, *segment).groupBy(*segment).agg(F.count("*").alias("n_vehicles"))
-    per_segment = scores.scores_of(risk_log, vehicles).unpivot(["label", "risk"], attributes, *segment)
+    vehicles = labels.join(present.select("vehicle_id").distinct(), "vehicle_id", "left_semi")
+    described = vehicles.join(specifications, "vehicle_id", "left")
+    sizes = described.unpivot([], attributes, *segment).groupBy(*segment).agg(F.count("*").alias("n_vehicles"))
+
+    slices = Slices.plan(risk_log, ["vehicle_id"], ["readout_id"])
+    labelled = slices.join(slices.assign(scores.distinct_scores(present)), labels)
+    per_segment = slices.join(labelled, specifications, "left").unpivot(["label", "risk"], attributes, *segment)
     quality = metrics.ranking_quality(metrics.tally(per_segment, by=segment), by=segment)
 
     # Structs compare equal on null fields, so the segments without a value find each other.

@@ -1,17 +1,19 @@
 """Gap filling and per-entity features, all on one shuffle and one sort."""
 
+import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wearcast.functions import histograms, trends
 from wearcast.functions.columns import quote, quoted
-from wearcast.functions.missing import filled_with, nan_to_null
+from wearcast.functions.missing import nan_to_null
+from wearcast.functions.trends import GAP, delta_sql, rolling_mean_sql, rolling_std_sql
 from wearcast.operators.medians import long_history_medians
 from wearcast.operators.slices import IS_LEAD_IN, SLICE, Slices
-from wearcast.spec import SeriesSpec
+from wearcast.sources.shared import checkpointed
+from wearcast.spec import SeriesSpec, trend_columns
 
 
 @dataclass(frozen=True)
@@ -48,17 +50,16 @@ class Series:
         """
         slices = slices or cls.plan(readouts, spec)
         readouts = readouts.withColumns({counter: nan_to_null(counter) for counter in spec.counters})
+        if entities is not None and how == "inner" and slices.split_groups:
+            wanted = slices.among(entities)
+            readouts, slices = readouts.where(slices.is_split() == wanted.is_split()), wanted
         rows = slices.assign_with_lead_in(readouts)
-        long_histories = readouts.where(slices.is_split()) if slices.cuts else None
         if entities is not None:
             rows = slices.join(rows, entities, how)
-            if slices.cuts and how == "inner":
-                split_entities = entities.select(spec.entity).where(slices.is_split())
-                long_histories = long_histories.join(F.broadcast(split_entities), spec.entity, "left_semi")
-        return cls(spec, slices, rows, long_histories)
+        return cls(spec, slices, rows, readouts.where(slices.is_split()) if slices.split_groups else None)
 
     def frame(self) -> DataFrame:
-        return self.rows.where(~F.col(IS_LEAD_IN)).drop(SLICE, IS_LEAD_IN)
+        return self.rows.where(f"NOT {IS_LEAD_IN}").drop(SLICE, IS_LEAD_IN)
 
     def fill_counters(self) -> "Series":
         """Fill counter gaps with the exact median of the entity's whole history, later readouts included.
@@ -68,19 +69,12 @@ class Series:
         entity, counters = self.spec.entity, self.spec.counters
         rows, fills = self.rows, [self._over_slice(f"percentile({quote(counter)}, 0.5D)") for counter in counters]
         if self.long_histories is not None and counters:
-            medians = long_history_medians(self.long_histories, entity, counters)
-            rows = rows.join(F.broadcast(medians), entity, "left")
+            medians = long_history_medians(self.long_histories, entity, counters, self.slices.slice_rows)
+            rows = rows.join(F.broadcast(checkpointed(medians)), entity, "left")
             fills = [f"_medians[{counter_no}], {fill}" for counter_no, fill in enumerate(fills)]
         filled = {counter: F.expr(f"coalesce({quote(counter)}, {fill})") for counter, fill in zip(counters, fills)}
         return replace(self, rows=rows.withColumns(filled).drop("_medians"))
 
-    def fill_bins(self, value: float = 0.0) -> "Series":
-        """Fill gaps in histogram bins with a constant: a bin without a value counted nothing."""
-        return self._with({column: filled_with(column, value) for column in self.spec.bins})
-
-    def fill_gaps(self) -> "Series":
-        return self.fill_counters().fill_bins()
-
     def with_history_stats(self, **aggregates: str) -> "Series":
         """Put SQL aggregates of the entity's whole history, such as ``n="count(*)"``, on each of its readouts."""
         if self.long_histories is None:
@@ -88,7 +82,8 @@ class Series:
         fields = ", ".join(f"{sql} AS {name}" for name, sql in aggregates.items())
         stats = self.long_histories.groupBy(self.spec.entity).agg(F.expr(f"struct({fields}) AS _stats"))
         chosen = {
-            name: F.expr(f"if(_stats IS NULL, {self._over_slice(sql)}, _stats.{name})") for name, sql in aggregates.items()
+            name: F.expr(f"if(_stats IS NULL, {self._over_slice(sql)}, _stats.{name})")
+            for name, sql in aggregates.items()
         }
         joined = self.rows.join(F.broadcast(stats), self.spec.entity, "left")
         return replace(self, rows=joined.withColumns(chosen).drop("_stats"))
@@ -100,39 +95,31 @@ class Series:
 
     def with_readout_no(self) -> "Series":
         """Add ``readout_no``, the readout's place in its entity's history from 0."""
-        own_row = (~F.col(IS_LEAD_IN)).cast("long")
-        counted = self.slices.running(self.rows, {"readout_no": (F.sum, own_row)})
+        counted = self.slices.running(self.rows, {"readout_no": (F.sum, F.expr(f"if({IS_LEAD_IN}, 0, 1)"))})
         return replace(self, rows=counted.withColumn("readout_no", F.col("readout_no") - 1))
 
-    def with_histogram_shapes(self) -> "Series":
-        """Add each family's ``_mean_index``, ``_entropy`` and ``_max_bin``. The bins must be filled."""
-        return replace(self, rows=histogram_shapes(self.rows, self.spec))
-
     def with_trends(self, columns: Sequence[str]) -> "Series":
         """Add ``_rolling_mean``, ``_rolling_std`` and ``_delta`` of each column.
 
         The rolling values are null until a whole window of values is present, and the delta until two are.
         """
-        lags, features = {}, {}
+        recent = {column: [f"_{column}_lag{lag}" for lag in range(self.spec.window)] for column in columns}
+        newest, earlier, features = [], [], []
         for column in columns:
-            earlier = {f"_{column}_lag{lag}": lag for lag in range(1, self.spec.window)}
-            lags |= {name: f"lag({quote(column)}, {lag}) OVER ({self._window})" for name, lag in earlier.items()}
-            recent = [column, *earlier]
-            features[f"{column}_rolling_mean"] = trends.rolling_mean(recent)
-            features[f"{column}_rolling_std"] = trends.rolling_std(recent)
-            features[f"{column}_delta"] = trends.delta(recent)
-        lagged = self.rows.selectExpr("*", *(f"{sql} AS {quote(name)}" for name, sql in lags.items()))
-        return replace(self, rows=lagged.withColumns(features).drop(*lags))
+            values = [quote(name) for name in recent[column]]
+            newest.append(f"coalesce({quote(column)}, {GAP}) AS {values[0]}")
+            for lag in range(1, len(values)):
+                earlier.append(f"lag({values[0]}, {lag}, {GAP}) OVER ({self._window}) AS {values[lag]}")
+            statistics = (rolling_mean_sql(values), rolling_std_sql(values), delta_sql(values))
+            features += [f"{sql} AS {quote(name)}" for sql, name in zip(statistics, trend_columns([column]))]
+        trended = self.rows.selectExpr("*", *newest).selectExpr("*", *earlier).selectExpr("*", *features)
+        return replace(self, rows=trended.drop(*itertools.chain(*recent.values())))
 
     def with_rolling(self, **aggregates: str) -> "Series":
         """Add SQL aggregates, such as ``peak="max(x)"``, of the readouts that exist in each rolling window."""
         frame = f"OVER ({self._window} ROWS {self.spec.window - 1} PRECEDING)"
         return self._with({name: F.expr(f"{sql} {frame}") for name, sql in aggregates.items()})
 
-    def with_features(self) -> "Series":
-        """Add every derived feature. The gaps must be filled."""
-        return self.with_observation_length().with_histogram_shapes().with_trends(self.spec.trended)
-
     @property
     def _window(self) -> str:
         return f"PARTITION BY {quoted([self.spec.entity, SLICE])} ORDER BY {quoted(self.spec.order)}"
@@ -142,15 +129,3 @@ class Series:
 
     def _with(self, columns: dict[str, Column]) -> "Series":
         return replace(self, rows=self.rows.withColumns(columns))
-
-
-def histogram_shapes(filled: DataFrame, spec: SeriesSpec) -> DataFrame:
-    """Add the centre (``_mean_index``), spread (``_entropy``) and peak (``_max_bin``) of each filled histogram."""
-    divisors, shapes = {}, {}
-    for family in spec.histograms:
-        bins, divisor = spec.bins_of(family), f"_{family}_divisor"
-        divisors[divisor] = histograms.divisor(bins)
-        shapes[f"{family}_mean_index"] = histograms.mean_index(bins, divisor)
-        shapes[f"{family}_entropy"] = histograms.entropy(bins, divisor)
-        shapes[f"{family}_max_bin"] = histograms.max_bin(bins)
-    return filled.withColumns(divisors).withColumns(shapes).drop(*divisors)

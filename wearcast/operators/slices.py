@@ -8,21 +8,23 @@ copies of the last rows for trailing windows. The cuts affect only the balance o
 
 import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
-from wearcast.functions.search import rank_among
+from wearcast.functions.columns import quoted
+from wearcast.functions.search import rank_among, sorted_constant
 
 SLICE = "_slice"
 IS_LEAD_IN = "_is_lead_in"
 
 SLICE_ROWS_SETTING = "spark.wearcast.sliceRows"
-MIN_SLICE_ROWS = 10_000
 # Bounds everything that this module collects or broadcasts: slices grow before the cuts exceed this number.
 MAX_CUTS = 100_000
+_SLICE_ROWS_RANGE = (10_000, 250_000)
+_SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 64
 _EXACT_JSON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
@@ -39,7 +41,12 @@ _COMBINE = {F.sum: lambda a, b: F.coalesce(a + b, a, b), F.min: F.least, F.max:
 class Slices:
     """Cut points for rows that are grouped by ``group`` and sorted ascending by ``order``.
 
-    ``cuts`` and ``lead_in_starts`` hold whole keys as JSON. ``n_full_slices`` is the size of the planned table in slices.
+    Attributes:
+        cuts: the keys at which a slice starts, as JSON.
+        lead_in_starts: for each cut, the key from which rows are copied past it.
+        split_groups: the ids of the groups that contain a cut.
+        n_rows: size of the table that was planned on.
+        slice_rows: the size that a slice was meant to have.
     """
 
     group: tuple[str, ...]
@@ -47,61 +54,87 @@ class Slices:
     key_type: StructType
     cuts: tuple[str, ...] = ()
     lead_in_starts: tuple[str, ...] = ()
-    n_full_slices: int = 1
+    split_groups: frozenset[int | None] = frozenset()
+    n_rows: int = 0
+    slice_rows: int = _SLICE_ROWS_RANGE[0]
 
     @classmethod
-    def plan(cls, df: DataFrame, group: Sequence[str], order: Sequence[str], lead_in: int = 0) -> "Slices":
+    def uncut(cls, df: DataFrame, group: Sequence[str], order: Sequence[str]) -> "Slices":
+        """One slice per group, for groups that are known to be small."""
+        return cls(tuple(group), tuple(order), df.select(*group, *order).schema)
+
+    @classmethod
+    def plan(
+        cls, df: DataFrame, group: Sequence[str], order: Sequence[str], lead_in: int = 0, across_groups: bool = False
+    ) -> "Slices":
         """Choose cuts from a count and a sample of the key columns of ``df``.
 
         The cuts also serve any table with a subset of these keys. A ``lead_in``, the number of earlier rows that each
         row must be able to see, holds only for tables that keep every key of the groups they contain.
+        ``across_groups`` cuts the whole table evenly, as a global order needs, rather than each group on its own.
         """
         keys = df.select(*group, *order)
         n_rows = keys.count()
-        slice_rows = _slice_rows(df, n_rows)
-        if n_rows <= slice_rows:
-            return cls.uncut(df, group, order)
+        slice_rows = _slice_rows(df.sparkSession, n_rows)
+        uncut = cls(tuple(group), tuple(order), keys.schema, n_rows=n_rows, slice_rows=slice_rows)
+        if n_rows <= 2 * slice_rows:
+            return uncut
 
-        # A cut follows every `stride` distinct sampled keys of a group. The sampled key `lead_in` places before it
-        # starts a stretch that is certain to hold that many rows.
+        # A cut follows every `stride` distinct sampled keys. The sampled key `lead_in` places before it starts a
+        # stretch that is certain to hold that many rows.
         stride = max(min(_SAMPLES_PER_SLICE, slice_rows), 2 * lead_in)
-        place = F.dense_rank().over(Window.partitionBy(*group).orderBy(*order)) - 1
-        key = F.to_json(F.struct(*group, *order), _EXACT_JSON)
+        apart = [] if across_groups else group
+        place = F.dense_rank().over(Window.partitionBy(*apart).orderBy(*group, *order)) - 1
         marks = (
             keys.sample(min(1.0, stride / slice_rows), seed=0)
-            .select(*group, key.alias("_key"), place.alias("_place"))
-            .groupBy(*group, F.expr(f"(_place + {lead_in}) DIV {stride} AS _cut_no"))
+            .withColumn("_place", place)
+            .where(f"_place >= {stride - lead_in} AND (_place + {lead_in}) % {stride} IN (0, {lead_in})")
+            .withColumn("_key", F.to_json(F.struct(*group, *order), _EXACT_JSON))
+            .groupBy(*apart, F.expr(f"(_place + {lead_in}) DIV {stride}"))
             .agg(
                 F.expr(f"max(if(_place % {stride} = 0, _key, NULL)) AS _cut"),
-                F.expr(f"max(if((_place + {lead_in}) % {stride} = 0, _key, NULL)) AS _start"),
+                F.expr("min_by(_key, _place) AS _lead_in_start"),
+                F.expr(f"max_by({uncut._group_id}, _place) AS _group_id"),
             )
-            .where("_cut_no > 0 AND _cut IS NOT NULL")
-            .select("_cut", "_start")
+            .where("_cut IS NOT NULL")
+            .select("_cut", "_lead_in_start", "_group_id")
             .collect()
         )
-        cuts, starts = zip(*marks) if marks else ((), ())
-        return cls(tuple(group), tuple(order), keys.schema, cuts, starts, math.ceil(n_rows / slice_rows))
+        if not marks:
+            return uncut
+        cuts, lead_in_starts, split_groups = zip(*marks)
+        return replace(uncut, cuts=cuts, lead_in_starts=lead_in_starts, split_groups=frozenset(split_groups))
+
+    def ungrouped(self) -> "Slices":
+        """The same cuts for the table as one group, sorted by ``group`` and then ``order``."""
+        return replace(self, group=(), order=(*self.group, *self.order))
+
+    def among(self, groups: DataFrame) -> "Slices":
+        """The same cuts for a table that holds only ``groups``."""
+        if not self.split_groups:
+            return self
+        kept = groups.where(self.is_split()).selectExpr(self._group_id).distinct().collect()
+        return replace(self, split_groups=frozenset(row[0] for row in kept))
 
-    @classmethod
-    def uncut(cls, df: DataFrame, group: Sequence[str], order: Sequence[str]) -> "Slices":
-        """One slice per group, for groups that are known to be small."""
-        return cls(tuple(group), tuple(order), StructType([df.schema[name] for name in (*group, *order)]))
+    def is_split(self) -> Column:
+        """Whether the row's group has several slices. There are no more such groups than cuts."""
+        if not self.group:
+            return F.lit(True)
+        ids = ", ".join(f"{group_id}L" for group_id in self.split_groups if group_id is not None)
+        is_listed = f"{self._group_id} IN ({ids})" if ids else "false"
+        return F.expr(f"{is_listed} OR {self._group_id} IS NULL" if None in self.split_groups else is_listed)
 
     def slice_no(self) -> Column:
-        """The row's slice. Numbers rise with the sort order, and the slices of one group are consecutive."""
-        return rank_among(F.struct(*self.group, *self.order), self.cuts, self.key_type)
+        """The row's slice. The slices of one group have consecutive numbers, which rise with the sort order."""
+        return self._if_split(lambda: rank_among(self._key, self.cuts, self.key_type))
 
     def first_slice(self) -> Column:
         """The first slice of the row's group."""
-        return self._group_rank(inclusive=False) if self.group else F.lit(0)
+        return self._if_split(lambda: self._group_rank(inclusive=False))
 
     def last_slice(self) -> Column:
         """The last slice of the row's group."""
-        return self._group_rank(inclusive=True) if self.group else F.lit(len(self.cuts))
-
-    def is_split(self) -> Column:
-        """Whether the row's group has several slices. There are no more such groups than cuts."""
-        return self.last_slice() > self.first_slice()
+        return self._if_split(lambda: self._group_rank(inclusive=True))
 
     def assign(self, df: DataFrame) -> DataFrame:
         """Add the ``SLICE`` column."""
@@ -109,14 +142,17 @@ class Slices:
 
     def assign_with_lead_in(self, df: DataFrame) -> DataFrame:
         """Add ``SLICE``, and copy the rows just before each cut into the next slice, flagged by ``IS_LEAD_IN``."""
-        if self.lead_in_starts == self.cuts:
+        if not self.split_groups:
             return df.withColumns({SLICE: self.slice_no(), IS_LEAD_IN: F.lit(False)})
-        furthest = rank_among(F.struct(*self.group, *self.order), self.lead_in_starts, self.key_type)
-        copies = df.select("*", F.posexplode(F.sequence(self.slice_no(), furthest)).alias(IS_LEAD_IN, SLICE))
-        return copies.withColumn(IS_LEAD_IN, F.col(IS_LEAD_IN) > 0)
+        leads_in = F.get(sorted_constant(self.lead_in_starts, self.key_type), F.col(SLICE)) <= self._key
+        copies = F.when(leads_in, F.expr("array(false, true)")).otherwise(F.expr("array(false)"))
+        copied = self.assign(df).withColumn(IS_LEAD_IN, F.explode(copies))
+        return copied.withColumn(SLICE, F.expr(f"{SLICE} + int({IS_LEAD_IN})"))
 
     def join(self, assigned: DataFrame, per_group: DataFrame, how: str = "inner") -> DataFrame:
         """Join one row per group onto ``assigned`` rows, with the slice as salt."""
+        if not self.split_groups:
+            return assigned.join(per_group, list(self.group), how)
         salted = per_group.withColumn(SLICE, F.explode(F.sequence(self.first_slice(), self.last_slice())))
         return assigned.join(salted, [*self.group, SLICE], how)
 
@@ -128,20 +164,19 @@ class Slices:
             .rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
         )
         within = assigned.withColumns({name: fold(value).over(so_far) for name, (fold, value) in totals.items()})
-        if not self.cuts:
+        if not self.split_groups:
             return within
 
         earlier = Window.partitionBy(*self.group).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        from_earlier = F.struct(*(fold(name).over(earlier).alias(name) for name, (fold, _) in totals.items()))
+        # A struct key lets groups with a null in them find each other.
         place = F.struct(*self.group, SLICE)
         # One row per slice of a split group: at most twice the number of cuts.
         carried = (
             assigned.where(self.is_split())
             .groupBy(*self.group, SLICE)
             .agg(*(fold(value).alias(name) for name, (fold, value) in totals.items()))
-            .select(
-                place.alias("_carried_to"),
-                F.struct(*(fold(name).over(earlier).alias(name) for name, (fold, _) in totals.items())).alias("_carried"),
-            )
+            .select(place.alias("_carried_to"), from_earlier.alias("_carried"))
         )
         combined = {name: _COMBINE[fold](F.col("_carried")[name], F.col(name)) for name, (fold, _) in totals.items()}
         return (
@@ -150,9 +185,25 @@ class Slices:
             .drop("_carried_to", "_carried")
         )
 
+    @property
+    def _key(self) -> Column:
+        return F.struct(*self.group, *self.order)
+
+    @property
+    def _group_id(self) -> str:
+        """SQL for a number that stands for the group: an integer key itself, so that scans can skip by it, or a hash."""
+        if len(self.group) == 1 and isinstance(self.key_type[0].dataType, IntegralType):
+            return quoted(self.group)
+        return f"xxhash64({quoted(self.group)})" if self.group else "0L"
+
+    def _if_split(self, search: Callable[[], Column]) -> Column:
+        """Only the rows of split groups pay for a search; all others are in slice 0."""
+        if self.group and not self.split_groups:
+            return F.lit(0)
+        return F.when(self.is_split(), search()).otherwise(0)
+
     def _group_rank(self, inclusive: bool) -> Column:
-        group_type = StructType([self.key_type[name] for name in self.group])
-        return rank_among(F.struct(*self.group), self.cuts, group_type, inclusive)
+        return rank_among(F.struct(*self.group), self.cuts, self.key_type[: len(self.group)], inclusive)
 
 
 def running_totals(
@@ -193,8 +244,12 @@ def salted_join(
     return slices.join(slices.assign(rows), per_key, how).drop(SLICE)
 
 
-def _slice_rows(df: DataFrame, n_rows: int) -> int:
-    """Rows per slice. By default both this and the number of cuts grow with the square root of the table."""
-    configured = df.sparkSession.conf.get(SLICE_ROWS_SETTING, None)
-    wanted = int(configured) if configured else max(MIN_SLICE_ROWS, 2 * math.isqrt(n_rows))
-    return max(wanted, math.ceil(n_rows / MAX_CUTS))
+def _slice_rows(spark: SparkSession, n_rows: int) -> int:
+    """Rows per slice: a fraction of a shuffle partition, within a range that is worth a cut and fits any task.
+
+    On very large tables slices grow with the square root of the table, and so does the number of cuts.
+    """
+    smallest, largest = _SLICE_ROWS_RANGE
+    fair_share = n_rows // (_SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    default = max(smallest, min(fair_share, largest), 2 * math.isqrt(n_rows))
+    return max(int(spark.conf.get(SLICE_ROWS_SETTING, str(default))), math.ceil(n_rows / MAX_CUTS))

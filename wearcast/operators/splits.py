@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wearcast.functions.missing import finite
 from wearcast.operators.slices import numbered, salted_join
 from wearcast.sources.tables import small_table
 
@@ -12,9 +13,17 @@ FOLDS_PER_SPLIT = (7, 2, 1)
 N_FOLDS = sum(FOLDS_PER_SPLIT)
 
 
+def studies(outcomes: DataFrame) -> DataFrame:
+    """Per vehicle: ``label``, 1 if the component was repaired, and ``study_length``, null unless known and finite."""
+    return outcomes.select(
+        "vehicle_id",
+        F.col("in_study_repair").cast("int").alias("label"),
+        finite(F.col("length_of_study_time_step").cast("double")).alias("study_length"),
+    )
+
+
 def labels(outcomes: DataFrame) -> DataFrame:
-    """``vehicle_id`` and ``label``: 1 if the component was repaired during the study."""
-    return outcomes.select("vehicle_id", F.col("in_study_repair").cast("int").alias("label"))
+    return studies(outcomes).drop("study_length")
 
 
 def holdout_labels(holdout: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -45,10 +54,9 @@ def assign_splits(
 
 
 def split_vehicles(rows: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """One row per vehicle that has ``rows`` and an outcome: ``n_readouts``, ``label``, ``fold`` and ``split``."""
-    labelled = labels(outcomes)
-    observed = rows.groupBy("vehicle_id").agg(F.count("*").alias("n_readouts"))
-    return assign_splits(observed.join(labelled, "vehicle_id"), keys_from=labelled)
+    """One row per vehicle that has ``rows`` and an outcome: ``label``, ``study_length``, ``fold`` and ``split``."""
+    known = studies(outcomes)
+    return assign_splits(known.join(rows.select("vehicle_id").distinct(), "vehicle_id", "left_semi"), keys_from=known)
 
 
 def in_split(df: DataFrame, split: str) -> DataFrame:
@@ -57,13 +65,14 @@ def in_split(df: DataFrame, split: str) -> DataFrame:
     return df.where(F.col("split") == split)
 
 
-def class_balance(vehicles: DataFrame) -> DataFrame:
+def class_balance(readouts: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Per split of ``split_vehicles``, empty ones included: class counts and the ratios that follow from them.
 
     ``baseline_accuracy`` is what calling every readout healthy would score. ``positive_weight`` makes both classes
     weigh the same.
     """
-    counts = vehicles.groupBy("split").agg(
+    sizes = readouts.groupBy("vehicle_id").agg(F.count("*").alias("n_readouts"))
+    counts = vehicles.join(sizes, "vehicle_id").groupBy("split").agg(
         F.count("*").alias("n_vehicles"),
         F.sum("label").alias("n_repaired_vehicles"),
         F.expr("sum(n_readouts * (1 - label)) AS n_negative"),

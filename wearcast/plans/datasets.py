@@ -25,8 +25,7 @@ def vehicle_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report class counts, base rate, all-healthy accuracy and the weight of positives for each split."""
-    _, vehicles = split_fleet(spark, data_dir)
-    return splits.class_balance(vehicles)
+    return splits.class_balance(*split_fleet(spark, data_dir))
 
 
 def labelled_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +44,7 @@ def write_split_datasets(spark: SparkSession, data_dir: str, out_dir: str | None
     store = Store(spark, out_dir)
     readouts, vehicles = split_fleet(spark, data_dir)
     vehicles = checkpointed(vehicles)
-    train = splits.in_split(splits.class_balance(vehicles), "train").first()
+    train = splits.in_split(splits.class_balance(readouts, vehicles), "train").first()
     weight = F.when(F.col("split") == "train", splits.class_weight(train.n_negative, train.n_positive)).otherwise(1.0)
     described_by = ["readout_id", "vehicle_id", "split", "label", "weight"]
     rows = feature_table(readouts, entities=vehicles.withColumn("weight", weight))
@@ -56,9 +55,8 @@ def write_split_datasets(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def leak_proxy_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate every feature with the label and with the length of the study on the train split, to expose leaks."""
-    readouts, outcomes = read_table(spark, data_dir, "readouts"), read_table(spark, data_dir, "outcomes")
-    train = splits.in_split(splits.split_vehicles(readouts, outcomes), "train")
-    rows = feature_table(readouts, entities=train.join(leaks.study_lengths(outcomes), "vehicle_id"))
+    readouts, vehicles = split_fleet(spark, data_dir)
+    rows = feature_table(readouts, entities=splits.in_split(vehicles, "train"))
     screened = leaks.correlations(
         rows, [*FLEET.model_inputs, *FLEET.length_proxies], {"label_corr": "label", "length_corr": "study_length"}
     )

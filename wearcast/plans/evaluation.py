@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearcast.functions.risk import prediction
-from wearcast.operators import leaks, metrics, reports, scores, segments, splits
+from wearcast.operators import metrics, reports, scores, segments, splits
 from wearcast.plans import phases
 from wearcast.sources.shared import checkpointed
 from wearcast.sources.store import Store
@@ -120,7 +120,8 @@ def alarm_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each repaired vehicle how many alarms came before the repair, and how early the first one was."""
     risk_log, outcomes = logged(spark, data_dir)
     threshold = metrics.tune_threshold(_validation_tally(risk_log, outcomes))
-    repairs = leaks.study_lengths(outcomes.where("in_study_repair = 1")).dropna().toDF("vehicle_id", "repair_time_step")
+    repaired = splits.studies(outcomes).where("label = 1 AND study_length IS NOT NULL")
+    repairs = repaired.selectExpr("vehicle_id", "study_length AS repair_time_step")
     alarms = scores.scores_of(risk_log.where(prediction(F.col("risk"), threshold) == 1), repairs)
     in_time = (
         alarms.where("time_step <= repair_time_step")

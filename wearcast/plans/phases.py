@@ -11,6 +11,7 @@ from wearcast.functions.risk import prediction
 from wearcast.models import search
 from wearcast.models.attributions import Attributions
 from wearcast.models.ensemble import Ensemble
+from wearcast.models.examples import Examples
 from wearcast.models.search import SETTINGS_SCHEMA, Budget, Trial
 from wearcast.operators import audits, features, metrics, profiling, reports, splits
 from wearcast.sources.csv_files import read_csv
@@ -60,17 +61,15 @@ def train(store: Store, labelled: DataFrame, vehicles: DataFrame, budget: Budget
     Writes the model, ``holdout_vehicles``, ``class_balance``, ``trials``, ``class_report``, the ``metrics`` record and
     ``predictions`` for the validation and test readouts, which it returns.
     """
-    _write_summary(store, "class_balance", splits.class_balance(vehicles))
-    inputs = FLEET.model_inputs
-    labelled = checkpointed(labelled.drop(*FLEET.length_proxies))
-    train_rows = splits.in_split(labelled, "train")
+    examples = Examples.of(labelled, FLEET.model_inputs)
+    _write_summary(store, "class_balance", splits.class_balance(examples.rows, vehicles))
 
-    trials = search.random_search(train_rows, splits.in_split(labelled, "validation"), inputs, budget)
+    trials = search.random_search(examples.in_split("train"), examples.in_split("validation").features(), budget)
     store.write("trials", search.trial_log(store.spark, trials, budget))
     winner = search.best_trial(trials)
-    model = search.refit(train_rows, inputs, winner, budget)
+    model = search.refit(examples.in_split("train"), winner, budget)
 
-    unseen = model.score(labelled.where("split != 'train'"))
+    unseen = model.score(examples.where("split != 'train'").features())
     scores = checkpointed(unseen.select("readout_id", "vehicle_id", "split", "label", "risk"))
     test, threshold = metrics.tuned_on_validation(scores)
     _write_summary(store, "class_report", metrics.class_report(test, threshold))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearcast.functions.missing import nan_to_null
-from wearcast.operators import features, keys, profiling, splits
+from wearcast.operators import features, histograms, keys, profiling, splits
 from wearcast.operators.past_medians import past_medians
 from wearcast.sources.store import Store
 from wearcast.sources.tables import read_table
@@ -55,7 +55,7 @@ def approx_vehicle_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 def fleet_histogram_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the usage histograms of repaired and healthy vehicles bin by bin, every vehicle weighing the same."""
     labels = splits.labels(read_table(spark, data_dir, "outcomes"))
-    return features.histogram_profile(read_table(spark, data_dir, "readouts"), labels)
+    return histograms.profile_by_label(read_table(spark, data_dir, "readouts"), labels)
 
 
 def ordered_series_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -61,6 +61,11 @@ class SeriesSpec:
         """Columns whose course over time is a feature: the counters and the centre of each histogram."""
         return [*self.counters, *(f"{family}_mean_index" for family in self.histograms)]
 
+    @property
+    def derived(self) -> list[str]:
+        """Every column that feature building adds."""
+        return [*HISTORY_STATS, *self.shapes, *trend_columns(self.trended)]
+
     @property
     def model_inputs(self) -> list[str]:
         """Features that a model may see."""
