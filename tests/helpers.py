@@ -9,6 +9,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from wearcast.sources.tables import small_table
+
 
 def load(data_dir, name: str) -> pa.Table:
     return pq.read_table(f"{data_dir}/{name}.parquet")
@@ -51,3 +53,8 @@ def average_precision(labels, risks) -> float:
     """The mean, over the positives, of the precision among the scores that are at least as high."""
     labels, risks = np.asarray(labels), np.asarray(risks)
     return float(np.mean([labels[risks >= risk].mean() for risk in risks[labels == 1]] or [0]))
+
+
+def table(spark, schema: str, records) -> DataFrame:
+    """Hand-written rows as a DataFrame."""
+    return small_table(spark, records, schema)

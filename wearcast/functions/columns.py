@@ -6,6 +6,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_MAX_FUSED_ELEMENTS = 16
+
 
 def quote(name: str) -> str:
     """``name`` as a SQL identifier."""
@@ -17,16 +19,29 @@ def quoted(names: Iterable[str]) -> str:
     return ", ".join(map(quote, names))
 
 
+def unfused(sql: str) -> str:
+    """The double ``sql`` plus a zero that keeps its projection out of whole-stage code generation.
+
+    A fused projection becomes one Java method, and with hundreds of terms the JVM never compiles that method. Any
+    higher-order function makes Spark generate the projection on its own, split into short methods.
+    """
+    return f"({sql} + aggregate(array(), 0D, (zero, nothing) -> zero))"
+
+
+def array_of(doubles: Iterable[str]) -> Column:
+    """One array of the SQL expressions ``doubles``, however many there are."""
+    elements = list(doubles)
+    if len(elements) > _MAX_FUSED_ELEMENTS:
+        elements[0] = unfused(elements[0])
+    return F.expr(f"array({', '.join(elements)})" if elements else "CAST(array() AS ARRAY<DOUBLE>)")
+
+
 def double_array(columns: Iterable[str], if_missing: float | None = None) -> Column:
     """The values of ``columns`` as one array of doubles, with null and NaN replaced by ``if_missing``."""
-    if if_missing is None:
-        template = "nanvl(double({}), NULL)"
-    else:
-        template = f"coalesce(nanvl(double({{}}), NULL), double('{if_missing}'))"
-    elements = ", ".join(template.format(quote(column)) for column in columns)
-    return F.expr(f"CAST(array({elements}) AS ARRAY<DOUBLE>)")
+    present = (f"nanvl(double({quote(column)}), NULL)" for column in columns)
+    return array_of(present if if_missing is None else (f"coalesce({value}, {if_missing}D)" for value in present))
 
 
 def name_array(names: Iterable[str]) -> Column:
-    """A constant array of ``names``; index it to turn an array position back into a column name."""
+    """A constant array of ``names``; index it to turn an array position back into a name."""
     return F.from_json(F.lit(json.dumps(list(names))), "array<string>")

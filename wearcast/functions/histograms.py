@@ -1,13 +1,16 @@
-"""Shape of a histogram. Arguments and results are SQL expressions; ``total`` is the sum of the filled bins."""
+"""Shape of a histogram. Arguments and results are SQL expressions; ``total`` is the sum of the filled ``bins``."""
 
+import math
 from collections.abc import Sequence
 
+from wearcast.functions.columns import unfused
+
 # Share that an empty bin is given in the entropy, so that its logarithm exists.
 EMPTY_BIN_SHARE = 1e-12
 
 
 def total_sql(bins: Sequence[str]) -> str:
-    return " + ".join(bins)
+    return unfused(" + ".join(bins))
 
 
 def mean_index_sql(bins: Sequence[str]) -> str:
@@ -17,15 +20,15 @@ def mean_index_sql(bins: Sequence[str]) -> str:
 
 
 def share_sql(amount: str, total: str) -> str:
-    """A bin's share of the total; 0 in an empty histogram."""
-    return f"coalesce(try_divide({amount}, {total}), 0D)"
+    """A bin's share of the total; null in an empty histogram."""
+    return f"try_divide({amount}, {total})"
 
 
-def entropy_sql(bin_array: str, total: str) -> str:
+def entropy_sql(bins: Sequence[str], total: str) -> str:
     """Shannon entropy in nats: how evenly use is spread over the bins."""
-    empty, share = f"{EMPTY_BIN_SHARE}D", f"(amount / {total})"
-    term = f"if(amount = 0D, {empty} * ln({empty}), {share} * ln({share}))"
-    return f"aggregate({bin_array}, 0D, (entropy, amount) -> entropy - {term})"
+    empty_term = f"{EMPTY_BIN_SHARE * math.log(EMPTY_BIN_SHARE)}D"
+    shares = (share_sql(amount, total) for amount in bins)
+    return "-" + unfused(" + ".join(f"coalesce({share} * ln({share}), {empty_term})" for share in shares))
 
 
 def max_bin_sql(bin_array: str) -> str:

@@ -16,7 +16,7 @@ from wearcast.operators.splits import class_counts, class_weight
 from wearcast.sources.shared import new_folder
 
 SEED = 42
-N_TREES = 15
+N_TREES = 10
 
 # Under the logistic loss a row has a curvature of at most 1/4, so a unit of child weight takes at least four rows.
 _ROWS_PER_CHILD_WEIGHT = 4
@@ -31,7 +31,7 @@ class TreeSettings:
     """
 
     max_depth: int = 3
-    learning_rate: float = 0.25
+    learning_rate: float = 0.3
     subsample: float = 1.0
     colsample_bytree: float = 0.5
     min_child_weight: int = 1

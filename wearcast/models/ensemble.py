@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearcast.errors import ModelError
-from wearcast.functions.columns import double_array
+from wearcast.functions.columns import array_of, quote
 from wearcast.functions.risk import probability
 from wearcast.models.forest import Forest
 from wearcast.sources.store import Store
@@ -134,7 +134,7 @@ class Ensemble:
         def apply_trees(readouts: pa.Array) -> pa.Array:
             return compute(forest, _matrix(readouts, len(used)))
 
-        return apply_trees(double_array(used))
+        return apply_trees(_batch_input(used))
 
     def _bind(self, features: DataFrame, sent: Sequence[str]) -> Forest:
         """The trees as arrays, for batches that hold the ``sent`` columns of ``features``."""
@@ -168,7 +168,11 @@ def margin_by_case(models: Mapping[int, Ensemble], case: Column, features: DataF
             margins[chosen] = forest.margins(x[:, chosen])
         return pa.array(margins, mask=np.isnan(margins))
 
-    return apply_trees(case, double_array(used))
+    return apply_trees(case, _batch_input(used))
+
+
+def _batch_input(names: Sequence[str]) -> Column:
+    return array_of(f"double({quote(name)})" for name in names)
 
 
 def _matrix(readouts: pa.Array, n_inputs: int) -> np.ndarray:

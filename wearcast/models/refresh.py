@@ -9,7 +9,7 @@ from wearcast.operators.splits import class_counts, class_weight
 from wearcast.sources.shared import checkpointed
 
 # Margins are written down after this many trees, which bounds the work per row and the lineage to recompute.
-_TREES_PER_CHECKPOINT = 20
+_TREES_PER_CHECKPOINT = 15
 
 
 def refresh_leaves(
@@ -23,25 +23,26 @@ def refresh_leaves(
     routed = checkpointed(train.select("label", model.leaves(train).alias("leaves")))
     rows = routed.withColumns({"weight": class_weight(*class_counts(routed)), "margin": F.lit(0.0)})
     values, n_readouts = np.zeros(len(model.nodes)), np.zeros(len(model.nodes), dtype=np.int64)
-    tree_starts = np.searchsorted(model.nodes.tree_no, np.arange(model.n_trees + 1))
+    starts = np.searchsorted(model.nodes.tree_no, np.arange(model.n_trees + 1))
     sums = [F.expr("count(*)"), F.expr("sum(weight * (label - p))"), F.expr("sum(weight * p * (1 - p))")]
 
     for first in range(0, model.n_trees, _TREES_PER_CHECKPOINT):
-        n_trees = min(_TREES_PER_CHECKPOINT, model.n_trees - first)
-        block = slice(tree_starts[first], tree_starts[first + n_trees])
-        for tree in range(n_trees):
-            margin = _margin_sql(values, block, tree)
-            steps = rows.selectExpr(f"leaves[{tree}] AS leaf", "label", "weight", f"1 / (1 + exp(-({margin}))) AS p")
-            for leaf, count, gradient, curvature in steps.groupBy("leaf").agg(*sums).collect():
-                values[leaf], n_readouts[leaf] = rate * gradient / (curvature + l2_penalty), count
-        if first + n_trees < model.n_trees:
-            later_leaves = f"slice(leaves, {n_trees + 1}, {model.n_trees}) AS leaves"
-            margin = _margin_sql(values, block, n_trees)
-            rows = checkpointed(rows.selectExpr("label", "weight", f"{margin} AS margin", later_leaves))
+        trees = range(first, min(first + _TREES_PER_CHECKPOINT, model.n_trees))
+        leaves = [f"get(leaves, {tree - first}) - {starts[tree]} AS leaf{tree}" for tree in trees]
+        block = rows.selectExpr("*", *leaves)
+        columnar = block.drop("leaves").persist()
+        margin = "margin"
+        try:
+            for tree in trees:
+                scored = columnar.selectExpr(f"leaf{tree}", "label", "weight", f"1D / (1D + exp(-({margin}))) AS p")
+                for leaf, count, gradient, curvature in scored.groupBy(f"leaf{tree}").agg(*sums).collect():
+                    values[starts[tree] + leaf] = rate * gradient / (curvature + l2_penalty)
+                    n_readouts[starts[tree] + leaf] = count
+                new_values = values[starts[tree] : starts[tree + 1]].tolist()
+                margin += f" + get(from_json('{new_values}', 'array<double>'), leaf{tree})"
+        finally:
+            columnar.unpersist()
+        if trees.stop < model.n_trees:
+            later_leaves = f"slice(leaves, {len(trees) + 1}, {model.n_trees}) AS leaves"
+            rows = checkpointed(block.selectExpr("label", "weight", f"{margin} AS margin", later_leaves))
     return model.with_leaf_values(values), n_readouts
-
-
-def _margin_sql(values: np.ndarray, block: slice, n_trees: int) -> str:
-    """The stored margin plus the new values of the leaves reached in the first ``n_trees`` of a block of nodes."""
-    table = f"from_json('{values[block].tolist()}', 'array<double>')"
-    return f"aggregate(slice(leaves, 1, {n_trees}), margin, (total, leaf) -> total + {table}[leaf - {block.start}])"

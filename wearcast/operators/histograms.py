@@ -34,8 +34,9 @@ def unpack(packed: DataFrame, spec: SeriesSpec, columns: Sequence[str]) -> DataF
     """Select ``columns`` of a packed table. They may name single bins, and a family's ``_entropy`` and ``_max_bin``."""
     derived = {}
     for family in spec.histograms:
-        derived |= {column: f"get({_bins(family)}, {index})" for index, column in enumerate(spec.bins_of(family))}
-        derived[f"{family}_entropy"] = entropy_sql(_bins(family), _total(family))
+        amounts = {column: f"get({_bins(family)}, {index})" for index, column in enumerate(spec.bins_of(family))}
+        derived |= amounts
+        derived[f"{family}_entropy"] = entropy_sql(list(amounts.values()), _total(family))
         derived[f"{family}_max_bin"] = max_bin_sql(_bins(family))
     return packed.selectExpr(*(f"{derived[name]} AS {quote(name)}" if name in derived else quote(name) for name in columns))
 

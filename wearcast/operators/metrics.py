@@ -7,12 +7,12 @@ once and can be filtered to serve several metrics. Tied scores always enter toge
 import json
 from collections.abc import Sequence
 
+import numpy as np
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from wearcast.functions.risk import ratio_or_zero
-from wearcast.functions.search import rank_among
 from wearcast.operators.slices import running_totals
 from wearcast.operators.splits import in_split
 from wearcast.sources.shared import checkpointed
@@ -143,13 +143,17 @@ def approx_ranking_quality(scores: DataFrame, n_edges: int = 4096) -> DataFrame:
     """
     quantiles = F.from_json(F.lit(json.dumps([step / n_edges for step in range(n_edges + 1)])), "array<double>")
     found = scores.where("label = 1").agg(F.percentile_approx("risk", quantiles, 2 * n_edges)).first()[0]
-    edges = [json.dumps(edge) for edge in set(found or [])]
-    risk = F.col("risk")
-    cell = rank_among(risk, edges, DoubleType()) + rank_among(risk, edges, DoubleType(), inclusive=False)
-    # At most 2 * n_edges + 3 cells; the odd ones hold the scores that equal an edge.
-    cells = scores.groupBy(cell.alias("cell")).agg(F.sum("label").alias("positives"), F.count("*").alias("n"))
+    edges = np.array(found or [0.0])
+    # Each edge gets a cell of its own, so there are at most 2 * n_edges + 3 cells.
+    bounds = np.unique([-np.inf, *edges, *np.nextafter(edges, np.inf), np.inf])
+    cells = (
+        Bucketizer(splits=bounds.tolist(), inputCol="risk", outputCol="cell")
+        .transform(scores)
+        .groupBy("cell")
+        .agg(F.sum("label").alias("positives"), F.count("*").alias("n"), F.expr("min(risk) = max(risk) AS is_tie"))
+    )
     from_top = Window.orderBy(F.desc("cell"))
-    not_yet_in = F.when(F.col("cell") % 2 == 1, 0.0).otherwise(0.5)
+    not_yet_in = F.when(F.col("is_tie"), 0.0).otherwise(0.5)
     true_alarms = F.sum("positives").over(from_top) - not_yet_in * (F.col("positives") - 1)
     alarms = F.sum("n").over(from_top) - not_yet_in * (F.col("n") - 1)
     return cells.withColumn("precision", true_alarms / alarms).agg(

@@ -23,7 +23,7 @@ IS_LEAD_IN = "_is_lead_in"
 SLICE_ROWS_SETTING = "spark.wearcast.sliceRows"
 # Bounds everything that this module collects or broadcasts: slices grow before the cuts exceed this number.
 MAX_CUTS = 100_000
-_SLICE_ROWS_RANGE = (10_000, 250_000)
+_SLICE_ROWS_RANGE = (40_000, 250_000)
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 64
 _EXACT_JSON = {

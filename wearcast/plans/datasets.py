@@ -5,18 +5,13 @@ from pyspark.sql import functions as F
 
 from wearcast.operators import leaks, splits
 from wearcast.operators.features import feature_table
+from wearcast.plans.inputs import split_fleet
 from wearcast.sources.shared import checkpointed
 from wearcast.sources.store import Store
 from wearcast.sources.tables import read_table
 from wearcast.spec import FLEET
 
 
-def split_fleet(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The readouts, and the ``split_vehicles`` among them."""
-    readouts = read_table(spark, data_dir, "readouts")
-    return readouts, splits.split_vehicles(readouts, read_table(spark, data_dir, "outcomes"))
-
-
 def vehicle_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal the labelled vehicles into ten label-balanced folds: seven to train, two to validate and one to test."""
     _, vehicles = split_fleet(spark, data_dir)

@@ -13,16 +13,12 @@ from pyspark.sql import functions as F
 from wearcast.functions.risk import prediction
 from wearcast.operators import metrics, reports, scores, segments, splits
 from wearcast.plans import phases
+from wearcast.plans.inputs import logged
 from wearcast.sources.shared import checkpointed
 from wearcast.sources.store import Store
 from wearcast.sources.tables import read_table
 
 
-def logged(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The risk log and the outcomes."""
-    return read_table(spark, data_dir, "risk_log"), read_table(spark, data_dir, "outcomes")
-
-
 def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the exact precision-recall curve of all scores, with one point per distinct risk."""
     return metrics.pr_curve(metrics.tally(scores.labelled_scores(*logged(spark, data_dir))))

@@ -8,7 +8,7 @@ from wearcast.models.boosting import SEED
 from wearcast.operators import reports, sampling
 from wearcast.operators.features import feature_table
 from wearcast.plans import phases
-from wearcast.plans.scoring import holdout_features, stored_model
+from wearcast.plans.inputs import holdout_features, stored_model
 from wearcast.sources.shared import checkpointed
 from wearcast.sources.store import Store
 from wearcast.sources.tables import read_table
@@ -29,7 +29,7 @@ def attribution_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show why the riskiest hold-out readout was flagged, as ten steps from the base value to its margin."""
     model = stored_model(spark, data_dir)
     riskiest = reports.riskiest_readout(model.score(holdout_features(spark, data_dir)), by="margin")
-    return Attributions.of(model, riskiest).waterfalls()
+    return Attributions.of(model, checkpointed(riskiest)).waterfalls()
 
 
 def attribution_direction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ For a job that keeps running, build the same table with ``wearcast.streaming`` a
 from pyspark.sql import DataFrame, SparkSession
 
 from wearcast.operators import splits
-from wearcast.plans.scoring import stored_model
+from wearcast.plans.inputs import stored_model
 from wearcast.sources.shared import new_folder
 from wearcast.sources.tables import read_table, stream_table
 from wearcast.streaming import readouts, risks

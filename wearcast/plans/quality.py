@@ -9,7 +9,7 @@ from wearcast.operators.keys import latest_per_key
 from wearcast.plans.phases import SOURCE_TABLES
 from wearcast.sources.shared import checkpointed
 from wearcast.sources.store import Store
-from wearcast.sources.tables import read_table
+from wearcast.sources.tables import read_spread, read_table
 from wearcast.spec import FEED, FLEET
 
 log = logging.getLogger(__name__)
@@ -21,19 +21,19 @@ def parse_readout_files(spark: SparkSession, data_dir: str, out_dir: str | None
     Writes ``uploaded_readouts``, which it returns, and ``rejected_lines``.
     """
     store = Store(spark, out_dir)
-    judged = checkpointed(uploads.judge_lines(read_table(spark, data_dir, "readout_lines")))
+    judged = checkpointed(uploads.judge_lines(read_spread(spark, data_dir, "readout_lines")))
     store.write("rejected_lines", judged.where("verdict NOT IN ('skipped', 'accepted')").drop("fields"))
     return store.write("uploaded_readouts", uploads.parse_lines(judged))
 
 
 def readout_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each uploaded file how many of its lines load, and why the others do not."""
-    return uploads.verdicts_per_file(uploads.judge_lines(read_table(spark, data_dir, "readout_lines")))
+    return uploads.verdicts_per_file(uploads.judge_lines(read_spread(spark, data_dir, "readout_lines")))
 
 
 def infer_file_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the type of each uploaded column from all lines, and count the values that force a wider type."""
-    return uploads.infer_types(read_table(spark, data_dir, "readout_lines"))
+    return uploads.infer_types(read_spread(spark, data_dir, "readout_lines"))
 
 
 def missing_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,9 +81,9 @@ def counter_drop_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_sensor_bin_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the edges of 256 equally filled bins per sensor, to within 0.1% of the rows, for range checks."""
-    return profiling.bin_edges(read_table(spark, data_dir, "readouts"), FLEET.sensors)
+    return profiling.bin_edges(read_spread(spark, data_dir, "readouts"), FLEET.sensors)
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each sensor's exact range and approximate number of distinct values, to find dead or stuck sensors."""
-    return profiling.distinct_profile(read_table(spark, data_dir, "readouts"), FLEET.sensors)
+    return profiling.distinct_profile(read_spread(spark, data_dir, "readouts"), FLEET.sensors)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wearcast.functions.risk import band
 from wearcast.operators import reports, scores, splits
-from wearcast.plans.evaluation import logged
+from wearcast.plans.inputs import logged
 from wearcast.sources.shared import checkpointed
 
 

@@ -12,6 +12,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table for work that is heavy per row: dealt out over all cores if it has too few row groups to busy them."""
+    table, n_cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    return table.repartition(n_cores) if 2 * table.rdd.getNumPartitions() <= n_cores else table
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 256 * 2**30) -> DataFrame:
     """The table as a stream of its files, present and future, in micro-batches of about ``batch_bytes`` at most."""
     reader = spark.readStream.schema(read_table(spark, data_dir, name).schema).option("maxBytesPerTrigger", batch_bytes)
