@@ -100,8 +100,8 @@ def test_an_export_with_bare_sensor_numbers_and_no_row_id_loads(spark, tiny_flee
         return readouts.drop(columns="readout_id").rename(columns=lambda name: name.removeprefix("s"))
 
     store = run_phases(spark, export(tiny_fleet, tmp_path / "in", as_exported), tmp_path / "out", last="ingest")
-    original = load(tiny_fleet, "readouts")
-    assert_same(store.read("readouts"), original.set_column(0, "readout_id", pa.array(range(len(original)))))
+    exported = load(tiny_fleet, "readouts").to_pandas()
+    assert_same(store.read("readouts"), pa.table(exported.assign(readout_id=exported.index)))
 
 
 def test_a_job_stores_its_result(spark, tiny_fleet, tmp_path):

@@ -101,7 +101,7 @@ def _awkward_series() -> dict[int, np.ndarray]:
 @pytest.fixture(scope="module")
 def awkward(spark):
     records = [(key, time, value) for key, values in _awkward_series().items() for time, value in enumerate(values)]
-    return table(spark, "key bigint, time bigint, value double", records)
+    return table(spark, "key bigint, time bigint, value double", records).repartition(4)
 
 
 def test_medians_of_long_histories_are_exact(awkward):

@@ -13,14 +13,18 @@ def sorted_constant(elements: Sequence[str], data_type: DataType) -> Column:
 
 
 def rank_among(value: Column, boundaries: Sequence[str], data_type: DataType, inclusive: bool = True) -> Column:
-    """How many ``boundaries``, given as for ``sorted_constant``, are at most ``value``; below it if not ``inclusive``."""
-    ordered = sorted_constant(boundaries, data_type)
+    """How many ``boundaries`` are at most ``value``, or below it if not ``inclusive``; see ``sorted_constant``."""
     steps = ", ".join(str(1 << bit) for bit in reversed(range(max(1, len(boundaries).bit_length()))))
 
-    def advance(rank: Column, step: Column) -> Column:
-        further = rank.bitwiseOR(step)
-        boundary = F.try_element_at(ordered, further)
-        return F.call_function("if", boundary <= value if inclusive else boundary < value, further, rank)
+    def search(ordered: Column, sought: Column) -> Column:
+        def advance(rank: Column, step: Column) -> Column:
+            further = rank.bitwiseOR(step)
+            boundary = F.try_element_at(ordered, further)
+            return F.call_function("if", boundary <= sought if inclusive else boundary < sought, further, rank)
 
+        return F.aggregate(F.expr(f"array({steps})"), F.lit(0), advance)
+
+    # Passing both through one-element arrays evaluates them once rather than at every step.
+    found = F.zip_with(F.array(sorted_constant(boundaries, data_type)), F.array(value), search)
     # Declaring the result non-null keeps Catalyst from repeating the search in an inferred null filter.
-    return F.coalesce(F.aggregate(F.expr(f"array({steps})"), F.lit(0), advance), F.lit(0))
+    return F.coalesce(found[0], F.lit(0))

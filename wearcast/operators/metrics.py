@@ -141,6 +141,8 @@ def approx_ranking_quality(scores: DataFrame, n_edges: int = 4096) -> DataFrame:
     at each edge. Only the positives between two edges, about one in ``n_edges``, take an interpolated precision, so
     the error stays near ``ln(n_edges) / n_edges`` however the scores are distributed.
     """
+    # Adding 0 turns a negative zero into 0, which the bucket search would otherwise tell apart.
+    scores = scores.withColumn("risk", F.col("risk") + 0.0)
     quantiles = F.from_json(F.lit(json.dumps([step / n_edges for step in range(n_edges + 1)])), "array<double>")
     found = scores.where("label = 1").agg(F.percentile_approx("risk", quantiles, 2 * n_edges)).first()[0]
     edges = np.array(found or [0.0])

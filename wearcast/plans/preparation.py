@@ -83,13 +83,16 @@ def upsert_outcomes(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Apply workshop reports to the stored outcomes, so that labels stay current and each vehicle keeps one row.
 
     ``current_outcomes`` starts as the outcomes table and is replaced by each merge, once that has been checked for
-    repeated vehicles. Reports that cannot be applied go to ``quarantined_reports``, with the reason.
+    repeated vehicles. Reports that cannot be applied are added to ``quarantined_reports``, with the reason.
     """
     store = Store(spark, out_dir)
     if not store.has("current_outcomes"):
         store.write("current_outcomes", read_table(spark, data_dir, "outcomes"))
     reports = read_table(spark, data_dir, "outcome_updates")
-    store.write("quarantined_reports", keys.judge_reports(reports).where("problem IS NOT NULL"))
+    invalid = keys.judge_reports(reports).where("problem IS NOT NULL")
+    if store.has("quarantined_reports"):
+        invalid = invalid.unionByName(store.read("quarantined_reports"))
+    store.write("quarantined_reports", invalid.distinct())
     merged = keys.merge_reports(store.read("current_outcomes"), reports)
     current = store.write("current_outcomes", merged, check=lambda rows: keys.require_unique(rows, "vehicle_id"))
     return current.select("vehicle_id", "length_of_study_time_step", "in_study_repair", "update_id")
