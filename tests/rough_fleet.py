@@ -18,8 +18,7 @@ def write_rough_fleet(source_dir: str, target_dir: Path) -> None:
     random = np.random.default_rng(7)
     tables = {name: load(source_dir, name) for name in UNCHANGED}
     outcomes = load(source_dir, "outcomes")
-    labelled_holdout = set(tables["holdout_vehicles"]["vehicle_id"].to_pylist()) & set(outcomes["vehicle_id"].to_pylist())
-    hot_vehicle = max(labelled_holdout)
+    hot_vehicle = np.intersect1d(tables["holdout_vehicles"]["vehicle_id"], outcomes["vehicle_id"]).max()
 
     def some(table: pa.Table, share: float) -> np.ndarray:
         return random.random(len(table)) < share
@@ -38,7 +37,8 @@ def write_rough_fleet(source_dir: str, target_dir: Path) -> None:
     tables["readouts"] = _set(readouts, "s666_0", is_hot & (np.abs(readouts["time_step"].to_numpy() - 130) < 80), None)
 
     lengths = "length_of_study_time_step"
-    tables["outcomes"] = _set(_set(outcomes, lengths, some(outcomes, 0.1), np.nan), lengths, some(outcomes, 0.1), np.inf)
+    outcomes = _set(outcomes, lengths, some(outcomes, 0.1), np.nan)
+    tables["outcomes"] = _set(outcomes, lengths, some(outcomes, 0.1), np.inf)
 
     for name, key in {"readout_feed": "message_id", "risk_log": "readout_id", "outcome_updates": "update_id"}.items():
         table = load(source_dir, name)

@@ -31,7 +31,8 @@ def test_fleet_layout():
 def test_counters_take_the_median_and_bins_zero(spark):
     spec = SeriesSpec("truck", "age", counters=("km",), histograms={"h": 1})
     values = [10.0, None, 20.0, 40.0, math.nan, 100.0]
-    readouts = table(spark, "truck int, age int, km double, h_0 double", [(1, age, v, v) for age, v in enumerate(values)])
+    records = [(1, age, value, value) for age, value in enumerate(values)]
+    readouts = table(spark, "truck int, age int, km double, h_0 double", records)
     cleaned = rows(features.clean(readouts, spec), "age")
     assert [row[2:] for row in cleaned] == [(10, 10), (30, 0), (20, 20), (40, 40), (30, 0), (100, 100)]
 
@@ -105,7 +106,7 @@ def test_a_long_history_and_a_label_join_share_that_shuffle(spark, small_fleet,
     slice_rows(200)
     readouts = spark.read.parquet(f"{small_fleet}/readouts.parquet")
     labels = spark.read.parquet(f"{small_fleet}/outcomes.parquet").hint("merge")
-    plan = physical_plan(features.feature_table(readouts, entities=labels).drop("readout_count", "mean_time_step"), capsys)
+    plan = physical_plan(features.feature_table(readouts, entities=labels).drop(*FLEET.length_proxies), capsys)
     assert plan.count("Exchange hashpartitioning") == 2
 
 

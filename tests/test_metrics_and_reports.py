@@ -80,14 +80,16 @@ def test_a_risk_on_a_cut_belongs_to_the_band_below_and_empty_bands_appear(spark)
 
 
 def test_the_card_rounds_halves_to_even(spark):
-    record = table(spark, "recall double, precision double, pr_auc double, base_rate double", [(0.125, 0.375, 0.625, 0.5)])
+    schema = "recall double, precision double, pr_auc double, base_rate double"
+    record = table(spark, schema, [(0.125, 0.375, 0.625, 0.5)])
     assert rows(reports.metrics_card(record)) == [(12, 0.8, 1.2, 38)]
 
 
 def test_even_spacing_is_that_of_a_floating_point_grid():
     for n_picks in range(1, 19):
         for n_available in range(1, 400):
-            assert reports.evenly_spaced(n_picks, n_available) == np.linspace(0, n_available - 1, n_picks, dtype=int).tolist()
+            grid = np.linspace(0, n_available - 1, n_picks, dtype=int)
+            assert reports.evenly_spaced(n_picks, n_available) == grid.tolist()
 
 
 @pytest.mark.parametrize(

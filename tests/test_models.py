@@ -94,6 +94,8 @@ def test_margins_and_attributions_equal_the_sum_over_all_coalitions(spark, reado
     model, nodes = as_model(spark, trees), {node.node_id: node for node in trees.itertuples()}
     scored = model.score(readouts.repartition(n_partitions))
     actual = frame(Attributions.of(model, scored, keep=scored.columns).rows)
+    orders = itertools.permutations(INPUTS)
+    before = [{name: frozenset(order[:place]) for place, name in enumerate(order)} for order in orders]
 
     for readout in actual.itertuples():
         worth = {
@@ -105,7 +107,6 @@ def test_margins_and_attributions_equal_the_sum_over_all_coalitions(spark, reado
             for size in range(5)
             for known in itertools.combinations(INPUTS, size)
         }
-        before = [{name: frozenset(order[:place]) for place, name in enumerate(order)} for order in itertools.permutations(INPUTS)]
         expected = [np.mean([worth[known[name] | {name}] - worth[known[name]] for known in before]) for name in INPUTS]
         assert readout.margin == pytest.approx(worth[frozenset(INPUTS)], abs=1e-12)
         assert model.base_value == pytest.approx(worth[frozenset()], abs=1e-12)
@@ -138,7 +139,8 @@ def test_refreshed_leaves_equal_a_plain_loop(spark, readouts):
     for tree_no in range(18):
         leaf = pd.Series([min(leaf_chances(nodes, str(tree_no), readout, INPUTS)) for readout in train.itertuples()])
         p = 1 / (1 + np.exp(-margin))
-        values = 0.3 * (weight * (train.label - p)).groupby(leaf).sum() / ((weight * p * (1 - p)).groupby(leaf).sum() + 1)
+        gradient, curvature = ((weight * term).groupby(leaf).sum() for term in (train.label - p, p * (1 - p)))
+        values = 0.3 * gradient / (curvature + 1)
         margin += leaf.map(values)
         tree = actual[actual.tree_no == tree_no]
         np.testing.assert_allclose(tree.leaf_value, values.reindex(tree.index, fill_value=0), atol=1e-12)
@@ -151,8 +153,8 @@ def test_fitted_trees_score_as_mllib_does_and_survive_storage(spark, examples, t
     scored = frame(Ensemble.load(Store(spark, tmp_path)).score(examples.features()))
 
     vectors = examples.vectors(INPUTS).withColumn("weight", boosting.balancing_weight(examples.rows))
-    original = GBTClassifier(weightCol="weight", maxIter=3, maxDepth=3, stepSize=0.3, minInstancesPerNode=4).fit(vectors)
-    expected = frame(original.transform(vectors).select(vector_to_array("probability")[1].alias("risk")))
+    learner = GBTClassifier(weightCol="weight", maxIter=3, maxDepth=3, stepSize=0.3, minInstancesPerNode=4)
+    expected = frame(learner.fit(vectors).transform(vectors).select(vector_to_array("probability")[1].alias("risk")))
     np.testing.assert_allclose(scored.risk, expected.risk, atol=1e-12)
     assert scored.risk[scored.b.isna()].min() > 0.8 > scored.risk[(scored.b == 0) & (scored.a < 80)].max()
 
@@ -165,7 +167,8 @@ def test_a_longer_fit_starts_with_the_same_trees(examples):
 
 def test_a_fit_grows_until_its_loss_stalls(examples):
     train, validation = examples.where("fold > 0"), examples.where("fold = 0").features()
-    settings, budget = TreeSettings(max_depth=1, learning_rate=0.9), search.Budget(max_trees=16, patience=2, max_bins=32)
+    settings = TreeSettings(max_depth=1, learning_rate=0.9)
+    budget = search.Budget(max_trees=16, patience=2, max_bins=32)
     best, last = search.early_stop(search.loss_curve(boosting.fit(train, settings=settings, n_trees=16), validation), 2)
     assert 2 * budget.patience <= last < 15
     assert search.fit_until_stalled(train, validation, settings, budget).n_trees == best + 1

@@ -35,7 +35,8 @@ def skewed(spark):
 def test_running_totals_equal_a_plain_window(skewed, slice_rows, group, include_current):
     slice_rows(100)
     totals = {"total": (F.sum, F.col("value")), "low": (F.min, F.col("value")), "high": (F.max, F.col("value"))}
-    so_far = Window.partitionBy(*group).orderBy("time", "id").rowsBetween(Window.unboundedPreceding, include_current - 1)
+    last_row = 0 if include_current else -1
+    so_far = Window.partitionBy(*group).orderBy("time", "id").rowsBetween(Window.unboundedPreceding, last_row)
     expected = skewed.withColumns({name: fold(value).over(so_far) for name, (fold, value) in totals.items()})
     assert_same(running_totals(skewed, group, ["time", "id"], totals, include_current), expected.toArrow())
 
@@ -47,6 +48,12 @@ def test_no_slice_is_much_larger_than_planned(skewed, slice_rows, group):
     assert sizes.agg(F.max("count")).first()[0] <= 400
 
 
+def test_only_the_rows_just_before_a_cut_are_copied(skewed, slice_rows):
+    slice_rows(200)
+    plan = Slices.plan(skewed, ["key"], ["time", "id"], lead_in=4)
+    assert 4 * len(plan.cuts) <= plan.assign_with_lead_in(skewed).count() - N_ROWS <= N_ROWS / 10
+
+
 def test_slices_grow_before_the_cuts_exceed_their_bound(skewed, slice_rows, monkeypatch):
     slice_rows(10)
     monkeypatch.setattr(slices, "MAX_CUTS", 8)

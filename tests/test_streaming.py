@@ -13,6 +13,7 @@ from tests.helpers import assert_same, load, rows, run_sql, table
 from wearcast.operators import alarms
 from wearcast.plans import monitoring, monitoring_sql
 from wearcast.spec import FLEET
+from wearcast.streaming import changelog
 from wearcast.streaming.live import LiveTable
 
 STREAMS = {
@@ -25,6 +26,7 @@ STREAMS = {
     monitoring.stream_alarm_repair_match: monitoring_sql.ALARMS_BEFORE_REPAIRS,
 }
 ALARMS = "readout_id bigint, vehicle_id bigint, scored_at timestamp_ntz, risk double"
+REPAIRS = "update_id bigint, vehicle_id bigint, reported_at timestamp_ntz"
 # A time that the session's zone skips for daylight saving.
 START = datetime(2025, 3, 9, 2, 30)
 TICK = timedelta(microseconds=1)
@@ -37,6 +39,7 @@ def deliver(folder, name: str, part: int, delivery: pa.Table) -> None:
 
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
 def test_shuffled_deliveries_with_copies_and_a_crash(spark, small_fleet, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(changelog, "BATCHES_PER_SNAPSHOT", 2)
     data_dir, out_dir = tmp_path / "in", tmp_path / "out"
     for name in ("readouts", "outcomes", "model_nodes"):
         deliver(data_dir, name, 0, load(small_fleet, name))
@@ -66,6 +69,15 @@ def test_shuffled_deliveries_with_copies_and_a_crash(spark, small_fleet, tmp_pat
     assert_same(job(spark, data_dir, out_dir), run_sql(STREAMS[job], data_dir))
 
 
+def test_a_snapshot_stands_in_for_earlier_batches_and_survives_a_replay(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(changelog, "BATCHES_PER_SNAPSHOT", 2)
+    log = changelog.ChangeLog(spark, f"{tmp_path}/log", "key int, value int", ["key"])
+    for batch_id, changes in [(0, [(1, 0), (2, 0)]), (1, [(1, 1)]), (2, [(2, 2)]), (2, [(2, 2)])]:
+        log.append(table(spark, "key int, value int", changes), batch_id)
+    assert rows(log.changes(before=2)) == [(1, 1, 1), (2, 0, 0)]
+    assert rows(log.current()) == [(1, 1), (2, 2)]
+
+
 def test_a_late_message_rewrites_only_the_windows_that_hold_it(spark, tmp_path):
     def messages(times) -> pa.Table:
         keys = [{"message_id": int(2 * t), "vehicle_id": 1, "time_step": float(t), "sent_at": START} for t in times]
@@ -97,7 +109,7 @@ def test_the_look_back_includes_both_ends_wherever_the_blocks_fall(spark, slice_
     midnight, lookback = START.replace(hour=0, minute=0), timedelta(days=3)
     times = [midnight + timedelta(hours=12 * step) + shift * TICK for step in range(16) for shift in (-1, 0, 0, 1)]
     raised = [(no, 1, at, 0.7 + no * 7 % 30 / 100) for no, at in enumerate(times[5:])]
-    repairs = table(spark, "update_id bigint, vehicle_id bigint, reported_at timestamp_ntz", [(no, 1, at) for no, at in enumerate(times)])
+    repairs = table(spark, REPAIRS, [(no, 1, at) for no, at in enumerate(times)])
     matched = alarms.alarms_before_repairs(alarms.as_events(table(spark, ALARMS, raised), repairs), 3)
 
     expected = []

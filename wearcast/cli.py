@@ -72,10 +72,10 @@ def _parser() -> argparse.ArgumentParser:
 def _add_run_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--input", help="folder with readouts.csv, outcomes.csv and specifications.csv")
     for table in SOURCE_TABLES:
-        parser.add_argument(f"--{table}", metavar="PATH", help=f"CSV file or folder of the {table}, if it lies elsewhere")
+        parser.add_argument(f"--{table}", metavar="PATH", help=f"the {table} as CSV, if they lie elsewhere")
     parser.add_argument("--output", required=True, help="folder of the stored tables")
     parser.add_argument("--trials", type=int, default=Budget.n_trials, help="settings to try (default: %(default)s)")
-    parser.add_argument("--max-trees", type=int, default=Budget.max_trees, help="trees per trial (default: %(default)s)")
+    parser.add_argument("--max-trees", type=int, default=Budget.max_trees, help="per trial (default: %(default)s)")
     parser.add_argument("--allow-stale", action="store_true", help="accept inputs older than their own sources")
     parser.set_defaults(command=_run_phases)
 

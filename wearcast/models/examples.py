@@ -26,7 +26,8 @@ class Examples:
     def of(cls, features: DataFrame, inputs: Sequence[str]) -> "Examples":
         """Compute a feature table once. Its columns other than ``inputs`` stay as they are."""
         others = [name for name in features.columns if name not in inputs]
-        return cls(tuple(inputs), checkpointed(features.select(*others, double_array(inputs, _MISSING).alias("_inputs"))))
+        packed = features.select(*others, double_array(inputs, _MISSING).alias("_inputs"))
+        return cls(tuple(inputs), checkpointed(packed))
 
     def where(self, condition: Column | str) -> "Examples":
         return replace(self, rows=self.rows.where(condition))

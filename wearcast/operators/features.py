@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wearcast.functions.missing import finite
+from wearcast.functions.missing import finite, nan_to_null
 from wearcast.operators.histograms import pack, unpack
+from wearcast.operators.medians import history_medians
 from wearcast.operators.series import Series
 from wearcast.operators.slices import SLICE, Slices
 from wearcast.sources.shared import checkpointed
@@ -74,13 +75,12 @@ def last_readouts(readouts: DataFrame, n: int, spec: SeriesSpec = FLEET) -> Data
 def latest_model_inputs(readouts: DataFrame, n: int, spec: SeriesSpec = FLEET) -> DataFrame:
     """Keys, ``recency`` and model inputs of each entity's last ``n`` readouts, equal to those of ``feature_table``.
 
-    Only the counters, whose fills depend on the whole history, are shuffled in full.
+    Of the earlier readouts only the counters are shuffled, for their medians.
     """
-    reach = n + spec.window - 1
-    filled = Series.of(readouts.select(*spec.keys, *spec.counters), spec).fill_counters().frame()
-    counters = last_readouts(filled, reach, spec).select(spec.entity, "recency", *spec.counters)
-    tails = last_readouts(pack(readouts, spec).drop(*spec.counters), reach, spec).join(counters, [spec.entity, "recency"])
-    series = Series.of(tails, spec, slices=Slices.uncut(readouts, [spec.entity], spec.order))
+    tails = last_readouts(pack(readouts, spec), n + spec.window - 1, spec)
+    fills = {name: F.coalesce(nan_to_null(name), F.col("_medians")[no]) for no, name in enumerate(spec.counters)}
+    filled = tails.join(history_medians(readouts, spec), spec.entity, "left").withColumns(fills)
+    series = Series.of(filled, spec, slices=Slices.uncut(readouts, [spec.entity], spec.order))
     latest = series.with_trends(spec.trended).frame().where(F.col("recency") <= n)
     return unpack(latest, spec, [*spec.keys, "recency", *spec.model_inputs])
 

@@ -38,11 +38,11 @@ def unpack(packed: DataFrame, spec: SeriesSpec, columns: Sequence[str]) -> DataF
         derived |= amounts
         derived[f"{family}_entropy"] = entropy_sql(list(amounts.values()), _total(family))
         derived[f"{family}_max_bin"] = max_bin_sql(_bins(family))
-    return packed.selectExpr(*(f"{derived[name]} AS {quote(name)}" if name in derived else quote(name) for name in columns))
+    return packed.selectExpr(*(f"{derived.get(name, quote(name))} AS {quote(name)}" for name in columns))
 
 
 def shapes(readouts: DataFrame, spec: SeriesSpec = FLEET) -> DataFrame:
-    """Keys, and each histogram's centre (``_mean_index``), spread (``_entropy``) and peak (``_max_bin``). No shuffle."""
+    """Keys, and each histogram's centre (``_mean_index``), spread (``_entropy``) and peak (``_max_bin``)."""
     return unpack(pack(readouts, spec), spec, [*spec.keys, *spec.shapes])
 
 

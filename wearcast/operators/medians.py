@@ -1,4 +1,4 @@
-"""Exact medians of histories that are too long for one task."""
+"""Exact medians per entity, also of histories that are too long for one task."""
 
 from collections.abc import Sequence
 
@@ -7,11 +7,26 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wearcast.functions.columns import quote
 from wearcast.operators.cells import present_values
+from wearcast.operators.slices import Slices
+from wearcast.spec import SeriesSpec
 
 _SAMPLES_PER_BAND = 16
 
 
+def history_medians(readouts: DataFrame, spec: SeriesSpec) -> DataFrame:
+    """Per entity, ``_medians``: a map from each counter's position to the median of its present values."""
+    slices = Slices.plan(readouts, [spec.entity], spec.order)
+    entries = ", ".join(f"{no}, median(nanvl(double({quote(name)}), NULL))" for no, name in enumerate(spec.counters))
+    short_histories = readouts.where(~slices.is_split().eqNullSafe(True))
+    medians = short_histories.groupBy(spec.entity).agg(F.expr(f"map({entries}) AS _medians"))
+    if not slices.split_groups:
+        return medians
+    long_histories = readouts.where(slices.is_split())
+    return medians.unionByName(long_history_medians(long_histories, spec.entity, spec.counters, slices.slice_rows))
+
+
 def long_history_medians(rows: DataFrame, entity: str, columns: Sequence[str], slice_rows: int) -> DataFrame:
     """Per entity, ``_medians``: a map from position in ``columns`` to the exact median of the present values.
 

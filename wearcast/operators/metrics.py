@@ -37,13 +37,14 @@ def alarm_counts(tallied: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def pr_curve(tallied: DataFrame) -> DataFrame:
     """The exact precision-recall curve: one point per distinct risk, named ``threshold``."""
     recall = ratio_or_zero(F.col("tp"), tallied.agg(F.sum("positives")).scalar())
-    return alarm_counts(tallied).select(F.col("risk").alias("threshold"), "tp", "fp", "precision", recall.alias("recall"))
+    return alarm_counts(tallied).selectExpr("risk AS threshold", "tp", "fp", "precision").withColumn("recall", recall)
 
 
 def best_f1(tallied: DataFrame) -> DataFrame:
     """The point of the curve with the highest F1, the lowest threshold on ties; no row without scores."""
     f1 = f"2 * precision * recall / (precision + recall + {F1_EPSILON}D) AS f1"
-    return pr_curve(tallied).selectExpr("threshold", "precision", "recall", f1).orderBy(F.desc("f1"), "threshold").limit(1)
+    candidates = pr_curve(tallied).selectExpr("threshold", "precision", "recall", f1)
+    return candidates.orderBy(F.desc("f1"), "threshold").limit(1)
 
 
 def tune_threshold(tallied: DataFrame) -> float | None:

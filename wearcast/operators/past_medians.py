@@ -15,6 +15,7 @@ from wearcast.operators.cells import column_name, present_values
 from wearcast.operators.medians import long_history_medians
 from wearcast.operators.slices import SLICE, Slices
 from wearcast.sources.shared import checkpointed
+from wearcast.sources.tables import small_table
 from wearcast.spec import FLEET, SeriesSpec
 
 
@@ -101,16 +102,16 @@ def _earlier_context(long_histories: DataFrame, slices: Slices, spec: SeriesSpec
 
 
 def _no_context(rows: DataFrame, entity: str) -> DataFrame:
-    types = {entity: rows.schema[entity].dataType, "_column_no": "int", SLICE: "int", "_value": "double"}
-    types |= {"_n_below": "bigint", "_n_above": "bigint"}
-    return rows.sparkSession.range(0).select(*(F.lit(None).cast(kind).alias(name) for name, kind in types.items()))
+    known = StructType.fromDDL(f"_column_no int, {SLICE} int, _value double, _n_below bigint, _n_above bigint")
+    return small_table(rows.sparkSession, [], StructType([rows.schema[entity], *known]))
 
 
 def _gap_medians(own: pd.DataFrame, context: pd.DataFrame, spec: SeriesSpec, column_no: int) -> pd.DataFrame:
     """Answer the gaps of one counter for a bundle of slices. ``history_median`` is right for unsplit entities only."""
     place = [spec.entity, SLICE]
     own = own.sort_values(spec.order, ignore_index=True)
-    cells = own[place].assign(_value=own[spec.counters[column_no]].astype(float), _n_below=0, _n_above=0, _row=own.index)
+    counter = own[spec.counters[column_no]].astype(float)
+    cells = own[place].assign(_value=counter, _n_below=0, _n_above=0, _row=own.index)
     context = context[context["_column_no"] == column_no]
     if len(context):
         cells = pd.concat([context.fillna({"_n_below": 0, "_n_above": 0}).assign(_row=-1)[cells.columns], cells])
@@ -128,7 +129,8 @@ def _gap_medians(own: pd.DataFrame, context: pd.DataFrame, spec: SeriesSpec, col
 
     def median(end: np.ndarray, n: np.ndarray, n_skipped: np.ndarray) -> np.ndarray:
         result, some = np.full(len(n), np.nan), n > 0
-        lower, upper = (kth_smallest(values, start[some], end[some], (k - n_skipped)[some]) for k in ((n - 1) // 2, n // 2))
+        middle_pair = np.array([(n - 1) // 2, n // 2]) - n_skipped
+        lower, upper = kth_smallest(values, start[some], end[some], middle_pair[:, some])
         result[some] = lower / 2 + upper / 2
         return result
 
@@ -147,6 +149,7 @@ def kth_smallest(values: np.ndarray, start: np.ndarray, end: np.ndarray, k: np.n
     depend on the lengths of the ranges.
     """
     distinct, ranks = np.unique(values, return_inverse=True)
+    start, end, k = np.broadcast_arrays(start, end, k)
     for bit in reversed(range(len(distinct).bit_length())):
         is_low = (ranks >> bit) & 1 == 0
         lows_before = np.concatenate([[0], np.cumsum(is_low)])

@@ -7,5 +7,5 @@ from pyspark.sql import functions as F
 
 
 def top(df: DataFrame, n: int, order: Sequence[str | Column], rank: str = "rank") -> DataFrame:
-    """The first ``n`` rows in ``order``, ranked from 1. Each task keeps ``n`` rows, and only the winners are numbered."""
+    """The first ``n`` rows in ``order``, ranked from 1. Each task keeps ``n`` rows; only the winners are numbered."""
     return df.orderBy(*order).limit(n).withColumn(rank, F.row_number().over(Window.orderBy(*order)))

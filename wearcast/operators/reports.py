@@ -69,9 +69,8 @@ def timeline_cohort(vehicles: DataFrame, size: int = 18, max_failed: int = 6) ->
     n_failed = min(max_failed, size, available.get(1, 0))
     picks = [(1, place) for place in range(n_failed)]
     picks += [(0, place) for place in evenly_spaced(size - n_failed, available.get(0, 0))]
-    slots = small_table(
-        vehicles.sparkSession, [(slot, *pick) for slot, pick in enumerate(picks, 1)], "slot int, label int, place bigint"
-    )
+    filled = [(slot, *pick) for slot, pick in enumerate(picks, 1)]
+    slots = small_table(vehicles.sparkSession, filled, "slot int, label int, place bigint")
     placed = numbered(vehicles, ["label"], ["_descending", "vehicle_id"], "place")
     return placed.join(F.broadcast(slots), ["label", "place"]).select("slot", "vehicle_id", "label", "max_risk")
 
@@ -89,6 +88,14 @@ def cohort_rows(rows: DataFrame, cohort: DataFrame) -> DataFrame:
     return rows.drop("label").join(F.broadcast(cohort.select("vehicle_id", "label").distinct()), "vehicle_id")
 
 
+def vehicle_report(vehicles: DataFrame, queue: DataFrame, cohort: DataFrame) -> DataFrame:
+    """Add each vehicle's ``queue_rank``, if it has one, and ``in_timeline``. Both lists have fixed, small sizes."""
+    queued = queue.selectExpr("vehicle_id", "rank AS queue_rank")
+    charted = cohort.selectExpr("vehicle_id", "true AS in_timeline").distinct()
+    listed = vehicles.join(F.broadcast(queued), "vehicle_id", "left").join(F.broadcast(charted), "vehicle_id", "left")
+    return listed.fillna({"in_timeline": False})
+
+
 def risk_timelines(scores: DataFrame) -> DataFrame:
     """Every labelled score in percent, numbered from 0 in its vehicle's time order."""
     points = checkpointed(scores.selectExpr("vehicle_id", "readout_id", "time_step", "100 * risk AS risk_pct", "label"))
@@ -123,8 +130,8 @@ def gain_curve(vehicles: DataFrame) -> DataFrame:
 
 def inspection_value(metrics: DataFrame) -> DataFrame:
     """Failures found per 100 inspections chosen at ``random`` and ``guided`` by alarms, from a metrics record."""
-    rates = metrics.selectExpr("base_rate", "stack(2, 'random', base_rate, 'guided', precision) AS (strategy, hit_rate)")
-    return rates.selectExpr("strategy", "100 * hit_rate AS failures_per_100", "try_divide(hit_rate, base_rate) AS lift")
+    rates = metrics.selectExpr("base_rate", "stack(2, 'random', base_rate, 'guided', precision) AS (strategy, rate)")
+    return rates.selectExpr("strategy", "100 * rate AS failures_per_100", "try_divide(rate, base_rate) AS lift")
 
 
 def metrics_card(metrics: DataFrame) -> DataFrame:

@@ -145,7 +145,7 @@ class Slices:
         if not self.split_groups:
             return df.withColumns({SLICE: self.slice_no(), IS_LEAD_IN: F.lit(False)})
         leads_in = F.get(sorted_constant(self.lead_in_starts, self.key_type), F.col(SLICE)) <= self._key
-        copies = F.when(leads_in, F.expr("array(false, true)")).otherwise(F.expr("array(false)"))
+        copies = F.when(self.is_split() & leads_in, F.expr("array(false, true)")).otherwise(F.expr("array(false)"))
         copied = self.assign(df).withColumn(IS_LEAD_IN, F.explode(copies))
         return copied.withColumn(SLICE, F.expr(f"{SLICE} + int({IS_LEAD_IN})"))
 
@@ -191,7 +191,7 @@ class Slices:
 
     @property
     def _group_id(self) -> str:
-        """SQL for a number that stands for the group: an integer key itself, so that scans can skip by it, or a hash."""
+        """SQL for a number that stands for the group: an integer key itself, which scans can skip by, or a hash."""
         if len(self.group) == 1 and isinstance(self.key_type[0].dataType, IntegralType):
             return quoted(self.group)
         return f"xxhash64({quoted(self.group)})" if self.group else "0L"

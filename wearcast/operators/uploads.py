@@ -31,15 +31,17 @@ def judge_lines(lines: DataFrame, spec: SeriesSpec = FLEET) -> DataFrame:
         .when(F.exists(sensors, lambda field: to_number(field).isNull() & ~is_gap(field)), bad_value)
         .otherwise(accepted)
     )
-    return lines.withColumn("fields", F.transform(_raw_fields(), lambda field: F.trim(field))).withColumn("verdict", verdict)
+    trimmed = F.transform(_raw_fields(), lambda field: F.trim(field))
+    return lines.withColumn("fields", trimmed).withColumn("verdict", verdict)
 
 
 def parse_lines(judged: DataFrame, spec: SeriesSpec = FLEET) -> DataFrame:
-    """The accepted lines of ``judge_lines`` as typed readouts, with null for gaps, after the columns that locate a line."""
+    """The accepted lines of ``judge_lines`` as typed readouts, after the columns that locate a line."""
     origin = [quote(name) for name in judged.columns if name not in ("line_text", "fields", "verdict")]
     entity, *numbers = map(quote, _layout(spec))
     typed = (f"nanvl(double(nullif(fields[{place}], '')), NULL) AS {name}" for place, name in enumerate(numbers, 1))
-    return judged.where("verdict = 'accepted'").selectExpr(*origin, f"try_cast(fields[0] AS BIGINT) AS {entity}", *typed)
+    accepted = judged.where("verdict = 'accepted'")
+    return accepted.selectExpr(*origin, f"try_cast(fields[0] AS BIGINT) AS {entity}", *typed)
 
 
 def verdicts_per_file(judged: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from dataclasses import astuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wearcast.concurrency import concurrently, together
 from wearcast.functions.risk import prediction
 from wearcast.models import search
 from wearcast.models.attributions import Attributions
@@ -30,12 +31,14 @@ _METRICS_SCHEMA = ", ".join(
 
 def ingest(store: Store, files: Mapping[str, str]) -> DataFrame:
     """Load the CSV file of each of ``SOURCE_TABLES`` into a table of that name; write and return ``table_shapes``."""
-    shapes = {}
-    for name in SOURCE_TABLES:
-        # Only specifications hold free text. The other files stay splittable, however large they are.
+
+    def load(name: str) -> DataFrame:
+        # Only specifications hold free text.
         rows = read_csv(store.spark, files[name], line_breaks=name == "specifications")
         stored = store.write(name, _as_readouts(rows) if name == "readouts" else rows)
-        shapes[name] = profiling.table_shape(stored, FLEET.entity, FLEET.time)
+        return profiling.table_shape(stored, FLEET.entity, FLEET.time)
+
+    shapes = dict(zip(SOURCE_TABLES, concurrently(store.spark, load, SOURCE_TABLES)))
     return _write_summary(store, "table_shapes", profiling.stacked(shapes))
 
 
@@ -44,9 +47,13 @@ def clean(store: Store, readouts: DataFrame) -> DataFrame:
 
     If a value is still missing, this raises and the clean table is not published.
     """
-    _write_summary(store, "worst_gaps", audits.worst_gaps(readouts))
-    store.write("repeated_readouts", audits.repeated_readouts(readouts))
-    return store.write("clean_readouts", features.clean(readouts), check=profiling.require_complete)
+    *_, clean_readouts = together(
+        store.spark,
+        lambda: _write_summary(store, "worst_gaps", audits.worst_gaps(readouts)),
+        lambda: store.write("repeated_readouts", audits.repeated_readouts(readouts)),
+        lambda: store.write("clean_readouts", features.clean(readouts), check=profiling.require_complete),
+    )
+    return clean_readouts
 
 
 def build_features(store: Store, clean_readouts: DataFrame) -> DataFrame:
@@ -72,13 +79,16 @@ def train(store: Store, labelled: DataFrame, vehicles: DataFrame, budget: Budget
     unseen = model.score(examples.where("split != 'train'").features())
     scores = checkpointed(unseen.select("readout_id", "vehicle_id", "split", "label", "risk"))
     test, threshold = metrics.tuned_on_validation(scores)
-    _write_summary(store, "class_report", metrics.class_report(test, threshold))
-
-    model.save(store)
-    store.write("holdout_vehicles", splits.in_split(vehicles, "test").select("vehicle_id"))
-    write_metrics(store, metrics.alarm_quality(test, threshold), winner)
     alarms = {"prediction": prediction(F.col("risk"), threshold), "threshold": F.lit(threshold)}
-    return store.write("predictions", scores.withColumns(alarms))
+    *_, predictions = together(
+        store.spark,
+        lambda: model.save(store),
+        lambda: store.write("holdout_vehicles", splits.in_split(vehicles, "test").select("vehicle_id")),
+        lambda: _write_summary(store, "class_report", metrics.class_report(test, threshold)),
+        lambda: write_metrics(store, metrics.alarm_quality(test, threshold), winner),
+        lambda: store.write("predictions", scores.withColumns(alarms)),
+    )
+    return predictions
 
 
 def explain(store: Store, model: Ensemble, holdout: DataFrame) -> DataFrame:
@@ -90,9 +100,12 @@ def explain(store: Store, model: Ensemble, holdout: DataFrame) -> DataFrame:
     attributions = Attributions.of(model, model.score(holdout), keep=[*FLEET.keys, "margin"]).checkpointed()
     ranking = _write_summary(store, "attribution_ranking", attributions.ranking())
     points = attributions.points([row.feature for row in ranking.collect()])
-    store.write("attribution_points", points.select("readout_id", "feature", "value", "shap"))
     riskiest = Attributions(model, reports.riskiest_readout(attributions.rows, by="margin"))
-    store.write("attribution_waterfall", riskiest.waterfalls())
+    together(
+        store.spark,
+        lambda: store.write("attribution_points", points.select("readout_id", "feature", "value", "shap")),
+        lambda: store.write("attribution_waterfall", riskiest.waterfalls()),
+    )
     return ranking
 
 
@@ -104,20 +117,22 @@ def report(store: Store, model: Ensemble, holdout: DataFrame) -> DataFrame:
     """
     scores = checkpointed(model.score(holdout).select(*FLEET.keys, "label", "risk"))
     vehicles = checkpointed(reports.vehicle_risk(scores, by=["label"]).withColumnRenamed("n_scores", "n_readouts"))
-    _write_summary(store, "band_summary", reports.band_summary(vehicles))
-    queue = store.write("inspection_queue", reports.inspection_queue(vehicles))
-    cohort = checkpointed(reports.timeline_cohort(vehicles))
-    store.write("risk_timelines", reports.risk_timelines(reports.cohort_rows(scores, cohort)))
+    queue, cohort, _ = together(
+        store.spark,
+        lambda: store.write("inspection_queue", reports.inspection_queue(vehicles)),
+        lambda: checkpointed(reports.timeline_cohort(vehicles)),
+        lambda: _write_summary(store, "band_summary", reports.band_summary(vehicles)),
+    )
     if store.has("metrics"):
         record = read_metrics(store)
         store.write("inspection_value", reports.inspection_value(record))
         _write_summary(store, "metrics_card", reports.metrics_card(record))
-
-    queued = queue.selectExpr("vehicle_id", "rank AS queue_rank")
-    charted = cohort.selectExpr("vehicle_id", "true AS in_timeline").distinct()
-    # The queue and the cohort have fixed, small sizes.
-    listed = vehicles.join(F.broadcast(queued), "vehicle_id", "left").join(F.broadcast(charted), "vehicle_id", "left")
-    return store.write("vehicle_report", listed.fillna({"in_timeline": False}))
+    vehicle_report, _ = together(
+        store.spark,
+        lambda: store.write("vehicle_report", reports.vehicle_report(vehicles, queue, cohort)),
+        lambda: store.write("risk_timelines", reports.risk_timelines(reports.cohort_rows(scores, cohort))),
+    )
+    return vehicle_report
 
 
 def write_metrics(store: Store, quality: DataFrame, trial: Trial | None = None) -> None:

@@ -1,50 +1,31 @@
-"""What every streaming job shares: an append-only sink that tolerates replays, and the way a query is started."""
+"""What every streaming job shares: the removal of copies, and the way a query is started."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
-
-from wearcast.operators.keys import latest_per_key
-from wearcast.sources import folders
-
-BATCH = "batch_id"
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-class ChangeLog:
-    """A keyed table, stored as Parquet folders of the rows that each micro-batch added or revised.
+def first_deliveries(stream: DataFrame, id_column: str) -> DataFrame:
+    """Each row of a stream once, where rows with the same ``id_column`` are copies.
 
-    Per key the row of the highest batch counts. A batch that is replayed after a failure appends the same rows again,
-    which changes nothing, and consumers can follow the folders as a feed of changes.
+    Spark's streaming deduplication combines nothing before its shuffle, so a flood of copies would meet in one task.
+    They are first thinned to one per Arrow batch.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str, key: Sequence[str]):
-        self.spark, self.folder, self.key = spark, folder, list(key)
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store the rows of a batch and return them as read back, which is cheap to use more than once."""
-        folder = f"{self.folder}/{BATCH}={batch_id}"
-        rows.select(*self.schema.names).write.parquet(folder, mode="append")
-        return self.spark.read.schema(self.schema).parquet(folder)
-
-    def changes(self) -> DataFrame:
-        """Every stored row, with its ``BATCH``."""
-        schema = StructType([*self.schema, StructField(BATCH, LongType())])
-        if folders.modified_at(self.spark, self.folder) is None:
-            return self.spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
-        return self.spark.read.schema(schema).parquet(self.folder)
-
-    def current(self, changes: DataFrame | None = None) -> DataFrame:
-        """The newest row per key, among all ``changes`` or the given part of them."""
-        return latest_per_key(self.changes() if changes is None else changes, self.key, [BATCH]).drop(BATCH)
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[id_column], return_index=True)
+            yield batch.take(firsts)
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates([id_column])
 
 
 @dataclass(frozen=True)

@@ -15,7 +15,8 @@ from wearcast.operators.series import Series
 from wearcast.operators.slices import salted_join
 from wearcast.sources.shared import checkpointed
 from wearcast.spec import FLEET, trend_columns
-from wearcast.streaming.live import BATCH, ChangeLog, LiveTable
+from wearcast.streaming.changelog import BATCH, ChangeLog
+from wearcast.streaming.live import LiveTable, first_deliveries
 
 # Once corrections are applied, a vehicle has one readout per time step.
 _MERGED = replace(FLEET, tiebreak=())
@@ -24,15 +25,18 @@ _MESSAGE_FIELDS = "vehicle_id bigint, time_step double, message_id bigint"
 
 def missing_monitor(feed: DataFrame, folder: str, late_after_hours: int = 24) -> LiveTable:
     """Per day of sending and sensor: the distinct messages, the late ones, and those that lack the sensor's value."""
-    gaps = ", ".join(f"count_if({is_missing_sql(feed.schema[sensor])})" for sensor in FLEET.sensors)
+    flags = ", ".join(is_missing_sql(feed.schema[sensor]) for sensor in FLEET.sensors)
+    deliveries = feed.selectExpr(
+        "message_id",
+        "date(sent_at) AS sent_date",
+        f"received_at > sent_at + INTERVAL {late_after_hours} HOURS AS is_late",
+        f"array({flags}) AS is_missing",
+    )
+    gaps = ", ".join(f"count_if(get(is_missing, {place}))" for place in range(len(FLEET.sensors)))
     per_sensor = (
-        feed.dropDuplicates(["message_id"])
-        .groupBy(F.col("sent_at").cast("date").alias("sent_date"))
-        .agg(
-            F.count("*").alias("n_messages"),
-            F.expr(f"count_if(received_at > sent_at + INTERVAL {late_after_hours} HOURS) AS n_late"),
-            F.expr(f"array({gaps}) AS gaps"),
-        )
+        first_deliveries(deliveries, "message_id")
+        .groupBy("sent_date")
+        .agg(F.count("*").alias("n_messages"), F.count_if("is_late").alias("n_late"), F.expr(f"array({gaps}) AS gaps"))
         .select("sent_date", "n_messages", "n_late", F.posexplode("gaps").alias("pos", "n_missing"))
         .select(
             "sent_date",
@@ -55,16 +59,14 @@ def counter_trends(feed: DataFrame, folder: str) -> LiveTable:
     """
     spark, spec = feed.sparkSession, _MERGED
     arrivals = feed.select(*READOUT_KEY, *MESSAGE_PRECEDENCE, *spec.counters)
-    messages = ChangeLog(spark, f"{folder}/messages", arrivals.schema, READOUT_KEY)
+    messages = _message_log(arrivals, folder)
     trend_fields = ", ".join(f"{name} double" for name in trend_columns(spec.counters))
     trends = ChangeLog(spark, f"{folder}/trends", f"{_MESSAGE_FIELDS}, {trend_fields}", READOUT_KEY)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = messages.append(latest_per_key(batch, READOUT_KEY, MESSAGE_PRECEDENCE), batch_id)
         touched = arrived.groupBy("vehicle_id").agg(F.min("time_step").alias("touched_from"))
-        # Of a message's copies the first counts, so that a repeated delivery revises nothing.
-        precedence = [*MESSAGE_PRECEDENCE, -F.col(BATCH)]
-        known = latest_per_key(_of_vehicles(messages.changes(), touched), READOUT_KEY, precedence)
+        known = messages.latest(_of_vehicles(messages.changes(), touched))
         lead_in = features.last_readouts(known.where("time_step < touched_from"), spec.window - 1, spec).drop("recency")
         stretch = checkpointed(known.where("time_step >= touched_from").unionByName(lead_in))
         series = Series.of(stretch, spec).with_trends(spec.counters).with_rolling(revised_by=f"max({BATCH})")
@@ -81,7 +83,7 @@ def scores(feed: DataFrame, history: DataFrame, model: Ensemble, folder: str) ->
     """
     spark = feed.sparkSession
     arrivals = feed.drop("received_at")
-    messages = ChangeLog(spark, f"{folder}/messages", arrivals.schema, READOUT_KEY)
+    messages = _message_log(arrivals, folder)
     scored = ChangeLog(spark, f"{folder}/scores", f"{_MESSAGE_FIELDS}, risk double, band string", READOUT_KEY)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -91,12 +93,18 @@ def scores(feed: DataFrame, history: DataFrame, model: Ensemble, folder: str) ->
         readouts = checkpointed(merge_messages(stored, _of_vehicles(messages.changes(), touched)))
         from_feed = features.feature_table(readouts, _MERGED).where("message_id IS NOT NULL")
         fresh = checkpointed(model.score(from_feed).select(*READOUT_KEY, "message_id", "risk"))
-        published = scored.current(_of_vehicles(scored.changes().where(F.col(BATCH) < batch_id), touched))
+        published = scored.latest(_of_vehicles(scored.changes(before=batch_id), touched))
         changed = fresh.join(published, fresh.columns, "left_anti")
         scored.append(changed.withColumn("band", band(F.col("risk"))), batch_id)
 
     return LiveTable(folder, arrivals, on_batch, scored.current)
 
 
+def _message_log(arrivals: DataFrame, folder: str) -> ChangeLog:
+    """Of a message's copies the first counts, so that a repeated delivery revises nothing."""
+    precedence = [*MESSAGE_PRECEDENCE, -F.col(BATCH)]
+    return ChangeLog(arrivals.sparkSession, f"{folder}/messages", arrivals.schema, READOUT_KEY, precedence)
+
+
 def _of_vehicles(rows: DataFrame, vehicles: DataFrame, row_id: str = "message_id") -> DataFrame:
     return salted_join(rows, vehicles, "vehicle_id", [row_id])

@@ -8,7 +8,8 @@ from wearcast.functions.risk import ratio_or_zero
 from wearcast.operators import alarms, reports
 from wearcast.operators.scores import present_scores
 from wearcast.operators.slices import salted_join
-from wearcast.streaming.live import BATCH, ChangeLog, LiveTable
+from wearcast.streaming.changelog import ChangeLog
+from wearcast.streaming.live import LiveTable, first_deliveries
 
 ALARM_THRESHOLD = 0.7
 
@@ -24,7 +25,7 @@ _CONFUSION = {
 def vehicle_risk(risk_log: DataFrame, folder: str) -> LiveTable:
     """Per vehicle: number, mean and maximum of its scores, the risk at its highest time step, and its band."""
     latest = F.expr("max(struct(time_step, readout_id, risk)).risk AS latest_risk")
-    vehicles = reports.vehicle_risk(_first_deliveries(risk_log), extra=[latest])
+    vehicles = reports.vehicle_risk(_distinct_scores(risk_log), extra=[latest])
     table = ChangeLog(risk_log.sparkSession, f"{folder}/vehicles", vehicles.schema, ["vehicle_id"])
     return LiveTable(folder, vehicles, table.append, table.current)
 
@@ -51,7 +52,7 @@ def alarm_precision(
             .join(labels, "vehicle_id")
             .selectExpr("week_start", "true AS is_touched", *(f"{n} AS {cell}" for cell, n in _CONFUSION.items()))
         )
-        so_far = weeks.current(weeks.changes().where(F.col(BATCH) < batch_id))
+        so_far = weeks.latest(weeks.changes(before=batch_id))
         totals = (
             added.unionByName(so_far, allowMissingColumns=True)
             .groupBy("week_start")
@@ -59,7 +60,7 @@ def alarm_precision(
         )
         weeks.append(totals.where("is_touched").withColumns(rates), batch_id)
 
-    return LiveTable(folder, _first_deliveries(risk_log), on_batch, weeks.current)
+    return LiveTable(folder, _distinct_scores(risk_log), on_batch, weeks.current)
 
 
 def alarm_episodes(
@@ -71,14 +72,14 @@ def alarm_episodes(
     bounds that row, since episodes lie more than ``gap_days`` apart.
     """
     spark = risk_log.sparkSession
-    updates = alarms.bursts(_first_deliveries(risk_log.where(F.col("risk") >= threshold)), gap_days)
+    updates = alarms.bursts(_distinct_scores(risk_log.where(F.col("risk") >= threshold)), gap_days)
     bursts = ChangeLog(spark, f"{folder}/bursts", updates.schema, ["vehicle_id", "block"])
     episode = "struct<started_at timestamp_ntz, ended_at timestamp_ntz, n_alarms bigint, max_risk double>"
     vehicles = ChangeLog(spark, f"{folder}/episodes", f"vehicle_id bigint, episodes array<{episode}>", ["vehicle_id"])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         touched = bursts.append(batch, batch_id)
-        episodes = alarms.episodes(bursts.current(bursts.changes().join(touched, "vehicle_id", "left_semi")), gap_days)
+        episodes = alarms.episodes(bursts.latest(bursts.changes().join(touched, "vehicle_id", "left_semi")), gap_days)
         listed = F.expr("collect_list(struct(started_at, ended_at, n_alarms, max_risk)) AS episodes")
         vehicles.append(episodes.groupBy("vehicle_id").agg(listed), batch_id)
 
@@ -113,14 +114,16 @@ def alarm_repair_match(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = events.append(batch.distinct(), batch_id)
         touched = arrived.groupBy("vehicle_id").agg(F.min("at").alias("earliest"), F.max("at").alias("latest"))
-        nearby = salted_join(events.changes(), touched, "vehicle_id", ["id"]).where(
+        # A bound for the whole batch lets the scan skip the files of older events.
+        recent = events.changes().where(F.col("at") >= arrived.selectExpr(f"min(at) - {lookback}").scalar())
+        nearby = salted_join(recent, touched, "vehicle_id", ["id"]).where(
             f"at BETWEEN if(is_repair, earliest, earliest - {lookback}) AND latest + {lookback}"
         )
-        matches.append(alarms.alarms_before_repairs(events.current(nearby), lookback_days), batch_id)
+        matches.append(alarms.alarms_before_repairs(events.latest(nearby), lookback_days), batch_id)
 
     return LiveTable(folder, arrivals, on_batch, matches.current)
 
 
-def _first_deliveries(risk_log: DataFrame) -> DataFrame:
+def _distinct_scores(risk_log: DataFrame) -> DataFrame:
     scores = present_scores(risk_log).select("readout_id", "vehicle_id", "time_step", "scored_at", "risk")
-    return scores.dropDuplicates(["readout_id"])
+    return first_deliveries(scores, "readout_id")
