@@ -41,7 +41,7 @@ def small_fleet(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def large_fleet(data_root) -> str:
-    """Has enough repaired vehicles in every split to judge a model."""
+    """Has enough repaired vehicles in every split to measure a model."""
     return f"{data_root}/sf0.1"
 
 

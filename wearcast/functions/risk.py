@@ -1,4 +1,4 @@
-"""From log-odds to risks, bands, alarms and the ratios that judge them."""
+"""From log-odds to risks, bands, alarms and the ratios that measure them."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

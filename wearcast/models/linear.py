@@ -1,4 +1,4 @@
-"""A linear baseline, to judge whether boosted trees earn their cost."""
+"""A linear baseline, to show whether boosted trees earn their cost."""
 
 from collections.abc import Sequence
 

@@ -35,7 +35,7 @@ def past_medians(readouts: DataFrame, spec: SeriesSpec = FLEET) -> DataFrame:
         .groupBy("_bundle")
         .cogroup(context.withColumn("_bundle", bundle).groupBy("_bundle"))
         .applyInPandas(
-            lambda own, earlier: pd.concat(_gap_medians(own, earlier, spec, no) for no in range(len(spec.counters))),
+            lambda own, earlier: _answer_bundle(own, earlier, spec),
             StructType([*(rows.schema[key] for key in spec.keys), *answers]),
         )
     )
@@ -51,8 +51,8 @@ def past_medians(readouts: DataFrame, spec: SeriesSpec = FLEET) -> DataFrame:
 def _earlier_context(long_histories: DataFrame, slices: Slices, spec: SeriesSpec) -> DataFrame:
     """What each slice must know of the values before it, per counter.
 
-    Earlier values near the middle come as one row each in ``_value``. All others are only counted, in ``_n_below``
-    and ``_n_above``. They are told apart on a grid of counts by time slice and value band.
+    Earlier values near the middle come in ``_values``, as lists no longer than a slice. All others are only counted,
+    in ``_n_below`` and ``_n_above``. They are told apart on a grid of counts by time slice and value band.
     """
     entity = spec.entity
     series = [entity, "_column_no"]
@@ -94,7 +94,9 @@ def _earlier_context(long_histories: DataFrame, slices: Slices, spec: SeriesSpec
     wanted = grid.where("_n_below IS NULL AND _n_above IS NULL").select(
         *series, SLICE, "_band", F.explode(F.sequence(slices.first_slice(), F.col(SLICE) - 1)).alias("_source")
     )
-    near_middle = values.join(wanted, [*series, "_band", "_source"]).select(*series, SLICE, "_value")
+    cell = [*series, "_band", "_source"]
+    listed = values.groupBy(*cell).agg(F.collect_list("_value").alias("_values"))
+    near_middle = listed.join(wanted, cell).select(*series, SLICE, "_values")
     counted = grid.groupBy(*series, SLICE).agg(F.sum("_n_below").alias("_n_below"), F.sum("_n_above").alias("_n_above"))
     context = near_middle.unionByName(counted, allowMissingColumns=True)
     # Renamed to themselves, the columns can be told apart from those of the readouts that they derive from.
@@ -102,46 +104,60 @@ def _earlier_context(long_histories: DataFrame, slices: Slices, spec: SeriesSpec
 
 
 def _no_context(rows: DataFrame, entity: str) -> DataFrame:
-    known = StructType.fromDDL(f"_column_no int, {SLICE} int, _value double, _n_below bigint, _n_above bigint")
-    return small_table(rows.sparkSession, [], StructType([rows.schema[entity], *known]))
+    fields = f"_column_no int, {SLICE} int, _values array<double>, _n_below bigint, _n_above bigint"
+    return small_table(rows.sparkSession, [], StructType([rows.schema[entity], *StructType.fromDDL(fields)]))
 
 
-def _gap_medians(own: pd.DataFrame, context: pd.DataFrame, spec: SeriesSpec, column_no: int) -> pd.DataFrame:
-    """Answer the gaps of one counter for a bundle of slices. ``history_median`` is right for unsplit entities only."""
+def _answer_bundle(own: pd.DataFrame, context: pd.DataFrame, spec: SeriesSpec) -> pd.DataFrame:
+    """Sort a bundle's readouts and context, number its slices in ``_run``, and answer the gaps of every counter."""
     place = [spec.entity, SLICE]
-    own = own.sort_values(spec.order, ignore_index=True)
-    counter = own[spec.counters[column_no]].astype(float)
-    cells = own[place].assign(_value=counter, _n_below=0, _n_above=0, _row=own.index)
+    own = own.sort_values([*place, *spec.order], ignore_index=True)
+    own["_run"] = own.groupby(place, dropna=False).ngroup()
+    context = context.merge(own[[*place, "_run"]].drop_duplicates(), on=place).sort_values("_run")
+    return pd.concat(_gap_medians(own, context, spec, column_no) for column_no in range(len(spec.counters)))
+
+
+def _gap_medians(own: pd.DataFrame, context: pd.DataFrame, spec: SeriesSpec, column_no: int) -> pd.DataFrame:
+    """Answer the gaps of one counter. ``history_median`` is right for unsplit entities only."""
+    cells = own[spec.counters[column_no]].to_numpy(float)
+    is_gap = np.isnan(cells)
     context = context[context["_column_no"] == column_no]
-    if len(context):
-        cells = pd.concat([context.fillna({"_n_below": 0, "_n_above": 0}).assign(_row=-1)[cells.columns], cells])
-    cells = cells.sort_values([*place, "_row"], ignore_index=True)
-
-    per_slice = cells.groupby(place, sort=False)
-    present = cells["_value"].notna()
-    is_gap = (~present & (cells["_row"] >= 0)).to_numpy()
-    values = cells["_value"][present].to_numpy()
-    position = (present.cumsum() - present).to_numpy()
-    start = position[cells.index - per_slice.cumcount()][is_gap]
-    n_below, n_above = (per_slice[side].transform("sum").to_numpy("int64")[is_gap] for side in ("_n_below", "_n_above"))
-    n_earlier = position[is_gap] - start + n_below + n_above
-    n_in_slice = per_slice["_value"].transform("count").to_numpy("int64")[is_gap]
-
-    def median(end: np.ndarray, n: np.ndarray, n_skipped: np.ndarray) -> np.ndarray:
-        result, some = np.full(len(n), np.nan), n > 0
-        middle_pair = np.array([(n - 1) // 2, n // 2]) - n_skipped
-        lower, upper = kth_smallest(values, start[some], end[some], middle_pair[:, some])
-        result[some] = lower / 2 + upper / 2
-        return result
-
-    return own.loc[cells["_row"][is_gap], spec.keys].assign(
+    lists = context.dropna(subset="_values")
+
+    n_slices = own["_run"].iloc[-1] + 1
+    n_own = np.bincount(own["_run"][~is_gap], minlength=n_slices)
+    listed_run = np.repeat(lists["_run"].to_numpy(int), [len(values) for values in lists["_values"]])
+    n_listed = np.bincount(listed_run, minlength=n_slices)
+    n_below, n_above = (
+        np.bincount(context["_run"], np.nan_to_num(context[side].to_numpy(float)), n_slices).astype(int)
+        for side in ("_n_below", "_n_above")
+    )
+
+    # One array of all values, in which each slice's context comes just before its own values.
+    own_start = np.cumsum(n_own) - n_own
+    values = np.insert(cells[~is_gap], own_start[listed_run], np.concatenate([[], *lists["_values"]]))
+    run = own["_run"].to_numpy()[is_gap]
+    start = (own_start + np.cumsum(n_listed) - n_listed)[run]
+    n_seen = n_listed[run] + np.cumsum(~is_gap)[is_gap] - own_start[run]
+    n_earlier = n_seen + n_below[run] + n_above[run]
+    n_in_slice = (n_listed + n_own)[run]
+    return own.loc[is_gap, spec.keys].assign(
         _column_no=column_no,
         n_earlier=n_earlier,
-        past_median=median(position[is_gap], n_earlier, n_below),
-        history_median=median(start + n_in_slice, n_in_slice, np.zeros_like(n_below)),
+        past_median=_medians(values, start, start + n_seen, n_earlier, n_below[run]),
+        history_median=_medians(values, start, start + n_in_slice, n_in_slice, 0),
     )
 
 
+def _medians(values: np.ndarray, start: np.ndarray, end: np.ndarray, n: np.ndarray, n_below) -> np.ndarray:
+    """Medians of sets of ``n`` values whose middle lies in ``values[start:end]``, above ``n_below`` others."""
+    medians, some = np.full(len(n), np.nan), n > 0
+    middle_pair = np.array([(n - 1) // 2, n // 2]) - n_below
+    lower, upper = kth_smallest(values, start[some], end[some], middle_pair[:, some])
+    medians[some] = lower / 2 + upper / 2
+    return medians
+
+
 def kth_smallest(values: np.ndarray, start: np.ndarray, end: np.ndarray, k: np.ndarray) -> np.ndarray:
     """For each ``i``, the ``k[i]``-th smallest of ``values[start[i]:end[i]]``, counted from 0.
 

@@ -1,4 +1,4 @@
-"""Jobs that judge the scores logged in service against the vehicles' outcomes.
+"""Jobs that measure the scores logged in service against the vehicles' outcomes.
 
 A score is a distinct row of ``risk_log`` that has a risk and whose vehicle has an outcome. These vehicles are dealt
 into splits like those of a training run: thresholds are tuned on validation vehicles and judged on test vehicles.
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearcast.functions.risk import prediction
-from wearcast.operators import metrics, reports, scores, segments, splits
+from wearcast.operators import metrics, reliability, reports, scores, segments, splits
 from wearcast.plans import phases
 from wearcast.plans.inputs import logged
 from wearcast.sources.shared import checkpointed
@@ -86,6 +86,18 @@ def metrics_card(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.metrics_card(_test_quality(spark, data_dir))
 
 
+def metric_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give 95% intervals for test precision, recall, base rate and inspection lift, by resampling whole vehicles."""
+    risk_log, outcomes = logged(spark, data_dir)
+    threshold = metrics.tune_threshold(_validation_tally(risk_log, outcomes))
+    return reliability.alarm_intervals(splits.in_split(scores.split_scores(risk_log, outcomes), "test"), threshold)
+
+
+def risk_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare logged risks with real failure rates in ten steps of risk; class weighting makes risks overstate."""
+    return reliability.calibration(scores.labelled_scores(*logged(spark, data_dir)))
+
+
 def vehicle_level_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune and evaluate on each vehicle's mean risk, so that vehicles with many readouts do not dominate."""
     vehicles = scores.labelled_vehicles(*logged(spark, data_dir)).selectExpr("vehicle_id", "label", "mean_risk AS risk")

@@ -114,3 +114,9 @@ FROM outcomes LEFT JOIN (SELECT * FROM ({PRESENT_SCORES}) WHERE risk >= {_THRESH
 WHERE in_study_repair = 1 AND isfinite(length_of_study_time_step)
 GROUP BY outcomes.vehicle_id, length_of_study_time_step
 """
+
+RISK_CALIBRATION = f"""
+SELECT least(floor(10 * risk), 9)::INT AS bin_no, count(*) AS n_scores, count(DISTINCT vehicle_id) AS n_vehicles,
+    avg(risk) AS mean_risk, avg(label) AS failure_rate
+FROM ({SCORES}) GROUP BY bin_no
+"""

@@ -155,7 +155,10 @@ def _as_readouts(export: DataFrame) -> DataFrame:
     readouts = export.toDF(*(f"s{name}" if name[:1].isdigit() else name for name in export.columns))
     if "readout_id" not in readouts.columns:
         readouts = readouts.select(F.monotonically_increasing_id().alias("readout_id"), "*")
-    return readouts.withColumn("time_step", F.col("time_step").cast("double"))
+    # Inference takes whole numbers for integers, and a column without any value for text.
+    types = {"readout_id": "bigint", "vehicle_id": "bigint", **dict.fromkeys(["time_step", *FLEET.sensors], "double")}
+    mistyped = [name for name, inferred in readouts.dtypes if types.get(name, inferred) != inferred]
+    return readouts.withColumns({name: F.col(name).cast(types[name]) for name in mistyped})
 
 
 def _write_summary(store: Store, table: str, rows: DataFrame) -> DataFrame:
