@@ -1,19 +1,19 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
 
 from tests.rough_fleet import write_rough_fleet
 from wearcast.operators.slices import SLICE_ROWS_SETTING
+from wearcast.session import builder
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[*]")
+        builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         # A zone with daylight saving time, so that any dependence on the session's zone shows.
         .config("spark.sql.session.timeZone", "America/New_York")

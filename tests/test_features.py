@@ -78,6 +78,20 @@ def test_histogram_shapes(spark):
     assert [row[2:] for row in shapes] == [pytest.approx(shape, rel=1e-6, abs=0) for shape in cases.values()]
 
 
+def test_shares_follow_the_numeric_order_of_the_bins(spark):
+    spec = SeriesSpec("truck", "age", histograms={"h": 12})
+    schema = ", ".join(f"{name} int" for name in ["truck", "age", *sorted(spec.bins)])
+    amounts = [{"h_2": 1, "h_10": 3}.get(name) for name in sorted(spec.bins)]
+    readouts = table(spark, schema, [(1, 1, *amounts), (1, 2, *[0] * 12)])
+    assert [row[2] for row in rows(histograms.shares(readouts, spec))] == [[0, 0, 0.25, *[0] * 7, 0.75, 0], [0] * 12]
+
+
+def test_columns_are_described_even_without_rows(spark):
+    empty = spark.range(0).selectExpr("id", "double(NULL) AS age")
+    assert rows(profiling.describe_columns(empty)) == [("age", "double", True), ("id", "bigint", False)]
+    assert rows(profiling.column_profile(empty)) == [("age", "double", 0, 0, None), ("id", "bigint", 0, 0, None)]
+
+
 def test_repeats_tell_null_from_zero_but_not_from_nan(spark):
     spec = SeriesSpec("truck", "age", counters=("a", "b"))
     sensors = [(None, 1.0), (math.nan, 1.0), (0.0, 1.0), (-0.0, 1.0), (1.0, None)]

@@ -71,7 +71,7 @@ def test_no_rows_without_scores_or_threshold(spark, six_scores):
 
 
 def test_a_risk_on_a_cut_belongs_to_the_band_below_and_empty_bands_appear(spark):
-    scores = table(spark, f"vehicle_id int, {SCORES}", [(1, 0.4, 0), (2, 0.7, 1), (3, 0.41, 0), (4, 0.0, 0)])
+    scores = table(spark, f"vehicle_id int, {SCORES}", [*[(1, 0.4, 0)] * 3, (2, 0.7, 1), (3, 0.41, 0), (4, 0.0, 0)])
     assert rows(reports.band_summary(reports.vehicle_risk(scores, by=["label"]))) == [
         ("high", 0, 0, 0, None),
         ("low", 2, 50, 0, 0),

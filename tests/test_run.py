@@ -104,9 +104,11 @@ def test_an_export_with_bare_sensor_numbers_and_no_row_id_loads(spark, tiny_flee
     assert_same(store.read("readouts"), pa.table(exported.assign(readout_id=exported.index)))
 
 
-def test_a_job_stores_its_result(spark, tiny_fleet, tmp_path):
-    assert main(["job", "risk_band_summary", "--data", tiny_fleet, "--output", str(tmp_path)]) == 0
-    assert Store(spark, tmp_path).read("risk_band_summary").count() == 3
+def test_a_job_takes_parameters_and_stores_its_result(spark, tiny_fleet, tmp_path):
+    command = ["job", "inspection_queue", "--data", tiny_fleet, "--output", str(tmp_path)]
+    assert main([*command, "--set", "length=3"]) == 0
+    assert main([*command, "--set", "width=5"]) == 1
+    assert Store(spark, tmp_path).read("inspection_queue").count() == 3
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):

@@ -64,6 +64,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name", choices=JOBS, metavar="NAME", help="see 'wearcast jobs'")
     job.add_argument("--data", required=True, help="folder of the input tables")
     job.add_argument("--output", help="folder to store the result in, as a table named after the job")
+    job.add_argument("--set", action="append", default=[], metavar="NAME=NUMBER", help="set a parameter of the job")
     job.set_defaults(command=_run_job)
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
     return parser
@@ -95,8 +96,10 @@ def _run_phases(arguments: argparse.Namespace) -> None:
 
 def _run_job(arguments: argparse.Namespace) -> None:
     spark, job = _spark(), JOBS[arguments.name]
-    stores_tables = "out_dir" in inspect.signature(job).parameters
-    result = job(spark, arguments.data, **({"out_dir": arguments.output} if stores_tables else {}))
+    options = _parse_settings(job, arguments.set)
+    if "out_dir" in inspect.signature(job).parameters:
+        options["out_dir"] = arguments.output
+    result = job(spark, arguments.data, **options)
     if arguments.output:
         result = Store(spark, arguments.output).write(arguments.name, result)
     result.show()
@@ -104,7 +107,24 @@ def _run_job(arguments: argparse.Namespace) -> None:
 
 def _list_jobs(_: argparse.Namespace) -> None:
     for name, job in JOBS.items():
-        print(f"{name:28} {job.__doc__.splitlines()[0]}")
+        settings = (f"[{parameter}={default}]" for parameter, default in _numeric_defaults(job).items())
+        print(f"{name:28}", job.__doc__.splitlines()[0], *settings)
+
+
+def _numeric_defaults(job: Callable) -> dict[str, int | float]:
+    defaults = {name: parameter.default for name, parameter in inspect.signature(job).parameters.items()}
+    return {name: default for name, default in defaults.items() if isinstance(default, int | float)}
+
+
+def _parse_settings(job: Callable, settings: Sequence[str]) -> dict[str, object]:
+    defaults, options = _numeric_defaults(job), {}
+    for setting in settings:
+        name, _, text = setting.partition("=")
+        try:
+            options[name] = type(defaults[name])(text)
+        except (KeyError, ValueError):
+            raise WearcastError(f"cannot set {setting}; the job's parameters and defaults are {defaults}") from None
+    return options
 
 
 def _spark() -> SparkSession:

@@ -46,6 +46,16 @@ def shapes(readouts: DataFrame, spec: SeriesSpec = FLEET) -> DataFrame:
     return unpack(pack(readouts, spec), spec, [*spec.keys, *spec.shapes])
 
 
+def shares(readouts: DataFrame, spec: SeriesSpec = FLEET) -> DataFrame:
+    """Keys, and per family the array ``_shares``: each bin's share of the total, all 0 for an empty histogram."""
+    arrays = (
+        f"transform({_bins(family)}, amount -> coalesce({share_sql('amount', _total(family))}, 0D)) "
+        f"AS {quote(f'{family}_shares')}"
+        for family in spec.histograms
+    )
+    return pack(readouts, spec).selectExpr(*map(quote, spec.keys), *arrays)
+
+
 def profile_by_label(readouts: DataFrame, labels: DataFrame, spec: SeriesSpec = FLEET) -> DataFrame:
     """Mean share of every bin per label, from each labelled entity's last readout.
 

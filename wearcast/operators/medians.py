@@ -1,5 +1,6 @@
 """Exact medians per entity, also of histories that are too long for one task."""
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wearcast.functions.columns import quote
 from wearcast.operators.cells import present_values
-from wearcast.operators.slices import Slices
+from wearcast.operators.slices import MAX_CUTS, Slices
 from wearcast.spec import SeriesSpec
 
 _SAMPLES_PER_BAND = 16
@@ -24,18 +25,20 @@ def history_medians(readouts: DataFrame, spec: SeriesSpec) -> DataFrame:
     if not slices.split_groups:
         return medians
     long_histories = readouts.where(slices.is_split())
-    return medians.unionByName(long_history_medians(long_histories, spec.entity, spec.counters, slices.slice_rows))
+    return medians.unionByName(long_history_medians(long_histories, spec.entity, spec.counters, slices.n_rows))
 
 
-def long_history_medians(rows: DataFrame, entity: str, columns: Sequence[str], slice_rows: int) -> DataFrame:
+def long_history_medians(rows: DataFrame, entity: str, columns: Sequence[str], max_rows: int) -> DataFrame:
     """Per entity, ``_medians``: a map from position in ``columns`` to the exact median of the present values.
 
-    ``rows`` must hold only split entities, whose number is bounded. A sample cuts the value range into bands of about
-    as many values as ``slice_rows`` rows hold, and counting per band shows which bands hold the middle. Clamping all
-    other values to the ends of those bands leaves the median as it is and few distinct values to shuffle.
+    ``rows``, at most ``max_rows``, must hold only split entities, whose number is bounded. A sample cuts the value
+    range into bands, and counting per band shows which bands hold the middle. Clamping all other values to the ends
+    of those bands leaves the median as it is, and few distinct values to shuffle.
     """
     series = [entity, "_column_no"]
-    sample = rows.sample(min(1.0, _SAMPLES_PER_BAND / (slice_rows * len(columns))), seed=0)
+    max_values = max_rows * len(columns)
+    n_bands = min(math.isqrt(max_values), MAX_CUTS)
+    sample = rows.sample(min(1.0, _SAMPLES_PER_BAND * n_bands / max_values), seed=0)
     sampled = present_values(sample, [], columns).toArrow()["_value"].to_numpy()
     edges = np.unique([-np.inf, 0.0, *np.unique(sampled)[::_SAMPLES_PER_BAND], np.inf])
 

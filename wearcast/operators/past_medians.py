@@ -40,7 +40,7 @@ def past_medians(readouts: DataFrame, spec: SeriesSpec = FLEET) -> DataFrame:
         )
     )
     if slices.cuts:
-        medians = long_history_medians(long_histories, entity, spec.counters, slices.slice_rows)
+        medians = long_history_medians(long_histories, entity, spec.counters, slices.n_rows)
         gaps = gaps.join(F.broadcast(medians), entity, "left").withColumn(
             "history_median", F.expr("coalesce(_medians[_column_no], history_median)")
         )
@@ -90,7 +90,8 @@ def _earlier_context(long_histories: DataFrame, slices: Slices, spec: SeriesSpec
         )
     )
 
-    # Fetching by band and source slice spreads a band that every slice asks for.
+    # Fetching by band and source slice spreads a band that every slice asks for. A history has fewer slices than the
+    # square root of the table's rows, so these requests do not outgrow the table.
     wanted = grid.where("_n_below IS NULL AND _n_above IS NULL").select(
         *series, SLICE, "_band", F.explode(F.sequence(slices.first_slice(), F.col(SLICE) - 1)).alias("_source")
     )

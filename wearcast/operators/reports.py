@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wearcast.functions.aggregates import bounded_mean
 from wearcast.functions.risk import BAND_CUTS, BANDS, band
 from wearcast.operators.ranking import top
 from wearcast.operators.slices import numbered, running_totals
@@ -25,10 +26,10 @@ def vehicle_risk(
     """
     return scores.groupBy("vehicle_id", *by).agg(
         F.count("*").alias("n_scores"),
-        F.avg("risk").alias("mean_risk"),
+        bounded_mean("risk").alias("mean_risk"),
         F.max("risk").alias("max_risk"),
         *extra,
-        band(F.avg("risk"), cuts).alias("band"),
+        band(bounded_mean("risk"), cuts).alias("band"),
     )
 
 

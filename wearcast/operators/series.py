@@ -69,7 +69,7 @@ class Series:
         entity, counters = self.spec.entity, self.spec.counters
         rows, fills = self.rows, [self._over_slice(f"percentile({quote(counter)}, 0.5D)") for counter in counters]
         if self.long_histories is not None and counters:
-            medians = long_history_medians(self.long_histories, entity, counters, self.slices.slice_rows)
+            medians = long_history_medians(self.long_histories, entity, counters, self.slices.n_rows)
             rows = rows.join(F.broadcast(checkpointed(medians)), entity, "left")
             fills = [f"_medians[{counter_no}], {fill}" for counter_no, fill in enumerate(fills)]
         filled = {counter: F.expr(f"coalesce({quote(counter)}, {fill})") for counter, fill in zip(counters, fills)}

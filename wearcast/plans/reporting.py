@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wearcast.functions.aggregates import bounded_mean
 from wearcast.functions.risk import band
 from wearcast.operators import reports, scores, splits
 from wearcast.plans.inputs import logged
@@ -27,7 +28,7 @@ def compare_model_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     risk_log, outcomes = logged(spark, data_dir)
     bands = {"band": "risk", "candidate_band": "candidate_risk"}
     both = scores.distinct_scores(scores.present_scores(risk_log, bands.values()), bands.values())
-    vehicles = both.groupBy("vehicle_id").agg(*(band(F.avg(risk)).alias(name) for name, risk in bands.items()))
+    vehicles = both.groupBy("vehicle_id").agg(*(band(bounded_mean(risk)).alias(name) for name, risk in bands.items()))
     return reports.failures_by_band(vehicles.join(splits.labels(outcomes), "vehicle_id"), list(bands))
 
 
