@@ -5,5 +5,5 @@ from pyspark.sql import functions as F
 
 
 def bounded_mean(column: str) -> Column:
-    """The mean, held within the range of the values: summing three times 0.4 would otherwise give more than 0.4."""
+    """The mean, held within the range of the values: in floating point, the mean of three times 0.4 exceeds 0.4."""
     return F.least(F.greatest(F.avg(column), F.min(column)), F.max(column))
