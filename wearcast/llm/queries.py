@@ -1,9 +1,21 @@
 """Each operator applied to a whole table of a data folder, with production settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearcast.llm import cross_entropy, quality, simhash, substrings, suffixes
+from wearcast.llm import (
+    cross_entropy,
+    decontamination,
+    mixing,
+    personal_data,
+    quality,
+    sharding,
+    simhash,
+    substrings,
+    suffixes,
+    warc,
+)
+from wearcast.sources.shared import new_folder
 from wearcast.sources.tables import read_spread, read_table
 
 
@@ -41,3 +53,46 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose SimHash fingerprints of 4-word shingles are chained within 4 bits."""
     groups = simhash.near_duplicate_groups(read_spread(spark, data_dir, "documents"), shingle_words=4, max_distance=4)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every document whether it holds a benchmark item, verbatim or with other numbers, names or units."""
+    docs, benchmark = read_spread(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    return decontamination.find_contamination(docs, benchmark)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remix all words of the corpus with the weights 1, 2, 3 in turn, and say how many each document gives."""
+    docs = read_table(spark, data_dir, "documents")
+    return mixing.plan_mix(docs, mixing.cycling_weights(docs), mixing.Recipe(budget=1.0, max_copies=3))
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Archive all pages, look each up in the capture index, and describe the record that is read back."""
+    archive = warc.Archive(out_dir or new_folder(spark))
+    records = archive.read(archive.write(read_table(spark, data_dir, "pages"), min_revisit_bytes=0))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and locate the e-mail and IP addresses, card and phone numbers, and discovered identifiers of each text."""
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    seed_kinds = [kind for kind in personal_data.KINDS if kind != personal_data.DISCOVERED]
+    return personal_data.find_personal_data(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in seed_kinds),
+        F.sha2(listed(of_kinds(*seed_kinds)), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def hash_shards(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write all documents into shards of at most 64 MiB of text, and say where each lies."""
+    docs = read_table(spark, data_dir, "documents")
+    return sharding.with_shard_sizes(sharding.write_shards(docs, out_dir or new_folder(spark)))
