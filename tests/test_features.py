@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import load, rows, table
 from wearcast.errors import IncompleteDataError
-from wearcast.operators import audits, features, histograms, profiling
+from wearcast.operators import audits, features, histograms, keys, profiling
 from wearcast.plans import preparation
 from wearcast.sources.store import Store
 from wearcast.spec import FLEET, SeriesSpec
@@ -88,7 +88,8 @@ def test_shares_follow_the_numeric_order_of_the_bins(spark):
 
 def test_columns_are_described_even_without_rows(spark):
     empty = spark.range(0).selectExpr("id", "double(NULL) AS age")
-    assert rows(profiling.describe_columns(empty)) == [("age", "double", True), ("id", "bigint", False)]
+    assert rows(profiling.describe_columns(empty)) == [("age", 2, "double", True), ("id", 1, "bigint", False)]
+    assert rows(profiling.describe_columns(empty, ["age", "ID", "age"])) == [("age", 2, "double", True)]
     assert rows(profiling.column_profile(empty)) == [("age", "double", 0, 0, None), ("id", "bigint", 0, 0, None)]
 
 
@@ -129,3 +130,14 @@ def test_filters_and_pruning_reach_the_scan(spark, small_fleet, capsys):
     plan = physical_plan(narrow, capsys)
     assert "EqualTo(vehicle_id,7)" in plan
     assert "ReadSchema: struct<readout_id:bigint,vehicle_id:bigint,time_step:double,s100_0:double>" in plan
+
+
+def test_a_subset_is_selected_below_the_packing_and_before_any_shuffle_of_readouts(spark, small_fleet, capsys):
+    readouts = spark.read.parquet(f"{small_fleet}/readouts.parquet")
+    holdout = spark.read.parquet(f"{small_fleet}/holdout_vehicles.parquet").hint("merge")
+    steps = physical_plan(features.subset_features(readouts, holdout), capsys).splitlines()
+    packing = next(no for no, step in enumerate(steps) if "AS _s167_bins" in step)
+    assert "BroadcastHashJoin" in steps[packing + 1] and "LeftSemi" in steps[packing + 1]
+
+    selected = keys.probably_among(readouts, holdout, "vehicle_id")
+    assert rows(selected.select("readout_id")) == rows(readouts.join(holdout, "vehicle_id").select("readout_id"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wearcast.functions.missing import finite, nan_to_null
 from wearcast.operators.histograms import pack, unpack
+from wearcast.operators.keys import probably_among
 from wearcast.operators.medians import history_medians
 from wearcast.operators.series import Series
 from wearcast.operators.slices import SLICE, Slices
@@ -32,8 +33,14 @@ def feature_table(
     ``entities``, one row per entity, adds its columns to the readouts. Unless ``how`` is 'left', it also restricts
     the work to those entities.
     """
-    joined = [] if entities is None else [name for name in entities.columns if name != spec.entity]
-    return _derive(_packed_series(readouts, spec, entities, how).fill_counters(), [*readouts.columns, *joined])
+    return _derive(_packed_series(readouts, spec, entities, how).fill_counters(), _columns(readouts, entities))
+
+
+def subset_features(readouts: DataFrame, entities: DataFrame, spec: SeriesSpec = FLEET) -> DataFrame:
+    """``feature_table`` for a minority of the entities: the others' readouts are dropped as they are scanned."""
+    selected = probably_among(readouts, entities, spec.entity)
+    series = Series.of(pack(selected, spec), spec, entities, slices=Series.plan(readouts, spec))
+    return _derive(series.fill_counters(), _columns(readouts, entities))
 
 
 def raw_trends(readouts: DataFrame, spec: SeriesSpec = FLEET) -> DataFrame:
@@ -106,6 +113,10 @@ def _packed_series(
     return Series.of(pack(readouts, spec), spec, entities, how, Series.plan(readouts, spec))
 
 
+def _columns(readouts: DataFrame, entities: DataFrame | None) -> list[str]:
+    return list(dict.fromkeys([*readouts.columns, *([] if entities is None else entities.columns)]))
+
+
 def _derive(filled: Series, kept: Sequence[str]) -> DataFrame:
     spec = filled.spec
     return unpack(filled.with_observation_length().with_trends(spec.trended).frame(), spec, [*kept, *spec.derived])

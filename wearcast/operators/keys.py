@@ -10,6 +10,8 @@ from wearcast.functions.missing import nan_to_null
 
 READOUT_KEY = ("vehicle_id", "time_step")
 MESSAGE_PRECEDENCE = ("sent_at", "message_id")
+# Bounds the bitmap that ``probably_among`` broadcasts: 2**22 words of 64 bits.
+_BITMAP_WORDS = 2**22
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], precedence: Sequence[str | Column]) -> DataFrame:
@@ -21,6 +23,18 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], precedence: Sequence[str
     return rows.withColumn("_place", F.row_number().over(best_first)).where("_place = 1").drop("_place")
 
 
+def probably_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All ``rows`` whose ``key`` is in ``wanted`` and some others, without shuffling ``rows``: a filter before a join.
+
+    The keys' hashes are broadcast as the occupied words of a bitmap of fixed size. A fuller one lets more rows through.
+    """
+    hashed = F.xxhash64(F.col(key).cast(rows.schema[key].dataType))
+    word = F.pmod(hashed, F.lit(_BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(hashed, 58).cast("int"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
+
+
 def require_unique(rows: DataFrame, key: str) -> DataFrame:
     """Return ``rows``, or raise if a value of ``key`` occurs twice."""
     repeated = rows.groupBy(key).count().where("count > 1").take(5)
@@ -55,7 +69,7 @@ def merge_messages(readouts: DataFrame, messages: DataFrame) -> DataFrame:
     """One row per vehicle and time step of the stored readouts and the feed.
 
     The message sent last, then the highest ``message_id``, replaces the whole row. Without a message, the stored
-    readout that stands last in the export stays.
+    readout that stands last in the export stays. The result can be merged again, since it keeps all three columns.
     """
     candidates = readouts.unionByName(messages.drop("received_at"), allowMissingColumns=True)
     return latest_per_key(candidates, READOUT_KEY, [*MESSAGE_PRECEDENCE, "readout_id"])

@@ -16,7 +16,7 @@ FIELD_KINDS = ("missing", "integer", "decimal", "text")
 
 
 def judge_lines(lines: DataFrame, spec: SeriesSpec = FLEET) -> DataFrame:
-    """Add ``fields`` and ``verdict``, the first of ``VERDICTS`` that applies.
+    """Add ``verdict``, the first of ``VERDICTS`` that applies.
 
     Blank and header lines are skipped. A key is bad unless the entity is an integer and the time a number. A sensor
     value is bad unless it is a number, empty or 'NaN'.
@@ -31,16 +31,15 @@ def judge_lines(lines: DataFrame, spec: SeriesSpec = FLEET) -> DataFrame:
         .when(F.exists(sensors, lambda field: to_number(field).isNull() & ~is_gap(field)), bad_value)
         .otherwise(accepted)
     )
-    trimmed = F.transform(_raw_fields(), lambda field: F.trim(field))
-    return lines.withColumn("fields", trimmed).withColumn("verdict", verdict)
+    return lines.withColumn("fields", _fields()).withColumn("verdict", verdict).drop("fields")
 
 
 def parse_lines(judged: DataFrame, spec: SeriesSpec = FLEET) -> DataFrame:
     """The accepted lines of ``judge_lines`` as typed readouts, after the columns that locate a line."""
-    origin = [quote(name) for name in judged.columns if name not in ("line_text", "fields", "verdict")]
+    origin = [quote(name) for name in judged.columns if name not in ("line_text", "verdict")]
     entity, *numbers = map(quote, _layout(spec))
     typed = (f"nanvl(double(nullif(fields[{place}], '')), NULL) AS {name}" for place, name in enumerate(numbers, 1))
-    accepted = judged.where("verdict = 'accepted'")
+    accepted = judged.where("verdict = 'accepted'").withColumn("fields", _fields())
     return accepted.selectExpr(*origin, f"try_cast(fields[0] AS BIGINT) AS {entity}", *typed)
 
 
@@ -90,5 +89,9 @@ def _raw_fields() -> Column:
     return F.split("line_text", ",")
 
 
+def _fields() -> Column:
+    return F.transform(_raw_fields(), lambda field: F.trim(field))
+
+
 def _is_header(spec: SeriesSpec) -> Column:
     return F.col("line_text").startswith(f"{spec.entity},")

@@ -8,13 +8,22 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders in ``folder``, sorted; none if it does not exist."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
 def numbered_children(spark: SparkSession, folder: str, prefix: str) -> list[int]:
     """The numbers ``n``, ascending, for which ``folder`` has a child named ``<prefix><n>``."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
-    suffixes = (name.removeprefix(prefix) for name in names if name.startswith(prefix))
+    # Filtering in the JVM spares a call from Python for each of the other files.
+    matching = file_system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(f"{prefix}*"))
+    suffixes = (status.getPath().getName().removeprefix(prefix) for status in matching)
     return sorted(int(suffix) for suffix in suffixes if suffix.isdecimal())
 
 

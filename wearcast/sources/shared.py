@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,3 +33,10 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, so that its readers neither repeat nor lose the work."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def materialised(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Like ``checkpointed``, but as Parquet, for a large table whose readers need only some columns or partitions."""
+    folder = new_folder(df.sparkSession)
+    df.write.parquet(folder, partitionBy=list(partition_by) or None)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

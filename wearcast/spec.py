@@ -93,3 +93,6 @@ FLEET = SeriesSpec(
 
 # The live feed carries the same sensors in messages.
 FEED = replace(FLEET, tiebreak=("message_id",))
+
+# Once corrections are applied, a vehicle has one readout per time step.
+MERGED = replace(FLEET, tiebreak=())
