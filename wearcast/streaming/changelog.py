@@ -3,15 +3,19 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from wearcast.operators.keys import latest_per_key
 from wearcast.sources import folders
 from wearcast.sources.store import Store
 from wearcast.sources.tables import small_table
+from wearcast.streaming.buckets import BUCKET, Buckets
 
 BATCH = "batch_id"
 BATCHES_PER_SNAPSHOT = 50
+# A snapshot needs this many new rows per row of the one before, so all snapshots together grow like the changes do.
+_NEW_SHARE_PER_SNAPSHOT = 0.25
+_SNAPSHOTS = "_snapshots"
 
 
 class ChangeLog:
@@ -19,7 +23,8 @@ class ChangeLog:
 
     Per key the row with the highest ``precedence`` counts, by default that of the last batch. A batch that is replayed
     after a failure appends the same rows again, which changes nothing. Every so often the rows that count are saved
-    as a snapshot, after which the folders of earlier batches are no longer read.
+    as a snapshot, after which the folders of earlier batches are no longer read. A log that is looked up by vehicle
+    takes ``buckets``.
     """
 
     def __init__(
@@ -29,32 +34,32 @@ class ChangeLog:
         schema: StructType | str,
         key: Sequence[str],
         precedence: Sequence[str | Column] = (BATCH,),
+        buckets: Buckets | None = None,
     ):
         self.spark, self.folder, self.key, self.precedence = spark, folder, key, precedence
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._snapshots = Store(spark, f"{folder}_snapshots")
+        self._buckets, self._partitions = buckets, [BUCKET] if buckets else []
+        self._snapshots = Store(spark, f"{folder}{_SNAPSHOTS}")
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the rows of a batch and return them as read back, which is cheap to use more than once."""
         if batch_id > 0 and batch_id % BATCHES_PER_SNAPSHOT == 0:
-            self._snapshots.write(f"before_{batch_id}", self.latest(self.changes(before=batch_id)))
-        folder = self._batch_folder(batch_id)
-        rows.select(*self.schema.names).write.parquet(folder, mode="append")
-        return self.spark.read.schema(self.schema).parquet(folder)
-
-    def changes(self, before: int | None = None) -> DataFrame:
-        """The stored rows with their ``BATCH``, some of them superseded. ``before`` leaves out a running batch."""
-        snapshots = reversed(folders.numbered_children(self.spark, self._snapshots.root, "before_"))
-        start = next((batch_id for batch_id in snapshots if self._snapshots.has(f"before_{batch_id}")), 0)
-        recent = [
-            self._batch_folder(batch_id)
-            for batch_id in folders.numbered_children(self.spark, self.folder, f"{BATCH}=")
-            if start <= batch_id and (before is None or batch_id < before)
-        ]
-        schema = StructType([*self.schema, StructField(BATCH, LongType())])
-        reader = self.spark.read.schema(schema).option("basePath", self.folder)
-        rows = reader.parquet(*recent) if recent else small_table(self.spark, [], schema)
-        return rows.unionByName(self._snapshots.read(f"before_{start}")) if start else rows
+            snapshot, recent = self._stored(before=batch_id)
+            if recent.count() > _NEW_SHARE_PER_SNAPSHOT * snapshot.count():
+                current = self._laid_out(self.latest(snapshot.unionByName(recent)))
+                self._snapshots.write(f"before_{batch_id}", current, self._partitions)
+        folder = _batch_folder(self.folder, batch_id)
+        self._laid_out(rows.select(*self.schema.names)).write.parquet(folder, "append", self._partitions or None)
+        return self.spark.read.schema(self.schema).parquet(folder).select(*self.schema.names)
+
+    def changes(self, before: int | None = None, among: Column | None = None) -> DataFrame:
+        """The stored rows with their ``BATCH``, some of them superseded.
+
+        ``before`` leaves out a running batch, and ``among``, from ``Buckets.holding``, most other vehicles.
+        """
+        snapshot, recent = self._stored(before)
+        rows = snapshot.unionByName(recent)
+        return (rows if among is None else rows.where(among)).drop(*self._partitions)
 
     def latest(self, changes: DataFrame) -> DataFrame:
         """The row that counts for each key among some of the ``changes``."""
@@ -64,5 +69,42 @@ class ChangeLog:
         """The table as it stands."""
         return self.latest(self.changes()).drop(BATCH)
 
-    def _batch_folder(self, batch_id: int) -> str:
-        return f"{self.folder}/{BATCH}={batch_id}"
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return self._buckets.lay_out(rows) if self._buckets else rows
+
+    def _stored(self, before: int | None) -> tuple[DataFrame, DataFrame]:
+        """The rows of the last snapshot, and those of the batches since."""
+        start = _last_snapshot(self._snapshots)
+        batch_ids = folders.numbered_children(self.spark, self.folder, f"{BATCH}=")
+        recent = [_batch_folder(self.folder, n) for n in batch_ids if start <= n and (before is None or n < before)]
+        snapshot = [self._snapshots.folder(f"before_{start}")] if start else []
+        return self._read(snapshot), self._read(recent, basePath=self.folder)
+
+    def _read(self, paths: Sequence[str], **options: str) -> DataFrame:
+        partitions = [StructField(name, IntegerType()) for name in self._partitions]
+        schema = StructType([*self.schema, StructField(BATCH, LongType()), *partitions])
+        reader = self.spark.read.schema(schema).options(**options)
+        return reader.parquet(*paths) if paths else small_table(self.spark, [], schema)
+
+
+def superseded_logs(spark: SparkSession, stream_folder: str) -> list[str]:
+    """The folders of the batches and snapshots of a stream that a later snapshot stands in for."""
+    found = []
+    for name in folders.children(spark, stream_folder):
+        if name.endswith(_SNAPSHOTS):
+            snapshots, log = Store(spark, f"{stream_folder}/{name}"), f"{stream_folder}/{name.removesuffix(_SNAPSHOTS)}"
+            start = _last_snapshot(snapshots)
+            for parent, prefix in ((log, f"{BATCH}="), (snapshots.root, "before_")):
+                numbers = folders.numbered_children(spark, parent, prefix)
+                found += [f"{parent}/{prefix}{number}" for number in numbers if number < start]
+    return found
+
+
+def _last_snapshot(snapshots: Store) -> int:
+    """The first batch that the last finished snapshot does not hold; 0 without one."""
+    newest_first = reversed(folders.numbered_children(snapshots.spark, snapshots.root, "before_"))
+    return next((batch_id for batch_id in newest_first if snapshots.has(f"before_{batch_id}")), 0)
+
+
+def _batch_folder(folder: str, batch_id: int) -> str:
+    return f"{folder}/{BATCH}={batch_id}"

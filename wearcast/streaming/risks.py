@@ -8,6 +8,7 @@ from wearcast.functions.risk import ratio_or_zero
 from wearcast.operators import alarms, reports
 from wearcast.operators.scores import present_scores
 from wearcast.operators.slices import salted_join
+from wearcast.streaming.buckets import Buckets
 from wearcast.streaming.changelog import ChangeLog
 from wearcast.streaming.live import LiveTable, first_deliveries
 
@@ -73,13 +74,15 @@ def alarm_episodes(
     """
     spark = risk_log.sparkSession
     updates = alarms.bursts(_distinct_scores(risk_log.where(F.col("risk") >= threshold)), gap_days)
-    bursts = ChangeLog(spark, f"{folder}/bursts", updates.schema, ["vehicle_id", "block"])
+    buckets = Buckets.of_folder(spark, folder)
+    bursts = ChangeLog(spark, f"{folder}/bursts", updates.schema, ["vehicle_id", "block"], buckets=buckets)
     episode = "struct<started_at timestamp_ntz, ended_at timestamp_ntz, n_alarms bigint, max_risk double>"
     vehicles = ChangeLog(spark, f"{folder}/episodes", f"vehicle_id bigint, episodes array<{episode}>", ["vehicle_id"])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        touched = bursts.append(batch, batch_id)
-        episodes = alarms.episodes(bursts.latest(bursts.changes().join(touched, "vehicle_id", "left_semi")), gap_days)
+        touched = bursts.append(batch, batch_id).select("vehicle_id").distinct()
+        known = bursts.changes(among=buckets.holding(touched)).join(touched, "vehicle_id", "left_semi")
+        episodes = alarms.episodes(bursts.latest(known), gap_days)
         listed = F.expr("collect_list(struct(started_at, ended_at, n_alarms, max_risk)) AS episodes")
         vehicles.append(episodes.groupBy("vehicle_id").agg(listed), batch_id)
 
