@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import re
 
 import numpy as np
 import pandas as pd
@@ -13,13 +14,14 @@ from tests.helpers import frame, rows, table
 from wearcast.errors import ModelError, TrainingDataError
 from wearcast.models import boosting, experiments, search
 from wearcast.models.attributions import Attributions
-from wearcast.models.boosting import TreeSettings
-from wearcast.models.categories import CategoryEncoding
+from wearcast.models.boosting import Learner, TreeSettings
+from wearcast.models.categories import CategoryEncoding, Rarity
 from wearcast.models.ensemble import NODE_COLUMNS, Ensemble
 from wearcast.models.examples import Examples
 from wearcast.models.linear import fit_logistic
 from wearcast.models.refresh import refresh_leaves
 from wearcast.sources.store import Store
+from wearcast.spec import SeriesSpec
 
 INPUTS = ("a", "b", "c", "d")
 NODES = ", ".join(f"{name} {kind}" for name, kind in NODE_COLUMNS.items())
@@ -148,11 +150,11 @@ def test_refreshed_leaves_equal_a_plain_loop(spark, readouts):
 
 
 def test_fitted_trees_score_as_mllib_does_and_survive_storage(spark, examples, tmp_path):
-    model = boosting.fit(examples, settings=TreeSettings(colsample_bytree=1.0), n_trees=3)
+    model = boosting.fit(examples, settings=TreeSettings(3, 0.3, colsample_bytree=1.0), n_trees=3, max_bins=32)
     model.save(Store(spark, tmp_path))
     scored = frame(Ensemble.load(Store(spark, tmp_path)).score(examples.features()))
 
-    vectors = examples.vectors(INPUTS).withColumn("weight", boosting.balancing_weight(examples.rows))
+    vectors = examples.vectors(INPUTS).withColumn("weight", boosting.balancing_weight(*examples.class_counts))
     learner = GBTClassifier(weightCol="weight", maxIter=3, maxDepth=3, stepSize=0.3, minInstancesPerNode=4)
     expected = frame(learner.fit(vectors).transform(vectors).select(vector_to_array("probability")[1].alias("risk")))
     np.testing.assert_allclose(scored.risk, expected.risk, atol=1e-12)
@@ -165,13 +167,27 @@ def test_a_longer_fit_starts_with_the_same_trees(examples):
     pd.testing.assert_frame_equal(short.nodes, long.first_trees(2).nodes)
 
 
-def test_a_fit_grows_until_its_loss_stalls(examples):
+def test_a_fit_grows_until_its_loss_stalls(examples, monkeypatch):
+    monkeypatch.setattr(search, "_FIRST_FIT_STEPS", 1)
     train, validation = examples.where("fold > 0"), examples.where("fold = 0").features()
     settings = TreeSettings(max_depth=1, learning_rate=0.9)
     budget = search.Budget(max_trees=16, patience=2, max_bins=32)
-    best, last = search.early_stop(search.loss_curve(boosting.fit(train, settings=settings, n_trees=16), validation), 2)
-    assert 2 * budget.patience <= last < 15
-    assert search.fit_until_stalled(train, validation, settings, budget).n_trees == best + 1
+    losses = search.loss_curve(Learner(16, 32, settings).fit(train), validation)
+    best, last = search.early_stop(losses, 2)
+    assert search.fit_lengths(0.9, budget) == [4, 16] and 4 <= last < 15
+    model, reached = search.fit_until_stalled(train, validation, settings, budget)
+    assert model.n_trees == best + 1 and reached == pytest.approx(losses[: last + 1])
+
+
+def test_restarts_cost_less_than_half_of_the_longest_fit():
+    for learning_rate in np.geomspace(0.01, 0.2):
+        lengths = search.fit_lengths(learning_rate, search.Budget())
+        assert lengths[-1] == 1000 and sum(lengths[:-1]) < 500
+
+
+def test_a_fold_is_read_without_the_others(examples, capsys):
+    examples.where("fold = 0").features().explain("formatted")
+    assert re.search(r"PartitionFilters: .*fold#\d+ = 0", capsys.readouterr().out)
 
 
 @pytest.mark.parametrize(
@@ -187,15 +203,19 @@ def test_training_needs_both_classes(examples):
 
 
 def test_out_of_fold_scores_come_from_the_other_folds(examples):
-    actual = frame(experiments.out_of_fold_scores(examples, n_trees=2).where("fold = 1"))
+    actual = frame(experiments.out_of_fold_scores(examples, Learner(n_trees=2)).where("fold = 1"))
     expected = frame(boosting.fit(examples.where("fold != 1"), n_trees=2).score(examples.where("fold = 1").features()))
     np.testing.assert_allclose(actual.risk, expected.risk)
 
 
 def test_a_planted_proxy_for_the_study_length_is_removed(examples):
-    leaky = examples.features().selectExpr("*", "c - 80D * label AS study_length", "c - 80D * label + a / 10 AS proxy")
+    # The proxy is far from linear in the length. The honest `a` is the age, and so follows the length as well.
+    leaky = examples.features().selectExpr(
+        "*", "a AS age", "3 * a + c - 800D * label AS study_length", "exp((c - 800D * label) / 3) AS proxy"
+    )
     candidates = Examples.of(leaky, ["a", "b", "proxy"])
-    model, history = experiments.remove_leaks(candidates, candidates.features(), n_trees=3)
+    spec = SeriesSpec("id", "age")
+    model, history = experiments.remove_leaks(candidates, candidates.features(), Learner(n_trees=3), spec=spec)
     assert model.inputs == ("a", "b")
     assert rows(history.where("is_dropped").select("pass_no", "feature", "is_final")) == [(0, "proxy", False)]
 
@@ -212,8 +232,17 @@ def test_the_logistic_fit_has_no_gradient_left(examples):
 
 def test_categories_are_exact_and_survive_storage(spark, tmp_path):
     known = ["it's", "it's", "it's", "", "", "IT'S", None, None, None, None]
-    CategoryEncoding.learn(table(spark, "cab string", zip(known)), ["cab"], min_vehicles=2).save(Store(spark, tmp_path))
+    CategoryEncoding.learn(table(spark, "cab string", zip(known)), ["cab"]).save(Store(spark, tmp_path))
     encoding = CategoryEncoding.load(Store(spark, tmp_path))
     vehicles = table(spark, "id int, cab string", enumerate(["it's", "", "IT'S", " it's", "unseen", None]))
     assert encoding.categories == {"cab": ["it's", ""]}
-    assert [row[1:] for row in rows(encoding.expand(encoding.codes(vehicles)))] == [(1, 0), (0, 1), *[(0, 0)] * 4]
+    assert encoding.inputs == ["cab_is_null", "cab_is_rare", "cab_is_1", "cab_is_2"]
+    flags = [row[1:] for row in rows(encoding.expand(encoding.codes(vehicles)))]
+    assert flags == [(0, 0, 1, 0), (0, 0, 0, 1), *[(0, 1, 0, 0)] * 3, (1, 0, 0, 0)]
+
+
+def test_every_category_above_the_floor_gets_an_input(spark):
+    vehicles = spark.range(1000).selectExpr("string(if(id < 400, -1, id % 300)) AS cab")
+    floors = (Rarity(), Rarity(min_vehicles=3), Rarity(min_share=0.01))
+    counts = [len(CategoryEncoding.learn(vehicles, ["cab"], floor).categories["cab"]) for floor in floors]
+    assert counts == [301, 1, 1]

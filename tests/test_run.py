@@ -7,10 +7,14 @@ import pyarrow as pa
 import pytest
 
 from tests.helpers import assert_same, frame, load, run_sql
-from wearcast.cli import JOBS, main
+from wearcast.cli import JOBS, _parse_settings, main
 from wearcast.errors import IncompleteDataError, MissingTableError, StaleTableError
+from wearcast.models.boosting import Learner, TreeSettings
+from wearcast.models.ensemble import Ensemble
+from wearcast.models.release import Release
+from wearcast.models.search import Budget
 from wearcast.plans import datasets_sql, preparation_sql
-from wearcast.plans.phases import SOURCE_TABLES
+from wearcast.plans.phases import SOURCE_TABLES, matching_metrics
 from wearcast.plans.run import run_phases
 from wearcast.sources.store import Store
 
@@ -24,7 +28,7 @@ def export(fleet: str, folder: Path, change_readouts=lambda readouts: readouts)
 
 
 def folders(store: Store) -> dict[str, str]:
-    return {path.name: store.folder(path.name) for path in Path(store.root).iterdir()}
+    return {path.name: store.folder(path.name) for path in Path(store.root).glob("[!_]*")}
 
 
 @pytest.fixture(scope="module")
@@ -86,6 +90,55 @@ def test_a_restart_behind_a_stopped_rerun_is_refused(spark, copy):
         run_phases(spark, None, copy.root, first="report")
 
 
+@pytest.mark.parametrize("stop_at", ["model_nodes", "metrics"])
+def test_a_stopped_retrain_leaves_the_earlier_model_with_its_own_metrics(spark, copy, monkeypatch, stop_at):
+    before, next_folder = folders(copy), Store.next_folder
+
+    def stop_or_go_on(store: Store, table: str) -> str:
+        if table == stop_at:
+            raise RuntimeError("stopped between two writes")
+        return next_folder(store, table)
+
+    monkeypatch.setattr(Store, "next_folder", stop_or_go_on)
+    with pytest.raises(RuntimeError, match="between two writes"):
+        run_phases(spark, None, copy.root, first="train", budget=Budget(n_trials=1, max_trees=1))
+    assert len(list(Path(copy.root).glob("model_inputs/v*"))) == 2
+    assert folders(copy) == before
+
+
+def test_tables_of_different_training_runs_are_never_combined(spark, copy):
+    assert matching_metrics(copy) is not None
+    Release.load(copy).save(copy)
+    assert matching_metrics(copy) is None
+    Ensemble.load(copy).save(copy)
+    with pytest.raises(StaleTableError, match="model_nodes and holdout_vehicles"):
+        run_phases(spark, None, copy.root, first="report")
+
+
+def test_superseded_versions_are_listed_and_left_in_place(copy, capsys):
+    old = copy.folder("outcomes")
+    copy.write("outcomes", copy.read("outcomes"))
+    assert main(["superseded", "--output", copy.root]) == 0
+    assert capsys.readouterr().out.split() == [old] and Path(old).exists()
+
+
+def test_a_job_applies_the_model_of_a_run(spark, finished, tiny_fleet, tmp_path):
+    options = ["--data", tiny_fleet, "--model", finished.root, "--output", str(tmp_path)]
+    assert (main(["job", "score_and_explain", *options]), main(["job", "vehicle_splits", *options])) == (0, 1)
+    scores = Store(spark, tmp_path).read("explained_scores").where("in_holdout").select("readout_id", "risk")
+    assert_same(scores, finished.read("predictions").where("split = 'test'").select(scores.columns).toArrow())
+
+
+def test_every_part_of_a_budget_or_learner_can_be_set():
+    search, settings = JOBS["random_search_trials"], ["n_trials=5", "max_trees=70", "patience=9", "max_bins=64"]
+    assert _parse_settings(search, []) == {"budget": Budget(30, 1000, 50, 256)}
+    assert _parse_settings(search, settings) == {"budget": Budget(5, 70, 9, 64)}
+    loop = _parse_settings(JOBS["leak_removal_loop"], ["n_trees=7", "max_depth=2", "n_leaders=4"])
+    assert loop == {"learner": Learner(7, 256, TreeSettings(max_depth=2)), "n_leaders": 4}
+    assert _parse_settings(JOBS["backtest_stored_model"], ["cutoffs=5,7.5"]) == {"cutoffs": (5.0, 7.5)}
+    assert _parse_settings(JOBS["describe_named_columns"], ["names=a,b"]) == {"names": ("a", "b")}
+
+
 def test_a_failed_completeness_check_stops_the_run(spark, tiny_fleet, tmp_path):
     input_dir = export(tiny_fleet, tmp_path / "in", lambda readouts: readouts.assign(s370_0=None))
     with pytest.raises(IncompleteDataError, match="missing in: s370_0$"):

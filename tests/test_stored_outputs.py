@@ -38,6 +38,15 @@ def test_reports_merge_to_the_same_outcomes_in_any_order_and_twice(spark, small_
     assert sorted(frame(Store(spark, tmp_path / "out").read("quarantined_reports")).update_id) == sorted(set(invalid))
 
 
+def test_messages_merge_to_the_same_readouts_in_any_order_and_twice(spark, small_fleet, tmp_path):
+    newest_first = load(small_fleet, "readout_feed").sort_by([("sent_at", "descending")])
+    pq.write_table(load(small_fleet, "readouts"), tmp_path / "readouts.parquet")
+    for delivery in (newest_first[:400], newest_first[400:], newest_first[300:]):
+        pq.write_table(delivery, tmp_path / "readout_feed.parquet")
+        merged = preparation.upsert_readouts(spark, tmp_path, tmp_path / "out")
+    assert_same(merged, run_sql(preparation_sql.MERGED_READOUTS, small_fleet))
+
+
 def test_the_stored_holdout_selects_exactly_the_test_set(spark, tiny_fleet, tmp_path):
     datasets.write_split_datasets(spark, tiny_fleet, tmp_path)
     store = Store(spark, tmp_path)

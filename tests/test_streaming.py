@@ -13,7 +13,8 @@ from tests.helpers import assert_same, load, rows, run_sql, table
 from wearcast.operators import alarms
 from wearcast.plans import monitoring, monitoring_sql
 from wearcast.spec import FLEET
-from wearcast.streaming import changelog
+from wearcast.streaming import buckets, changelog
+from wearcast.streaming.buckets import Buckets
 from wearcast.streaming.live import LiveTable
 
 STREAMS = {
@@ -78,6 +79,52 @@ def test_a_snapshot_stands_in_for_earlier_batches_and_survives_a_replay(spark, t
     assert rows(log.current()) == [(1, 1), (2, 2)]
 
 
+def test_snapshots_wait_for_enough_changes_and_name_what_they_supersede(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(changelog, "BATCHES_PER_SNAPSHOT", 1)
+    log = changelog.ChangeLog(spark, f"{tmp_path}/log", "vehicle_id bigint", ["vehicle_id"], buckets=Buckets(2))
+    for batch_id, n_changes in enumerate([20, 0, 3, 3, 1]):
+        log.append(spark.range(n_changes).toDF("vehicle_id"), batch_id)
+    assert sorted(path.name for path in (tmp_path / "log_snapshots").iterdir()) == ["before_1", "before_4"]
+    expired = [*(f"log/batch_id={no}" for no in range(4)), "log_snapshots/before_1"]
+    assert changelog.superseded_logs(spark, str(tmp_path)) == [f"{tmp_path}/{name}" for name in expired]
+    assert log.current().count() == 20
+
+
+@pytest.mark.parametrize("max_named", [0, 1000])
+@pytest.mark.parametrize(
+    ("job", "source", "changes"),
+    [
+        (monitoring.stream_score_readouts, "readout_feed", {"message_id": -1, "time_step": 1.5}),
+        (monitoring.stream_counter_trends, "readout_feed", {"message_id": -1, "time_step": 1.5}),
+        (monitoring.stream_alarm_episodes, "risk_log", {"readout_id": -1, "risk": 0.99}),
+    ],
+    ids=["scores", "trends", "episodes"],
+)
+def test_a_batch_of_one_vehicle_reads_only_its_bucket(
+    spark, tiny_fleet, tmp_path, monkeypatch, job, source, changes, max_named
+):
+    monkeypatch.setattr(buckets, "_MAX_NAMED_VEHICLES", max_named)
+    data_dir, out_dir = tmp_path / "in", tmp_path / "out"
+    for name in ("readouts", "model_nodes", source):
+        deliver(data_dir, name, 0, load(tiny_fleet, name))
+    job(spark, data_dir, out_dir)
+
+    earlier = load(tiny_fleet, source)
+    deliver(data_dir, source, 1, pa.Table.from_pylist([earlier[:1].to_pylist()[0] | changes], earlier.schema))
+    layout = Buckets.of_folder(spark, str(next(out_dir.iterdir())))
+    own = layout.lay_out(table(spark, "vehicle_id bigint", [[earlier["vehicle_id"][0].as_py()]])).first().bucket
+    foreign = [path for path in out_dir.rglob("bucket=*/*.parquet") if path.parent.name != f"bucket={own}"]
+    contents = {path: path.read_bytes() for path in foreign}
+    assert contents
+    # Damage made up for the test: opening any file of another bucket now fails.
+    for path in foreign:
+        path.write_bytes(b"no longer Parquet")
+    job(spark, data_dir, out_dir)
+    for path, content in contents.items():
+        path.write_bytes(content)
+    assert_same(job(spark, data_dir, out_dir), run_sql(STREAMS[job], data_dir))
+
+
 def test_a_late_message_rewrites_only_the_windows_that_hold_it(spark, tmp_path):
     def messages(times) -> pa.Table:
         keys = [{"message_id": int(2 * t), "vehicle_id": 1, "time_step": float(t), "sent_at": START} for t in times]

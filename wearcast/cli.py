@@ -3,7 +3,8 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import is_dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +24,9 @@ from wearcast.plans import (
 )
 from wearcast.plans.phases import SOURCE_TABLES
 from wearcast.plans.run import PHASES, run_phases
+from wearcast.sources import folders
 from wearcast.sources.store import Store
+from wearcast.streaming.changelog import superseded_logs
 
 log = logging.getLogger("wearcast")
 
@@ -64,9 +67,13 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name", choices=JOBS, metavar="NAME", help="see 'wearcast jobs'")
     job.add_argument("--data", required=True, help="folder of the input tables")
     job.add_argument("--output", help="folder to store the result in, as a table named after the job")
-    job.add_argument("--set", action="append", default=[], metavar="NAME=NUMBER", help="set a parameter of the job")
+    job.add_argument("--model", help="output folder of a training job, whose model is used instead of 'model_nodes'")
+    job.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="set a parameter of the job")
     job.set_defaults(command=_run_job)
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
+    superseded = commands.add_parser("superseded", help="list the folders of old versions, which may be expired")
+    superseded.add_argument("--output", required=True, help="folder of the stored tables")
+    superseded.set_defaults(command=_list_superseded)
     return parser
 
 
@@ -77,6 +84,8 @@ def _add_run_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--output", required=True, help="folder of the stored tables")
     parser.add_argument("--trials", type=int, default=Budget.n_trials, help="settings to try (default: %(default)s)")
     parser.add_argument("--max-trees", type=int, default=Budget.max_trees, help="per trial (default: %(default)s)")
+    parser.add_argument("--patience", type=int, default=Budget.patience, help="in trees (default: %(default)s)")
+    parser.add_argument("--max-bins", type=int, default=Budget.max_bins, help="per input (default: %(default)s)")
     parser.add_argument("--allow-stale", action="store_true", help="accept inputs older than their own sources")
     parser.set_defaults(command=_run_phases)
 
@@ -88,7 +97,7 @@ def _run_phases(arguments: argparse.Namespace) -> None:
         arguments.output,
         arguments.first,
         arguments.last,
-        Budget(arguments.trials, arguments.max_trees),
+        Budget(arguments.trials, arguments.max_trees, arguments.patience, arguments.max_bins),
         files={table: path for table in SOURCE_TABLES if (path := getattr(arguments, table))},
         allow_stale=arguments.allow_stale,
     )
@@ -97,8 +106,12 @@ def _run_phases(arguments: argparse.Namespace) -> None:
 def _run_job(arguments: argparse.Namespace) -> None:
     spark, job = _spark(), JOBS[arguments.name]
     options = _parse_settings(job, arguments.set)
-    if "out_dir" in inspect.signature(job).parameters:
+    if "out_dir" in _defaults(job):
         options["out_dir"] = arguments.output
+    if arguments.model:
+        if "model_dir" not in _defaults(job):
+            raise WearcastError(f"{arguments.name} applies no stored model")
+        options["model_dir"] = arguments.model
     result = job(spark, arguments.data, **options)
     if arguments.output:
         result = Store(spark, arguments.output).write(arguments.name, result)
@@ -107,24 +120,53 @@ def _run_job(arguments: argparse.Namespace) -> None:
 
 def _list_jobs(_: argparse.Namespace) -> None:
     for name, job in JOBS.items():
-        settings = (f"[{parameter}={default}]" for parameter, default in _numeric_defaults(job).items())
+        settings = (f"[{parameter}={default}]" for parameter, default in _settable(_defaults(job)).items())
         print(f"{name:28}", job.__doc__.splitlines()[0], *settings)
 
 
-def _numeric_defaults(job: Callable) -> dict[str, int | float]:
-    defaults = {name: parameter.default for name, parameter in inspect.signature(job).parameters.items()}
-    return {name: default for name, default in defaults.items() if isinstance(default, int | float)}
+def _list_superseded(arguments: argparse.Namespace) -> None:
+    spark, root = _spark(), arguments.output
+    of_streams = (old for name in folders.children(spark, root) for old in superseded_logs(spark, f"{root}/{name}"))
+    for folder in (*Store(spark, root).superseded(), *of_streams):
+        print(folder)
+
+
+def _defaults(job: Callable) -> dict[str, object]:
+    return {name: parameter.default for name, parameter in inspect.signature(job).parameters.items()}
+
+
+def _settable(defaults: Mapping[str, object]) -> dict[str, object]:
+    """The numbers and tuples among ``defaults``, those inside groups of settings included."""
+    found = {}
+    for name, default in defaults.items():
+        if is_dataclass(default):
+            found |= _settable(vars(default))
+        elif isinstance(default, int | float | tuple):
+            found[name] = default
+    return found
+
+
+def _changed(defaults: Mapping[str, object], texts: Mapping[str, str]) -> dict[str, object]:
+    """New values for the ``_settable`` defaults that ``texts`` names. A tuple is given with commas."""
+    changed = {}
+    for name, default in defaults.items():
+        if is_dataclass(default):
+            changed[name] = replace(default, **_changed(vars(default), texts))
+        elif name in texts and isinstance(default, tuple):
+            changed[name] = tuple(map(type(default[0]) if default else str, texts[name].split(",")))
+        elif name in texts:
+            changed[name] = type(default)(texts[name])
+    return changed
 
 
 def _parse_settings(job: Callable, settings: Sequence[str]) -> dict[str, object]:
-    defaults, options = _numeric_defaults(job), {}
-    for setting in settings:
-        name, _, text = setting.partition("=")
-        try:
-            options[name] = type(defaults[name])(text)
-        except (KeyError, ValueError):
-            raise WearcastError(f"cannot set {setting}; the job's parameters and defaults are {defaults}") from None
-    return options
+    texts, settable = dict(setting.partition("=")[::2] for setting in settings), _settable(_defaults(job))
+    if unknown := texts.keys() - settable.keys():
+        raise WearcastError(f"cannot set {', '.join(sorted(unknown))}; the job's parameters are {settable}")
+    try:
+        return _changed(_defaults(job), texts)
+    except ValueError as error:
+        raise WearcastError(f"cannot set {' '.join(settings)}: {error}") from None
 
 
 def _spark() -> SparkSession:

@@ -1,25 +1,29 @@
 """Fitting class-weighted boosted trees with MLlib."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from wearcast.errors import TrainingDataError
 from wearcast.models.ensemble import Ensemble
 from wearcast.models.examples import Examples
-from wearcast.operators.splits import class_counts, class_weight
+from wearcast.operators.splits import class_weight
 from wearcast.sources.shared import new_folder
 
 SEED = 42
-N_TREES = 10
+N_TREES = 100
+MAX_BINS = 256
 
 # Under the logistic loss a row has a curvature of at most 1/4, so a unit of child weight takes at least four rows.
 _ROWS_PER_CHILD_WEIGHT = 4
+# Every task ships a histogram per node, input and bin, which costs more than counting a few thousand rows into it.
+_MIN_ROWS_PER_TASK = 12_000
 
 
 @dataclass(frozen=True)
@@ -30,24 +34,37 @@ class TreeSettings:
     choose from, which MLlib draws anew at every node. ``min_child_weight`` keeps leaves from getting too small.
     """
 
-    max_depth: int = 3
-    learning_rate: float = 0.3
+    max_depth: int = 4
+    learning_rate: float = 0.1
     subsample: float = 1.0
     colsample_bytree: float = 0.5
     min_child_weight: int = 1
 
 
+@dataclass(frozen=True)
+class Learner:
+    """One fit of fixed length. ``max_bins`` is the number of steps in which the trees see each input."""
+
+    n_trees: int = N_TREES
+    max_bins: int = MAX_BINS
+    settings: TreeSettings = TreeSettings()
+
+    def fit(self, train: Examples, inputs: Sequence[str] | None = None) -> Ensemble:
+        return fit(train, inputs, self.settings, self.n_trees, self.max_bins)
+
+
 def fit(
     train: Examples,
     inputs: Sequence[str] | None = None,
     settings: TreeSettings = TreeSettings(),
     n_trees: int = N_TREES,
-    max_bins: int = 32,
+    max_bins: int = MAX_BINS,
     seed: int = SEED,
 ) -> Ensemble:
     """Fit trees that predict ``label`` from ``inputs``, by default all, with both classes weighing the same."""
     inputs = train.inputs if inputs is None else inputs
-    vectors = train.vectors(inputs).withColumn("weight", balancing_weight(train.rows))
+    vectors = train.vectors(inputs).withColumn("weight", balancing_weight(*train.class_counts))
+    vectors = vectors.coalesce(math.ceil(sum(train.class_counts) / _MIN_ROWS_PER_TASK))
     learner = GBTClassifier(
         weightCol="weight",
         maxIter=n_trees,
@@ -63,9 +80,8 @@ def fit(
     return _to_ensemble(vectors.sparkSession, learner.fit(vectors), inputs, folder)
 
 
-def balancing_weight(train: DataFrame) -> Column:
+def balancing_weight(n_negative: int, n_positive: int) -> Column:
     """The ``class_weight`` of a training set; raises if it lacks a class."""
-    n_negative, n_positive = class_counts(train)
     if not (n_negative and n_positive):
         raise TrainingDataError(f"training needs both classes, got {n_negative} healthy and {n_positive} repaired rows")
     return class_weight(n_negative, n_positive)

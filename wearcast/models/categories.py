@@ -1,9 +1,9 @@
-"""Static vehicle attributes as model inputs: one 0/1 input per common value, which implies no order among values."""
+"""Static vehicle attributes as model inputs: one 0/1 input per value, which implies no order among values."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearcast.functions.columns import name_array, quote
@@ -11,30 +11,37 @@ from wearcast.sources.store import Store
 from wearcast.sources.tables import small_table
 
 _SCHEMA = "attribute string, categories array<string>"
+_NULL, _RARE = -1, 0
+
+
+@dataclass(frozen=True)
+class Rarity:
+    """A value is rare unless it has both ``min_vehicles`` and ``min_share`` of the vehicles.
+
+    An input that singles out one vehicle would invite memorising it. The share keeps an attribute within
+    ``1 / min_share`` inputs however large the fleet is.
+    """
+
+    min_vehicles: int = 2
+    min_share: float = 0.001
 
 
 @dataclass(frozen=True)
 class CategoryEncoding:
-    """The values of each attribute that have an input. Null, rare and unseen values set none of them."""
+    """The values of each attribute that have an input. Null has one too, and rare and unseen values share another."""
 
     categories: dict[str, list[str]]
 
     @classmethod
-    def learn(
-        cls, vehicles: DataFrame, attributes: Sequence[str], max_categories: int = 64, min_vehicles: int = 20
-    ) -> "CategoryEncoding":
-        """Per attribute, its most common values among ``vehicles``, compared exactly.
-
-        A value needs ``min_vehicles``, since an input that singles out a few vehicles invites memorising them.
-        """
-        common_first = Window.partitionBy("attribute").orderBy(F.desc("count"), "category")
+    def learn(cls, vehicles: DataFrame, attributes: Sequence[str], rarity: Rarity = Rarity()) -> "CategoryEncoding":
+        """Per attribute, all values that are not rare among ``vehicles``, compared exactly, the most common first."""
+        floor = max(rarity.min_vehicles, rarity.min_share * vehicles.count())
         common = (
             vehicles.unpivot([], [F.col(name).cast("string") for name in attributes], "attribute", "category")
             .groupBy("attribute", "category")
             .count()
-            .where(F.col("category").isNotNull() & (F.col("count") >= min_vehicles))
-            .select("attribute", F.row_number().over(common_first).alias("place"), "category")
-            .where(F.col("place") <= max_categories)
+            .where(F.col("category").isNotNull() & (F.col("count") >= floor))
+            .select("attribute", -F.col("count"), "category")
         )
         categories = {attribute: [] for attribute in attributes}
         for attribute, _, category in sorted(common.collect()):
@@ -55,21 +62,24 @@ class CategoryEncoding:
 
     def codes(self, vehicles: DataFrame) -> DataFrame:
         """Replace each attribute by the number of its category, from 1: the compact form to join onto readouts."""
-        return vehicles.withColumns(
-            {
-                attribute: F.array_position(name_array(categories), F.col(attribute).cast("string"))
-                for attribute, categories in self.categories.items()
-            }
-        )
+
+        def code(attribute: str) -> Column:
+            return F.array_position(name_array(self.categories[attribute]), F.col(attribute).cast("string"))
+
+        return vehicles.withColumns({attribute: code(attribute) for attribute in self.categories})
 
     def expand(self, coded: DataFrame) -> DataFrame:
         """Replace the attributes of ``codes`` by the ``inputs``."""
-        flags = (f"int({quote(attribute)} <=> {code}) AS {quote(name)}" for name, attribute, code in self._indicators())
+        flags = (
+            f"int(coalesce({quote(attribute)}, {_NULL}) = {code}) AS {quote(name)}"
+            for name, attribute, code in self._indicators()
+        )
         return coded.selectExpr("*", *flags).drop(*self.categories)
 
     def _indicators(self) -> list[tuple[str, str, int]]:
+        special = {_NULL: "null", _RARE: "rare"}
         return [
-            (f"{attribute}_is_{code}", attribute, code)
+            (f"{attribute}_is_{special.get(code, code)}", attribute, code)
             for attribute, categories in self.categories.items()
-            for code in range(1, len(categories) + 1)
+            for code in range(_NULL, len(categories) + 1)
         ]

@@ -64,9 +64,10 @@ class Ensemble:
         return cls.from_table(store.read("model_nodes"), inputs)
 
     def save(self, store: Store) -> None:
-        """Write the tables ``model_nodes`` and ``model_inputs``."""
-        store.write_json("model_inputs", small_table(store.spark, [[list(self.inputs)]], "inputs array<string>"))
-        store.write("model_nodes", self.to_table(store.spark))
+        """Publish the tables ``model_nodes`` and ``model_inputs`` in one step."""
+        with store.transaction() as staged:
+            staged.write_json("model_inputs", small_table(store.spark, [[list(self.inputs)]], "inputs array<string>"))
+            staged.write("model_nodes", self.to_table(store.spark))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         schema = ", ".join(f"{name} {kind}" for name, kind in NODE_COLUMNS.items())

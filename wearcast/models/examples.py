@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 
 from wearcast.functions.columns import double_array, quote
 from wearcast.operators import splits
-from wearcast.sources.shared import checkpointed
+from wearcast.sources.shared import materialised
 
 # MLlib takes no NaN. This stand-in lies below every real value, so a split can set gaps apart, and sends them left.
 _MISSING = -1e30
@@ -17,17 +18,25 @@ _MISSING = -1e30
 
 @dataclass(frozen=True)
 class Examples:
-    """Checkpointed ``rows`` whose ``inputs`` are packed into one array."""
+    """Stored ``rows`` whose ``inputs`` are packed into one array."""
 
     inputs: tuple[str, ...]
     rows: DataFrame
 
     @classmethod
     def of(cls, features: DataFrame, inputs: Sequence[str]) -> "Examples":
-        """Compute a feature table once. Its columns other than ``inputs`` stay as they are."""
+        """Compute a feature table once. Its columns other than ``inputs`` stay as they are.
+
+        The rows are partitioned by ``split`` and ``fold``, where they have those, so that each can be read alone.
+        """
         others = [name for name in features.columns if name not in inputs]
         packed = features.select(*others, double_array(inputs, _MISSING).alias("_inputs"))
-        return cls(tuple(inputs), checkpointed(packed))
+        return cls(tuple(inputs), materialised(packed, [name for name in ("split", "fold") if name in others]))
+
+    @cached_property
+    def class_counts(self) -> tuple[int, int]:
+        """The numbers of healthy and repaired rows, counted once for all fits."""
+        return splits.class_counts(self.rows)
 
     def where(self, condition: Column | str) -> "Examples":
         return replace(self, rows=self.rows.where(condition))

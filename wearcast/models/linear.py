@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wearcast.functions.columns import double_array
 from wearcast.models.boosting import balancing_weight
+from wearcast.operators.splits import class_counts
 from wearcast.sources.shared import checkpointed
 
 
@@ -20,7 +21,7 @@ def fit_logistic(train: DataFrame, inputs: Sequence[str], l2_penalty: float = 0.
     Inputs must be present; a constant one is standardised to 0.
     """
     train = checkpointed(train.select("label", *inputs))
-    weight = balancing_weight(train)
+    weight = balancing_weight(*class_counts(train))
     summary = Summarizer.metrics("mean", "std", "min", "max").summary(array_to_vector(double_array(inputs)))
     standardised = [
         (F.col(name) - float(mean)) / float(std) if low < high else F.lit(0.0)

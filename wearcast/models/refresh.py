@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 
 from wearcast.models.ensemble import Ensemble
 from wearcast.operators.splits import class_counts, class_weight
-from wearcast.sources.shared import checkpointed
+from wearcast.sources.shared import materialised
 
 # Margins are written down after this many trees, which bounds the work per row and the lineage to recompute.
-_TREES_PER_CHECKPOINT = 15
+_TREES_PER_WRITE = 30
 
 
 def refresh_leaves(
@@ -18,31 +18,25 @@ def refresh_leaves(
     """Re-estimate every leaf, tree by tree, by one damped Newton step on the class-weighted log-loss of ``train``.
 
     Returns the new model and, per row of its ``nodes``, the number of readouts that end there. Readouts are routed
-    once. Each tree depends on the one before and then costs one aggregation, which returns a row per leaf.
+    once, into a narrow column per tree. Each tree depends on the one before and then costs one aggregation, which reads
+    only the columns of the trees since the last written margin and returns a row per leaf.
     """
-    routed = checkpointed(train.select("label", model.leaves(train).alias("leaves")))
-    rows = routed.withColumns({"weight": class_weight(*class_counts(routed)), "margin": F.lit(0.0)})
-    values, n_readouts = np.zeros(len(model.nodes)), np.zeros(len(model.nodes), dtype=np.int64)
     starts = np.searchsorted(model.nodes.tree_no, np.arange(model.n_trees + 1))
+    leaves = (f"get(leaves, {tree}) - {starts[tree]} AS leaf{tree}" for tree in range(model.n_trees))
+    routed = materialised(train.select("label", model.leaves(train).alias("leaves")).selectExpr("label", *leaves))
+    rows, margin = routed.withColumn("weight", class_weight(*class_counts(routed))), "0D"
+    values, n_readouts = np.zeros(len(model.nodes)), np.zeros(len(model.nodes), dtype=np.int64)
     sums = [F.expr("count(*)"), F.expr("sum(weight * (label - p))"), F.expr("sum(weight * p * (1 - p))")]
 
-    for first in range(0, model.n_trees, _TREES_PER_CHECKPOINT):
-        trees = range(first, min(first + _TREES_PER_CHECKPOINT, model.n_trees))
-        leaves = [f"get(leaves, {tree - first}) - {starts[tree]} AS leaf{tree}" for tree in trees]
-        block = rows.selectExpr("*", *leaves)
-        columnar = block.drop("leaves").persist()
-        margin = "margin"
-        try:
-            for tree in trees:
-                scored = columnar.selectExpr(f"leaf{tree}", "label", "weight", f"1D / (1D + exp(-({margin}))) AS p")
-                for leaf, count, gradient, curvature in scored.groupBy(f"leaf{tree}").agg(*sums).collect():
-                    values[starts[tree] + leaf] = rate * gradient / (curvature + l2_penalty)
-                    n_readouts[starts[tree] + leaf] = count
-                new_values = values[starts[tree] : starts[tree + 1]].tolist()
-                margin += f" + get(from_json('{new_values}', 'array<double>'), leaf{tree})"
-        finally:
-            columnar.unpersist()
-        if trees.stop < model.n_trees:
-            later_leaves = f"slice(leaves, {len(trees) + 1}, {model.n_trees}) AS leaves"
-            rows = checkpointed(block.selectExpr("label", "weight", f"{margin} AS margin", later_leaves))
+    for tree in range(model.n_trees):
+        if tree and tree % _TREES_PER_WRITE == 0:
+            later_leaves = (f"leaf{later}" for later in range(tree, model.n_trees))
+            rows = materialised(rows.selectExpr("label", "weight", f"{margin} AS margin", *later_leaves))
+            margin = "margin"
+        scored = rows.selectExpr(f"leaf{tree} AS leaf", "label", "weight", f"1D / (1D + exp(-({margin}))) AS p")
+        for leaf, count, gradient, curvature in scored.groupBy("leaf").agg(*sums).collect():
+            values[starts[tree] + leaf] = rate * gradient / (curvature + l2_penalty)
+            n_readouts[starts[tree] + leaf] = count
+        new_values = values[starts[tree] : starts[tree + 1]].tolist()
+        margin += f" + get(from_json('{new_values}', 'array<double>'), leaf{tree})"
     return model.with_leaf_values(values), n_readouts

@@ -1,15 +1,16 @@
-"""Jobs that label the features, split them by vehicle and screen them for leaks."""
+"""Jobs that label the features, split them by vehicle, screen them for leaks and drift, and describe the outcomes."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearcast.operators import leaks, splits
+from wearcast.operators import drift, leaks, splits, survival
 from wearcast.operators.features import feature_table
+from wearcast.operators.keys import merge_messages, probably_among
 from wearcast.plans.inputs import split_fleet
-from wearcast.sources.shared import checkpointed
+from wearcast.sources.shared import checkpointed, materialised
 from wearcast.sources.store import Store
 from wearcast.sources.tables import read_table
-from wearcast.spec import FLEET
+from wearcast.spec import FLEET, MERGED
 
 
 def vehicle_splits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,15 +37,15 @@ def write_split_datasets(spark: SparkSession, data_dir: str, out_dir: str | None
     Writes ``datasets``, partitioned by split so that each can be read alone, and the test ids as ``holdout_vehicles``.
     Every readout weighs 1, except repaired train readouts, which balance the healthy ones.
     """
-    store = Store(spark, out_dir)
     readouts, vehicles = split_fleet(spark, data_dir)
     vehicles = checkpointed(vehicles)
     train = splits.in_split(splits.class_balance(readouts, vehicles), "train").first()
     weight = F.when(F.col("split") == "train", splits.class_weight(train.n_negative, train.n_positive)).otherwise(1.0)
     described_by = ["readout_id", "vehicle_id", "split", "label", "weight"]
     rows = feature_table(readouts, entities=vehicles.withColumn("weight", weight))
-    stored = store.write("datasets", rows.select(*described_by, *FLEET.model_inputs), partition_by=["split"])
-    store.write("holdout_vehicles", splits.in_split(vehicles, "test").select("vehicle_id"))
+    with Store(spark, out_dir).transaction() as store:
+        stored = store.write("datasets", rows.select(*described_by, *FLEET.model_inputs), partition_by=["split"])
+        store.write("holdout_vehicles", splits.in_split(vehicles, "test").select("vehicle_id"))
     return stored.select(*described_by)
 
 
@@ -57,3 +58,29 @@ def leak_proxy_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     is_model_input = ~F.col("feature").isin(FLEET.length_proxies)
     return screened.select("feature", is_model_input.alias("is_model_input"), "n_present", "label_corr", "length_corr")
+
+
+def input_drift_report(spark: SparkSession, data_dir: str, max_psi: float = 0.2) -> DataFrame:
+    """Measure how far each model input of the feed has moved from the train split, to warn before labels arrive.
+
+    The feed's readouts get their inputs from their vehicles' whole histories. An input has ``drifted`` if its
+    population stability index exceeds ``max_psi``.
+    """
+    readouts, vehicles = split_fleet(spark, data_dir)
+    feed = read_table(spark, data_dir, "readout_feed")
+    histories = materialised(merge_messages(probably_among(readouts, feed, "vehicle_id"), feed))
+    baseline = feature_table(readouts, entities=splits.in_split(vehicles, "train"))
+    recent = feature_table(histories, MERGED).where("message_id IS NOT NULL")
+    return drift.stability(baseline, recent, FLEET.model_inputs).withColumn("drifted", F.col("psi") > max_psi)
+
+
+def repair_survival_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the share of vehicles still unrepaired at each age, for the fleet and every specification value.
+
+    The fleet is the group 'all'. Null values and vehicles without specifications form one group per attribute.
+    """
+    specifications = read_table(spark, data_dir, "specifications")
+    described = splits.studies(read_table(spark, data_dir, "outcomes")).join(specifications, "vehicle_id", "left")
+    groups = [F.lit("all").alias("all"), *(name for name in specifications.columns if name != "vehicle_id")]
+    members = described.unpivot(["label", "study_length"], groups, "spec_name", "spec_value")
+    return survival.kaplan_meier(members, by=["spec_name", "spec_value"])

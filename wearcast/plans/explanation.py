@@ -1,4 +1,7 @@
-"""Jobs that explain the stored model with exact Shapley attributions, in log-odds."""
+"""Jobs that explain a stored model with exact Shapley attributions, in log-odds.
+
+That is the model in ``model_dir``, the output folder of a training job, or else the input table ``model_nodes``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,67 +9,72 @@ from pyspark.sql import functions as F
 from wearcast.models.attributions import Attributions
 from wearcast.models.boosting import SEED
 from wearcast.operators import reports, sampling
-from wearcast.operators.features import feature_table
+from wearcast.operators.features import subset_features
 from wearcast.plans import phases
-from wearcast.plans.inputs import holdout_features, stored_model
+from wearcast.plans.inputs import ModelInUse
 from wearcast.sources.shared import checkpointed
 from wearcast.sources.store import Store
 from wearcast.sources.tables import read_table
 
 
-def explain_stored_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def explain_stored_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Rank the 20 inputs that drive the stored model on its hold-out; see ``phases.explain`` for the tables written."""
-    return phases.explain(Store(spark, out_dir), stored_model(spark, data_dir), holdout_features(spark, data_dir))
+    in_use = ModelInUse(spark, data_dir, model_dir)
+    return phases.explain(Store(spark, out_dir), in_use.model, in_use.holdout_features())
 
 
-def readout_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
+def readout_attributions(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Attribute the margin of every hold-out readout to each model input."""
-    attributions = _holdout_attributions(spark, data_dir)
+    attributions = _holdout_attributions(ModelInUse(spark, data_dir, model_dir))
     return attributions.points().withColumn("base_value", F.lit(attributions.model.base_value))
 
 
-def attribution_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
+def attribution_waterfall(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Show why the riskiest hold-out readout was flagged, as ten steps from the base value to its margin."""
-    model = stored_model(spark, data_dir)
-    riskiest = reports.riskiest_readout(model.score(holdout_features(spark, data_dir)), by="margin")
-    return Attributions.of(model, checkpointed(riskiest)).waterfalls()
+    in_use = ModelInUse(spark, data_dir, model_dir)
+    riskiest = reports.riskiest_readout(in_use.model.score(in_use.holdout_features()), by="margin")
+    return Attributions.of(in_use.model, checkpointed(riskiest)).waterfalls()
 
 
-def attribution_direction(spark: SparkSession, data_dir: str) -> DataFrame:
+def attribution_direction(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Tell whether high, low or missing values of the 20 leading inputs push risk up or down."""
-    attributions = _holdout_attributions(spark, data_dir).checkpointed()
+    attributions = _holdout_attributions(ModelInUse(spark, data_dir, model_dir)).checkpointed()
     return attributions.direction([row.feature for row in attributions.ranking().collect()])
 
 
-def attribution_by_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
+def attribution_by_sensor(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Rank the physical sensors by their influence on the model, pooling all features derived from each."""
-    return _holdout_attributions(spark, data_dir).by_sensor()
+    return _holdout_attributions(ModelInUse(spark, data_dir, model_dir)).by_sensor()
 
 
-def inspection_queue_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+def inspection_queue_reasons(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Give the workshop the three inputs that raise risk most for each hold-out vehicle in the inspection queue."""
-    model = stored_model(spark, data_dir)
-    scored = checkpointed(model.score(holdout_features(spark, data_dir)))
+    in_use = ModelInUse(spark, data_dir, model_dir)
+    scored = checkpointed(in_use.model.score(in_use.holdout_features()))
     queue = reports.inspection_queue(reports.vehicle_risk(scored, by=["label"]))
     queue = queue.selectExpr("vehicle_id", "rank AS queue_rank", "mean_risk")
-    attributions = Attributions.of(model, scored.join(F.broadcast(queue), "vehicle_id"), keep=queue.columns)
+    attributions = Attributions.of(in_use.model, scored.join(F.broadcast(queue), "vehicle_id"), keep=queue.columns)
     reasons = attributions.reasons(per=queue.columns)
     return reasons.select("vehicle_id", "reason_no", "queue_rank", "mean_risk", "feature", "mean_shap")
 
 
-def sampled_attribution_summary(spark: SparkSession, data_dir: str, sample_size: int = 5000) -> DataFrame:
+def sampled_attribution_summary(
+    spark: SparkSession, data_dir: str, sample_size: int = 5000, model_dir: str | None = None
+) -> DataFrame:
     """Estimate each input's importance over the whole fleet from a repeatable random sample of readouts.
 
     The sampled readouts get their features from their vehicles' whole histories.
     """
-    readouts = read_table(spark, data_dir, "readouts")
+    readouts, in_use = read_table(spark, data_dir, "readouts"), ModelInUse(spark, data_dir, model_dir)
     n_readouts = readouts.count()
     drawn = sampling.draw(readouts.select("readout_id", "vehicle_id"), "readout_id", sample_size, n_readouts, SEED)
-    histories = feature_table(readouts, entities=drawn.select("vehicle_id").distinct())
+    histories = subset_features(readouts, drawn.select("vehicle_id").distinct())
     sample = histories.join(drawn, ["vehicle_id", "readout_id"], "left_semi")
-    importance = Attributions.of(stored_model(spark, data_dir), sample).importance()
+    importance = Attributions.of(in_use.model, in_use.with_inputs(sample)).importance()
     return importance.selectExpr("feature", "mean_abs_shap", "n_readouts AS n_sampled", f"{n_readouts}L AS n_readouts")
 
 
-def _holdout_attributions(spark: SparkSession, data_dir: str) -> Attributions:
-    return Attributions.of(stored_model(spark, data_dir), holdout_features(spark, data_dir))
+def _holdout_attributions(in_use: ModelInUse) -> Attributions:
+    return Attributions.of(in_use.model, in_use.holdout_features())

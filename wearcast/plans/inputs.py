@@ -1,10 +1,18 @@
 """The starting points that several jobs share."""
 
+from dataclasses import dataclass
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
+from wearcast.errors import ModelError
+from wearcast.models.categories import CategoryEncoding
 from wearcast.models.ensemble import Ensemble
+from wearcast.models.release import Release
 from wearcast.operators import splits
-from wearcast.operators.features import feature_table
+from wearcast.operators.features import subset_features
+from wearcast.operators.slices import salted_join
+from wearcast.sources.store import Store
 from wearcast.sources.tables import read_table
 from wearcast.spec import FLEET
 
@@ -15,17 +23,53 @@ def split_fleet(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     return readouts, splits.split_vehicles(readouts, read_table(spark, data_dir, "outcomes"))
 
 
-def stored_model(spark: SparkSession, data_dir: str) -> Ensemble:
-    """The model in the table ``model_nodes``."""
-    return Ensemble.from_table(read_table(spark, data_dir, "model_nodes"), FLEET.model_inputs)
+def logged(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The risk log and the outcomes."""
+    return read_table(spark, data_dir, "risk_log"), read_table(spark, data_dir, "outcomes")
 
 
-def holdout_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled features of the vehicles that were set aside when the stored model was made."""
-    holdout, outcomes = read_table(spark, data_dir, "holdout_vehicles"), read_table(spark, data_dir, "outcomes")
-    return feature_table(read_table(spark, data_dir, "readouts"), entities=splits.holdout_labels(holdout, outcomes))
+@dataclass(frozen=True)
+class ModelInUse:
+    """The release in ``model_dir``, a training job's output, or else the model among the tables of ``data_dir``."""
 
+    spark: SparkSession
+    data_dir: str
+    model_dir: str | None = None
 
-def logged(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The risk log and the outcomes."""
-    return read_table(spark, data_dir, "risk_log"), read_table(spark, data_dir, "outcomes")
+    @cached_property
+    def model(self) -> Ensemble:
+        if self.model_dir:
+            return self.release.model
+        return Ensemble.from_table(self._table("model_nodes"), FLEET.model_inputs)
+
+    @cached_property
+    def release(self) -> Release:
+        if self.model_dir:
+            return Release.load(Store(self.spark, self.model_dir))
+        return Release(self.model, self._table("holdout_vehicles"))
+
+    @property
+    def encoding(self) -> CategoryEncoding | None:
+        return self.release.encoding if self.model_dir else None
+
+    def with_inputs(self, features: DataFrame) -> DataFrame:
+        """Add the inputs that do not come from sensors: the encoded specifications, if the model has any."""
+        if not (encoding := self.encoding):
+            return features
+        specifications = self._table("specifications")
+        if absent := set(encoding.categories) - set(specifications.columns):
+            raise ModelError(f"the specifications lack the attributes: {', '.join(sorted(absent))}")
+        codes = encoding.codes(specifications.select("vehicle_id", *encoding.categories))
+        spread_by = [name for name in FLEET.order if name in features.columns]
+        return encoding.expand(salted_join(features, codes, "vehicle_id", spread_by, "left"))
+
+    def score(self, features: DataFrame) -> DataFrame:
+        return self.model.score(self.with_inputs(features))
+
+    def holdout_features(self) -> DataFrame:
+        """Labelled inputs of the vehicles that were set aside when the model was made."""
+        labels = splits.holdout_labels(self.release.holdout, self._table("outcomes"))
+        return self.with_inputs(subset_features(self._table("readouts"), labels))
+
+    def _table(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.data_dir, name)

@@ -6,8 +6,8 @@ For a job that keeps running, build the same table with ``wearcast.streaming`` a
 from pyspark.sql import DataFrame, SparkSession
 
 from wearcast.operators import splits
-from wearcast.plans.inputs import stored_model
-from wearcast.sources.shared import new_folder
+from wearcast.plans.inputs import ModelInUse
+from wearcast.sources.store import Store
 from wearcast.sources.tables import read_table, stream_table
 from wearcast.streaming import readouts, risks
 from wearcast.streaming.risks import ALARM_THRESHOLD
@@ -25,10 +25,13 @@ def stream_counter_trends(spark: SparkSession, data_dir: str, out_dir: str | Non
     return readouts.counter_trends(feed, _folder(spark, out_dir, "counter_trends")).catch_up()
 
 
-def stream_score_readouts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_score_readouts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Score arriving readouts with the stored model, using each vehicle's stored history for gap filling and trends."""
     feed, history = stream_table(spark, data_dir, "readout_feed"), read_table(spark, data_dir, "readouts")
-    return readouts.scores(feed, history, stored_model(spark, data_dir), _folder(spark, out_dir, "scores")).catch_up()
+    in_use = ModelInUse(spark, data_dir, model_dir)
+    return readouts.scores(feed, history, in_use.score, _folder(spark, out_dir, "scores")).catch_up()
 
 
 def stream_vehicle_risk(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -62,4 +65,4 @@ def stream_alarm_repair_match(
 
 
 def _folder(spark: SparkSession, out_dir: str | None, name: str) -> str:
-    return f"{out_dir or new_folder(spark)}/live_{name}"
+    return f"{Store(spark, out_dir).root}/live_{name}"

@@ -1,8 +1,12 @@
-"""The six phases from CSV files to reports. Each takes its inputs as arguments and leaves its outputs in a store."""
+"""The six phases from CSV files to reports. Each takes its inputs as arguments and leaves its outputs in a store.
+
+Tables that are only meaningful together are published in one step, so a stopped phase leaves the earlier set whole.
+"""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import astuple
+from functools import wraps
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +17,7 @@ from wearcast.models import search
 from wearcast.models.attributions import Attributions
 from wearcast.models.ensemble import Ensemble
 from wearcast.models.examples import Examples
+from wearcast.models.release import Release
 from wearcast.models.search import SETTINGS_SCHEMA, Budget, Trial
 from wearcast.operators import audits, features, metrics, profiling, reports, splits
 from wearcast.sources.csv_files import read_csv
@@ -29,12 +34,21 @@ _METRICS_SCHEMA = ", ".join(
 )
 
 
+def _all_or_nothing(phase: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    @wraps(phase)
+    def in_transaction(store: Store, *arguments, **options) -> DataFrame:
+        with store.transaction() as staged:
+            return phase(staged, *arguments, **options)
+
+    return in_transaction
+
+
+@_all_or_nothing
 def ingest(store: Store, files: Mapping[str, str]) -> DataFrame:
     """Load the CSV file of each of ``SOURCE_TABLES`` into a table of that name; write and return ``table_shapes``."""
 
     def load(name: str) -> DataFrame:
-        # Only specifications hold free text.
-        rows = read_csv(store.spark, files[name], line_breaks=name == "specifications")
+        rows = read_csv(store.spark, files[name], free_text=name == "specifications")
         stored = store.write(name, _as_readouts(rows) if name == "readouts" else rows)
         return profiling.table_shape(stored, FLEET.entity, FLEET.time)
 
@@ -61,6 +75,7 @@ def build_features(store: Store, clean_readouts: DataFrame) -> DataFrame:
     return store.write("features", features.add_features(clean_readouts))
 
 
+@_all_or_nothing
 def train(store: Store, labelled: DataFrame, vehicles: DataFrame, budget: Budget) -> DataFrame:
     """Search settings, refit the best, tune the alarm threshold on validation readouts, and measure on test readouts.
 
@@ -82,8 +97,7 @@ def train(store: Store, labelled: DataFrame, vehicles: DataFrame, budget: Budget
     alarms = {"prediction": prediction(F.col("risk"), threshold), "threshold": F.lit(threshold)}
     *_, predictions = together(
         store.spark,
-        lambda: model.save(store),
-        lambda: store.write("holdout_vehicles", splits.in_split(vehicles, "test").select("vehicle_id")),
+        lambda: Release(model, splits.in_split(vehicles, "test")).save(store),
         lambda: _write_summary(store, "class_report", metrics.class_report(test, threshold)),
         lambda: write_metrics(store, metrics.alarm_quality(test, threshold), winner),
         lambda: store.write("predictions", scores.withColumns(alarms)),
@@ -91,6 +105,7 @@ def train(store: Store, labelled: DataFrame, vehicles: DataFrame, budget: Budget
     return predictions
 
 
+@_all_or_nothing
 def explain(store: Store, model: Ensemble, holdout: DataFrame) -> DataFrame:
     """Explain ``model`` on the features of its hold-out readouts.
 
@@ -109,11 +124,12 @@ def explain(store: Store, model: Ensemble, holdout: DataFrame) -> DataFrame:
     return ranking
 
 
-def report(store: Store, model: Ensemble, holdout: DataFrame) -> DataFrame:
+@_all_or_nothing
+def report(store: Store, model: Ensemble, holdout: DataFrame, record: DataFrame | None = None) -> DataFrame:
     """Score the labelled features of the hold-out readouts and write the tables behind the fleet report.
 
-    These are ``band_summary``, ``inspection_queue``, ``risk_timelines`` and ``vehicle_report``, which it returns. If
-    the store holds a metrics record, it also writes ``inspection_value`` and ``metrics_card``.
+    These are ``band_summary``, ``inspection_queue``, ``risk_timelines`` and ``vehicle_report``, which it returns. Given
+    a metrics ``record``, it also writes ``inspection_value`` and ``metrics_card``.
     """
     scores = checkpointed(model.score(holdout).select(*FLEET.keys, "label", "risk"))
     vehicles = checkpointed(reports.vehicle_risk(scores, by=["label"]).withColumnRenamed("n_scores", "n_readouts"))
@@ -123,8 +139,7 @@ def report(store: Store, model: Ensemble, holdout: DataFrame) -> DataFrame:
         lambda: checkpointed(reports.timeline_cohort(vehicles)),
         lambda: _write_summary(store, "band_summary", reports.band_summary(vehicles)),
     )
-    if store.has("metrics"):
-        record = read_metrics(store)
+    if record is not None:
         store.write("inspection_value", reports.inspection_value(record))
         _write_summary(store, "metrics_card", reports.metrics_card(record))
     vehicle_report, _ = together(
@@ -150,6 +165,12 @@ def read_metrics(store: Store) -> DataFrame:
     return store.read_json("metrics", _METRICS_SCHEMA)
 
 
+def matching_metrics(store: Store) -> DataFrame | None:
+    """The store's metrics record, unless it has none or the record describes an earlier model of that store."""
+    is_current = store.published_together("metrics", "model_nodes") or not store.has("model_nodes")
+    return read_metrics(store) if is_current and store.has("metrics") else None
+
+
 def _as_readouts(export: DataFrame) -> DataFrame:
     """Accept exports that name sensors by their bare number, such as ``171_0``, and exports without a row id."""
     readouts = export.toDF(*(f"s{name}" if name[:1].isdigit() else name for name in export.columns))

@@ -71,12 +71,15 @@ def ordered_series_export(spark: SparkSession, data_dir: str, out_dir: str | Non
 def upsert_readouts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the feed into the readouts, leaving one row per vehicle and time step: the latest word on it.
 
-    Writes and returns ``current_readouts``. A row has a ``readout_id`` or a ``message_id``, after where it came from.
+    ``current_readouts`` starts as the readouts table and is replaced by each merge, so deliveries may be split, out of
+    order or repeated. A row has a ``readout_id`` or a ``message_id``, after where it came from.
     """
-    merged = keys.merge_messages(read_table(spark, data_dir, "readouts"), read_table(spark, data_dir, "readout_feed"))
-    current = merged.select(*keys.READOUT_KEY, "readout_id", "message_id", *FLEET.sensors)
+    store = Store(spark, out_dir)
+    known = store.read("current_readouts") if store.has("current_readouts") else read_table(spark, data_dir, "readouts")
+    merged = keys.merge_messages(known, read_table(spark, data_dir, "readout_feed"))
+    current = merged.select(*keys.READOUT_KEY, "readout_id", "message_id", "sent_at", *FLEET.sensors)
     current = current.withColumns({sensor: nan_to_null(sensor) for sensor in FLEET.sensors})
-    return Store(spark, out_dir).write("current_readouts", current)
+    return store.write("current_readouts", current).drop("sent_at")
 
 
 def upsert_outcomes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -4,10 +4,11 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wearcast.errors import IncompleteDataError
 from wearcast.operators import audits, features, profiling, uploads
 from wearcast.operators.keys import latest_per_key
 from wearcast.plans.phases import SOURCE_TABLES
-from wearcast.sources.shared import checkpointed
+from wearcast.sources.shared import checkpointed, materialised
 from wearcast.sources.store import Store
 from wearcast.sources.tables import read_spread, read_table
 from wearcast.spec import FEED, FLEET
@@ -22,7 +23,7 @@ def parse_readout_files(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     store = Store(spark, out_dir)
     judged = checkpointed(uploads.judge_lines(read_spread(spark, data_dir, "readout_lines")))
-    store.write("rejected_lines", judged.where("verdict NOT IN ('skipped', 'accepted')").drop("fields"))
+    store.write("rejected_lines", judged.where("verdict NOT IN ('skipped', 'accepted')"))
     return store.write("uploaded_readouts", uploads.parse_lines(judged))
 
 
@@ -36,6 +37,13 @@ def infer_file_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.infer_types(read_spread(spark, data_dir, "readout_lines"))
 
 
+def describe_named_columns(spark: SparkSession, data_dir: str, names: tuple[str, ...] = ()) -> DataFrame:
+    """Give the position and stored type of the source tables' columns that have one of ``names``, or of all."""
+    tables = {name: read_table(spark, data_dir, name) for name in SOURCE_TABLES}
+    described = {name: profiling.describe_columns(table, names or None) for name, table in tables.items()}
+    return profiling.stacked(described).drop("nullable")
+
+
 def missing_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every column of readouts, outcomes and specifications by its type and its null or NaN cells."""
     tables = {name: read_table(spark, data_dir, name) for name in SOURCE_TABLES}
@@ -55,17 +63,18 @@ def duplicate_readout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def completeness_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fill the gaps of the feed's distinct messages, and report per sensor whether any is left.
 
-    The delivery is written as ``clean_delivery`` only if every sensor passes. Otherwise the failing ones are logged.
+    The delivery is published as ``clean_delivery`` only if every sensor passes. Otherwise the failing ones are logged.
     """
     feed = read_table(spark, data_dir, "readout_feed")
-    messages = checkpointed(latest_per_key(feed, ["message_id"], ["received_at"]))
-    filled = checkpointed(features.clean(messages, FEED))
-    verdicts = checkpointed(audits.fill_report(messages, filled, FEED))
-    failing = sorted(row.column_name for row in verdicts.where("NOT passed").collect())
-    if failing:
-        log.warning("delivery blocked; values are still missing in: %s", ", ".join(failing))
-    else:
-        Store(spark, out_dir).write("clean_delivery", filled)
+    messages = materialised(latest_per_key(feed, ["message_id"], ["received_at"]))
+    try:
+        with Store(spark, out_dir).transaction() as store:
+            filled = store.write("clean_delivery", features.clean(messages, FEED))
+            verdicts = checkpointed(audits.fill_report(messages, filled, FEED))
+            if failing := verdicts.where("NOT passed").collect():
+                raise IncompleteDataError(row.column_name for row in failing)
+    except IncompleteDataError as error:
+        log.warning("delivery blocked; %s", error)
     return verdicts
 
 

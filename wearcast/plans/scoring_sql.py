@@ -1,18 +1,18 @@
 """The results of the ``scoring`` jobs in DuckDB SQL."""
 
 from wearcast.plans.datasets_sql import VEHICLE_SPLITS
-from wearcast.plans.preparation_sql import FEATURE_TABLE
+from wearcast.plans.preparation_sql import FEATURE_TABLE, features
 from wearcast.plans.reporting_sql import band, cohort
 from wearcast.spec import FLEET
 
 
-def with_scores(features: str) -> str:
-    """``WITH`` clause that walks the rows of the query ``features`` down the stored trees.
+def with_scores(source: str) -> str:
+    """``WITH`` clause that walks the rows of the query ``source`` down the stored trees.
 
     It defines ``feature_rows``, their ``inputs`` in long form, the leaves ``reached`` and the rows ``scored``.
     """
     return f"""
-    WITH RECURSIVE feature_rows AS MATERIALIZED ({features}), inputs AS MATERIALIZED (
+    WITH RECURSIVE feature_rows AS MATERIALIZED ({source}), inputs AS MATERIALIZED (
         SELECT readout_id, feature, value
         FROM feature_rows UNPIVOT INCLUDE NULLS (value FOR feature IN ({", ".join(FLEET.model_inputs)}))
     ), visits AS (
@@ -77,3 +77,26 @@ SELECT tree_no, logloss, tree_no <= (SELECT tree_no FROM stop) AS is_reached,
     tree_no = (SELECT best_so_far FROM stop) AS is_best
 FROM losses
 """
+
+# Each cutoff's copy of a vehicle and of its known readouts gets ids of its own.
+_REPLAYS = """(
+SELECT readouts.* REPLACE (4 * vehicle_id + k AS vehicle_id, 4 * readout_id + k AS readout_id),
+    vehicle_id AS own_vehicle_id, readout_id AS own_readout_id, (100 * k)::DOUBLE AS cutoff,
+    CASE WHEN in_study_repair = 1 AND length <= cutoff + 100 THEN 1 WHEN length >= cutoff + 100 THEN 0 END AS label
+FROM readouts JOIN holdout_vehicles USING (vehicle_id)
+JOIN (SELECT *, length_of_study_time_step AS length, unnest([1, 2, 3, 4]) AS k FROM outcomes) USING (vehicle_id)
+WHERE time_step <= 100 * k AND isfinite(length) AND length > 100 * k
+)"""
+
+BACKTEST_SCORES = f"""
+{with_scores(features(_REPLAYS))}, last_known AS (
+    SELECT DISTINCT ON (scored.vehicle_id) cutoff, own_vehicle_id, own_readout_id, risk, label
+    FROM scored ORDER BY time_step DESC, readout_id DESC
+), ranked AS (
+    SELECT *, avg(label) OVER (PARTITION BY cutoff ORDER BY risk DESC) AS precision_here FROM last_known
+)
+SELECT cutoff, own_vehicle_id AS vehicle_id, own_readout_id AS readout_id, risk, label,
+    avg(label) OVER whole AS base_rate,
+    if(base_rate > 0, avg(precision_here) FILTER (label = 1) OVER whole, base_rate) AS pr_auc
+FROM ranked WINDOW whole AS (PARTITION BY cutoff)
+"""

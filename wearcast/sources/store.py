@@ -2,11 +2,15 @@
 
 A write goes to a new folder ``<root>/<table>/v<n>`` and is marked as published once it is whole and has passed its
 check. Readers take the newest published version. So a rerun replaces a table in one step, a stopped write never
-shows, and a table can be rewritten from itself. Nothing is deleted: expire old versions with the storage's own
-retention rules.
+shows, and a table can be rewritten from itself. Tables that belong together are published by one shared marker.
+Nothing is deleted: ``superseded`` lists what the storage's own tools may expire.
 """
 
-from collections.abc import Callable, Sequence
+import logging
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,14 +18,40 @@ from wearcast.errors import MissingTableError
 from wearcast.sources import folders
 from wearcast.sources.shared import new_folder
 
+log = logging.getLogger(__name__)
+
 _PUBLISHED = "_PUBLISHED"
+_PART_OF = "_PART_OF_"
+
+
+class Version(NamedTuple):
+    """Where a version of a table lies, the ``marker`` that published it, and when, in epoch milliseconds."""
+
+    folder: str
+    marker: str
+    published_at: int
 
 
 class Store:
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None, _transaction: int | None = None):
         """Tables under ``root``, or under a new folder inside the cluster's shared folder."""
-        self.spark = spark
+        self.spark, self._transaction = spark, _transaction
         self.root = str(root) if root else new_folder(spark)
+        if not root:
+            log.warning("no output folder was given; tables go to %s", self.root)
+
+    @contextmanager
+    def transaction(self) -> Iterator["Store"]:
+        """A store whose writes are published all at once when the block ends, and never if it fails.
+
+        Until then only that store sees them. A transaction inside another is part of the outer one.
+        """
+        if self._transaction is not None:
+            yield self
+            return
+        number = uuid.uuid4().int
+        yield Store(self.spark, self.root, number)
+        folders.create_marker(self.spark, self._commit_marker(number))
 
     def write(
         self,
@@ -39,7 +69,7 @@ class Store:
         written = self.spark.read.schema(rows.schema).parquet(folder)
         if check:
             check(written)
-        folders.create_marker(self.spark, f"{folder}/{_PUBLISHED}")
+        self._publish(folder)
         return written
 
     def read(self, table: str) -> DataFrame:
@@ -49,36 +79,60 @@ class Store:
         """Replace ``table`` with ``rows`` as JSON lines, null fields included."""
         folder = self.next_folder(table)
         rows.write.json(folder, ignoreNullFields=False)
-        folders.create_marker(self.spark, f"{folder}/{_PUBLISHED}")
+        self._publish(folder)
 
     def read_json(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.json(self.folder(table), schema=schema, mode="FAILFAST")
 
-    def folder(self, table: str) -> str:
-        """Where the current version of ``table`` lies."""
-        folder, _ = self._current(table)
-        if folder is None:
+    def version(self, table: str) -> Version:
+        """The current version of ``table``."""
+        current = self._current(table)
+        if current is None:
             raise MissingTableError([table], self.root)
-        return folder
+        return current
 
-    def published_at(self, table: str) -> int | None:
-        """When the current version of ``table`` was published, in epoch milliseconds; None if there is none."""
-        return self._current(table)[1]
+    def folder(self, table: str) -> str:
+        return self.version(table).folder
 
     def has(self, table: str) -> bool:
-        return self.published_at(table) is not None
+        return self._current(table) is not None
+
+    def published_together(self, *tables: str) -> bool:
+        """Whether all ``tables`` exist and their current versions come from one transaction."""
+        versions = [self._current(table) for table in tables]
+        return all(versions) and len({version.marker for version in versions}) == 1
 
     def next_folder(self, table: str) -> str:
         """Where the next version of ``table`` will be written."""
         return self._version_folder(table, max(self._versions(table), default=0) + 1)
 
-    def _current(self, table: str) -> tuple[str | None, int | None]:
+    def superseded(self) -> list[str]:
+        """The folders of all versions, finished or not, that are older than the current one of their table."""
+        found = []
+        for table in folders.children(self.spark, self.root):
+            if current := self._current(table):
+                versions = [self._version_folder(table, version) for version in self._versions(table)]
+                found += versions[: versions.index(current.folder)]
+        return found
+
+    def _publish(self, folder: str) -> None:
+        name = _PUBLISHED if self._transaction is None else f"{_PART_OF}{self._transaction}"
+        folders.create_marker(self.spark, f"{folder}/{name}")
+
+    def _current(self, table: str) -> Version | None:
         for version in reversed(self._versions(table)):
             folder = self._version_folder(table, version)
-            published_at = folders.modified_at(self.spark, f"{folder}/{_PUBLISHED}")
+            marker = proof = f"{folder}/{_PUBLISHED}"
+            for number in folders.numbered_children(self.spark, folder, _PART_OF):
+                marker = self._commit_marker(number)
+                proof = f"{folder}/{_PART_OF}{number}" if number == self._transaction else marker
+            published_at = folders.modified_at(self.spark, proof)
             if published_at is not None:
-                return folder, published_at
-        return None, None
+                return Version(folder, marker, published_at)
+        return None
+
+    def _commit_marker(self, transaction: int) -> str:
+        return f"{self.root}/_commits/{transaction}"
 
     def _versions(self, table: str) -> list[int]:
         return folders.numbered_children(self.spark, f"{self.root}/{table}", "v")

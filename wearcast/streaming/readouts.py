@@ -1,6 +1,7 @@
 """Live tables over the readout feed, whose messages may be copies, come late or correct earlier ones."""
 
-from dataclasses import replace
+import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,18 +9,17 @@ from pyspark.sql import functions as F
 from wearcast.functions.columns import name_array
 from wearcast.functions.missing import is_missing_sql
 from wearcast.functions.risk import band
-from wearcast.models.ensemble import Ensemble
 from wearcast.operators import features
-from wearcast.operators.keys import MESSAGE_PRECEDENCE, READOUT_KEY, latest_per_key, merge_messages
+from wearcast.operators.keys import MESSAGE_PRECEDENCE, READOUT_KEY, latest_per_key, merge_messages, probably_among
 from wearcast.operators.series import Series
 from wearcast.operators.slices import salted_join
 from wearcast.sources.shared import checkpointed
-from wearcast.spec import FLEET, trend_columns
+from wearcast.sources.store import Store
+from wearcast.spec import FLEET, MERGED, trend_columns
+from wearcast.streaming.buckets import BUCKET, Buckets
 from wearcast.streaming.changelog import BATCH, ChangeLog
 from wearcast.streaming.live import LiveTable, first_deliveries
 
-# Once corrections are applied, a vehicle has one readout per time step.
-_MERGED = replace(FLEET, tiebreak=())
 _MESSAGE_FIELDS = "vehicle_id bigint, time_step double, message_id bigint"
 
 
@@ -57,16 +57,17 @@ def counter_trends(feed: DataFrame, folder: str) -> LiveTable:
     A batch writes only the rows whose window holds one of its messages. To find their values it sorts each touched
     vehicle's messages from the earliest touched time on, and the few before that a window reaches back to.
     """
-    spark, spec = feed.sparkSession, _MERGED
+    spark, spec = feed.sparkSession, MERGED
+    buckets = Buckets.of_folder(spark, folder)
     arrivals = feed.select(*READOUT_KEY, *MESSAGE_PRECEDENCE, *spec.counters)
-    messages = _message_log(arrivals, folder)
+    messages = _message_log(arrivals, folder, buckets)
     trend_fields = ", ".join(f"{name} double" for name in trend_columns(spec.counters))
     trends = ChangeLog(spark, f"{folder}/trends", f"{_MESSAGE_FIELDS}, {trend_fields}", READOUT_KEY)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = messages.append(latest_per_key(batch, READOUT_KEY, MESSAGE_PRECEDENCE), batch_id)
         touched = arrived.groupBy("vehicle_id").agg(F.min("time_step").alias("touched_from"))
-        known = messages.latest(_of_vehicles(messages.changes(), touched))
+        known = messages.latest(_of_vehicles(messages.changes(among=buckets.holding(touched)), touched))
         lead_in = features.last_readouts(known.where("time_step < touched_from"), spec.window - 1, spec).drop("recency")
         stretch = checkpointed(known.where("time_step >= touched_from").unionByName(lead_in))
         series = Series.of(stretch, spec).with_trends(spec.counters).with_rolling(revised_by=f"max({BATCH})")
@@ -75,36 +76,51 @@ def counter_trends(feed: DataFrame, folder: str) -> LiveTable:
     return LiveTable(folder, arrivals, on_batch, trends.current)
 
 
-def scores(feed: DataFrame, history: DataFrame, model: Ensemble, folder: str) -> LiveTable:
-    """Risk and band per vehicle and time step of the feed, given the readouts in ``history``.
+def scores(feed: DataFrame, history: DataFrame, score: Callable[[DataFrame], DataFrame], folder: str) -> LiveTable:
+    """Risk and band per vehicle and time step of the feed, given the readouts in ``history`` and a model's ``score``.
 
     A message can move its vehicle's medians and with them any earlier score. So a batch rescores the feed rows of the
-    vehicles that it touches, and writes those that are new or have changed.
+    vehicles that it touches, and writes those that are new or have changed. It reads only their buckets.
     """
     spark = feed.sparkSession
+    buckets = Buckets.of_folder(spark, folder)
     arrivals = feed.drop("received_at")
-    messages = _message_log(arrivals, folder)
-    scored = ChangeLog(spark, f"{folder}/scores", f"{_MESSAGE_FIELDS}, risk double, band string", READOUT_KEY)
+    messages = _message_log(arrivals, folder, buckets)
+    schema = f"{_MESSAGE_FIELDS}, risk double, band string"
+    scored = ChangeLog(spark, f"{folder}/scores", schema, READOUT_KEY, buckets=buckets)
+    by_vehicle = _bucketed_copy(history, folder, buckets)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = messages.append(latest_per_key(batch, READOUT_KEY, MESSAGE_PRECEDENCE), batch_id)
         touched = arrived.select("vehicle_id").distinct()
-        stored = _of_vehicles(history, touched, row_id="readout_id")
-        readouts = checkpointed(merge_messages(stored, _of_vehicles(messages.changes(), touched)))
-        from_feed = features.feature_table(readouts, _MERGED).where("message_id IS NOT NULL")
-        fresh = checkpointed(model.score(from_feed).select(*READOUT_KEY, "message_id", "risk"))
-        published = scored.latest(_of_vehicles(scored.changes(before=batch_id), touched))
+        nearby = buckets.holding(touched)
+        # An untouched vehicle that slips through meets none of its messages, and so yields no row.
+        stored = probably_among(by_vehicle.where(nearby), touched, "vehicle_id").drop(BUCKET)
+        readouts = checkpointed(merge_messages(stored, _of_vehicles(messages.changes(among=nearby), touched)))
+        from_feed = features.feature_table(readouts, MERGED).where("message_id IS NOT NULL")
+        fresh = checkpointed(score(from_feed).select(*READOUT_KEY, "message_id", "risk"))
+        published = scored.latest(_of_vehicles(scored.changes(before=batch_id, among=nearby), touched))
         changed = fresh.join(published, fresh.columns, "left_anti")
         scored.append(changed.withColumn("band", band(F.col("risk"))), batch_id)
 
     return LiveTable(folder, arrivals, on_batch, scored.current)
 
 
-def _message_log(arrivals: DataFrame, folder: str) -> ChangeLog:
+def _bucketed_copy(history: DataFrame, folder: str, buckets: Buckets) -> DataFrame:
+    """``history`` laid out by vehicle. The copy is made again only if its files or its number of rows change."""
+    store = Store(history.sparkSession, folder)
+    identity = repr((sorted(history.inputFiles()), history.count()))
+    table = f"history_{hashlib.sha256(identity.encode()).hexdigest()[:16]}"
+    if not store.has(table):
+        store.write(table, buckets.lay_out(history), partition_by=[BUCKET])
+    return store.spark.read.schema(f"{history.schema.toDDL()}, {BUCKET} int").parquet(store.folder(table))
+
+
+def _message_log(arrivals: DataFrame, folder: str, buckets: Buckets) -> ChangeLog:
     """Of a message's copies the first counts, so that a repeated delivery revises nothing."""
     precedence = [*MESSAGE_PRECEDENCE, -F.col(BATCH)]
-    return ChangeLog(arrivals.sparkSession, f"{folder}/messages", arrivals.schema, READOUT_KEY, precedence)
+    return ChangeLog(arrivals.sparkSession, f"{folder}/messages", arrivals.schema, READOUT_KEY, precedence, buckets)
 
 
-def _of_vehicles(rows: DataFrame, vehicles: DataFrame, row_id: str = "message_id") -> DataFrame:
-    return salted_join(rows, vehicles, "vehicle_id", [row_id])
+def _of_vehicles(rows: DataFrame, vehicles: DataFrame) -> DataFrame:
+    return salted_join(rows, vehicles, "vehicle_id", ["message_id"])
