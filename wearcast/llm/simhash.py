@@ -5,8 +5,9 @@ each fingerprint is indexed under 64 *signatures*: a segment with one of its bit
 the signature finds all candidates, and the bit distance is verified in the join.
 
 Equal fingerprints are indexed once. A signature that many fingerprints share is *crowded*, and is not joined row by
-row. It is narrowed by one of k + 1 blocks of the other bits, of which close fingerprints share at least one, and its
-members are dealt into tiles. Tiles are verified against each other in NumPy and give only enough links to connect them.
+row. Its members are dealt into tiles, which are verified against each other in NumPy and give only enough links to
+connect them. One that would take many tiles is first narrowed by each of k + 1 blocks of the other bits, of which close
+fingerprints share at least one.
 """
 
 from collections.abc import Iterator, Sequence
@@ -71,11 +72,18 @@ def close_links(fingerprints: DataFrame, max_distance: int = 4, crowd: int = 32,
     variants = fingerprints.select("fingerprint", F.posexplode(masks).alias("wildcard", "mask"))
     variants = variants.selectExpr("wildcard", "fingerprint & mask AS bits", "fingerprint")
 
-    crowded = stored(variants.groupBy(_SIGNATURE).count().where(F.col("count") > crowd).drop("count"))
-    if crowded.isEmpty():
+    crowded = stored(variants.groupBy(_SIGNATURE).agg(F.count("*").alias("size")).where(F.col("size") > crowd))
+    if not (largest := crowded.agg(F.max("size")).first()[0]):
         return _join_rows(variants, segments, max_distance)
-    few, many = (look_up(variants, crowded, _SIGNATURE, "fingerprint", how) for how in ("left_anti", "left_semi"))
-    tiles = stored(_tiles(_narrowed(many, segment_of, max_distance), tile))
+    few, many = (look_up(variants, crowded, _SIGNATURE, "fingerprint", how) for how in ("left_anti", "inner"))
+
+    # Narrowing makes a copy per block, which pays only where there would be more tiles than blocks.
+    narrow_above = (max_distance + 1) * tile
+    sized = many.where(F.col("size") <= narrow_above).withColumn("block", F.lit(-1))
+    if largest > narrow_above:
+        narrowed = _narrowed(many.where(F.col("size") > narrow_above).drop("size"), segment_of, max_distance)
+        sized = sized.unionByName(with_group_total(narrowed, _NARROWED, "fingerprint", "size", F.sum, F.lit(1)))
+    tiles = stored(_tiles(sized, tile))
     return _join_rows(few, segments, max_distance).union(_join_tiles(tiles, segments, max_distance))
 
 
@@ -133,9 +141,8 @@ def _narrowed(variants: DataFrame, segment_of: Sequence[int], max_distance: int)
     return per_block.withColumn("bits", F.expr("bits | (fingerprint & mask)")).drop("mask")
 
 
-def _tiles(narrowed: DataFrame, tile: int) -> DataFrame:
-    sized = with_group_total(narrowed, _NARROWED, "fingerprint", "size", F.sum, F.lit(1)).where("size > 1")
-    dealt = sized.withColumn("tile", F.pmod(F.hash("fingerprint"), F.ceil(F.col("size") / tile)))
+def _tiles(sized: DataFrame, tile: int) -> DataFrame:
+    dealt = sized.where("size > 1").withColumn("tile", F.pmod(F.hash("fingerprint"), F.ceil(F.col("size") / tile)))
     return dealt.groupBy(*_NARROWED, "tile").agg(F.collect_list("fingerprint").alias("members"))
 
 
