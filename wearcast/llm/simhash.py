@@ -62,7 +62,7 @@ def fingerprint(text: bytes, shingle_words: int = 4) -> int:
 def close_links(fingerprints: DataFrame, max_distance: int = 4, crowd: int = 32, tile: int = 1024) -> DataFrame:
     """Links between distinct values of ``fingerprint`` that connect the same groups as all close pairs would.
 
-    A signature with more than ``crowd`` fingerprints is verified in tiles of about ``tile``. Neither affects the groups.
+    A signature with over ``crowd`` fingerprints is verified in tiles of about ``tile``. Neither affects the groups.
     """
     if not 0 <= max_distance <= 16:
         raise ValueError("max_distance must be from 0 to 16")
@@ -101,7 +101,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     signed = stored(rows.mapInArrow(sign, rows.drop("text").schema.add("fingerprint", "long")))
     # Each fingerprint becomes 64 rows, so they are spread more thinly than their size suggests.
     n_partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    distinct = stored(signed.select("fingerprint").distinct().repartition(n_partitions, "fingerprint"))
+    distinct = stored(signed.select("fingerprint").distinct().repartition(n_partitions))
     roots = connected_components(close_links(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
     rooted = salted_join(signed, roots, ["fingerprint"], "key", "left")
     return stored(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
