@@ -45,6 +45,11 @@ def test_an_item_split_over_two_documents_is_in_neither(spark):
     assert find_contamination(docs, benchmark(spark)).where("contaminated").isEmpty()
 
 
+def test_an_item_is_found_wherever_a_very_long_text_is_cut_for_tokenising(spark):
+    docs = documents(spark, ["x " * (2**17 - offset) + REWORDED + " y" * 200_000 for offset in (0, 5, 30)])
+    assert by_id(find_contamination(docs, benchmark(spark)), "coverage") == dict.fromkeys(range(3), (1.0,))
+
+
 def test_a_full_bitmap_changes_nothing(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "MAX_BITMAP_BITS", 6)
     found = find_contamination(documents(spark, [f"{REWORDED} {SHORT}", prose(500, 0)]), benchmark(spark))

@@ -5,7 +5,8 @@ one offset form an *alignment*. It counts if its slots are consistent: a value o
 wherever it occurs, and different values stay different. Windows are also joined with their slots left in, which catches
 verbatim copies whose changed case hides their names.
 
-A bitmap of the items' hashes, of bounded size, keeps nearly all windows of the corpus from reaching the join.
+A bitmap of the items' hashes, of bounded size, keeps nearly all windows of the corpus from reaching the join. One that
+does gives a row for each item that has it.
 """
 
 from collections.abc import Iterator
@@ -31,7 +32,7 @@ class Matching:
     """When a document holds an item.
 
     Attributes:
-        window: tokens per window. A shorter item is matched whole.
+        window, shortest_item: tokens per window. A shorter item is matched whole, if it has the second number.
         min_words: a window needs this many words besides its placeholders and numbers to say anything.
         min_tokens, min_share: matches must cover this many of the item's tokens, or this share of them.
         max_conflicts: the share of an alignment's slot replacements that may contradict another, as happens where two
@@ -39,7 +40,8 @@ class Matching:
     """
 
     window: int = 8
-    min_words: int = 4
+    shortest_item: int = 5
+    min_words: int = 3
     min_tokens: int = 13
     min_share: float = 0.8
     max_conflicts: float = 0.15
@@ -51,7 +53,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     Returns ``doc_id``, ``contaminated`` and ``n_items``, and for the best covered item its ``item_id``, ``coverage``
     and whether it was ``reparameterised``. A clean row has a null ``item_id`` and a coverage of 0.
 
-    Items with equal texts count as one, under the smallest id. An item with fewer than ``min_words`` words, such as a
+    Items with equal texts count as one, under the smallest id. An item that is too short to recognise, such as a
     null one, matches nothing. Rows are judged by their own text, whether or not their id is null or repeated.
     """
     best = F.min(F.struct(-F.col("coverage"), "item_id", "coverage", "reparameterised"))
@@ -113,7 +115,7 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
             widths, is_slot = np.minimum(templates.counts, matching.window), templates.is_slot
             for symbols, is_word in ((templates.symbols, ~is_slot), (templates.values, templates.symbols != NUMBER)):
                 rolling = arrays.RollingHash(symbols)
-                for width in np.unique(widths[widths > 0]).tolist():
+                for width in np.unique(widths[widths >= max(1, min(matching.shortest_item, matching.window))]).tolist():
                     starts = arrays.window_starts(templates.text_no, width)
                     n_words = is_word[starts[:, None] + np.arange(width)].sum(axis=1)
                     starts = starts[(n_words >= matching.min_words) & (widths[templates.text_no[starts]] == width)]
@@ -158,8 +160,7 @@ def _bitmap(items: DataFrame, bits: int) -> np.ndarray:
 
 
 def _templates(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Templates]]:
-    # Tokenising takes several longs per character, hence the smaller chunks.
-    for chunk in arrays.text_chunks(batches, arrays.CHUNK_BYTES // 8):
+    for chunk in arrays.text_chunks(batches):
         yield chunk, Templates([text.decode(errors="replace") for text in chunk["text"].to_pylist()])
 
 

@@ -1,7 +1,7 @@
 """Canonical templates of texts: their tokens, with numbers, names and units replaced by typed placeholders."""
 
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
@@ -25,6 +25,7 @@ OPENERS = """
 """
 NUMBER, NAME, UNIT = arrays.scramble(np.arange(1, 4))
 _OTHER, _LETTER, _DIGIT = range(3)
+_PIECE_CHARS = 2**18
 
 
 class Templates:
@@ -38,7 +39,7 @@ class Templates:
     """
 
     def __init__(self, texts: Sequence[str]):
-        starts, self.values, is_number, is_capitalised = _tokenise("\n".join(texts))
+        starts, self.values, is_number, is_capitalised = map(np.concatenate, zip(*_in_pieces("\n".join(texts))))
         self.text_no = np.searchsorted(np.cumsum([len(text) + 1 for text in texts]), starts, side="right")
         self.counts = np.bincount(self.text_no, minlength=len(texts))
         self.firsts = np.cumsum(self.counts) - self.counts
@@ -54,6 +55,16 @@ class Templates:
         return self.symbols != self.values
 
 
+def _in_pieces(text: str) -> Iterator[tuple[np.ndarray, ...]]:
+    """``_tokenise`` takes several longs per character, so a long text is cut at spaces, which end tokens anyway."""
+    start = 0
+    while start >= 0:
+        end = text.find(" ", start + _PIECE_CHARS)
+        offsets, *rest = _tokenise(text[start : end if end >= 0 else None])
+        yield offsets + start, *rest
+        start = end
+
+
 def _tokenise(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Each token's offset and hash, whether it is a number, and whether it is capitalised."""
     points = np.frombuffer(f"{text}\n".encode("utf-32-le"), "<u4").astype(np.intp)
