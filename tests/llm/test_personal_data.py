@@ -4,6 +4,9 @@ import hashlib
 import random
 import re
 
+import pytest
+
+from tests.helpers import table
 from tests.llm.corpus import awkward_texts, by_id, documents, given_texts, prose, unordered, with_clashing_columns
 from wearcast.llm import queries
 from wearcast.llm.personal_data import Bootstrapping, find_personal_data
@@ -45,7 +48,8 @@ def test_seeds_in_awkward_and_random_texts(spark):
     pieces += ["1.2.3", "4111 1111 1111 1111", "+1 (555) 010"]
     draw = random.Random(0)
     texts = ["".join(draw.choices(pieces, k=40)) for _ in range(1500)] + awkward_texts()
-    texts += ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "999.1.2.3.4", "0" * 30 + "1.1.1.1", "+4222222222222", "9 4222222222222"]
+    texts += ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "999.1.2.3.4", "0" * 30 + "1.1.1.1"]
+    texts += ["+4222222222222", "9 4222222222222"]
     seeds = [[span for span in spans if span[0] != "identifier"] for spans in spans_of(spark, texts)]
     assert seeds == list(map(plain_seeds, texts))
     assert {span[0] for spans in seeds for span in spans} == set(SEEDS)
@@ -55,7 +59,8 @@ def test_very_long_runs_neither_overflow_nor_take_quadratic_time(spark):
     n = 200_000
     texts = ["1" * n, "1 " * n, "a" * n + " @", "a@" + "b." * n + "c", "+1" + "(" * n, "1-" * n, "x@y.z " * 20_000]
     seeds = [[span for span in spans if span[0] != "identifier"] for spans in spans_of(spark, texts)]
-    assert seeds == [[], [], [], [("email", 0, 2 * n + 3)], [], [], [("email", 6 * no, 6 * no + 5) for no in range(20_000)]]
+    assert seeds[:-1] == [[], [], [], [("email", 0, 2 * n + 3)], [], []]
+    assert seeds[-1] == [("email", 6 * no, 6 * no + 5) for no in range(20_000)]
 
 
 def test_patterns_lead_from_seeds_to_identifiers_and_on_to_further_patterns(spark, either_plan):
@@ -71,9 +76,9 @@ def test_patterns_lead_from_seeds_to_identifiers_and_on_to_further_patterns(spar
         spans = ((texts[no], span) for no, own in found for span in own if span.kind == "identifier")
         return [(text[span.start : span.end], span.confidence) for text, span in spans]
 
-    first_turn = [(value, 20 / (24 + 1)) for value in known * 2]
+    first_turn = [(value, round(20 / (20 + 4 * 0.25 + 1), 9)) for value in known * 2]
     assert discovered(turns=1) == first_turn
-    assert discovered(turns=4) == [*first_turn, (hidden, round(4 * 0.8 / (5 + 1), 9))]
+    assert discovered(turns=4) == [*first_turn, (hidden, pytest.approx(4 * (20 / 22) / (4 + 0.25 + 1)))]
 
 
 def test_a_word_that_is_common_everywhere_is_no_pattern(spark):
@@ -94,6 +99,15 @@ def test_the_given_documents(spark, small_corpus):
     assert by_id(found, *found.columns[1:7]) == expected
 
 
+def test_some_known_access_tokens_lead_to_all_the_others(spark, large_corpus):
+    texts = given_texts(large_corpus)
+    tokens = {(no, *match.span()): match[0] for no in texts for match in re.finditer("[0-9a-fA-F]{40}", texts[no])}
+    examples = table(spark, "value string", zip(sorted(set(tokens.values()))[::3]))
+    found = find_personal_data(spark.read.parquet(f"{large_corpus}/documents.parquet"), examples=examples)
+    spans = found.selectExpr("doc_id", "inline(spans)").where("kind = 'identifier'")
+    assert set(unordered(spans.select("doc_id", "start", "end"))) == set(tokens)
+
+
 def test_repeated_and_null_ids(spark):
     docs = documents(spark, ["a@b.c", "a@b.c", "to a@b.c", "none", "1.1.1.1", None], ids=[1, 1, 1, 1, None, None])
     found = unordered(find_personal_data(docs).select("doc_id", "spans.start"))

@@ -38,30 +38,36 @@ class Bootstrapping:
     Attributes:
         turns: how often patterns and values are scored at most.
         min_support: the number of different known values that a pattern must introduce.
-        min_confidence: its least confidence, the summed confidence of its values over their number plus one. A seed
-            has confidence 1, and a discovered value keeps that of the best pattern that found it.
+        min_confidence: its least confidence, the summed confidence of its known values over their number plus one. A
+            seed has confidence 1, and a discovered value keeps that of the best pattern that found it.
+        unknown_weight: what each of its other values adds to that number. They may be personal too, so it is below 1.
         min_specificity: the share of all occurrences of its words in the corpus that must be next to a value.
     """
 
     turns: int = 4
     min_support: int = 3
     min_confidence: float = 0.5
+    unknown_weight: float = 0.25
     min_specificity: float = 0.2
 
 
-def find_personal_data(docs: DataFrame, bootstrapping: Bootstrapping = Bootstrapping()) -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, bootstrapping: Bootstrapping = Bootstrapping(), examples: DataFrame | None = None
+) -> DataFrame:
     """For each row: ``doc_id`` and ``spans``, an array of ``kind``, ``start``, ``end`` and ``confidence``.
 
     Offsets are in code points from 0, end exclusive, and spans are in the order of ``KINDS`` and then of their start.
     Seeds are the leftmost non-overlapping matches of each kind that pass its test, and may overlap those of another
-    kind. A discovered value is marked wherever it occurs outside a seed.
+    kind. A discovered value is marked wherever it occurs outside a seed. ``examples``, a table of ``value``, names
+    identifiers that are known from the start, such as some customer numbers.
 
     A text without personal data, such as a null one, has no spans. Rows get the spans of their own text, whether or not
     their id is null or repeated.
     """
     mentions = stored(_mentions(docs))
     seeds = mentions.where("is_seed").withColumn("confidence", F.lit(1.0))
-    known = _bootstrap(_graph(docs, mentions, bootstrapping), seeds.select("value", "confidence"), bootstrapping)
+    values = seeds.select("value") if examples is None else seeds.select("value").union(examples.select("value"))
+    known = _bootstrap(_graph(docs, mentions, bootstrapping), values, bootstrapping)
     discovered = look_up(mentions.where("NOT is_seed"), known, ["value"], "key")
 
     ordered = F.array_sort(F.collect_list(F.struct("kind_no", "start", "end", "confidence")))
@@ -169,16 +175,15 @@ def _occurrences(docs: DataFrame, cues: DataFrame) -> DataFrame:
 
 def _bootstrap(graph: DataFrame, seeds: DataFrame, bootstrapping: Bootstrapping) -> DataFrame:
     """``value`` and ``confidence`` of the seeds and of all that trusted patterns lead to."""
-    known = stored(seeds.distinct())
+    known = stored(seeds.distinct().withColumn("confidence", F.lit(1.0)))
+    evidence = F.count("*") + bootstrapping.unknown_weight * (F.max("n_values") - F.count("*")) + 1
+    # Rounded, so that the order of summation cannot tip a pattern over the limit.
+    scores = F.count("*").alias("support"), F.round(F.sum("confidence") / evidence, 9).alias("confidence")
+    is_trusted = (F.col("support") >= bootstrapping.min_support) & (F.col("confidence") >= bootstrapping.min_confidence)
     for _ in range(bootstrapping.turns):
-        scored = (
-            look_up(graph, known, ["value"], "cue")
-            .groupBy(_PATTERN)
-            .agg(F.expr("count(*) AS support"), F.expr("round(sum(confidence) / (max(n_values) + 1), 9) AS confidence"))
-        )
-        trusted = scored.where(F.col("support") >= bootstrapping.min_support)
-        trusted = stored(trusted.where(F.col("confidence") >= bootstrapping.min_confidence))
-        vouched = look_up(graph, trusted, _PATTERN, "value").groupBy("value").agg(F.max("confidence").alias("confidence"))
+        trusted = stored(look_up(graph, known, ["value"], "cue").groupBy(_PATTERN).agg(*scores).where(is_trusted))
+        best = F.max("confidence").alias("confidence")
+        vouched = look_up(graph, trusted, _PATTERN, "value").groupBy("value").agg(best)
         new = stored(vouched.join(known, "value", "left_anti"))
         if new.isEmpty():
             break
