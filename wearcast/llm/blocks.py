@@ -23,8 +23,10 @@ from wearcast.llm.arrays import run_starts, scramble
 
 FAN_OUT_BITS_SETTING = "spark.wearcast.llm.fanOutBits"
 _FAN_OUT_BITS = 10
-_BLOCKS = "lane long, is_reply boolean, block binary"
-_ARROW_BLOCKS = pa.schema({"lane": pa.int64(), "is_reply": pa.bool_(), "block": pa.binary()})
+# Each lane has a task of its own up to this many; beyond that a task works through several, one at a time.
+_MAX_TASKS = 2**17
+_BLOCKS = "lane int, is_reply boolean, block binary"
+_ARROW_BLOCKS = pa.schema({"lane": pa.int32(), "is_reply": pa.bool_(), "block": pa.binary()})
 
 
 def bucket_bits(spark: SparkSession, n_records: float, per_bucket: int) -> int:
@@ -140,10 +142,13 @@ def round_trip(
         lists = (pa.ListArray.from_arrays(offsets, column[order]) for column in columns)
         return pa.table([ids[order[starts]], *lists], names=["doc_id", *reply_columns])
 
+    def by_lane(blocks):
+        return blocks.repartitionById(min(2**bits, _MAX_TASKS), "lane").groupBy("lane")
+
     blocks = rows.sortWithinPartitions(*rows.columns).mapInArrow(start, _BLOCKS)
     for fixed in range(step, bits + step, step):
-        blocks = blocks.groupBy("lane").applyInArrow(hop_out(fixed), _BLOCKS)
+        blocks = by_lane(blocks).applyInArrow(hop_out(fixed), _BLOCKS)
     for fixed in range(step, bits, step):
-        blocks = blocks.groupBy("lane").applyInArrow(hop_back(fixed), _BLOCKS)
+        blocks = by_lane(blocks).applyInArrow(hop_back(fixed), _BLOCKS)
     schema = ", ".join(["doc_id long", *(f"{name} array<long>" for name in reply_columns)])
-    return blocks.groupBy("lane").applyInArrow(per_document, schema)
+    return by_lane(blocks).applyInArrow(per_document, schema)
