@@ -35,8 +35,8 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def materialised(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialised(df: DataFrame, partition_by: Sequence[str] = (), compression: str | None = None) -> DataFrame:
     """Like ``checkpointed``, but as Parquet, for a large table whose readers need only some columns or partitions."""
     folder = new_folder(df.sparkSession)
-    df.write.parquet(folder, partitionBy=list(partition_by) or None)
+    df.write.parquet(folder, partitionBy=list(partition_by) or None, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
