@@ -40,6 +40,22 @@ def test_copies_are_found_and_look_alikes_are_not(spark, either_plan):
     assert found == dict(enumerate(cases.values()))
 
 
+def test_many_instances_of_one_template_are_one_item(spark, either_plan):
+    def instance(no: int, second_name: str = "Ben") -> str:
+        return TRIP.format("Ada", no, "km", second_name, no + 1, "km", "Ada", second_name, "Ada", no, "km")
+
+    items = [*((no, instance(no)) for no in range(100, 2100)), (7, instance(1, second_name="Ada"))]
+    docs = documents(spark, [instance(150), instance(150), instance(9000), instance(9000, second_name="Ada")])
+    found = find_contamination(docs, table(spark, "item_id int, text string", items))
+    assert by_id(found, "item_id", "coverage", "reparameterised") == {
+        0: (100, 1.0, False),
+        1: (100, 1.0, False),
+        2: (100, 1.0, True),
+        3: (7, 1.0, True),
+    }
+    assert found.where("n_items > 2").isEmpty()
+
+
 def test_an_item_split_over_two_documents_is_in_neither(spark):
     docs = documents(spark, ["Which planet spins", "the fastest?"]).coalesce(1).sortWithinPartitions("doc_id")
     assert find_contamination(docs, benchmark(spark)).where("contaminated").isEmpty()

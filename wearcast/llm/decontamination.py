@@ -5,8 +5,8 @@ one offset form an *alignment*. It counts if its slots are consistent: a value o
 wherever it occurs, and different values stay different. Windows are also joined with their slots left in, which catches
 verbatim copies whose changed case hides their names.
 
-A bitmap of the items' hashes, of bounded size, keeps nearly all windows of the corpus from reaching the join. One that
-does gives a row for each item that has it.
+A bitmap of the items' hashes, of bounded size, keeps nearly all windows of the corpus from reaching the join. Large
+groups enter it once: items with one template, and documents with the same matching windows.
 """
 
 from collections.abc import Iterator
@@ -14,17 +14,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wearcast.llm import arrays
 from wearcast.llm.documents import boxed, row_key, text_bytes
-from wearcast.llm.frames import broadcast_if_small, look_up, stored
+from wearcast.llm.frames import broadcast_if_small, look_up, salted_join, stored
 from wearcast.llm.templates import NUMBER, Templates
 
 # The bitmap has at most 2**27 bits, which is 16 MiB. A fuller one lets more windows through, but loses none.
 MAX_BITMAP_BITS = 27
-_WINDOWS = "hash long, place long, tokens array<long>"
+_ITEM_WINDOWS = "template long, hash long, item_place long, roles array<long>, n_tokens long, is_verbatim boolean"
 
 
 @dataclass(frozen=True)
@@ -53,14 +54,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     Returns ``doc_id``, ``contaminated`` and ``n_items``, and for the best covered item its ``item_id``, ``coverage``
     and whether it was ``reparameterised``. A clean row has a null ``item_id`` and a coverage of 0.
 
-    Items with equal texts count as one, under the smallest id. An item that is too short to recognise, such as a
+    Items with the same template count as one, under the smallest id. An item that is too short to recognise, such as a
     null one, matches nothing. Rows are judged by their own text, whether or not their id is null or repeated.
     """
-    best = F.min(F.struct(-F.col("coverage"), "item_id", "coverage", "reparameterised"))
-    per_row = _leaks(docs, benchmark, matching).groupBy("key").agg(F.count("*").alias("n_items"), best.alias("best"))
     return (
         docs.select(row_key().alias("key"), "doc_id")
-        .join(per_row, "key", "left")
+        .join(_leaking_rows(docs, benchmark, matching), "key", "left")
         .withColumn("contaminated", F.col("n_items").isNotNull())
         .select("doc_id", "contaminated", "n_items", "best.item_id", "best.coverage", "best.reparameterised")
         .fillna({"n_items": 0, "coverage": 0.0, "reparameterised": False})
@@ -69,85 +68,113 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
 def keep_uncontaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows that ``find_contamination`` finds clean, with all their columns."""
-    leaking = stored(_leaks(docs, benchmark, matching).select("key").distinct())
+    leaking = stored(_leaking_rows(docs, benchmark, matching).select("key"))
     return boxed(docs).join(broadcast_if_small(leaking), "key", "left_anti").select("row.*")
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """A row's ``key``, with ``item_id``, ``coverage`` and ``reparameterised`` for each item that it holds."""
-    items = stored(_item_windows(benchmark, matching))
-    matches = look_up(stored(_document_windows(docs, items)), items, ["hash"], "key").selectExpr(
-        "key",
-        "item",
-        "n_tokens",
-        "place - item_place AS shift",
-        "tokens = item_tokens AS is_verbatim",
-        "sequence(item_place, item_place + size(item_tokens) - 1) AS places",
-        "filter(arrays_zip(item_tokens, tokens), (pair, i) -> get(is_slot, i)) AS slots",
+def _leaking_rows(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """The ``key`` of each row that holds an item, with ``n_items`` and the ``best`` of them."""
+    items = stored(_with_template(benchmark.select("item_id", text_bytes().alias("text"))))
+    windows = stored(_item_windows(items, matching))
+    candidates, hashes = stored(_document_windows(docs, windows)), stored(windows.select("hash").distinct())
+    hits = stored(_with_profile(look_up(candidates, hashes, ["hash"], "key")))
+
+    names = items.groupBy("template").agg(F.min("item_id").alias("item_id"))
+    leaks = _leaks(look_up(hits.drop("key").distinct(), windows, ["hash"], "profile"), matching)
+    best = F.min(F.struct((-F.col("coverage")).alias("order"), "item_id", "coverage", "reparameterised"))
+    named = salted_join(stored(leaks), names, ["template"], "profile")
+    verdicts = named.groupBy("profile").agg(F.count("*").alias("n_items"), best.alias("best"))
+    return salted_join(hits.select("key", "profile").distinct(), verdicts, ["profile"], "key")
+
+
+def _with_profile(hits: DataFrame) -> DataFrame:
+    """Count places from a row's first hit, and add ``profile``, a hash of its hits that decides its verdict."""
+    per_row = Window.partitionBy("key")
+    relative = hits.repartition("key").distinct().withColumn("place", F.col("place") - F.min("place").over(per_row))
+    return relative.withColumn("profile", F.bit_xor(F.xxhash64("hash", "place", "tokens")).over(per_row))
+
+
+def _leaks(matches: DataFrame, matching: Matching) -> DataFrame:
+    """``coverage`` and ``reparameterised`` for each ``profile`` and ``template`` whose matching windows suffice."""
+    described = matches.withColumns(
+        {
+            "shift": F.expr("place - item_place"),
+            "places": F.expr("sequence(item_place, item_place + size(roles) - 1)"),
+            "slots": F.expr("filter(arrays_zip(roles, tokens), slot -> slot.roles >= 0)"),
+        }
     )
-    alignments = matches.groupBy("key", "item", "n_tokens", "shift").agg(
+    alignments = described.groupBy("profile", "template", "n_tokens", "shift").agg(
         F.expr("array_distinct(flatten(collect_set(places))) AS places"),
         F.expr("array_distinct(flatten(collect_set(places) FILTER (WHERE is_verbatim))) AS verbatim_places"),
         F.expr("array_distinct(flatten(collect_set(slots))) AS slots"),
     )
     # Replacements are one-to-one if there are as many of them as there are values on either side.
-    n_values = F.least(F.size(F.array_distinct("slots.item_tokens")), F.size(F.array_distinct("slots.tokens")))
+    n_values = F.least(F.size(F.array_distinct("slots.roles")), F.size(F.array_distinct("slots.tokens")))
     is_consistent = F.size("slots") - n_values <= matching.max_conflicts * F.size("slots")
     counted = F.when(is_consistent, F.col("places")).otherwise(F.col("verbatim_places"))
-    per_item = alignments.groupBy("key", "item", "n_tokens").agg(
+    per_item = alignments.groupBy("profile", "template", "n_tokens").agg(
         F.size(F.array_distinct(F.flatten(F.collect_set(counted)))).alias("n_covered"),
-        F.bool_or(is_consistent & (F.col("slots.item_tokens") != F.col("slots.tokens"))).alias("reparameterised"),
+        F.size(F.array_distinct(F.flatten(F.collect_set("verbatim_places")))).alias("n_verbatim"),
     )
     return (
         per_item.withColumn("coverage", F.col("n_covered") / F.col("n_tokens"))
         .where((F.col("n_covered") >= matching.min_tokens) | (F.col("coverage") >= matching.min_share))
-        .select("key", "item.item_id", "coverage", "reparameterised")
+        .selectExpr("profile", "template", "coverage", "n_verbatim < n_covered AS reparameterised")
     )
 
 
-def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """The items' windows that have enough words, as templates and verbatim."""
-    distinct = benchmark.groupBy(text_bytes().alias("text")).agg(F.min("item_id").alias("item_id"))
-    items = distinct.select(F.struct("item_id", F.xxhash64("text").alias("checksum")).alias("key"), "text")
+def _with_template(items: DataFrame) -> DataFrame:
+    def identify(batches):
+        for chunk, templates in _templates(batches):
+            yield chunk.append_column("template", pa.array(templates.identities()))
+
+    return items.mapInArrow(identify, f"{items.schema.toDDL()}, template long")
+
+
+def _item_windows(items: DataFrame, matching: Matching) -> DataFrame:
+    """The items' windows that have enough words: verbatim, and if they have a slot also as a template."""
+    narrowest = max(1, min(matching.shortest_item, matching.window))
 
     def cut(batches):
         for chunk, templates in _templates(batches):
             widths, is_slot = np.minimum(templates.counts, matching.window), templates.is_slot
-            for symbols, is_word in ((templates.symbols, ~is_slot), (templates.values, templates.symbols != NUMBER)):
-                rolling = arrays.RollingHash(symbols)
-                for width in np.unique(widths[widths >= max(1, min(matching.shortest_item, matching.window))]).tolist():
+            verbatim = (True, templates.values, templates.symbols != NUMBER, np.full(len(is_slot), -1))
+            templated = (False, templates.symbols, ~is_slot, templates.roles())
+            for is_verbatim, symbols, is_word, roles in (verbatim, templated):
+                for width in np.unique(widths[widths >= narrowest]).tolist():
                     starts = arrays.window_starts(templates.text_no, width)
+                    starts = starts[widths[templates.text_no[starts]] == width]
                     n_words = is_word[starts[:, None] + np.arange(width)].sum(axis=1)
-                    starts = starts[(n_words >= matching.min_words) & (widths[templates.text_no[starts]] == width)]
-                    yield (
-                        _window_rows(chunk, templates, rolling.of(starts, width), starts, width)
-                        .append_column("is_slot", _per_window(is_slot, starts, width))
-                        .append_column("n_tokens", pa.array(templates.counts[templates.text_no[starts]]))
-                    )
+                    starts = starts[(n_words >= matching.min_words) & (is_verbatim | (n_words < width))]
+                    hashes = arrays.RollingHash(symbols).of(starts, width)
+                    located = _window_columns(chunk["template"], templates, hashes, starts, width, roles)
+                    further = [templates.counts[templates.text_no[starts]], np.full(len(starts), is_verbatim)]
+                    yield pa.record_batch([*located, *further], schema.names)
 
-    schema = f"key {items.schema['key'].dataType.simpleString()}, {_WINDOWS}, is_slot array<boolean>, n_tokens long"
-    names = {"key": "item", "place": "item_place", "tokens": "item_tokens"}
-    return items.mapInArrow(cut, schema).distinct().withColumnsRenamed(names)
+    schema = StructType.fromDDL(_ITEM_WINDOWS)
+    return items.mapInArrow(cut, schema).distinct()
 
 
-def _document_windows(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents' windows, as templates and verbatim, whose hash may be among those of ``items``."""
-    n_windows, widths = items.agg(F.count("*"), F.collect_set(F.size("item_tokens"))).first()
+def _document_windows(docs: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """The documents' windows, as templates and verbatim, whose hash may be among those of ``item_windows``."""
+    n_windows, widths = item_windows.agg(F.count("*"), F.collect_set(F.size("roles"))).first()
     bits = min(MAX_BITMAP_BITS, n_windows.bit_length() + 11)
-    bitmap = docs.sparkSession.sparkContext.broadcast(_bitmap(items, bits))
+    bitmap = docs.sparkSession.sparkContext.broadcast(_bitmap(item_windows, bits))
     rows = docs.select(row_key().alias("key"), text_bytes().alias("text"))
 
     def probe(batches):
         for chunk, templates in _templates(batches):
+            tokens = templates.values.view(np.int64)
             for rolling in map(arrays.RollingHash, (templates.symbols, templates.values)):
                 for width in widths:
                     starts = arrays.window_starts(templates.text_no, width)
                     hashes = rolling.of(starts, width)
                     cells = (hashes >> np.uint64(64 - bits)).view(np.int64)
                     found = np.flatnonzero(bitmap.value[cells >> 6] >> (cells & 63) & 1)
-                    yield _window_rows(chunk, templates, hashes[found], starts[found], width)
+                    located = _window_columns(chunk["key"], templates, hashes[found], starts[found], width, tokens)
+                    yield pa.record_batch(located, ["key", "hash", "place", "tokens"])
 
-    return rows.mapInArrow(probe, f"key {rows.schema['key'].dataType.simpleString()}, {_WINDOWS}")
+    return rows.mapInArrow(probe, f"{rows.select('key').schema.toDDL()}, hash long, place long, tokens array<long>")
 
 
 def _bitmap(items: DataFrame, bits: int) -> np.ndarray:
@@ -164,20 +191,10 @@ def _templates(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBat
         yield chunk, Templates([text.decode(errors="replace") for text in chunk["text"].to_pylist()])
 
 
-def _window_rows(
-    chunk: pa.RecordBatch, templates: Templates, hashes: np.ndarray, starts: np.ndarray, width: int
-) -> pa.RecordBatch:
-    text_no = templates.text_no[starts]
-    return pa.record_batch(
-        {
-            "key": chunk["key"].take(text_no),
-            "hash": hashes.view(np.int64),
-            "place": starts - templates.firsts[text_no],
-            "tokens": _per_window(templates.values.view(np.int64), starts, width),
-        }
-    )
-
-
-def _per_window(per_token: np.ndarray, starts: np.ndarray, width: int) -> pa.ListArray:
-    offsets = np.arange(len(starts) + 1, dtype=np.int32) * width
-    return pa.ListArray.from_arrays(offsets, per_token[starts[:, None] + np.arange(width)].ravel())
+def _window_columns(
+    owners: pa.Array, templates: Templates, hashes: np.ndarray, starts: np.ndarray, width: int, per_token: np.ndarray
+) -> list:
+    """For each window: the entry of ``owners`` for its text, its hash, its place there and its ``per_token`` values."""
+    text_no, offsets = templates.text_no[starts], np.arange(len(starts) + 1, dtype=np.int32) * width
+    values = pa.ListArray.from_arrays(offsets, per_token[starts[:, None] + np.arange(width)].ravel())
+    return [owners.take(text_no), hashes.view(np.int64), starts - templates.firsts[text_no], values]

@@ -4,6 +4,8 @@ import unicodedata
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pandas as pd
+import xxhash
 
 from wearcast.llm import arrays
 
@@ -54,6 +56,19 @@ class Templates:
     def is_slot(self) -> np.ndarray:
         return self.symbols != self.values
 
+    def roles(self) -> np.ndarray:
+        """For each slot, the number of its value among its text's slot values in order of appearance; else -1."""
+        roles, is_slot = np.full(len(self.values), -1), self.is_slot
+        for first, count in zip(self.firsts, self.counts):
+            slots = first + np.flatnonzero(is_slot[first : first + count])
+            roles[slots] = pd.factorize(self.values[slots])[0]
+        return roles
+
+    def identities(self) -> np.ndarray:
+        """A hash of each text that is equal for texts that differ only by a consistent change of their slots."""
+        described = np.split(np.column_stack([self.symbols.view(np.int64), self.roles()]), self.firsts[1:])
+        return np.array([xxhash.xxh3_64_intdigest(own.tobytes()) for own in described], np.uint64).view(np.int64)
+
 
 def _in_pieces(text: str) -> Iterator[tuple[np.ndarray, ...]]:
     """``_tokenise`` takes several longs per character, so a long text is cut at spaces, which end tokens anyway."""
