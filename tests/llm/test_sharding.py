@@ -54,6 +54,12 @@ def test_written_shards_hold_all_rows_in_one_file_each(spark, tmp_path):
     assert files == {f"shard={shard}": 1 for shard in shards(docs, 9000).values()}
 
 
+def test_copies_of_a_row_do_not_follow_each_other_in_their_shard(spark, tmp_path):
+    docs = documents(spark, ["text"] * 600, ids=[no // 3 for no in range(600)])
+    ids = frame(write_shards(docs, str(tmp_path / "out"))).doc_id
+    assert len(ids) == 600 and (ids.diff() == 0).sum() < 10
+
+
 def test_the_given_documents(spark, small_corpus):
     placed = frame(queries.hash_shards(spark, small_corpus))
     sizes = {doc_id: len(text.encode()) for doc_id, text in given_texts(small_corpus).items()}

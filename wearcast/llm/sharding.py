@@ -10,7 +10,7 @@ large go on to a further, deeper page of the directory, so a few deep buckets do
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearcast.llm.frames import look_up, stored
@@ -29,7 +29,9 @@ class _Page:
     slots: DataFrame
 
 
-def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES, key: Sequence[Column | str] = ("doc_id",)) -> DataFrame:
+def assign_shards(
+    docs: DataFrame, max_bytes: int = SHARD_BYTES, key: Sequence[Column | str] = ("doc_id",)
+) -> DataFrame:
     """Add ``shard``, replacing any column of that name, such that no shard has more than ``max_bytes`` of text.
 
     A shard is named ``s`` and the leading bits of the hash of ``key`` that its rows share. Null keys hash like others,
@@ -44,9 +46,11 @@ def write_shards(
 ) -> DataFrame:
     """Write each of the ``assign_shards`` as one Parquet file in ``<folder>/shard=<name>``, and read them back.
 
-    Rows are in hash order, which shuffles them for training. ``folder`` must not exist yet.
+    A shard's rows are shuffled for training, and those with one key lie apart. ``folder`` must not exist yet.
     """
-    rows = _unboxed(_assigned(docs, max_bytes, key).repartition("shard").sortWithinPartitions("shard", "hash"))
+    copy_no = F.row_number().over(Window.partitionBy("shard", "hash").orderBy("hash"))
+    by_shard = _assigned(docs, max_bytes, key).repartition("shard").withColumn("copy_no", copy_no)
+    rows = _unboxed(by_shard.sortWithinPartitions("shard", F.xxhash64("hash", "copy_no")))
     rows.write.parquet(folder, partitionBy="shard", compression="zstd")
     return docs.sparkSession.read.schema(rows.schema).parquet(folder)
 
