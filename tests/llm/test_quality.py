@@ -57,7 +57,8 @@ def test_the_given_documents(spark, small_corpus):
 
 
 def test_the_top_ngram_is_the_most_frequent_and_overlaps_count_once(spark):
-    texts = ["a b a b a b a b x long word y long word z long word", "é é é é", "a b c a b", "a b 1 a b 2 a b cc d " * 3]
+    texts = ["a b a b a b a b x long word y long word z long word", "é é é é", "a b c a b"]
+    texts.append("a b 1 a b 2 a b cc d " * 3)
     measured = by_id(assess(documents(spark, texts, n_partitions=1)), "top_2gram_chars", "top_3gram_chars")
     assert measured == {0: (8, 7), 1: (4, 0), 2: (0, 0), 3: (18, 12)}
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from wearcast.llm import arrays, blocks
 from wearcast.llm.documents import id_and_bytes
-from wearcast.llm.frames import broadcast_if_small, stored
+from wearcast.llm.frames import fits_broadcast, stored
 
 MAX_COMMON_PAIRS = 2**20
 # No UTF-8 text holds this byte, so the mark that ends each text is no one's word.
@@ -66,9 +66,8 @@ def cross_entropy_difference(
     if min_share <= 0 or prior <= 0:
         raise ValueError("min_share and prior must be positive")
     spark = docs.sparkSession
-    ids = stored(target_ids.select(F.col("doc_id").cast("long"), F.lit(1).alias("in_target")).distinct())
     identified = id_and_bytes(docs).where("doc_id IS NOT NULL")
-    rows = identified.join(broadcast_if_small(ids), "doc_id", "left").fillna({"in_target": 0})
+    rows = _with_membership(identified, target_ids)
 
     words, word_counts = _count_words(rows, min_share)
     vocabulary = spark.sparkContext.broadcast((pd.Index(words), word_counts))
@@ -134,6 +133,14 @@ class _Models:
         return n_tokens[0] / np.maximum(n_tokens, 1)
 
 
+def _with_membership(rows: DataFrame, target_ids: DataFrame) -> DataFrame:
+    """Add ``in_target``, 0 or 1. The rows are read three times, so a join that has to shuffle them is stored."""
+    ids = stored(target_ids.select(F.col("doc_id").cast("long"), F.lit(1).alias("in_target")).distinct())
+    if fits_broadcast(ids):
+        return rows.join(F.broadcast(ids), "doc_id", "left").fillna({"in_target": 0})
+    return stored(rows.join(ids, "doc_id", "left").fillna({"in_target": 0}))
+
+
 def _tokens(chunk: pa.RecordBatch) -> arrays.Words:
     return arrays.Words([text.lower() + _END_MARK for text in chunk["text"].to_pylist()])
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
-from wearcast.sources.shared import new_folder
+from wearcast.sources.shared import materialised
 
 BROADCAST_BYTES_SETTING = "spark.wearcast.llm.broadcastBytes"
 _BROADCAST_BYTES = 32 * 2**20
@@ -16,12 +16,9 @@ _SALT = "_salt"
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into Parquet in the shared folder, where it outlives any executor."""
-    spark = df.sparkSession
-    folder = new_folder(spark)
-    with _releasing_shuffles(spark):
-        df.write.parquet(folder, compression="zstd")
-    return spark.read.schema(df.schema).parquet(folder)
+    """Compute ``df`` once into the shared folder, where it outlives any executor, and free its shuffle files."""
+    with _releasing_shuffles(df.sparkSession):
+        return materialised(df, compression="zstd")
 
 
 def fits_broadcast(table: DataFrame) -> bool:

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearcast.llm.documents import row_key, whole_text
-from wearcast.llm.frames import fits_broadcast, look_up, stored
+from wearcast.llm.frames import look_up, stored
+from wearcast.operators.keys import probably_among
 
 # Look-behinds and possessive quantifiers change no match; they keep the search linear and off the stack on long runs.
 EXPRESSIONS = {
@@ -168,9 +169,7 @@ def _occurrences(docs: DataFrame, cues: DataFrame) -> DataFrame:
     """How often each word and pair of words occurs in the corpus, for ``cues`` at least."""
     words = docs.select(_words(whole_text()).alias("words")).selectExpr("words", "posexplode_outer(words) AS (i, word)")
     ngrams = words.selectExpr("explode(array(word, word || ' ' || get(words, i + 1))) AS cue")
-    if fits_broadcast(cues):
-        ngrams = ngrams.join(F.broadcast(cues), "cue", "left_semi")
-    return ngrams.groupBy("cue").agg(F.count("*").alias("n_occurrences"))
+    return probably_among(ngrams, cues, "cue").groupBy("cue").agg(F.count("*").alias("n_occurrences"))
 
 
 def _bootstrap(graph: DataFrame, seeds: DataFrame, bootstrapping: Bootstrapping) -> DataFrame:

@@ -71,7 +71,7 @@ def remove_repeated_bytes(docs: DataFrame, min_length: int = 200, range_suffixes
     def match(received, outbox):
         merged = string_runs.merge([_read_run(block) for block in received])
         if outbox.is_final:
-            return [outbox.reply(*_repeats(merged, windows))]
+            return [outbox.reply(*_merged_spans(*_repeats(merged, windows)))]
         return _send_runs(((after, *rest) for _, after, rest in merged), splitters.value, outbox)
 
     def remove(batches):
@@ -167,7 +167,7 @@ def _send_runs(suffixes: Iterable[Suffix], splitters: list[bytes], outbox: block
         ranges = np.array([bisect_right(splitters, suffix[0][: suffix[2]]) for suffix in ordered], np.int64)
         run.clear()
         yield outbox.forward(ranges, lambda places: _write_run([ordered[place] for place in places.tolist()]))
-        yield outbox.reply(*np.array(repeats, np.int64).reshape(-1, 4).T)
+        yield outbox.reply(*_merged_spans(*np.array(repeats, np.int64).reshape(-1, 4).T))
         repeats.clear()
 
     for suffix in suffixes:
@@ -245,6 +245,14 @@ def _sharing_a_seed(merged: Iterable[string_runs.Entry], seed: int) -> tuple[np.
     return lcps, [rest[0] for _, _, rest in sharing], origins
 
 
+def _merged_spans(ids: np.ndarray, checksums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
+    """The same columns with each text's overlapping spans merged; a periodic text would else get one for every byte."""
+    texts, text_no = np.unique(np.stack([ids, checksums], axis=1), axis=0, return_inverse=True)
+    # Offsets lie below 2**31, so spans of different texts stay apart.
+    starts, ends = arrays.merge_intervals(text_no.ravel() << 32 | starts, text_no.ravel() << 32 | ends)
+    return [*texts[starts >> 32].T, starts % 2**32, ends % 2**32]
+
+
 def _without_spans(
     text: bytes, checksum: int, checksums: np.ndarray, starts: np.ndarray, ends: np.ndarray
 ) -> tuple[int, int, list, bytes]:
