@@ -3,10 +3,15 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and returns rows with
 the columns of ``docs``. Nulls, empty texts, repeated rows and further columns are treated as its operator says, and an
 empty table stays empty.
+
+    python corpus_pipeline.py --data tables/ --output shards/
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
+from wearcast import session
 from wearcast.llm import decontamination, mixing, quality, sharding, simhash
 from wearcast.llm.frames import stored
 from wearcast.sources.shared import new_folder
@@ -33,9 +38,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.mix(docs, mixing.cycling_weights(docs))
 
 
-def write_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the rows into shards in the shared folder, and return them as read back, with their ``shard``."""
-    return sharding.write_shards(docs, new_folder(spark))
+def write_shards(spark: SparkSession, docs: DataFrame, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write shards into ``out_dir``, or else the shared folder, and return the rows as read back, with ``shard``."""
+    return sharding.write_shards(docs, out_dir or new_folder(spark))
 
 
 STAGES = [
@@ -47,9 +52,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply all stages to the table ``documents``. Each reads what the one before it wrote as Parquet."""
     docs = read_spread(spark, sf_dir, "documents")
     for _, stage in STAGES[:-1]:
         docs = stored(stage(spark, docs, sf_dir))
-    return STAGES[-1][1](spark, docs, sf_dir)
+    return write_shards(spark, docs, sf_dir, out_dir)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the shards")
+    arguments = parser.parse_args()
+    run(session.builder().getOrCreate(), arguments.data, arguments.output).groupBy("shard").count().show()
