@@ -80,5 +80,10 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert groups == [(4, 4), (5, 4), (7, 7), (7, 7), (8, 8), (9, 8), (None, 4), (None, None), (None, None)]
 
 
+def test_the_texts_are_shuffled_once(spark, small_corpus, capsys):
+    keep_one_per_group(spark.read.parquet(f"{small_corpus}/documents.parquet")).explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []

@@ -22,7 +22,8 @@ def word_count() -> Column:
 def row_key() -> Column:
     """A join key that is never null, sorts by id with null last, and tells apart different texts under one id."""
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(_AFTER_ALL_IDS))
-    return F.struct(doc.alias("doc"), F.xxhash64(whole_text()).alias("checksum"))
+    # Declared nullable, as it comes back from Parquet; a cast inside a join would hide the join's partitioning.
+    return F.struct(doc, F.xxhash64(whole_text())).cast("struct<doc: long, checksum: long>")
 
 
 def id_and_bytes(docs: DataFrame) -> DataFrame:

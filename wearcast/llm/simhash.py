@@ -44,7 +44,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Exactly one row of each of the ``near_duplicate_groups``, with all its columns: the smallest id, null last."""
     keepers = stored(_grouped(docs, shingle_words, max_distance).groupBy("root").agg(F.min("key").alias("key")))
-    return boxed(docs).join(keepers.hint("merge"), "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    return boxed(docs).dropDuplicates(["key"]).join(keepers.hint("merge"), "key").select("row.*")
 
 
 def fingerprint(text: bytes, shingle_words: int = 4) -> int:
