@@ -97,8 +97,10 @@ def test_one_search_reads_one_small_range(spark, archive, monkeypatch):
     parts = sorted(map(tuple, spark.read.parquet(f"{archive.folder}/index/parts").collect()))
     read_member, ranges = files.read_member, []
     monkeypatch.setattr(files, "read_member", lambda file, *where: ranges.append(where) or read_member(file, *where))
-    reader = capture_index._Reader(f"{archive.folder}/index", parts)
-    assert len(list(reader.starting_with("org,example)/p13 53 "))) == 1
+    prefix = "org,example)/p13 53 "
+    spanning = capture_index._spanning([first_line for first_line, _ in parts], prefix)
+    opened = [capture_index._Part(f"{archive.folder}/index/{parts[no][1]}") for no in spanning]
+    assert len([line for part in opened for line in part.starting_with(prefix)]) == 1
     assert len(parts) > 1 and 1 <= len(ranges) <= 2
 
 

@@ -22,6 +22,11 @@ def text_chunks(batches: Iterable[pa.RecordBatch], max_bytes: int = CHUNK_BYTES)
             yield batch.slice(start, length)
 
 
+def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        yield from zip(*(column.to_pylist() for column in batch.columns))
+
+
 class Words:
     """The words of several texts, end to end.
 

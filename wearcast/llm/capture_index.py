@@ -12,14 +12,15 @@ import re
 import string
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
-from itertools import chain, islice
+from functools import lru_cache, partial
+from itertools import groupby, islice
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wearcast.llm import files
+from wearcast.llm.arrays import rows_of
 
 _URL = re.compile(r"(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#]*@)?(\[[^/?#]*\]|[^/?#:]*)(:[^/?#]*)?([^?#]*)\??([^#]*)")
 _WEB_PREFIX = re.compile(r"^www\d*\.")
@@ -49,7 +50,7 @@ def write_index(lines: DataFrame, folder: str, block_lines: int = 1000) -> None:
     """Index a stored table whose ``line`` is printable ASCII. The index exists once ``<folder>/parts`` is committed."""
 
     def write_part(batches):
-        remaining = _lines(batches, "line")
+        remaining = (line for (line,) in rows_of(batches))
         if not (block := list(islice(remaining, block_lines))):
             return
         name, first_line = files.unique_name(".cdx"), block[0]
@@ -67,31 +68,40 @@ def write_index(lines: DataFrame, folder: str, block_lines: int = 1000) -> None:
 def search_index(prefixes: DataFrame, folder: str) -> DataFrame:
     """``prefix`` and ``line`` for every indexed line that starts with one of the distinct values of ``prefix``."""
     spark = prefixes.sparkSession
-    parts = spark.sparkContext.broadcast(sorted(map(tuple, spark.read.parquet(f"{folder}/parts").collect())))
+    listed = spark.read.parquet(f"{folder}/parts").toArrow().sort_by("first_line")
+    parts = spark.sparkContext.broadcast(listed.to_pydict())
 
-    def search(batches):
-        reader = _Reader(folder, parts.value)
-        found = ((prefix, line) for prefix in _lines(batches, "prefix") for line in reader.starting_with(prefix))
-        while some := list(islice(found, _LINES_PER_BATCH)):
-            yield pa.record_batch(list(zip(*some)), ["prefix", "line"])
+    def route(batches):
+        first_lines, names = parts.value["first_line"], parts.value["name"]
+        sought = ((names[no], prefix) for (prefix,) in rows_of(batches) for no in _spanning(first_lines, prefix))
+        return _as_batches(sought, ["part", "prefix"])
 
-    # In sorted order, neighbouring searches need the same block, so each is read about once.
-    ordered = prefixes.select("prefix").dropna().distinct().repartitionByRange("prefix").sortWithinPartitions("prefix")
+    def search(batches):
+        for name, sought in groupby(rows_of(batches), key=lambda row: row[0]):
+            part = _Part(f"{folder}/{name}")
+            found = ((prefix, line) for _, prefix in sought for line in part.starting_with(prefix))
+            yield from _as_batches(found, ["prefix", "line"])
+
+    # A prefix that spans many parts is searched by many tasks. In sorted order, each block is read about once.
+    routed = prefixes.select("prefix").dropna().distinct().mapInArrow(route, "part string, prefix string")
+    ordered = routed.repartition(max(1, len(listed)), "part").sortWithinPartitions("part", "prefix")
     return ordered.mapInArrow(search, "prefix string, line string")
 
 
-class _Reader:
-    def __init__(self, folder: str, parts: Sequence[tuple[str, str]]):
-        self._first_lines = [first_line for first_line, _ in parts]
-        self._paths = [f"{folder}/{name}" for _, name in parts]
-        self._directory, self._block = lru_cache(2)(_read_directory), lru_cache(2)(_read_block)
+class _Part:
+    """The directory of one part, and the last blocks read from it."""
+
+    def __init__(self, path: str):
+        with files.open_for_reading(f"{path}.idx") as file:
+            entries = [entry.split("\t") for entry in file.read().decode().splitlines()]
+        self._first_lines = [first_line for first_line, _, _ in entries]
+        self._ranges = [(int(offset), int(length)) for _, offset, length in entries]
+        self._block = lru_cache(2)(partial(_read_block, path))
 
     def starting_with(self, prefix: str) -> Iterator[str]:
-        for part in _spanning(self._first_lines, prefix):
-            first_lines, ranges = self._directory(self._paths[part])
-            for block in _spanning(first_lines, prefix):
-                lines = self._block(self._paths[part], *ranges[block])
-                yield from lines[bisect_left(lines, prefix) : bisect_left(lines, prefix + _AFTER_ALL_CHARACTERS)]
+        for block in _spanning(self._first_lines, prefix):
+            lines = self._block(*self._ranges[block])
+            yield from lines[bisect_left(lines, prefix) : bisect_left(lines, prefix + _AFTER_ALL_CHARACTERS)]
 
 
 def _spanning(first_lines: Sequence[str], prefix: str) -> range:
@@ -99,16 +109,11 @@ def _spanning(first_lines: Sequence[str], prefix: str) -> range:
     return range(max(0, bisect_left(first_lines, prefix) - 1), bisect_left(first_lines, prefix + _AFTER_ALL_CHARACTERS))
 
 
-def _read_directory(part: str) -> tuple[list[str], list[tuple[int, int]]]:
-    with files.open_for_reading(f"{part}.idx") as file:
-        entries = [entry.split("\t") for entry in file.read().decode().splitlines()]
-    return [line for line, _, _ in entries], [(int(offset), int(length)) for _, offset, length in entries]
-
-
 def _read_block(part: str, offset: int, length: int) -> list[str]:
     with files.open_for_reading(f"{part}.gz") as file:
         return files.read_member(file, offset, length).decode().splitlines()
 
 
-def _lines(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[str]:
-    return chain.from_iterable(batch[column].to_pylist() for batch in batches)
+def _as_batches(rows: Iterator[tuple], names: list[str]) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(rows, _LINES_PER_BATCH)):
+        yield pa.record_batch(list(zip(*some)), names)

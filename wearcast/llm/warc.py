@@ -5,7 +5,6 @@ files of its own, and only those of successful attempts enter the index, so a lo
 record.
 """
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from itertools import groupby
@@ -50,7 +49,7 @@ class Archive:
         date, stamp = f"{moment:%Y-%m-%dT%H:%M:%SZ}", f"{moment:%Y%m%d%H%M%S}"
 
         def write_files(batches):
-            remaining, lines = _rows(arrays.text_chunks(batches)), []
+            remaining, lines = arrays.rows_of(arrays.text_chunks(batches)), []
             page = next(remaining, None)
             while page:
                 name = files.unique_name(".warc.gz")
@@ -81,7 +80,7 @@ class Archive:
 
         def read_ranges(batches):
             records, n_bytes = [], 0
-            for name, ranges in groupby(_rows(batches), key=lambda location: location[0]):
+            for name, ranges in groupby(arrays.rows_of(batches), key=lambda location: location[0]):
                 with files.open_for_reading(f"{folder}/warc/{name}") as file:
                     for _, offset, length in ranges:
                         record = files.read_member(file, offset, length)
@@ -122,8 +121,3 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     revisits = stored(copies.where("page_id > original.page_id").select("page_id", "content", "original").distinct())
     referring = rows.join(broadcast_if_small(revisits), ["page_id", "content"], "left")
     return referring.select("page_id", "url", "text", "original")
-
-
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        yield from zip(*(column.to_pylist() for column in batch.columns))
