@@ -2,10 +2,11 @@
 
 import hashlib
 
+import numpy as np
 import pytest
 
 from tests.llm.corpus import awkward_texts, by_id, documents, given_texts, unordered, with_clashing_columns, words
-from wearcast.llm import queries
+from wearcast.llm import arrays, queries, substrings
 from wearcast.llm.substrings import remove_repeated_windows
 
 
@@ -31,6 +32,16 @@ def test_awkward_texts(spark, either_plan, window):
     assert by_id(cleaned, "n_words", "n_removed", "spans", "text") == brute_force(dict(zip(ids, texts)), window)
 
 
+def test_different_windows_with_one_hash_both_stay(spark, either_plan, monkeypatch):
+    # Made up for the test, by searching for words whose rolling hash equals that of the first text.
+    texts = ["x " * 16, "w8 w9974 w15838 w5722 w52 w9511 w14742 w4150 w8585 w2295 w9037 w3003 w6171 w2058 w11931 w3558"]
+    rolling = arrays.RollingHash(arrays.Words([text.encode() for text in texts]).hashes)
+    assert len(set(rolling.of(np.array([0, 16]), 16))) == 1
+    monkeypatch.setattr(substrings, "_WINDOWS_PER_BUCKET", 2)
+    cleaned = remove_repeated_windows(documents(spark, texts * 2), 16)
+    assert by_id(cleaned, "n_removed") == {0: (0,), 1: (0,), 2: (16,), 3: (16,)}
+
+
 def test_the_given_documents(spark, small_corpus):
     expected = {
         doc_id: (n_words, n_removed, hashlib.sha256(kept.encode()).hexdigest())

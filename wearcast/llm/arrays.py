@@ -48,10 +48,10 @@ class Words:
 class RollingHash:
     """Rabin-Karp hashes modulo 2**64 of any stretch of ``symbols``, each in constant time from prefix sums."""
 
-    def __init__(self, symbols: np.ndarray):
-        self._powers = _powers(ODD_MULTIPLIER, len(symbols) + 1)
+    def __init__(self, symbols: np.ndarray, base: int = ODD_MULTIPLIER):
+        self._powers = _powers(base, len(symbols) + 1)
         self._sums = np.zeros(len(symbols) + 1, np.uint64)
-        np.cumsum(symbols * _powers(pow(ODD_MULTIPLIER, -1, 2**64), len(symbols)), out=self._sums[1:])
+        np.cumsum(symbols * _powers(pow(base, -1, 2**64), len(symbols)), out=self._sums[1:])
 
     def of(self, starts: np.ndarray, length: int | np.ndarray) -> np.ndarray:
         ends = starts + length

@@ -3,6 +3,9 @@
 Every window of a fixed number of words gets a Rabin-Karp hash. Equal hashes meet in one bucket, where the smallest
 ``doc_id`` keeps the window. Each task on the way settles the repeats that it can see and passes on one holder per
 hash, so a passage shared by a third of the corpus weighs no more in its bucket than any other.
+
+The bucket comes from a second, independent rolling hash, so its number adds to the 64 bits that tell windows apart. A
+larger corpus has more buckets, and a window's chance of meeting a false copy stays the same.
 """
 
 from collections.abc import Iterator
@@ -20,6 +23,7 @@ from wearcast.llm.frames import stored
 
 _BYTES_PER_WORD = 6
 _WINDOWS_PER_BUCKET = 1_200_000
+_BUCKET_BASE = 0xD1342543DE82EF95
 
 
 def remove_repeated_windows(docs: DataFrame, window: int = 50) -> DataFrame:
@@ -28,9 +32,9 @@ def remove_repeated_windows(docs: DataFrame, window: int = 50) -> DataFrame:
     Returns for each row ``doc_id``, ``n_words``, ``n_removed``, ``spans`` (the maximal removed intervals, in words
     from 0, end exclusive) and ``text``, the kept words joined by single spaces.
 
-    Windows are judged on the input and compared by 64-bit hash: among n distinct windows, one is wrongly taken for a
-    repeat with probability n / 2**64. A text shorter than the window loses nothing. Rows that share an id remove
-    nothing from each other. A row without an id neither loses words nor causes a loss.
+    Windows are judged on the input and compared by hash: at any size of corpus, fewer than one in 10**13 is expected to
+    be wrongly taken for a repeat. A text shorter than the window loses nothing. Rows that share an id remove nothing
+    from each other. A row without an id neither loses words nor causes a loss.
     """
     if window < 1:
         raise ValueError("window must be at least 1")
@@ -42,7 +46,9 @@ def remove_repeated_windows(docs: DataFrame, window: int = 50) -> DataFrame:
         for chunk in arrays.text_chunks(batches):
             words = arrays.Words(chunk["text"].to_pylist())
             starts, hashes = _window_hashes(words, window)
-            yield from _settle(hashes, chunk["doc_id"].to_numpy()[words.text_no[starts]], outbox)
+            second = arrays.RollingHash(arrays.scramble(words.hashes), _BUCKET_BASE).of(starts, window)
+            buckets = (second >> np.uint64(64 - outbox.bits)).view(np.int64)
+            yield from _settle(hashes, buckets, chunk["doc_id"].to_numpy()[words.text_no[starts]], outbox)
 
     def match(received, outbox):
         return _settle(*blocks.unpack(received), outbox)
@@ -64,17 +70,22 @@ def _window_hashes(words: arrays.Words, window: int) -> tuple[np.ndarray, np.nda
     return starts, arrays.RollingHash(words.hashes).of(starts, window).view(np.int64)
 
 
-def _settle(hashes: np.ndarray, ids: np.ndarray, outbox: blocks.Outbox) -> Iterator[pa.RecordBatch]:
-    """Tell all holders of a hash but the first that they lose it, and pass the first on."""
-    order = np.argsort(hashes)
-    starts = arrays.run_starts(hashes[order])
+def _settle(
+    hashes: np.ndarray, buckets: np.ndarray, ids: np.ndarray, outbox: blocks.Outbox
+) -> Iterator[pa.RecordBatch]:
+    """Tell all holders of a window but the first that they lose it, and pass the first on."""
+    windows = hashes ^ buckets
+    order = np.argsort(windows)
+    starts = arrays.run_starts(windows[order])
     first_ids = np.minimum.reduceat(ids[order], starts)
     losers = np.sort(order[ids[order] > np.repeat(first_ids, arrays.run_lengths(starts, len(ids)))])
     yield outbox.reply(ids[losers], hashes[losers])
     if not outbox.is_final:
-        # Sorted ids compress to almost nothing.
+        # Sorted ids compress to almost nothing, and so do the bucket bits that a block's records share.
         by_id = np.argsort(first_ids)
-        yield outbox.forward_by_key(hashes[order[starts[by_id]]], first_ids[by_id])
+        places = order[starts[by_id]]
+        firsts = np.stack([hashes[places], buckets[places], first_ids[by_id]])
+        yield outbox.forward(firsts[1], lambda rows: blocks.pack(firsts.take(rows, axis=1)))
 
 
 def _without_windows(text: bytes, lost: np.ndarray, window: int) -> tuple[int, int, list, bytes]:
