@@ -10,6 +10,9 @@ theirs. Only suffixes at anchors are sorted, each cut to the end of its windows
 the anchor. Equal windows then have suffixes that start with the same *seed* and lie together in the array. A seed with
 too many different surroundings for one task is *crowded*: each of its windows is sorted as a suffix of its own, which
 splitters can separate. Repeats are always established by comparing bytes, never by hash.
+
+The number of splitters is bounded. A corpus that needs more ranges deals its seeds into several suffix arrays, which
+share the splitters and are sorted side by side.
 """
 
 from bisect import bisect_right
@@ -31,8 +34,8 @@ from wearcast.llm import arrays, blocks, string_runs
 from wearcast.llm.documents import id_and_bytes, total_bytes
 from wearcast.llm.frames import stored
 
-# Bounds what is collected and broadcast: one splitter and about two crowded seeds per range at most.
-MAX_RANGE_BITS = 20
+# Bounds what is collected and broadcast: the splitters, and about two crowded seeds for each at most.
+MAX_SPLITTER_BITS = 20
 _SAMPLES_PER_RANGE = 32
 _RUN_SUFFIXES = 100_000
 _PIECE_WINDOWS = 2**15
@@ -60,19 +63,21 @@ def remove_repeated_bytes(docs: DataFrame, min_length: int = 200, range_suffixes
     identified = rows.where("doc_id IS NOT NULL")
     windows = _Windows(min_length, seed=max(8, min_length // 4))
     n_suffixes = 2 * total_bytes(rows) / (windows.n_anchors + 1)
-    bits = min(MAX_RANGE_BITS, blocks.bucket_bits(spark, n_suffixes, range_suffixes))
-    crowded, splitters = _plan_ranges(identified, windows, 2**bits, n_suffixes, range_suffixes)
+    bits = blocks.bucket_bits(spark, n_suffixes, range_suffixes)
+    n_arrays = 2 ** max(0, bits - MAX_SPLITTER_BITS)
+    crowded, splitters = _plan_ranges(identified, windows, 2**bits // n_arrays, n_suffixes, range_suffixes)
+    ranges = _Ranges(splitters, n_arrays)
     schema = StructType.fromDDL(f"doc_id long, n_bytes long, n_removed long, spans {arrays.SPANS}, kept binary")
     arrow_schema = to_arrow_schema(schema)
 
     def produce(batches, outbox):
-        return _send_runs(windows.suffixes(batches, crowded.value), splitters.value, outbox)
+        return _send_runs(windows.suffixes(batches, crowded.value), ranges, outbox)
 
     def match(received, outbox):
         merged = string_runs.merge([_read_run(block) for block in received])
         if outbox.is_final:
             return [outbox.reply(*_merged_spans(*_repeats(merged, windows)))]
-        return _send_runs(((after, *rest) for _, after, rest in merged), splitters.value, outbox)
+        return _send_runs(((after, *rest) for _, after, rest in merged), ranges, outbox)
 
     def remove(batches):
         for chunk in arrays.text_chunks(batches):
@@ -125,6 +130,21 @@ class _Windows:
             yield from zip(starts, (least[runs] & low_half).tolist(), ends)
 
 
+@dataclass(frozen=True)
+class _Ranges:
+    """The pieces into which the same ``splitters`` cut each of ``n_arrays`` suffix arrays."""
+
+    splitters: Broadcast
+    n_arrays: int
+
+    def of(self, suffixes: Sequence[Suffix]) -> np.ndarray:
+        splitters, keys = self.splitters.value, [suffix[0][: suffix[2]] for suffix in suffixes]
+        numbers = np.array([bisect_right(splitters, key) for key in keys], np.int64) * self.n_arrays
+        if self.n_arrays > 1:
+            numbers += np.array([xxhash.xxh3_64_intdigest(key) % self.n_arrays for key in keys], np.int64)
+        return numbers
+
+
 def _plan_ranges(
     rows: DataFrame, windows: _Windows, n_ranges: int, n_suffixes: float, range_suffixes: int
 ) -> tuple[Broadcast, Broadcast]:
@@ -158,15 +178,14 @@ def _plan_ranges(
     return crowded, context.broadcast(splitters)
 
 
-def _send_runs(suffixes: Iterable[Suffix], splitters: list[bytes], outbox: blocks.Outbox) -> Iterator[pa.RecordBatch]:
+def _send_runs(suffixes: Iterable[Suffix], ranges: _Ranges, outbox: blocks.Outbox) -> Iterator[pa.RecordBatch]:
     """Ship ``suffixes`` in sorted runs. Copies within a run are settled on the spot, and only one of them travels."""
     run, repeats = {}, []
 
     def flush():
         ordered = sorted(run.values(), key=lambda suffix: suffix[0])
-        ranges = np.array([bisect_right(splitters, suffix[0][: suffix[2]]) for suffix in ordered], np.int64)
         run.clear()
-        yield outbox.forward(ranges, lambda places: _write_run([ordered[place] for place in places.tolist()]))
+        yield outbox.forward(ranges.of(ordered), lambda places: _write_run([ordered[place] for place in places.tolist()]))
         yield outbox.reply(*_merged_spans(*np.array(repeats, np.int64).reshape(-1, 4).T))
         repeats.clear()
 
