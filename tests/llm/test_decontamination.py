@@ -2,10 +2,15 @@
 
 import re
 
+import numpy as np
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from tests.helpers import load, table
 from tests.llm.corpus import awkward_texts, by_id, documents, given_texts, prose, unordered, with_clashing_columns
-from wearcast.llm import decontamination, queries
+from wearcast.llm import decontamination, queries, templates
 from wearcast.llm.decontamination import find_contamination, keep_uncontaminated
+from wearcast.llm.templates import Templates
 
 TRIP = "{} walks {} {} and {} rides {} {}. How much farther than {} has {} gone once {} has covered those {} {}?"
 QUESTION = TRIP.format("Ada", 3, "miles", "Ben", 12, "miles", "Ada", "Ben", "Ada", 3, "miles")
@@ -40,6 +45,41 @@ def test_copies_are_found_and_look_alikes_are_not(spark, either_plan):
     assert found == dict(enumerate(cases.values()))
 
 
+def test_slots_may_change_their_length_and_pronouns_follow_their_names(spark):
+    def race(first, speed, unit, own, second, again, share, asked) -> str:
+        return (
+            f"{first} drives at {speed} {unit} to meet {own} friend {second}. If {again} covers {share} of the way, "
+            f"how many {asked} has {own} friend {second} left?"
+        )
+
+    item = race("Ben", 40, "mph", "his", "Ada", "Ben", "0.5", "miles")
+    cases = {
+        race("Mary Jane Smith", "twenty-five", "km/h", "her", "Tom Smith", "Mary", "3/4", "km"): (True, 1.0),
+        race("Exercise Zoë", "two hundred", "m/s", "her", "Jean-Luc", "Zoë", "1/3", "feet"): (True, 1.0),
+        race("Mary Smith", 7, "mph", "her", "Ada", "Ada", 7, "miles"): (False, 0.0),
+    }
+    found = find_contamination(documents(spark, list(cases)), table(spark, "item_id int, text string", [(1, item)]))
+    assert by_id(found, "contaminated", "coverage") == dict(enumerate(cases.values()))
+
+
+PHRASES = st.lists(st.sampled_from(["Ada", "Lee", "two", "7", "km", "h", "per", "her", "go", " ", " ", "-", "/", "."]))
+
+
+@settings(deadline=None)
+@given(st.lists(PHRASES.map("".join), min_size=1))
+def test_a_template_does_not_depend_on_the_texts_next_to_it(texts):
+    together, apart = Templates(texts).canonical, [Templates([text]).canonical for text in texts]
+    for name in ("symbols", "values", "counts"):
+        assert np.array_equal(getattr(together, name), np.concatenate([getattr(one, name) for one in apart]))
+
+
+def test_a_name_or_number_stays_whole_where_a_text_is_cut(monkeypatch):
+    text = "so Mary Jane Smith ran two hundred km/h"
+    whole = Templates([text]).canonical
+    monkeypatch.setattr(templates, "_PIECE_CHARS", 1)
+    assert whole.counts == [5] and np.array_equal(Templates([text]).canonical.values, whole.values)
+
+
 def test_many_instances_of_one_template_are_one_item(spark, either_plan):
     def instance(no: int, second_name: str = "Ben") -> str:
         return TRIP.format("Ada", no, "km", second_name, no + 1, "km", "Ada", second_name, "Ada", no, "km")

@@ -21,11 +21,14 @@ from pyspark.sql.types import StructType
 from wearcast.llm import arrays
 from wearcast.llm.documents import boxed, row_key, text_bytes
 from wearcast.llm.frames import broadcast_if_small, look_up, salted_join, stored
-from wearcast.llm.templates import NUMBER, Templates
+from wearcast.llm.templates import Templates, Tokens
 
 # The bitmap has at most 2**27 bits, which is 16 MiB. A fuller one lets more windows through, but loses none.
 MAX_BITMAP_BITS = 27
-_ITEM_WINDOWS = "template long, hash long, item_place long, roles array<long>, n_tokens long, is_verbatim boolean"
+_ITEM_WINDOWS = (
+    "template long, hash long, item_place long, roles array<long>, "
+    "first_token long, last_token long, n_tokens long, is_verbatim boolean"
+)
 
 
 @dataclass(frozen=True)
@@ -99,22 +102,20 @@ def _leaks(matches: DataFrame, matching: Matching) -> DataFrame:
     described = matches.withColumns(
         {
             "shift": F.expr("place - item_place"),
-            "places": F.expr("sequence(item_place, item_place + size(roles) - 1)"),
+            "places": F.expr("sequence(first_token, last_token)"),
             "slots": F.expr("filter(arrays_zip(roles, tokens), slot -> slot.roles >= 0)"),
         }
     )
-    alignments = described.groupBy("profile", "template", "n_tokens", "shift").agg(
+    alignments = described.groupBy("profile", "template", "n_tokens", "is_verbatim", "shift").agg(
         F.expr("array_distinct(flatten(collect_set(places))) AS places"),
-        F.expr("array_distinct(flatten(collect_set(places) FILTER (WHERE is_verbatim))) AS verbatim_places"),
         F.expr("array_distinct(flatten(collect_set(slots))) AS slots"),
     )
     # Replacements are one-to-one if there are as many of them as there are values on either side.
     n_values = F.least(F.size(F.array_distinct("slots.roles")), F.size(F.array_distinct("slots.tokens")))
     is_consistent = F.size("slots") - n_values <= matching.max_conflicts * F.size("slots")
-    counted = F.when(is_consistent, F.col("places")).otherwise(F.col("verbatim_places"))
-    per_item = alignments.groupBy("profile", "template", "n_tokens").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_set(counted)))).alias("n_covered"),
-        F.size(F.array_distinct(F.flatten(F.collect_set("verbatim_places")))).alias("n_verbatim"),
+    per_item = alignments.where(is_consistent).groupBy("profile", "template", "n_tokens").agg(
+        F.expr("size(array_distinct(flatten(collect_set(places)))) AS n_covered"),
+        F.expr("size(flatten(collect_set(places) FILTER (WHERE is_verbatim))) AS n_verbatim"),
     )
     return (
         per_item.withColumn("coverage", F.col("n_covered") / F.col("n_tokens"))
@@ -126,29 +127,28 @@ def _leaks(matches: DataFrame, matching: Matching) -> DataFrame:
 def _with_template(items: DataFrame) -> DataFrame:
     def identify(batches):
         for chunk, templates in _templates(batches):
-            yield chunk.append_column("template", pa.array(templates.identities()))
+            yield chunk.append_column("template", pa.array(templates.canonical.identities()))
 
     return items.mapInArrow(identify, f"{items.schema.toDDL()}, template long")
 
 
 def _item_windows(items: DataFrame, matching: Matching) -> DataFrame:
-    """The items' windows that have enough words: verbatim, and if they have a slot also as a template."""
+    """The items' windows that have enough words: verbatim, and if they have a placeholder also as a template."""
     narrowest = max(1, min(matching.shortest_item, matching.window))
 
     def cut(batches):
         for chunk, templates in _templates(batches):
-            widths, is_slot = np.minimum(templates.counts, matching.window), templates.is_slot
-            verbatim = (True, templates.values, templates.symbols != NUMBER, np.full(len(is_slot), -1))
-            templated = (False, templates.symbols, ~is_slot, templates.roles())
-            for is_verbatim, symbols, is_word, roles in (verbatim, templated):
+            for is_verbatim, tokens in ((True, templates.plain), (False, templates.canonical)):
+                widths, roles = np.minimum(tokens.counts, matching.window), tokens.roles()
                 for width in np.unique(widths[widths >= narrowest]).tolist():
-                    starts = arrays.window_starts(templates.text_no, width)
-                    starts = starts[widths[templates.text_no[starts]] == width]
-                    n_words = is_word[starts[:, None] + np.arange(width)].sum(axis=1)
+                    starts = arrays.window_starts(tokens.text_no, width)
+                    starts = starts[widths[tokens.text_no[starts]] == width]
+                    n_words = tokens.n_words(starts, width)
                     starts = starts[(n_words >= matching.min_words) & (is_verbatim | (n_words < width))]
-                    hashes = arrays.RollingHash(symbols).of(starts, width)
-                    located = _window_columns(chunk["template"], templates, hashes, starts, width, roles)
-                    further = [templates.counts[templates.text_no[starts]], np.full(len(starts), is_verbatim)]
+                    hashes, text_no = arrays.RollingHash(tokens.symbols).of(starts, width), tokens.text_no[starts]
+                    located = _window_columns(chunk["template"], tokens, hashes, starts, width, roles)
+                    first, end = tokens.bounds[np.stack([starts, starts + width])] - templates.plain.firsts[text_no]
+                    further = [first, end - 1, templates.plain.counts[text_no], np.full(len(starts), is_verbatim)]
                     yield pa.record_batch([*located, *further], schema.names)
 
     schema = StructType.fromDDL(_ITEM_WINDOWS)
@@ -156,7 +156,10 @@ def _item_windows(items: DataFrame, matching: Matching) -> DataFrame:
 
 
 def _document_windows(docs: DataFrame, item_windows: DataFrame) -> DataFrame:
-    """The documents' windows, as templates and verbatim, whose hash may be among those of ``item_windows``."""
+    """The documents' windows, as templates and verbatim, whose hash may be among those of ``item_windows``.
+
+    A verbatim window has no slots to align and hence no place, so all its occurrences in a text are one hit.
+    """
     n_windows, widths = item_windows.agg(F.count("*"), F.collect_set(F.size("roles"))).first()
     bits = min(MAX_BITMAP_BITS, n_windows.bit_length() + 11)
     bitmap = docs.sparkSession.sparkContext.broadcast(_bitmap(item_windows, bits))
@@ -164,15 +167,19 @@ def _document_windows(docs: DataFrame, item_windows: DataFrame) -> DataFrame:
 
     def probe(batches):
         for chunk, templates in _templates(batches):
-            tokens = templates.values.view(np.int64)
-            for rolling in map(arrays.RollingHash, (templates.symbols, templates.values)):
+            for is_verbatim, tokens in ((True, templates.plain), (False, templates.canonical)):
+                rolling = arrays.RollingHash(tokens.symbols)
                 for width in widths:
-                    starts = arrays.window_starts(templates.text_no, width)
+                    starts = arrays.window_starts(tokens.text_no, width)
                     hashes = rolling.of(starts, width)
                     cells = (hashes >> np.uint64(64 - bits)).view(np.int64)
                     found = np.flatnonzero(bitmap.value[cells >> 6] >> (cells & 63) & 1)
-                    located = _window_columns(chunk["key"], templates, hashes[found], starts[found], width, tokens)
-                    yield pa.record_batch(located, ["key", "hash", "place", "tokens"])
+                    found = found[is_verbatim | (tokens.n_words(starts[found], width) < width)]
+                    keys, hashes, places, values = _window_columns(
+                        chunk["key"], tokens, hashes[found], starts[found], width, tokens.values.view(np.int64)
+                    )
+                    places = pa.nulls(len(found), pa.int64()) if is_verbatim else places
+                    yield pa.record_batch([keys, hashes, places, values], ["key", "hash", "place", "tokens"])
 
     return rows.mapInArrow(probe, f"{rows.select('key').schema.toDDL()}, hash long, place long, tokens array<long>")
 
@@ -192,9 +199,9 @@ def _templates(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBat
 
 
 def _window_columns(
-    owners: pa.Array, templates: Templates, hashes: np.ndarray, starts: np.ndarray, width: int, per_token: np.ndarray
+    owners: pa.Array, tokens: Tokens, hashes: np.ndarray, starts: np.ndarray, width: int, per_token: np.ndarray
 ) -> list:
     """For each window: the entry of ``owners`` for its text, its hash, its place there and its ``per_token`` values."""
-    text_no, offsets = templates.text_no[starts], np.arange(len(starts) + 1, dtype=np.int32) * width
+    text_no, offsets = tokens.text_no[starts], np.arange(len(starts) + 1, dtype=np.int32) * width
     values = pa.ListArray.from_arrays(offsets, per_token[starts[:, None] + np.arange(width)].ravel())
-    return [owners.take(text_no), hashes.view(np.int64), starts - templates.firsts[text_no], values]
+    return [owners.take(text_no), hashes.view(np.int64), starts - tokens.firsts[text_no], values]

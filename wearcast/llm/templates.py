@@ -2,6 +2,7 @@
 
 import unicodedata
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -9,7 +10,16 @@ import xxhash
 
 from wearcast.llm import arrays
 
-# Words that are units where they follow a number.
+# Words that are numbers wherever they stand.
+NUMBER_WORDS = """
+    zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen
+    eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion dozen
+"""
+# Words that change along with a name.
+PRONOUNS = "he him his himself she her hers herself"
+# Words that a unit can follow in place of a number.
+UNIT_CUES = "each every many per"
+# Words that are units where they follow a number or a cue.
 UNITS = """
     mm cm m km millimeter millimeters centimeter centimeters meter meters metre metres kilometer kilometers kilometre
     kilometres inch inches ft foot feet yard yards mile miles acre acres hectare hectares
@@ -25,63 +35,141 @@ OPENERS = """
     one she since so solve suppose that the their then there these they this to we what when where which while who why
     with you
 """
-NUMBER, NAME, UNIT = arrays.scramble(np.arange(1, 4))
+NUMBER, NAME, UNIT, PRONOUN = arrays.scramble(np.arange(1, 5))
 _OTHER, _LETTER, _DIGIT = range(3)
 _PIECE_CHARS = 2**18
 
 
-class Templates:
-    """The tokens of several texts, end to end. A token is a run of letters or a number; case and punctuation are lost.
+@dataclass(frozen=True)
+class Tokens:
+    """The tokens of several texts, end to end.
 
     Attributes:
-        values: the hash of each token.
-        symbols: the same, but ``NUMBER``, ``NAME`` (a capitalised word) or ``UNIT`` where the token is a *slot*.
+        symbols: what each token is matched by, a hash of its own or a placeholder.
+        values: the same, except in a *slot*, where it is the hash of the number, name or unit that stood there.
+        is_word: whether the token is neither a placeholder nor a number.
         text_no: the text that each token belongs to.
-        counts, firsts: each text's number of tokens, and the place of its first.
+        bounds: the place of each token's start among the plain tokens, and lastly their number.
+        counts: each text's number of tokens.
     """
 
-    def __init__(self, texts: Sequence[str]):
-        starts, self.values, is_number, is_capitalised = map(np.concatenate, zip(*_in_pieces("\n".join(texts))))
-        self.text_no = np.searchsorted(np.cumsum([len(text) + 1 for text in texts]), starts, side="right")
-        self.counts = np.bincount(self.text_no, minlength=len(texts))
-        self.firsts = np.cumsum(self.counts) - self.counts
-
-        capitalised = np.flatnonzero(is_capitalised)
-        after_number = np.flatnonzero(is_number[:-1] & (self.text_no[:-1] == self.text_no[1:])) + 1
-        self.symbols = np.where(is_number, NUMBER, self.values)
-        self.symbols[capitalised[~np.isin(self.values[capitalised], _tokenise(OPENERS)[1])]] = NAME
-        self.symbols[after_number[np.isin(self.values[after_number], _tokenise(UNITS)[1])]] = UNIT
+    symbols: np.ndarray
+    values: np.ndarray
+    is_word: np.ndarray
+    text_no: np.ndarray
+    bounds: np.ndarray
+    counts: np.ndarray
 
     @property
-    def is_slot(self) -> np.ndarray:
-        return self.symbols != self.values
+    def firsts(self) -> np.ndarray:
+        """The place of each text's first token."""
+        return np.cumsum(self.counts) - self.counts
+
+    def n_words(self, starts: np.ndarray, width: int) -> np.ndarray:
+        return self.is_word[starts[:, None] + np.arange(width)].sum(axis=1)
 
     def roles(self) -> np.ndarray:
         """For each slot, the number of its value among its text's slot values in order of appearance; else -1."""
-        roles, is_slot = np.full(len(self.values), -1), self.is_slot
+        roles, is_slot = np.full(len(self.values), -1), self.symbols != self.values
         for first, count in zip(self.firsts, self.counts):
             slots = first + np.flatnonzero(is_slot[first : first + count])
             roles[slots] = pd.factorize(self.values[slots])[0]
         return roles
 
     def identities(self) -> np.ndarray:
-        """A hash of each text that is equal for texts that differ only by a consistent change of their slots."""
-        described = np.split(np.column_stack([self.symbols.view(np.int64), self.roles()]), self.firsts[1:])
+        """A hash of each text that a consistent change of its slots to values of as many tokens leaves as it is."""
+        columns = [self.symbols.view(np.int64), self.roles(), np.diff(self.bounds)]
+        described = np.split(np.column_stack(columns), self.firsts[1:])
         return np.array([xxhash.xxh3_64_intdigest(own.tobytes()) for own in described], np.uint64).view(np.int64)
 
 
+class Templates:
+    """Several texts in two forms. Case and punctuation are lost in both.
+
+    Attributes:
+        plain: a token for each run of letters and each number in digits.
+        canonical: the same with one placeholder for each number, name, unit and pronoun, however many tokens it has:
+            "twenty-five", "3/4", "Mary Jane" and "km/h" give one each.
+    """
+
+    def __init__(self, texts: Sequence[str]):
+        starts, values, in_digits, is_capitalised, joiners = map(np.concatenate, zip(*_in_pieces("\n".join(texts))))
+        text_no = np.searchsorted(np.cumsum([len(text) + 1 for text in texts]), starts, side="right")
+        symbols = _with_placeholders(values, text_no, in_digits, is_capitalised, joiners)
+        every_place, counts = np.arange(len(values) + 1), np.bincount(text_no, minlength=len(texts))
+        self.plain = Tokens(values, values, symbols != NUMBER, text_no, every_place, counts)
+
+        is_joined = np.where(in_digits | (symbols == UNIT), _is_one_of(joiners, "/:"), _is_one_of(joiners, " -"))
+        heads = np.flatnonzero(~is_joined | (symbols == values) | (symbols != np.roll(symbols, 1)))
+        bounds, counts = np.append(heads, len(values)), np.bincount(text_no[heads], minlength=len(texts))
+        held = np.where(symbols[heads] == PRONOUN, PRONOUN, _whole_values(values, symbols == NAME, text_no, bounds))
+        self.canonical = Tokens(symbols[heads], held, (symbols == values)[heads], text_no[heads], bounds, counts)
+
+
+def _with_placeholders(
+    values: np.ndarray, text_no: np.ndarray, in_digits: np.ndarray, is_capitalised: np.ndarray, joiners: np.ndarray
+) -> np.ndarray:
+    def listed_in(words: str, among: np.ndarray) -> np.ndarray:
+        found = among.copy()
+        found[among] = np.isin(values[among], _tokenise(words)[1])
+        return found
+
+    def following(chosen: np.ndarray) -> np.ndarray:
+        return np.roll(chosen, 1) & (np.diff(text_no, prepend=-1) == 0)
+
+    is_number = in_digits | listed_in(NUMBER_WORDS, ~in_digits)
+    is_unit = listed_in(UNITS, following(is_number | listed_in(UNIT_CUES, ~in_digits)))
+    is_unit |= listed_in(UNITS, following(is_unit) & _is_one_of(joiners, "/"))
+    is_name = is_capitalised & ~listed_in(OPENERS, is_capitalised)
+    kinds = {NUMBER: is_number, UNIT: is_unit, PRONOUN: listed_in(PRONOUNS, ~in_digits), NAME: is_name}
+    return np.select(list(kinds.values()), list(kinds), values)
+
+
+def _whole_values(values: np.ndarray, is_name: np.ndarray, text_no: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """One hash for each stretch of tokens between ``bounds``.
+
+    A name of several words takes the hash of that word which stands alone nearest to it in its text, if one does. So
+    "Mary Smith" and a later "Mary" are one person, while "Mary Smith" and "Tom Smith" are two.
+    """
+    lengths, n = np.diff(bounds), len(values)
+    whole, longer = values[bounds[:-1]], np.flatnonzero(lengths > 1)
+    is_part, owners = np.repeat(lengths > 1, lengths), np.repeat(longer, lengths[longer])
+    whole[longer] = arrays.RollingHash(values[is_part]).of(arrays.run_starts(owners), lengths[longer])
+
+    # On this scale, mentions lie less than n apart exactly if they are of one word in one text.
+    names = np.flatnonzero(is_name)
+    marks = pd.factorize(values[names] ^ arrays.scramble(text_no[names]))[0] * 2 * n + names
+    parts, owners = marks[is_part[names]], owners[is_name[is_part]]
+    alone = np.concatenate([[-n], np.sort(marks[~is_part[names]]), [2 * n * n]])
+    after = np.searchsorted(alone, parts)
+    distances = np.minimum(alone[after] - parts, parts - alone[after - 1])
+    nearest = np.lexsort((distances, owners))[arrays.run_starts(owners)]
+    nearest = nearest[distances[nearest] < n]
+    whole[owners[nearest]] = values[is_part & is_name][nearest]
+    return whole
+
+
+def _is_one_of(points: np.ndarray, characters: str) -> np.ndarray:
+    return np.isin(points, list(map(ord, characters)))
+
+
 def _in_pieces(text: str) -> Iterator[tuple[np.ndarray, ...]]:
     """``_tokenise`` takes several longs per character, so a long text is cut at spaces, which end tokens anyway."""
     start = 0
     while start >= 0:
-        end = text.find(" ", start + _PIECE_CHARS)
-        offsets, *rest = _tokenise(text[start : end if end >= 0 else None])
-        yield offsets + start, *rest
+        # One character before the cut tells whether the next token has a joiner.
+        lead_in, end = max(0, start - 1), text.find(" ", start + _PIECE_CHARS)
+        offsets, *rest = _tokenise(text[lead_in : end if end >= 0 else None])
+        first = np.searchsorted(offsets, start - lead_in)
+        yield offsets[first:] + lead_in, *(column[first:] for column in rest)
         start = end
 
 
-def _tokenise(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Each token's offset and hash, whether it is a number, and whether it is capitalised."""
+def _tokenise(text: str) -> tuple[np.ndarray, ...]:
+    """Each token's offset and hash, whether it is in digits, whether it is capitalised, and its joiner.
+
+    The *joiner* is the character between the token and the one before, or 0 if there are several.
+    """
     points = np.frombuffer(f"{text}\n".encode("utf-32-le"), "<u4").astype(np.intp)
     present = np.flatnonzero(np.bincount(points))
     characters = [chr(point) for point in present.tolist()]
@@ -101,7 +189,8 @@ def _tokenise(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
     lowered = table(arrays.scramble(np.array([ord(character.lower()[0]) for character in characters])), np.uint64)
     is_upper = table([character.isupper() for character in characters], bool)
     hashes = arrays.scramble(arrays.RollingHash(lowered[points]).of(starts, lengths))
-    return starts, hashes, classes[starts] == _DIGIT, is_upper[points[starts]] & ~is_upper[points[starts + 1]]
+    joiners = np.where(classes.take(starts - 2, mode="wrap") != _OTHER, points[starts - 1], 0)
+    return starts, hashes, classes[starts] == _DIGIT, is_upper[points[starts]] & ~is_upper[points[starts + 1]], joiners
 
 
 def _character_class(character: str) -> int:
