@@ -9,7 +9,7 @@ import pytest
 from tests.helpers import table
 from tests.llm.corpus import awkward_texts, by_id, documents, given_texts, prose, unordered, with_clashing_columns
 from wearcast.llm import queries
-from wearcast.llm.personal_data import Bootstrapping, find_personal_data
+from wearcast.llm.personal_data import Bootstrapping, find_personal_data, mask_personal_data
 
 
 def digits(value: str) -> list[int]:
@@ -114,5 +114,21 @@ def test_repeated_and_null_ids(spark):
     assert found == [(1, [0]), (1, [0]), (1, [3]), (1, []), (None, [0]), (None, [])]
 
 
+def test_masking_changes_nothing_but_the_spans(spark):
+    cases = {
+        "😀 a@b.c, é 1.2.3.4": "😀 <email>, é <ip>",
+        "\ufeffa@b.c\ufeff!": "\ufeff<email>\ufeff!",
+        "to x@1.2.3.4.org or +4222222222222.": "to <email> or <phone>.",
+        "file KD-4000-X, not KD-4001-X": "file <identifier>, not KD-4001-X",
+        "é x@y.z " * 20_000: "é <email> " * 20_000,
+        **{text: text for text in (None, "", "999.1.2.3")},
+    }
+    docs = with_clashing_columns(documents(spark, list(cases) * 2, ids=[1, None] * len(cases)))
+    masked = mask_personal_data(docs, examples=table(spark, "value string", [("KD-4000-X",)]))
+    assert masked.dtypes == docs.dtypes
+    assert unordered(masked) == sorted(((no, cases[text], *rest) for no, text, *rest in docs.collect()), key=repr)
+
+
 def test_an_empty_table(spark):
+    assert mask_personal_data(documents(spark, [])).collect() == []
     assert find_personal_data(documents(spark, [])).collect() == []

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wearcast.llm.documents import row_key, whole_text
+from wearcast.llm.documents import boxed, row_key, whole_text
 from wearcast.llm.frames import look_up, stored
 from wearcast.operators.keys import probably_among
 
@@ -65,25 +65,62 @@ def find_personal_data(
     A text without personal data, such as a null one, has no spans. Rows get the spans of their own text, whether or not
     their id is null or repeated.
     """
-    mentions = stored(_mentions(docs))
-    seeds = mentions.where("is_seed").withColumn("confidence", F.lit(1.0))
-    values = seeds.select("value") if examples is None else seeds.select("value").union(examples.select("value"))
-    known = _bootstrap(_graph(docs, mentions, bootstrapping), values, bootstrapping)
-    discovered = look_up(mentions.where("NOT is_seed"), known, ["value"], "key")
-
-    ordered = F.array_sort(F.collect_list(F.struct("kind_no", "start", "end", "confidence")))
-    per_row = seeds.unionByName(discovered).groupBy("key").agg(ordered.alias("found"))
     spans = F.transform(
         F.coalesce("found", F.array()),
         lambda span: F.struct(
-            F.lit(list(KINDS))[span["kind_no"]].alias("kind"),
-            *(span[name].alias(name) for name in ("start", "end", "confidence")),
+            _kind(span).alias("kind"), *(span[name].alias(name) for name in ("start", "end", "confidence"))
         ),
     )
+    ordered = F.array_sort(F.collect_list(F.struct("kind_no", "start", "end", "confidence")))
+    per_row = _spans(docs, bootstrapping, examples).groupBy("key").agg(ordered.alias("found"))
     rows = docs.select(row_key().alias("key"), "doc_id")
     return rows.join(per_row, "key", "left").select("doc_id", spans.alias("spans"))
 
 
+def mask_personal_data(
+    docs: DataFrame, bootstrapping: Bootstrapping = Bootstrapping(), examples: DataFrame | None = None
+) -> DataFrame:
+    """All rows and columns of ``docs``, with what ``find_personal_data`` finds replaced by its kind, as in ``<email>``.
+
+    Spans that overlap give one mask, that of the first. A text without any, such as a null one, stays as it is.
+    """
+    in_order = Window.partitionBy("key").orderBy("start", "kind_no").rowsBetween(Window.unboundedPreceding, -1)
+    spans = _spans(docs, bootstrapping, examples).withColumn("reach", F.coalesce(F.max("end").over(in_order), F.lit(0)))
+    per_row = spans.groupBy("key").agg(
+        F.expr("array_sort(collect_list(struct(reach, start, kind_no)) FILTER (WHERE start >= reach)) AS masks"),
+        F.max("end").alias("tail"),
+    )
+
+    def masked(points: Column) -> Column:
+        def piece(start: Column, end: Column) -> Column:
+            # The decoder drops a byte-order mark at the very start, so it is given one that is not the text's own.
+            own = F.substring(points, 4 * start + 1, 4 * (end - start))
+            return F.decode(F.concat(F.unhex(F.lit("0000FEFF")), own), "UTF-32")
+
+        def up_to(mask: Column) -> Column:
+            return F.concat(piece(mask["reach"], mask["start"]), F.lit("<"), _kind(mask), F.lit(">"))
+
+        return F.concat(F.array_join(F.transform("masks", up_to), ""), piece(F.col("tail"), F.length("row.text")))
+
+    # With four bytes per code point, a piece costs only its own length. The one-element array encodes a text just once.
+    text = F.when(F.col("masks").isNotNull(), F.transform(F.array(F.encode("row.text", "UTF-32")), masked)[0])
+    row = F.col("row").withField("text", text.otherwise(F.col("row.text")))
+    return boxed(docs).join(per_row.hint("merge"), "key", "left").select(row.alias("row")).select("row.*")
+
+
+def _kind(span: Column) -> Column:
+    return F.lit(list(KINDS))[span["kind_no"]]
+
+
+def _spans(docs: DataFrame, bootstrapping: Bootstrapping, examples: DataFrame | None) -> DataFrame:
+    """The mentions that are seeds or were discovered, each with its ``confidence``."""
+    mentions = stored(_mentions(docs))
+    seeds = mentions.where("is_seed").withColumn("confidence", F.lit(1.0))
+    values = seeds.select("value") if examples is None else seeds.select("value").union(examples.select("value"))
+    known = _bootstrap(_graph(docs, mentions, bootstrapping), values, bootstrapping)
+    return seeds.unionByName(look_up(mentions.where("NOT is_seed"), known, ["value"], "key"))
+
+
 def _by_kind(per_kind: dict[str, Column]) -> Column:
     return F.coalesce(*(F.when(F.col("kind_no") == KINDS.index(kind), value) for kind, value in per_kind.items()))
 
