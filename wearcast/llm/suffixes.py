@@ -185,7 +185,7 @@ def _send_runs(suffixes: Iterable[Suffix], ranges: _Ranges, outbox: blocks.Outbo
     def flush():
         ordered = sorted(run.values(), key=lambda suffix: suffix[0])
         run.clear()
-        yield outbox.forward(ranges.of(ordered), lambda places: _write_run([ordered[place] for place in places.tolist()]))
+        yield outbox.forward(ranges.of(ordered), lambda rows: _write_run([ordered[row] for row in rows.tolist()]))
         yield outbox.reply(*_merged_spans(*np.array(repeats, np.int64).reshape(-1, 4).T))
         repeats.clear()
 
