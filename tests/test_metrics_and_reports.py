@@ -14,6 +14,13 @@ def six_scores(spark):
     return metrics.tally(table(spark, SCORES, [(0.9, 1), (0.8, 0), (0.8, 1), (0.6, 0), (0.4, 1), (0.1, 0)]))
 
 
+def test_dearer_misses_lower_the_cheapest_threshold(six_scores):
+    # At a cost of 2, the thresholds 0.9, 0.8 and 0.4 all save 1.
+    assert [metrics.cheapest_threshold(six_scores, 1, miss_cost) for miss_cost in (1, 2, 10)] == [None, 0.9, 0.4]
+    priced = metrics.policy_costs(six_scores, {"high": 0.8, "low": 0.4, "none": None}, 1, 10)
+    assert rows(priced) == [("high", 0.8, 3, 1, 13), ("low", 0.4, 5, 0, 5), ("none", None, 0, 3, 30)]
+
+
 def test_the_deal_does_not_restart_per_label(spark):
     vehicles = table(spark, "vehicle_id bigint, label int", [(no, int(no in (5, 12))) for no in range(1, 21)])
     dealt = splits.assign_splits(vehicles)

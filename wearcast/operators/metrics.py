@@ -5,7 +5,7 @@ once and can be filtered to serve several metrics. Tied scores always enter toge
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
@@ -53,6 +53,29 @@ def tune_threshold(tallied: DataFrame) -> float | None:
     return best.threshold if best else None
 
 
+def cheapest_threshold(tallied: DataFrame, alarm_cost: float, miss_cost: float) -> float | None:
+    """The threshold at which alarms and missed positives cost least, the highest on ties; None if no alarm pays."""
+    saving = F.col("tp") * miss_cost - (F.col("tp") + F.col("fp")) * alarm_cost
+    best = alarm_counts(tallied).where(saving > 0).orderBy(saving.desc(), F.desc("risk")).first()
+    return best.risk if best else None
+
+
+def policy_costs(
+    tallied: DataFrame, thresholds: Mapping[str, float | None], alarm_cost: float, miss_cost: float
+) -> DataFrame:
+    """``n_flagged``, ``n_missed`` and ``cost`` of each ``policy``, a named ``threshold``. None flags nothing."""
+    policies = F.map_from_arrays(F.lit(list(thresholds)), F.lit(list(thresholds.values())).cast("array<double>"))
+    counted = (
+        tallied.select("*", F.explode(policies).alias("policy", "threshold"))
+        .groupBy("policy", "threshold")
+        .agg(
+            F.expr("sum(if(risk >= threshold, positives + negatives, 0)) AS n_flagged"),
+            F.expr("sum(if(risk >= threshold, 0, positives)) AS n_missed"),
+        )
+    )
+    return counted.withColumn("cost", F.col("n_flagged") * float(alarm_cost) + F.col("n_missed") * float(miss_cost))
+
+
 def tuned_on_validation(scores: DataFrame) -> tuple[DataFrame, float | None]:
     """For scores with a ``split``: the tally of the test scores, and the best threshold on the validation scores."""
     tallied = tally(scores.where("split != 'train'"), by=["split"])

@@ -100,9 +100,7 @@ def risk_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vehicle_level_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune and evaluate on each vehicle's mean risk, so that vehicles with many readouts do not dominate."""
-    vehicles = scores.labelled_vehicles(*logged(spark, data_dir)).selectExpr("vehicle_id", "label", "mean_risk AS risk")
-    dealt = splits.assign_splits(checkpointed(vehicles))
-    return metrics.alarm_quality(*metrics.tuned_on_validation(dealt)).selectExpr(
+    return metrics.alarm_quality(*metrics.tuned_on_validation(_vehicle_scores(spark, data_dir))).selectExpr(
         "threshold",
         "n_scores AS n_vehicles",
         "n_positive AS n_repaired",
@@ -114,6 +112,20 @@ def vehicle_level_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def inspection_policy_costs(
+    spark: SparkSession, data_dir: str, inspection_cost: float = 1.0, breakdown_cost: float = 20.0
+) -> DataFrame:
+    """Price four inspection policies on the test vehicles: none, all, by the best F1 and by the lowest cost.
+
+    F1 treats a needless inspection and a missed breakdown alike, although one costs far more. Vehicles are judged by
+    their mean risk, and both thresholds are tuned on validation vehicles. A null threshold inspects no vehicle.
+    """
+    tallied = metrics.tally(_vehicle_scores(spark, data_dir).where("split != 'train'"), by=["split"])
+    validation, costs = splits.in_split(tallied, "validation"), (inspection_cost, breakdown_cost)
+    tuned = {"best_f1": metrics.tune_threshold(validation), "cheapest": metrics.cheapest_threshold(validation, *costs)}
+    return metrics.policy_costs(splits.in_split(tallied, "test"), {"none": None, "all": 0.0, **tuned}, *costs)
+
+
 def metrics_by_specification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure ranking quality within every specification value, to find vehicle types that the model serves badly.
 
@@ -140,6 +152,12 @@ def alarm_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return warned.withColumn("lead_time", F.expr("repair_time_step - first_alarm_time_step"))
 
 
+def _vehicle_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One score per vehicle, its mean risk, with its ``label`` and ``split``."""
+    vehicles = scores.labelled_vehicles(*logged(spark, data_dir)).selectExpr("vehicle_id", "label", "mean_risk AS risk")
+    return splits.assign_splits(checkpointed(vehicles))
+
+
 def _validation_tally(risk_log: DataFrame, outcomes: DataFrame) -> DataFrame:
     return metrics.tally(splits.in_split(scores.split_scores(risk_log, outcomes), "validation"))
 

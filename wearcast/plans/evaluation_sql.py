@@ -90,9 +90,26 @@ SELECT round_even(100 * recall, 0)::INT AS caught_per_100,
 FROM ({METRICS_RECORD})
 """
 
+_VEHICLE_SCORES = f"SELECT split, label, avg(risk) AS risk FROM ({SCORES}) GROUP BY vehicle_id, split, label"
+
 VEHICLE_LEVEL_METRICS = f"""
 SELECT threshold, n AS n_vehicles, n_positive AS n_repaired, n_flagged, precision, recall, pr_auc, base_rate
-FROM ({_test_quality(f"SELECT split, label, avg(risk) AS risk FROM ({SCORES}) GROUP BY vehicle_id, split, label")})
+FROM ({_test_quality(_VEHICLE_SCORES)})
+"""
+
+INSPECTION_POLICY_COSTS = f"""
+WITH cheapest AS (
+    SELECT risk AS threshold, 20 * tp - (tp + fp) AS saving FROM ({_with_precision(_VEHICLE_SCORES, "split")})
+    WHERE split = 'validation' AND saving > 0 ORDER BY saving DESC, threshold DESC LIMIT 1
+), best_f1 AS ({_best_f1(_VEHICLE_SCORES)}), judged AS (
+    SELECT label, risk, unnest(['none', 'all', 'best_f1', 'cheapest']) AS policy,
+        unnest([NULL, 0, (SELECT threshold FROM best_f1), (SELECT threshold FROM cheapest)]) AS threshold
+    FROM ({_VEHICLE_SCORES}) WHERE split = 'test'
+)
+SELECT policy, threshold, count(*) FILTER (risk >= threshold) AS n_flagged,
+    count(*) FILTER (label = 1 AND (risk >= threshold) IS NOT TRUE) AS n_missed,
+    (n_flagged + 20 * n_missed)::DOUBLE AS cost
+FROM judged GROUP BY policy, threshold
 """
 
 _SEGMENT_SCORES = f"""
