@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.helpers import frame, table
 from tests.llm.corpus import awkward_texts, documents, given_texts, unordered, with_clashing_columns, words
 from wearcast.llm import mixing, queries
+from wearcast.llm.frames import stored
 from wearcast.llm.mixing import Recipe, cycling_weights, mix, plan_mix
 
 
@@ -84,6 +85,20 @@ def test_the_mix_repeats_rows_as_planned_however_they_are_partitioned(uneven):
     assert Counter(row.doc_id for row in mixed.collect()) == planned
 
 
+def test_the_mix_does_not_shuffle_the_texts(uneven, capsys):
+    docs = stored(uneven)
+    mix(docs, cycling_weights(docs)).explain()
+    plan = capsys.readouterr().out
+    assert "text#" in plan and " Exchange " not in plan
+
+
+def test_a_sample_that_ends_among_equal_rows_takes_only_as_many_as_it_needs(spark, either_plan, slice_rows):
+    slice_rows(20)
+    docs = documents(spark, ["w w"] * 200, [7] * 100 + [None] * 100, ["a"] * 100 + [None] * 100)
+    weights = table(spark, "source string, weight double", [("a", 3), (None, 17)])
+    assert Counter(row.source for row in mix(docs, weights).collect()) == {"a": 30, None: 170}
+
+
 def test_sources_without_a_usable_weight_get_nothing(spark):
     docs = documents(spark, ["w w"] * 5, sources=list("abcde"))
     weights = table(spark, "source string, weight double", [("a", 1), ("b", 0), ("c", None), ("d", float("nan"))])

@@ -7,6 +7,9 @@ unit of the budget, so a source misses its target by half a document at most.
 
 No source is sorted as a whole. Ranks fall into bins, and a document's place follows from the sizes of the earlier bins
 and its place in its own. With the square root of a source's documents as its number of bins, both steps stay small.
+
+Only ids and sizes are ranked. That gives each source a *cut*, the first place that its sample leaves out, and the texts
+are compared with the cut where they lie, without a shuffle.
 """
 
 from collections.abc import Callable, Sequence
@@ -19,6 +22,8 @@ from wearcast.llm.documents import row_key, word_count
 from wearcast.llm.frames import look_up, stored
 from wearcast.operators.slices import numbered, running_totals
 
+_ORDER_IN_BIN = ["rank", "doc_id", "size"]
+
 
 def prefer_longer(size: Column) -> Column:
     """Rises from 0 for an empty text, through one half at a size of 100, towards 1."""
@@ -62,16 +67,29 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe | None = None)
     """
     recipe = recipe or Recipe()
     measured = stored(_measured(docs, recipe).drop("row"))
-    drawn = _drawn(measured, measured, weights, recipe).withColumn("taken", F.col("size") * F.col("n_copies"))
+    drawn = _drawn(measured, _quotas(measured, weights, recipe)).withColumn("taken", F.col("size") * F.col("n_copies"))
     return drawn.select("doc_id", "size", "source_size", "target", "taken", "group.source", "n_copies", "inclusion")
 
 
 def mix(docs: DataFrame, weights: DataFrame, recipe: Recipe | None = None) -> DataFrame:
-    """The rows of ``docs`` with all their columns, each as often as ``plan_mix`` says."""
+    """The rows of ``docs`` with all their columns, each as often as ``plan_mix`` says.
+
+    Rows with one id, text and source tie. If the sample ends among them, as many are taken as the plan says.
+    """
     recipe = recipe or Recipe()
     rows = _measured(docs, recipe)
-    drawn = _drawn(rows, stored(rows.drop("row")), weights, recipe)
-    return drawn.select("row", F.explode(F.array_repeat(F.lit(0), F.col("n_copies").cast("int")))).select("row.*")
+    measured = stored(rows.drop("row"))
+    quotas = _quotas(measured, weights, recipe)
+    cuts = stored(quotas.join(_cuts(_drawn(measured, quotas)), "group", "left"))
+
+    ranked = _ranked(rows, cuts).withColumn("place", F.struct("bin", *_ORDER_IN_BIN))
+    n_copies = F.expr("int(whole) + int(cut IS NULL OR place < cut.place)")
+    mixed = ranked.select("row", F.explode(F.array_repeat(F.lit(0), n_copies))).select("row.*")
+    if cuts.where("cut.n_sampled > 0").isEmpty():
+        return mixed
+    tied = ranked.where("cut.n_sampled > 0 AND place = cut.place")
+    tied = stored(tied.selectExpr("row", "xxhash64(group) AS tie", "monotonically_increasing_id() AS serial", "cut"))
+    return mixed.union(numbered(tied, ["tie"], ["serial"], "turn").where("turn < cut.n_sampled").select("row.*"))
 
 
 def _measured(docs: DataFrame, recipe: Recipe) -> DataFrame:
@@ -140,14 +158,23 @@ def _ranked(rows: DataFrame, quotas: DataFrame) -> DataFrame:
     )
 
 
-def _drawn(rows: DataFrame, measured: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
-    """Add ``n_copies`` to ``rows``, of which ``measured`` is a stored, narrow copy."""
-    quotas = _quotas(measured, weights, recipe)
+def _drawn(measured: DataFrame, quotas: DataFrame) -> DataFrame:
+    """Add ``is_sampled`` and ``n_copies`` to the ``_ranked`` rows."""
     bins = _ranked(measured, quotas).groupBy("group", "bin").agg(F.sum("size").alias("size"))
     earlier_bins = F.sum("size").over(Window.partitionBy("group").orderBy("bin")) - F.col("size")
     offsets = bins.select("group", "bin", earlier_bins.alias("offset"))
 
-    so_far = Window.partitionBy("group", "bin").orderBy("rank", "doc_id", "size")
+    so_far = Window.partitionBy("group", "bin").orderBy(*_ORDER_IN_BIN)
     middle = F.col("offset") + F.sum("size").over(so_far.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size") / 2
-    placed = _ranked(rows, quotas).join(offsets.hint("merge"), ["group", "bin"])
-    return placed.withColumn("n_copies", F.col("whole") + (middle < F.col("rest")).cast("long"))
+    placed = _ranked(measured, quotas).join(offsets.hint("merge"), ["group", "bin"])
+    sampled = placed.withColumn("is_sampled", middle < F.col("rest"))
+    return sampled.withColumn("n_copies", F.col("whole") + F.col("is_sampled").cast("long"))
+
+
+def _cuts(drawn: DataFrame) -> DataFrame:
+    """For each source that leaves a row out, its ``cut``: the first such ``place``, and ``n_sampled`` rows there."""
+    places = drawn.groupBy("group", "bin", *_ORDER_IN_BIN).agg(
+        F.count_if("is_sampled").alias("n_sampled"), F.count("*").alias("n_rows")
+    )
+    cut = F.struct(F.struct("bin", *_ORDER_IN_BIN).alias("place"), "n_sampled")
+    return places.where("n_sampled < n_rows").groupBy("group").agg(F.min(cut).alias("cut"))
