@@ -18,10 +18,10 @@ def ids(spark, values):
     return table(spark, "doc_id bigint", zip(values))
 
 
-def brute_force(texts: dict, target: set, min_share: float = 1e-6, prior: float = 1000.0) -> dict:
+def brute_force(texts: dict, target: set, prior: float = 1000.0) -> dict:
     tokens = {doc_id: [*(text or "").encode().lower().split(), END] for doc_id, text in texts.items()}
     in_target = Counter(token for doc_id in target & set(texts) for token in tokens[doc_id])
-    vocabulary = {token for token, n in in_target.items() if n >= max(2, min_share * in_target.total())}
+    vocabulary = {token for token, n in in_target.items() if n >= 2}
     entries = {doc_id: [token if token in vocabulary else None for token in tokens[doc_id]] for doc_id in texts}
     pairs = {doc_id: list(zip([sequence[-1], *sequence], sequence)) for doc_id, sequence in entries.items()}
 
@@ -51,7 +51,22 @@ def test_awkward_texts(spark, either_plan):
     texts, target = awkward_texts(), {0, 7, 9, 13, 14, 26, 999}
     docs = with_clashing_columns(documents(spark, texts))
     scores = cross_entropy_difference(docs, ids(spark, [*target, 7, None]), min_share=0.001, prior=3.0)
-    assert_matches(scores, brute_force(dict(enumerate(texts)), target, 0.001, 3.0))
+    assert_matches(scores, brute_force(dict(enumerate(texts)), target, 3.0))
+
+
+def test_a_word_seen_twice_in_a_large_target_is_told_from_junk(spark):
+    # Made-up texts: the target has over two million tokens, two of which are the word in question.
+    texts = ["the gasket", "the xqzzy", "the gasket and the gasket", *["the road " * 70_000] * 15]
+    scores = by_id(cross_entropy_difference(documents(spark, texts), ids(spark, range(2, 18))), "target_loss")
+    assert scores[0] != scores[1]
+
+
+@pytest.mark.parametrize("min_share", [0.001, 1.0])
+def test_scores_do_not_depend_on_which_words_are_broadcast(spark, min_share):
+    texts = [*awkward_texts(), *["a common pair"] * 25]
+    docs, target = documents(spark, texts, ids=[no % 50 for no in range(len(texts))]), ids(spark, range(0, 50, 2))
+    scores = cross_entropy_difference(docs, target, min_share=min_share, sample_fraction=1.0)
+    assert unordered(scores) == unordered(cross_entropy_difference(docs, target))
 
 
 def test_the_given_documents_whichever_pairs_are_broadcast(spark, small_corpus):

@@ -2,20 +2,20 @@
 
 A target model is counted on chosen documents and a background model on all. The two are matched, so that only their
 training text tells them apart. They are bigram models with the same smoothing, over one vocabulary in which a single
-entry stands for all words that are rare in the target. The background's counts are scaled to the target's size, which
-is what a sample of that size would give on average:
+entry stands for all words that the target has less than twice. The background's counts are scaled to the target's size,
+which is what a sample of that size would give on average:
 
     P(w)     = (count(w) + 1) / (tokens + size of the vocabulary)
     P(w | v) = (count(v w) + prior * P(w)) / (count(v) + prior)
 
 A document's own pairs are left out of the second line when it is scored, so it earns nothing by having been counted.
 
-Word counts are bounded and broadcast. Pair counts grow with the corpus, so the pairs of all documents are shuffled to
-buckets, counted there, and their share of the loss is sent back. Only the most common pairs, which would swamp a
-bucket, are counted beforehand and broadcast; the scores do not depend on which those are.
+The vocabulary grows with the corpus, so only its frequent words are broadcast. The others are joined by their hash to
+the documents that have them. The pairs of all documents are shuffled to buckets, counted there, and their share of the
+loss is sent back. Only the most common pairs, which would swamp a bucket, are counted beforehand and broadcast. The
+scores do not depend on which words or pairs are broadcast.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,13 +23,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearcast.llm import arrays, blocks
 from wearcast.llm.documents import id_and_bytes
 from wearcast.llm.frames import fits_broadcast, stored
 
+MIN_OCCURRENCES = 2
 MAX_COMMON_PAIRS = 2**20
 # No UTF-8 text holds this byte, so the mark that ends each text is no one's word.
 _END_MARK = b" \xff"
@@ -38,6 +39,7 @@ _COMMON_IN_SAMPLE = 20
 # Losses are summed as whole multiples of this, so that the order of summation cannot change a score.
 _LOSS_UNIT = 2.0**-20
 _COUNTS = "key long, target long, background long"
+_ATTACHED = "array<struct<entry: long, key: long, target: long, background: long>>"
 
 
 def cross_entropy_difference(
@@ -58,21 +60,17 @@ def cross_entropy_difference(
 
     Args:
         target_ids: a table with ``doc_id``. To aim at texts from elsewhere, add them to ``docs`` first.
-        min_share: a word has its own entry if it occurs twice and makes up this share of the target. That limits the
-            vocabulary to ``1 / min_share`` words at any size of corpus.
+        min_share: a word is broadcast if it makes up this share of the corpus, so ``1 / min_share`` words are at most.
+            It has no effect on the scores.
         prior: the weight of a word's overall probability in each context, in tokens.
         sample_fraction: the share of documents in which to look for common pairs.
     """
     if min_share <= 0 or prior <= 0:
         raise ValueError("min_share and prior must be positive")
     spark = docs.sparkSession
-    identified = id_and_bytes(docs).where("doc_id IS NOT NULL")
-    rows = _with_membership(identified, target_ids)
-
-    words, word_counts = _count_words(rows, min_share)
-    vocabulary = spark.sparkContext.broadcast((pd.Index(words), word_counts))
-    models = _Models(vocabulary, prior)
-    common = spark.sparkContext.broadcast(_count_common_pairs(rows, identified.sample(sample_fraction, 0), models))
+    rows = _with_membership(id_and_bytes(docs).where("doc_id IS NOT NULL"), target_ids)
+    models, rows = _word_models(rows, min_share, prior)
+    common = spark.sparkContext.broadcast(_count_common_pairs(rows, rows.sample(sample_fraction, 0), models))
 
     def produce(batches, outbox):
         for chunk in arrays.text_chunks(batches):
@@ -82,7 +80,7 @@ def cross_entropy_difference(
         columns = blocks.unpack(received)
         return [_score_bucket(*columns, models, outbox) if outbox.is_final else outbox.forward_by_key(*columns)]
 
-    bits = blocks.bucket_bits(spark, word_counts[1].sum(), _PAIRS_PER_BUCKET)
+    bits = blocks.bucket_bits(spark, models.n_tokens[1], _PAIRS_PER_BUCKET)
     names = ["n_tokens", "target_loss", "background_loss"]
     parts = blocks.round_trip(rows, bits, produce, match, names)
     sums = parts.select("doc_id", *(F.expr(f"aggregate({name}, 0L, (a, b) -> a + b) AS {name}") for name in names))
@@ -93,44 +91,52 @@ def cross_entropy_difference(
 
 @dataclass(frozen=True)
 class _Models:
-    """Both models without their pair counts. Arrays of counts and losses have a row for each model, target first."""
+    """Both models without their pair counts. Arrays of counts and losses have a row for each model, target first.
 
-    vocabulary: Broadcast
-    prior: float
+    Of the vocabulary's ``size`` entries, 0 stands for the unknown words. The ``frequent`` words follow, and then those
+    that are ``attached`` to the rows that have them.
+    """
 
-    @property
-    def word_counts(self) -> np.ndarray:
-        """By entry of the vocabulary; entry 0 stands for the rare words."""
-        return self.vocabulary.value[1]
+    frequent: Broadcast
+    size: int
+    n_tokens: np.ndarray
+    prior: float
 
-    @property
-    def size(self) -> int:
-        return self.word_counts.shape[1]
+    def word_counts(self, entries: np.ndarray, attached_counts: np.ndarray) -> np.ndarray:
+        """The broadcast counts of the entries that have any, and ``attached_counts`` for the others."""
+        counts = self.frequent.value[1]
+        return np.where(entries < counts.shape[1], counts.take(entries, axis=1, mode="clip"), attached_counts)
 
     def pairs(self, chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Text number, pair and count of each text's distinct pairs, ascending. A text starts after an end mark."""
-        words = _tokens(chunk)
-        entries = self.vocabulary.value[0].get_indexer(words.hashes.view(np.int64)) + 1
-        shape = (chunk.num_rows, self.size, self.size)
+        words, frequent, attached = _tokens(chunk), self.frequent.value[0], _attached(chunk)
+        hashes = words.hashes.view(np.int64)
+        places = frequent.get_indexer(hashes) + 1
+        others = np.flatnonzero(places == 0)
+        found = pd.Index(attached[1]).get_indexer(hashes[others])
+        places[others] = np.where(found < 0, 0, len(frequent) + 1 + found)
+
+        # Places among the chunk's own entries leave room for the text number, however large the vocabulary is.
+        entries = np.append(np.arange(len(frequent) + 1), attached[0])
+        shape = (chunk.num_rows, len(entries), len(entries))
         keys, counts = np.unique(
-            np.ravel_multi_index((words.text_no, np.roll(entries, 1), entries), shape), return_counts=True
+            np.ravel_multi_index((words.text_no, np.roll(places, 1), places), shape), return_counts=True
         )
-        return *np.divmod(keys, self.size**2), counts
+        text_no, before, after = np.unravel_index(keys, shape)
+        return text_no, np.ravel_multi_index((entries[before], entries[after]), (self.size, self.size)), counts
 
-    def context_losses(self, contexts: np.ndarray, own: np.ndarray) -> np.ndarray:
+    def context_losses(self, context_counts: np.ndarray, own: np.ndarray) -> np.ndarray:
         """What the denominator of P(w | v) adds to the loss of a text that has each context ``own`` times."""
-        elsewhere = self.word_counts[:, contexts] - own
-        return _in_units(np.log2(self._scales() * elsewhere + self.prior)) * own[1]
+        return _in_units(np.log2(self._scales() * (context_counts - own) + self.prior)) * own[1]
 
-    def pair_losses(self, pairs: np.ndarray, totals: np.ndarray, own: np.ndarray) -> np.ndarray:
+    def pair_losses(self, word_counts: np.ndarray, totals: np.ndarray, own: np.ndarray) -> np.ndarray:
         """What the numerator adds, for pairs that the corpus has ``totals`` times and the text ``own`` times."""
-        scales, n_tokens = self._scales(), self.word_counts[0].sum()
-        overall = (scales * self.word_counts[:, pairs % self.size] + 1) / (n_tokens + self.size)
+        scales = self._scales()
+        overall = (scales * word_counts + 1) / (self.n_tokens[0] + self.size)
         return _in_units(-np.log2(scales * (totals - own) + self.prior * overall)) * own[1]
 
     def _scales(self) -> np.ndarray:
-        n_tokens = self.word_counts.sum(axis=1, keepdims=True)
-        return n_tokens[0] / np.maximum(n_tokens, 1)
+        return self.n_tokens[0] / np.maximum(self.n_tokens[:, None], 1)
 
 
 def _with_membership(rows: DataFrame, target_ids: DataFrame) -> DataFrame:
@@ -166,8 +172,8 @@ def _collect_counts(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return keys, np.stack(per_model)
 
 
-def _count_words(rows: DataFrame, min_share: float) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the vocabulary's words, most frequent first, and the counts of all its entries."""
+def _count_words(rows: DataFrame) -> DataFrame:
+    """The counts of every word, whose hash is its ``key``."""
 
     def count(batches):
         for chunk in arrays.text_chunks(batches):
@@ -176,11 +182,65 @@ def _count_words(rows: DataFrame, min_share: float) -> tuple[np.ndarray, np.ndar
             ones = _per_model(np.ones_like(word_no), chunk["in_target"].to_numpy()[words.text_no])
             yield pa.record_batch([hashes, *_sum_by(word_no, ones, len(hashes))], ["key", "target", "background"])
 
-    all_words = stored(_summed(rows.mapInArrow(count, _COUNTS)))
-    totals = np.array([total or 0 for total in all_words.agg(F.sum("target"), F.sum("background")).first()])
-    hashes, counts = _collect_counts(all_words.where(F.col("target") >= max(2, math.ceil(min_share * totals[0]))))
+    return stored(_summed(rows.mapInArrow(count, _COUNTS)))
+
+
+def _word_models(rows: DataFrame, min_share: float, prior: float) -> tuple[_Models, DataFrame]:
+    """The models of ``rows``, and the rows with ``attached``: their words of the vocabulary that are not broadcast."""
+    words, is_known = _count_words(rows), F.col("target") >= MIN_OCCURRENCES
+    names = ["target", "background"]
+    sums = words.agg(*map(F.sum, names), *(F.sum(F.when(~is_known, F.col(name))) for name in names))
+    n_tokens, n_unknown = np.reshape([total or 0 for total in sums.first()], (2, 2))
+
+    is_frequent = F.col("background") >= float(min_share * n_tokens[1])
+    hashes, counts = _collect_counts(words.where(is_frequent))
     order = np.argsort(-counts[1], kind="stable")
-    return hashes[order], np.column_stack([totals - counts.sum(axis=1), counts[:, order]])
+    order = order[counts[0, order] >= MIN_OCCURRENCES]
+    frequent = pd.Index(hashes[order]), np.column_stack([n_unknown, counts[:, order]])
+    others, size = _numbered(words.where(is_known & ~is_frequent), len(order) + 1)
+    models = _Models(rows.sparkSession.sparkContext.broadcast(frequent), size, n_tokens, prior)
+    if size == len(order) + 1:
+        return models, rows.withColumn("attached", F.array().cast(_ATTACHED))
+    return models, _attach(rows, others, hashes)
+
+
+def _numbered(words: DataFrame, first: int) -> tuple[DataFrame, int]:
+    """Add ``entry``, which counts up from ``first`` without gaps. Also returns the first number that is left over."""
+    n_lots = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = words.withColumn("lot", F.pmod("key", F.lit(n_lots)).cast("int"))
+    sizes = dict(dealt.groupBy("lot").count().collect())
+    firsts = np.cumsum([first, *(sizes.get(lot, 0) for lot in range(n_lots))])
+    place = F.row_number().over(Window.partitionBy("lot").orderBy("key")) - 1
+    return dealt.withColumn("entry", F.lit(firsts)[F.col("lot")] + place).drop("lot"), int(firsts[-1])
+
+
+def _attach(rows: DataFrame, words: DataFrame, frequent_hashes: np.ndarray) -> DataFrame:
+    """Add ``attached``, those of ``words`` that a row has. No frequent word enters the join, so it has no hot key."""
+    frequent = rows.sparkSession.sparkContext.broadcast(pd.Index(frequent_hashes))
+
+    def list_words(batches):
+        for chunk in arrays.text_chunks(batches):
+            tokens = _tokens(chunk)
+            hashes = tokens.hashes.view(np.int64)
+            others = frequent.value.get_indexer(hashes) < 0
+            yield pa.record_batch([chunk["owner"].take(tokens.text_no[others]), hashes[others]], ["owner", "key"])
+
+    owners = rows.withColumn("owner", F.xxhash64("doc_id", "text"))
+    found = owners.select("owner", "text").mapInArrow(list_words, "owner long, key long").join(words, "key")
+    per_row = found.groupBy("owner").agg(F.expr("collect_set(struct(entry, key, target, background)) AS attached"))
+    joined = owners.join(per_row, "owner", "left").drop("owner")
+    return stored(joined.withColumn("attached", F.coalesce("attached", F.array().cast(_ATTACHED))))
+
+
+def _attached(chunk: pa.RecordBatch) -> np.ndarray:
+    """Entry, hash and both counts of the words attached to ``chunk``, by ascending entry."""
+    columns = np.stack([column.to_numpy() for column in chunk["attached"].flatten().flatten()])
+    return columns[:, np.unique(columns[0], return_index=True)[1]]
+
+
+def _attached_counts(attached: np.ndarray, entries: np.ndarray) -> np.ndarray:
+    """Both counts of each entry. They are 0 for a broadcast one, which then takes no room in a block."""
+    return np.pad(attached[2:], ((0, 0), (1, 0))).take(np.searchsorted(attached[0], entries, side="right"), axis=1)
 
 
 def _count_common_pairs(rows: DataFrame, sample: DataFrame, models: _Models) -> tuple[pd.Index, np.ndarray]:
@@ -219,16 +279,20 @@ def _score_chunk(
     in_target = chunk["in_target"].to_numpy()[text_no]
     own = _per_model(counts, in_target)
 
-    contexts = pairs // models.size
+    attached = _attached(chunk)
+    contexts, words = np.divmod(pairs, models.size)
     firsts = arrays.run_starts(text_no * models.size + contexts)
-    context_losses = models.context_losses(contexts[firsts], np.add.reduceat(own, firsts, axis=1))
-    places = common_pairs.get_indexer(pairs)
+    context_counts = models.word_counts(contexts[firsts], _attached_counts(attached, contexts[firsts]))
+    context_losses = models.context_losses(context_counts, np.add.reduceat(own, firsts, axis=1))
+    places, attached_counts = common_pairs.get_indexer(pairs), _attached_counts(attached, words)
     known = places >= 0
-    pair_losses = models.pair_losses(pairs[known], common_counts[:, places[known]], own[:, known])
+    word_counts = models.word_counts(words[known], attached_counts[:, known])
+    pair_losses = models.pair_losses(word_counts, common_counts[:, places[known]], own[:, known])
     losses = _sum_by(text_no[firsts], context_losses, n_texts) + _sum_by(text_no[known], pair_losses, n_texts)
 
     yield outbox.reply(ids, _sum_by(text_no, own[1:], n_texts)[0], *losses)
-    yield outbox.forward_by_key(*(column[~known] for column in (pairs, ids[text_no], counts, in_target)))
+    columns = (pairs, ids[text_no], counts, in_target, *attached_counts)
+    yield outbox.forward_by_key(*(column[~known] for column in columns))
 
 
 def _score_bucket(
@@ -236,12 +300,15 @@ def _score_bucket(
     ids: np.ndarray,
     counts: np.ndarray,
     in_target: np.ndarray,
+    attached_target: np.ndarray,
+    attached_background: np.ndarray,
     models: _Models,
     outbox: blocks.Outbox,
 ) -> pa.RecordBatch:
     """Count a bucket's pairs over the whole corpus, and reply with each document's loss on them."""
     own = _per_model(counts, in_target)
     pair_no, distinct_pairs = pd.factorize(pairs)
-    losses = models.pair_losses(pairs, _sum_by(pair_no, own, len(distinct_pairs))[:, pair_no], own)
+    word_counts = models.word_counts(pairs % models.size, np.stack([attached_target, attached_background]))
+    losses = models.pair_losses(word_counts, _sum_by(pair_no, own, len(distinct_pairs))[:, pair_no], own)
     doc_no, distinct_ids = pd.factorize(ids, sort=True)
     return outbox.reply(distinct_ids, np.zeros_like(distinct_ids), *_sum_by(doc_no, losses, len(distinct_ids)))
