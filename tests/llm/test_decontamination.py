@@ -62,6 +62,30 @@ def test_slots_may_change_their_length_and_pronouns_follow_their_names(spark):
     assert by_id(found, "contaminated", "coverage") == dict(enumerate(cases.values()))
 
 
+def test_items_dense_in_numbers_names_and_units_are_found_but_bare_numbers_are_not(spark, either_plan):
+    def numbers(first: int, n: int) -> str:
+        return ", ".join(map(str, range(first, first + n)))
+
+    median = "Find the median of 12, 45, 7, 23, 56, 89, 34, 67, 90, 21."
+    weights = "Tom has 5 kg, Ann has 7 kg, Bob has 3 kg. Who has most?"
+    items, clean = [(1, median), (2, weights), (3, f"Find the sum of {numbers(1, 20)}.")], (None, 0.0, False)
+    cases = {
+        median: (1, 1.0, False),
+        f"Find the median of {numbers(100, 10)}.": (1, 1.0, True),
+        weights: (2, 1.0, False),
+        "Sue has 9 lb, Max has 2 lb, Eve has 4 lb. Who has most?": (2, 1.0, True),
+        f"Find the sum of {numbers(100, 20)}.": (3, 1.0, True),
+        numbers(100, 40): clean,
+        f"a table of {numbers(100, 40)}": clean,
+        f"Find the sum of {numbers(100, 4)} {prose(20, 99)} {numbers(200, 40)}": clean,
+    }
+    docs = documents(spark, [f"{prose(30, no)} {text} {prose(30, -no)}" for no, text in enumerate(cases)])
+    questions = table(spark, "item_id int, text string", items)
+    found = by_id(find_contamination(docs, questions), "item_id", "coverage", "reparameterised")
+    assert found == dict(enumerate(cases.values()))
+    assert set(by_id(keep_uncontaminated(docs, questions))) == {5, 6, 7}
+
+
 PHRASES = st.lists(st.sampled_from(["Ada", "Lee", "two", "7", "km", "h", "per", "her", "go", " ", " ", "-", "/", "."]))
 
 

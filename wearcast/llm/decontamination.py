@@ -1,9 +1,9 @@
 """Benchmark decontamination: find test items in documents, also with other numbers, names or units.
 
 Items and documents are turned into templates, and windows of both are joined on their hash. The windows that match at
-one offset form an *alignment*. It counts if its slots are consistent: a value of the item is replaced by the same value
-wherever it occurs, and different values stay different. Windows are also joined with their slots left in, which catches
-verbatim copies whose changed case hides their names.
+one offset form an *alignment*. It counts if it covers enough words and its slots are consistent: a value of the item is
+replaced by the same value wherever it occurs, and different values stay different. Windows are also joined with their
+slots left in, which catches verbatim copies whose changed case hides their names.
 
 A bitmap of the items' hashes, of bounded size, keeps nearly all windows of the corpus from reaching the join. Large
 groups enter it once: items with one template, and documents with the same matching windows.
@@ -26,9 +26,10 @@ from wearcast.llm.templates import Templates, Tokens
 # The bitmap has at most 2**27 bits, which is 16 MiB. A fuller one lets more windows through, but loses none.
 MAX_BITMAP_BITS = 27
 _ITEM_WINDOWS = (
-    "template long, hash long, item_place long, roles array<long>, "
+    "template long, hash long, item_place long, roles array<long>, word_places array<long>, "
     "first_token long, last_token long, n_tokens long, is_verbatim boolean"
 )
+_N_WORDS = "size(array_distinct(flatten(collect_set(word_places)))) AS n_words"
 
 
 @dataclass(frozen=True)
@@ -37,7 +38,7 @@ class Matching:
 
     Attributes:
         window, shortest_item: tokens per window. A shorter item is matched whole, if it has the second number.
-        min_words: a window needs this many words besides its placeholders and numbers to say anything.
+        min_words: an alignment needs this many words besides its placeholders and numbers to say anything.
         min_tokens, min_share: matches must cover this many of the item's tokens, or this share of them.
         max_conflicts: the share of an alignment's slot replacements that may contradict another, as happens where two
             quantities are equal by chance.
@@ -83,7 +84,7 @@ def _leaking_rows(docs: DataFrame, benchmark: DataFrame, matching: Matching) ->
     hits = stored(_with_profile(look_up(candidates, hashes, ["hash"], "key")))
 
     names = items.groupBy("template").agg(F.min("item_id").alias("item_id"))
-    leaks = _leaks(look_up(hits.drop("key").distinct(), windows, ["hash"], "profile"), matching)
+    leaks = _leaks(_matches(hits.drop("key").distinct(), windows, matching), matching)
     best = F.min(F.struct((-F.col("coverage")).alias("order"), "item_id", "coverage", "reparameterised"))
     named = salted_join(stored(leaks), names, ["template"], "profile")
     verdicts = named.groupBy("profile").agg(F.count("*").alias("n_items"), best.alias("best"))
@@ -97,11 +98,27 @@ def _with_profile(hits: DataFrame) -> DataFrame:
     return relative.withColumn("profile", F.bit_xor(F.xxhash64("hash", "place", "tokens")).over(per_row))
 
 
+def _matches(hits: DataFrame, windows: DataFrame, matching: Matching) -> DataFrame:
+    """The ``hits`` with the items' ``windows`` that they match, and the ``shift`` between the two.
+
+    A window of placeholders alone matches any table of numbers at every place, but adds no word to an alignment. So it
+    is looked for only at the shifts where other windows cover enough words, which are all that can count.
+    """
+    is_bare = F.expr("NOT is_verbatim AND size(word_places) = 0") & F.lit(matching.min_words > 0)
+    worded, bare = windows.where(~is_bare), windows.where(is_bare)
+    matches = look_up(hits, worded, ["hash"], "profile").withColumn("shift", F.expr("place - item_place"))
+    if bare.isEmpty():
+        return matches
+    alignments = matches.where("NOT is_verbatim").groupBy("profile", "template", "shift").agg(F.expr(_N_WORDS))
+    telling = stored(alignments.where(F.col("n_words") >= matching.min_words).drop("n_words"))
+    wanted = look_up(telling, bare, ["template"], "profile").withColumn("place", F.expr("item_place + shift"))
+    return matches.unionByName(wanted.join(hits, ["profile", "hash", "place"]))
+
+
 def _leaks(matches: DataFrame, matching: Matching) -> DataFrame:
     """``coverage`` and ``reparameterised`` for each ``profile`` and ``template`` whose matching windows suffice."""
     described = matches.withColumns(
         {
-            "shift": F.expr("place - item_place"),
             "places": F.expr("sequence(first_token, last_token)"),
             "slots": F.expr("filter(arrays_zip(roles, tokens), slot -> slot.roles >= 0)"),
         }
@@ -109,11 +126,13 @@ def _leaks(matches: DataFrame, matching: Matching) -> DataFrame:
     alignments = described.groupBy("profile", "template", "n_tokens", "is_verbatim", "shift").agg(
         F.expr("array_distinct(flatten(collect_set(places))) AS places"),
         F.expr("array_distinct(flatten(collect_set(slots))) AS slots"),
+        F.expr(_N_WORDS),
     )
     # Replacements are one-to-one if there are as many of them as there are values on either side.
     n_values = F.least(F.size(F.array_distinct("slots.roles")), F.size(F.array_distinct("slots.tokens")))
     is_consistent = F.size("slots") - n_values <= matching.max_conflicts * F.size("slots")
-    per_item = alignments.where(is_consistent).groupBy("profile", "template", "n_tokens").agg(
+    counting = alignments.where(is_consistent & (F.col("n_words") >= matching.min_words))
+    per_item = counting.groupBy("profile", "template", "n_tokens").agg(
         F.expr("size(array_distinct(flatten(collect_set(places)))) AS n_covered"),
         F.expr("size(flatten(collect_set(places) FILTER (WHERE is_verbatim))) AS n_verbatim"),
     )
@@ -133,26 +152,26 @@ def _with_template(items: DataFrame) -> DataFrame:
 
 
 def _item_windows(items: DataFrame, matching: Matching) -> DataFrame:
-    """The items' windows that have enough words: verbatim, and if they have a placeholder also as a template."""
+    """All windows of the items: verbatim, and if they have a placeholder also as a template."""
     narrowest = max(1, min(matching.shortest_item, matching.window))
 
     def cut(batches):
         for chunk, templates in _templates(batches):
             for is_verbatim, tokens in ((True, templates.plain), (False, templates.canonical)):
                 widths, roles = np.minimum(tokens.counts, matching.window), tokens.roles()
+                word_places = np.where(tokens.is_word, np.arange(len(roles)) - tokens.firsts[tokens.text_no], -1)
                 for width in np.unique(widths[widths >= narrowest]).tolist():
                     starts = arrays.window_starts(tokens.text_no, width)
                     starts = starts[widths[tokens.text_no[starts]] == width]
-                    n_words = tokens.n_words(starts, width)
-                    starts = starts[(n_words >= matching.min_words) & (is_verbatim | (n_words < width))]
+                    starts = starts[is_verbatim | (tokens.n_words(starts, width) < width)]
                     hashes, text_no = arrays.RollingHash(tokens.symbols).of(starts, width), tokens.text_no[starts]
                     located = _window_columns(chunk["template"], tokens, hashes, starts, width, roles)
                     first, end = tokens.bounds[np.stack([starts, starts + width])] - templates.plain.firsts[text_no]
                     further = [first, end - 1, templates.plain.counts[text_no], np.full(len(starts), is_verbatim)]
-                    yield pa.record_batch([*located, *further], schema.names)
+                    yield pa.record_batch([*located, _per_window(word_places, starts, width), *further], schema.names)
 
     schema = StructType.fromDDL(_ITEM_WINDOWS)
-    return items.mapInArrow(cut, schema).distinct()
+    return items.mapInArrow(cut, schema).withColumn("word_places", F.array_remove("word_places", -1)).distinct()
 
 
 def _document_windows(docs: DataFrame, item_windows: DataFrame) -> DataFrame:
@@ -202,6 +221,10 @@ def _window_columns(
     owners: pa.Array, tokens: Tokens, hashes: np.ndarray, starts: np.ndarray, width: int, per_token: np.ndarray
 ) -> list:
     """For each window: the entry of ``owners`` for its text, its hash, its place there and its ``per_token`` values."""
-    text_no, offsets = tokens.text_no[starts], np.arange(len(starts) + 1, dtype=np.int32) * width
-    values = pa.ListArray.from_arrays(offsets, per_token[starts[:, None] + np.arange(width)].ravel())
+    text_no, values = tokens.text_no[starts], _per_window(per_token, starts, width)
     return [owners.take(text_no), hashes.view(np.int64), starts - tokens.firsts[text_no], values]
+
+
+def _per_window(per_token: np.ndarray, starts: np.ndarray, width: int) -> pa.ListArray:
+    offsets = np.arange(len(starts) + 1, dtype=np.int32) * width
+    return pa.ListArray.from_arrays(offsets, per_token[starts[:, None] + np.arange(width)].ravel())
