@@ -81,6 +81,16 @@ def test_patterns_lead_from_seeds_to_identifiers_and_on_to_further_patterns(spar
     assert discovered(turns=4) == [*first_turn, (hidden, pytest.approx(4 * (20 / 22) / (4 + 0.25 + 1)))]
 
 
+def test_a_long_chain_of_patterns_is_followed_to_its_end(spark):
+    cues = ["contact", "account", "ticket", "invoice", "parcel", "locker"]
+    chain = ["first@example.com", *(f"KD-{4000 + no}-X" for no in range(len(cues)))]
+    # Two seeds leave each cue one known value short of being trusted, until the turn before has found a third.
+    seeds = ["one@example.com", "two@example.com"]
+    texts = [f"{cue} {value}" for no, cue in enumerate(cues) for value in (*seeds, *chain[no : no + 2])]
+    found = {text[start:end] for text, spans in zip(texts, spans_of(spark, texts)) for _, start, end in spans}
+    assert found == {*seeds, *chain}
+
+
 def test_a_word_that_is_common_everywhere_is_no_pattern(spark):
     texts = [f"{prose(1, no)} the user{no}@example.com" for no in range(10)] + ["see the ISO-8601", "the end " * 100]
     assert spans_of(spark, texts)[10] == []

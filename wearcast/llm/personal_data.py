@@ -6,6 +6,7 @@ and Gravano, 2000): a pattern is as reliable as the values that it introduces, a
 other identifier-like values next to it. Those vouch for further patterns in the next turn.
 """
 
+import itertools
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -37,7 +38,7 @@ class Bootstrapping:
     """When a pattern is trusted.
 
     Attributes:
-        turns: how often patterns and values are scored at most.
+        turns: how often patterns and values are scored at most. By default, until a turn finds no new value.
         min_support: the number of different known values that a pattern must introduce.
         min_confidence: its least confidence, the summed confidence of its known values over their number plus one. A
             seed has confidence 1, and a discovered value keeps that of the best pattern that found it.
@@ -45,7 +46,7 @@ class Bootstrapping:
         min_specificity: the share of all occurrences of its words in the corpus that must be next to a value.
     """
 
-    turns: int = 4
+    turns: int | None = None
     min_support: int = 3
     min_confidence: float = 0.5
     unknown_weight: float = 0.25
@@ -216,12 +217,13 @@ def _bootstrap(graph: DataFrame, seeds: DataFrame, bootstrapping: Bootstrapping)
     # Rounded, so that the order of summation cannot tip a pattern over the limit.
     scores = F.count("*").alias("support"), F.round(F.sum("confidence") / evidence, 9).alias("confidence")
     is_trusted = (F.col("support") >= bootstrapping.min_support) & (F.col("confidence") >= bootstrapping.min_confidence)
-    for _ in range(bootstrapping.turns):
+    # Every turn but the last adds one of the graph's values at least, so the loop ends.
+    for _ in itertools.count() if bootstrapping.turns is None else range(bootstrapping.turns):
         trusted = stored(look_up(graph, known, ["value"], "cue").groupBy(_PATTERN).agg(*scores).where(is_trusted))
         best = F.max("confidence").alias("confidence")
         vouched = look_up(graph, trusted, _PATTERN, "value").groupBy("value").agg(best)
         new = stored(vouched.join(known, "value", "left_anti"))
         if new.isEmpty():
             break
-        known = known.union(new)
+        known = stored(known.union(new))
     return known
