@@ -20,6 +20,7 @@ from wearcast.models.ensemble import NODE_COLUMNS, Ensemble
 from wearcast.models.examples import Examples
 from wearcast.models.linear import fit_logistic
 from wearcast.models.refresh import refresh_leaves
+from wearcast.operators import leaks
 from wearcast.sources.store import Store
 from wearcast.spec import SeriesSpec
 
@@ -220,6 +221,28 @@ def test_a_planted_proxy_for_the_study_length_is_removed(examples):
     assert rows(history.where("is_dropped").select("pass_no", "feature", "is_final")) == [(0, "proxy", False)]
 
 
+def test_foresight_counts_every_readout_and_every_vehicle_once(spark):
+    random = np.random.default_rng(5)
+    vehicle = np.repeat(np.arange(40), [3000, *random.integers(1, 60, 39)])
+    length, age = (vehicle % 2).astype(float), random.integers(0, 2, len(vehicle)).astype(float)
+    level = length + age + random.normal(size=len(vehicle)) + 50 * (vehicle == 0)
+    flag = np.where(random.random(len(vehicle)) < 0.3, np.nan, level > 1)
+    data = pd.DataFrame({"id": vehicle, "age": age, "study_length": length, "level": level, "flag": flag, "flat": 1.0})
+
+    def expected(feature: str) -> float:
+        present = data.assign(weight=1 / np.bincount(vehicle)[vehicle]).dropna(subset=feature)
+        masses = {name: present.groupby(name).weight.sum() for name in (feature, "study_length", "age")}
+        ranks = [present[name].map(mass.cumsum() - mass / 2) for name, mass in masses.items()]
+        precision = np.linalg.inv(np.cov(ranks, aweights=present.weight))
+        return -precision[0, 1] / math.sqrt(precision[0, 0] * precision[1, 1])
+
+    found = leaks.foresight(spark.createDataFrame(data), ["flag", "level", "flat"], SeriesSpec("id", "age"))
+    # Quantile steps lose nothing of a column with two values, and little of a continuous one.
+    assert found["flag"] == pytest.approx(expected("flag"))
+    assert found["level"] == pytest.approx(expected("level"), abs=0.005)
+    assert found["flat"] is None
+
+
 def test_the_logistic_fit_has_no_gradient_left(examples):
     train = examples.features().fillna(-1.0)
     *slopes, intercept = fit_logistic(train, INPUTS).values()
