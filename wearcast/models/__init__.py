@@ -1,5 +1,4 @@
 """Fitting, applying and explaining failure models.
 
-MLlib fits the trees. Fitted and imported models share one form, a table with a row per tree node, so one scorer and
-one explainer serve both.
+Fitted and imported models share one form, a table with a row per tree node, so one scorer and one explainer serve both.
 """
