@@ -1,21 +1,25 @@
 """How far the distribution of each column has moved between two tables: the population stability index."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearcast.functions.columns import double_array
-from wearcast.operators.cells import cells, column_name
+from wearcast.operators.batches import columns_of, summed
 from wearcast.operators.slices import running_totals
-from wearcast.sources.shared import checkpointed, materialised
+from wearcast.sources.shared import materialised
+from wearcast.sources.tables import small_table
 
 N_BINS = 10
 # A value must exceed an edge by this relative amount, so that rounding noise moves nothing into the next bin.
 EDGE_TOLERANCE = 1e-9
 # A bin counts as holding at least this share of the rows, which keeps the logarithm finite.
 MIN_SHARE = 1e-4
-_SKETCH_ACCURACY = 2000
+_N_BANDS = 2000
+_SCHEMA = "feature string, n_baseline bigint, n_recent bigint, psi double"
 
 
 def stability(baseline: DataFrame, recent: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -24,60 +28,78 @@ def stability(baseline: DataFrame, recent: DataFrame, columns: Sequence[str]) ->
     The bins lie between the exact deciles of the baseline, and missing values have a bin of their own. There are no
     rows if either table has none.
     """
-    packed = materialised(baseline.select(double_array(columns).alias("values")))
-    before = cells(packed, [], F.col("values")).withColumn("is_recent", F.lit(False))
-    after = cells(recent, [], double_array(columns)).withColumn("is_recent", F.lit(True))
-    exceeded = _count_over_edges(f"_value - edges[{{}}] > {EDGE_TOLERANCE}D * greatest(1D, abs(edges[{{}}]))")
-    bin_no = F.expr(f"if(_value IS NULL, {N_BINS}, coalesce({exceeded}, 0))")
-    counts = (
-        before.unionByName(after)
-        .join(F.broadcast(exact_edges(before.where("_value IS NOT NULL"))), "_column_no", "left")
-        .groupBy("_column_no", bin_no.alias("bin_no"))
-        .agg(F.expr("count_if(NOT is_recent) AS b"), F.expr("count_if(is_recent) AS r"))
-    )
-    per_column = counts.groupBy("_column_no").agg(
-        F.expr("collect_list(struct(bin_no, b, r)) AS bins"),
-        F.expr("sum(b) AS all_b"),
-        F.expr("sum(r) AS all_r"),
-        F.expr(f"sum(if(bin_no < {N_BINS}, b, 0)) AS n_baseline"),
-        F.expr(f"sum(if(bin_no < {N_BINS}, r, 0)) AS n_recent"),
-    )
-    b, r = (f"greatest(bin.{side} / all_{side}, {MIN_SHARE}D)" for side in "br")
-    psi = F.expr(f"aggregate(array_sort(bins), 0D, (total, bin) -> total + ({r} - {b}) * ln({r} / {b})) AS psi")
-    return per_column.where("all_b > 0 AND all_r > 0").select(
-        column_name(columns).alias("feature"), "n_baseline", "n_recent", psi
-    )
-
-
-def exact_edges(values: DataFrame) -> DataFrame:
-    """Per ``_column_no``, ``edges``: the ``_value`` at each ascending position ``ceil(k * n / N_BINS)``, from 1.
-
-    A sketch gives a narrow bracket around each edge. Values between two brackets are then counted as one, so only the
-    few inside the brackets are shuffled and ranked.
+    values, n_columns = double_array(columns).alias("values"), len(columns)
+    packed = materialised(baseline.select(values))
+    edges = exact_edges(packed, n_columns)
+    before, after = _bin_counts(packed, edges), _bin_counts(recent.select(values), edges)
+    if not (before.any() and after.any()):
+        return small_table(baseline.sparkSession, [], _SCHEMA)
+    b, r = (np.maximum(counts / counts.sum(axis=1, keepdims=True), MIN_SHARE) for counts in (before, after))
+    n_present = (counts[:, :N_BINS].sum(axis=1).astype(np.int64).tolist() for counts in (before, after))
+    psi = ((r - b) * np.log(r / b)).sum(axis=1)
+    return small_table(baseline.sparkSession, zip(columns, *n_present, psi.tolist()), _SCHEMA)
+
+
+def exact_edges(packed: DataFrame, n_columns: int) -> list[list[float]]:
+    """Per place in the stored arrays ``values``: the present value at each ascending position ``ceil(k * n / N_BINS)``.
+
+    A sample cuts each column into bands, and counting all values shows which band holds each edge. Only the distinct
+    values of those few bands are shuffled and ranked. The sample affects how many they are, never the result.
     """
-    slack = 4 / _SKETCH_ACCURACY
-    ranks = ", ".join(f"{k / N_BINS + offset}D" for offset in (-slack, slack) for k in range(1, N_BINS))
-    sketched = F.expr(f"percentile_approx(_value, array({ranks}), {_SKETCH_ACCURACY}) AS bounds")
-    opened = _count_over_edges("_value >= bounds[{}]")
-    closed = _count_over_edges(f"_value > bounds[{N_BINS - 1} + {{}}]")
-    tallied = checkpointed(
-        values.join(F.broadcast(values.groupBy("_column_no").agg(sketched)), "_column_no")
-        .selectExpr("_column_no", "_value", f"{opened} AS opened", f"{closed} AS closed")
-        .groupBy("_column_no", "opened", F.expr("if(opened > closed, _value, NULL)"))
-        .agg(F.min("_value").alias("value"), F.count("*").alias("n"))
-        .select("_column_no", "value", "n")
-    )
-    position = f"(k * total + {N_BINS - 1}) DIV {N_BINS}"
-    return (
-        running_totals(tallied, ["_column_no"], ["value"], {"through": (F.sum, F.col("n"))})
-        .join(F.broadcast(tallied.groupBy("_column_no").agg(F.sum("n").alias("total"))), "_column_no")
-        .selectExpr("*", f"explode(sequence(1, {N_BINS - 1})) AS k")
-        .where(f"{position} BETWEEN through - n + 1 AND through")
-        .groupBy("_column_no")
-        .agg(F.array_sort(F.collect_list("value")).alias("edges"))
-    )
-
-
-def _count_over_edges(condition: str) -> str:
-    """SQL for the number of edges that meet ``condition``, in which ``{}`` stands for the edge's number from 0."""
-    return " + ".join(f"int({condition.replace('{}', str(edge_no))})" for edge_no in range(N_BINS - 1))
+    sample = packed.sample(_N_BANDS / max(packed.count(), _N_BANDS), seed=0).toArrow()["values"].combine_chunks()
+    band_ends = [np.unique([*values[~np.isnan(values)], np.inf]) for values in columns_of(sample, n_columns)]
+    shape = (n_columns, 1 + max(map(len, band_ends)))
+
+    def in_bands(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per column, its sorted values and the offsets at which the bands start and end. Gaps sort past them all."""
+        for values, ends in zip(np.sort(columns_of(batch["values"], n_columns)), band_ends):
+            yield values, np.append(0, np.searchsorted(values, ends, "right"))
+
+    def offsets_of(batch: pa.RecordBatch) -> np.ndarray:
+        return np.array([offsets.take(np.arange(shape[1]), mode="clip") for _, offsets in in_bands(batch)])
+
+    wanted, bands = [], [set() for _ in range(n_columns)]
+    for column_no, offsets in enumerate(summed(packed, offsets_of, shape).astype(np.int64)):
+        for position in (np.arange(1, N_BINS) * offsets[-1] + N_BINS - 1) // N_BINS if offsets[-1] else ():
+            band = int(np.searchsorted(offsets, position)) - 1
+            wanted.append((column_no, band, int(position - offsets[band])))
+            bands[column_no].add(band)
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for column_no, (values, offsets) in enumerate(in_bands(batch)):
+                for band in bands[column_no]:
+                    distinct, n = np.unique(values[offsets[band] : offsets[band + 1]], return_counts=True)
+                    found.append((np.full(len(n), column_no), np.full(len(n), band), distinct, n))
+            yield pa.record_batch([*map(np.concatenate, zip(*found))], ["column_no", "band", "value", "n"])
+
+    edges = [[] for _ in range(n_columns)]
+    if wanted:
+        key, key_types = ["column_no", "band"], "column_no bigint, band bigint"
+        tallies = packed.mapInArrow(tally, f"{key_types}, value double, n bigint")
+        tallied = materialised(tallies.groupBy(*key, "value").agg(F.sum("n").alias("n")))
+        found = (
+            running_totals(tallied, key, ["value"], {"through": (F.sum, F.col("n"))})
+            .join(F.broadcast(small_table(packed.sparkSession, wanted, f"{key_types}, position bigint")), key)
+            .where("position BETWEEN through - n + 1 AND through")
+        )
+        for column_no, value in sorted(found.select("column_no", "value").collect()):
+            edges[column_no].append(value)
+    return edges
+
+
+def _bin_counts(packed: DataFrame, edges: Sequence[Sequence[float]]) -> np.ndarray:
+    """The number of rows by place in ``values`` and bin."""
+
+    def count(batch: pa.RecordBatch) -> np.ndarray:
+        counts = []
+        for values, own_edges in zip(columns_of(batch["values"], len(edges)), edges):
+            bins = np.full(len(values), len(own_edges), np.int8)
+            with np.errstate(invalid="ignore", over="ignore"):
+                for edge in own_edges:
+                    bins -= values - edge <= EDGE_TOLERANCE * max(1.0, abs(edge))
+            counts.append(np.bincount(np.where(np.isnan(values), N_BINS, bins), minlength=N_BINS + 1))
+        return np.array(counts)
+
+    return summed(packed, count, (len(edges), N_BINS + 1))

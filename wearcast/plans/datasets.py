@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearcast.operators import drift, leaks, splits, survival
-from wearcast.operators.features import feature_table
+from wearcast.operators.features import feature_table, features_where
 from wearcast.operators.keys import merge_messages, probably_among
 from wearcast.plans.inputs import split_fleet
 from wearcast.sources.shared import checkpointed, materialised
@@ -70,7 +70,7 @@ def input_drift_report(spark: SparkSession, data_dir: str, max_psi: float = 0.2)
     feed = read_table(spark, data_dir, "readout_feed")
     histories = materialised(merge_messages(probably_among(readouts, feed, "vehicle_id"), feed))
     baseline = feature_table(readouts, entities=splits.in_split(vehicles, "train"))
-    recent = feature_table(histories, MERGED).where("message_id IS NOT NULL")
+    recent = features_where(histories, "message_id IS NOT NULL", MERGED)
     return drift.stability(baseline, recent, FLEET.model_inputs).withColumn("drifted", F.col("psi") > max_psi)
 
 
