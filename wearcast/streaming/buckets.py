@@ -1,16 +1,19 @@
 """A file layout in which the rows of a few vehicles can be read without scanning those of all others."""
 
+import itertools
 import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wearcast.functions.columns import quote
 from wearcast.sources import folders
 
 BUCKET = "bucket"
 # Up to this many vehicles are also named in the filter, so that scans skip the pages of others inside a bucket.
 _MAX_NAMED_VEHICLES = 1000
+_ROWS_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -28,9 +31,21 @@ class Buckets:
         folders.create_marker(spark, f"{folder}/_buckets_{n}")
         return cls(n)
 
-    def lay_out(self, rows: DataFrame) -> DataFrame:
-        """Add ``BUCKET``, and arrange the rows for a write that is partitioned by it. Large buckets are split."""
-        spread = rows.withColumn(BUCKET, self._bucket).hint("rebalance", BUCKET)
+    def lay_out(self, rows: DataFrame, counted: bool = False) -> DataFrame:
+        """Add ``BUCKET``, and arrange the rows for a write that is partitioned by it. Large buckets are split.
+
+        Spark splits them by compressed size, which says little about the memory that sorting takes. With
+        ``counted``, an extra pass splits them by rows: a larger table makes more tasks and files, not larger ones.
+        """
+        bucketed = rows.withColumn(BUCKET, self._bucket)
+        if counted:
+            sizes = dict(bucketed.groupBy(BUCKET).count().collect())
+            n_parts = [math.ceil(sizes.get(bucket, 1) / _ROWS_PER_TASK) for bucket in range(self.n)]
+            first = F.lit([0, *itertools.accumulate(n_parts)])[F.col(BUCKET)]
+            part = F.pmod(F.hash(*map(quote, rows.columns)), F.lit(n_parts)[F.col(BUCKET)])
+            spread = bucketed.repartitionById(sum(n_parts), first + part)
+        else:
+            spread = bucketed.hint("rebalance", BUCKET)
         return spread.sortWithinPartitions(BUCKET, "vehicle_id")
 
     def holding(self, vehicles: DataFrame) -> Column:

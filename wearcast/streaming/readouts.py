@@ -97,7 +97,7 @@ def scores(feed: DataFrame, history: DataFrame, score: Callable[[DataFrame], Dat
         # An untouched vehicle that slips through meets none of its messages, and so yields no row.
         stored = probably_among(by_vehicle.where(nearby), touched, "vehicle_id").drop(BUCKET)
         readouts = checkpointed(merge_messages(stored, _of_vehicles(messages.changes(among=nearby), touched)))
-        from_feed = features.feature_table(readouts, MERGED).where("message_id IS NOT NULL")
+        from_feed = features.features_where(readouts, "message_id IS NOT NULL", MERGED)
         fresh = checkpointed(score(from_feed).select(*READOUT_KEY, "message_id", "risk"))
         published = scored.latest(_of_vehicles(scored.changes(before=batch_id, among=nearby), touched))
         changed = fresh.join(published, fresh.columns, "left_anti")
@@ -112,7 +112,7 @@ def _bucketed_copy(history: DataFrame, folder: str, buckets: Buckets) -> DataFra
     identity = repr((sorted(history.inputFiles()), history.count()))
     table = f"history_{hashlib.sha256(identity.encode()).hexdigest()[:16]}"
     if not store.has(table):
-        store.write(table, buckets.lay_out(history), partition_by=[BUCKET])
+        store.write(table, buckets.lay_out(history, counted=True), partition_by=[BUCKET])
     return store.spark.read.schema(f"{history.schema.toDDL()}, {BUCKET} int").parquet(store.folder(table))
 
 
