@@ -56,3 +56,13 @@ def test_each_tree_draws_its_own_share_of_rows_and_inputs():
     assert first.takes(keys).mean() == pytest.approx(0.6, abs=0.01)
     assert (first.takes(keys) & second.takes(keys)).mean() == pytest.approx(0.36, abs=0.01)
     assert growing.Draw.of(random, 165, 1.0, 1.0).takes(keys).all()
+
+
+def test_a_fit_on_some_inputs_of_shared_bins_equals_one_on_its_own(examples):
+    learner = boosting.Learner(n_trees=3, max_bins=32, settings=TreeSettings(max_depth=2, subsample=0.7))
+    with boosting.binned(examples, max_bins=32) as train:
+        shared = learner.fit(train, ["c", "b"])
+        with pytest.raises(ValueError, match="binned for 32 bins"):
+            boosting.fit(train, max_bins=16)
+    alone = learner.fit(examples, ["c", "b"])
+    assert shared.inputs == alone.inputs and shared.nodes.equals(alone.nodes)
