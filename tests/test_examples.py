@@ -3,11 +3,13 @@
 import math
 
 import pytest
+from pyspark.sql import DataFrame
 
 from tests.helpers import rows, table
 from wearcast.errors import ModelError
 from wearcast.models import boosting
 from wearcast.models.examples import Examples
+from wearcast.sources.shared import materialised
 
 
 def test_inputs_are_stored_as_one_value_and_come_back_exactly(spark):
@@ -29,3 +31,14 @@ def test_packed_rows_score_as_their_features_do(spark):
     assert rows(model.score(examples.rows).select("id", "risk")) == rows(model.score(features).select("id", "risk"))
     with pytest.raises(ModelError, match="lacks the model inputs: b"):
         model.score(Examples.of(features.drop("b"), ["a"]).rows)
+
+
+def test_examples_take_less_room_than_plain_parquet_arrays(spark):
+    def size(stored: DataFrame) -> int:
+        return stored.select("_metadata.file_size").first()[0]
+
+    names = [f"x{no}" for no in range(40)]
+    counts = (f"double(pmod(hash(id, '{name}'), 1000000)) AS {name}" for name in names)
+    features = spark.range(5000, numPartitions=1).selectExpr(*counts)
+    plain = materialised(features.selectExpr("array(*) AS inputs"))
+    assert size(Examples.of(features, names).rows) < 0.85 * size(plain)
